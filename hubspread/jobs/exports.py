@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hubspread.functions.columns import label_or_key
 from hubspread.market import LOAD_ACTUALS, RENEWABLE_ACTUALS
+from hubspread.plans.forwards.views import power_settlements
 from hubspread.plans.studies.basis import GAS_STUDY_END, GAS_STUDY_START, forward_basis, weekly_power_gas
 from hubspread.plans.studies.storage import storage_in_period
 from hubspread.sources.schemas import decimals_to_double
@@ -30,6 +31,12 @@ def negative_basis_days(
     return write_extract(days, output_dir, "negative_basis_days")
 
 
+def power_curve_extract(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+    """Export the north power settlements to CSV, in one folder per contract."""
+    output_dir = output_dir or new_folder(spark, "power-curve")
+    return write_extract(power_settlements(spark, source), output_dir, "power_settlements", ["contract"])
+
+
 def weekly_power_gas_report(
     spark: SparkSession,
     source: Source,

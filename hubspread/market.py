@@ -11,6 +11,11 @@ class SpotMarket(NamedTuple):
     short_name: str
 
 
+MW_PER_GW = 1000
+
+# A seasonal normal is the mean of this many years.
+NORMAL_YEARS = 5
+
 DAY_AHEAD = SpotMarket("DAM", 60, "da")
 REAL_TIME = SpotMarket("RTM", 15, "rt")
 

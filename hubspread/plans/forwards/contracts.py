@@ -7,7 +7,7 @@ from hubspread.functions.market_time import is_weekend, month_start, weekday_nam
 from hubspread.operators.resample import DAY, fill_periods
 from hubspread.operators.reshape import ladder
 from hubspread.plans.forwards.gas import nearby_rungs
-from hubspread.plans.forwards.quotes import curves_named, quotes_of
+from hubspread.plans.forwards.quotes import named_quotes
 from hubspread.sources.tables import Source
 
 # A sketch keeps 2 ** 14 hashes: exact up to that many curves, with a standard error of 0.8 % beyond.
@@ -16,7 +16,7 @@ _SKETCH_LOG_SIZE = 14
 
 def contract_calendar_spreads(spark: SparkSession, source: Source) -> DataFrame:
     """Prices of the three nearby months and their spreads over the prompt, for every monthly contract."""
-    quotes = named_quotes(spark, source, "contract", contract_type="Monthly").dropna(subset="settlement_price")
+    quotes = named_quotes(spark, source, ["contract"], contract_type="Monthly").dropna(subset="settlement_price")
     return ladder(quotes, ["contract", "trade_date"], "settlement_price", nearby_rungs()).withColumns(
         {
             "spread_2": F.col("second_nearest") - F.col("prompt_price"),
@@ -29,7 +29,7 @@ def contract_lead_premium(spark: SparkSession, source: Source) -> DataFrame:
     """For every daily contract and lead time, how far prices stood above the quote on the delivery day."""
     lead_days = F.datediff("strip", "trade_date")
     prices = (
-        named_quotes(spark, source, "contract", contract_type="Daily")
+        named_quotes(spark, source, ["contract"], contract_type="Daily")
         .where(lead_days >= 0)
         .groupBy("contract", "strip", lead_days.alias("lead_days"))
         .agg(F.avg("settlement_price").alias("price"))
@@ -51,7 +51,7 @@ def contract_lead_premium(spark: SparkSession, source: Source) -> DataFrame:
 
 def contract_missing_trade_days(spark: SparkSession, source: Source) -> DataFrame:
     """The days within each contract's history on which it has no quote, with weekends told apart."""
-    quoted = named_quotes(spark, source, "contract").groupBy("contract", F.col("trade_date").alias("day")).count()
+    quoted = named_quotes(spark, source, ["contract"]).groupBy("contract", F.col("trade_date").alias("day")).count()
     missing = fill_periods(quoted, DAY, ["contract"]).where(F.isnull("count"))
     return missing.select(
         "contract", "day", weekday_name("day").alias("weekday_name"), is_weekend("day").alias("is_weekend")
@@ -65,7 +65,7 @@ def quoted_curves_approx(spark: SparkSession, source: Source) -> DataFrame:
     curves, not on repeats or row order.
     """
     months = (
-        named_quotes(spark, source, "commodity")
+        named_quotes(spark, source, ["commodity"])
         .dropna(subset="settlement_price")
         .groupBy("commodity", month_start("trade_date").alias("month"))
         .agg(F.count("*").alias("quotes"), F.theta_sketch_agg("curve_id", _SKETCH_LOG_SIZE).alias("curves"))
@@ -79,9 +79,3 @@ def quoted_curves_approx(spark: SparkSession, source: Source) -> DataFrame:
             F.theta_sketch_estimate(F.theta_union_agg("curves", _SKETCH_LOG_SIZE)).alias("approx_curves"),
         )
     )
-
-
-def named_quotes(spark: SparkSession, source: Source, kind: str, **names: str) -> DataFrame:
-    """The quotes of the curves with the given `names` that have a name of `kind`, with that name."""
-    quotes = quotes_of(spark, source, curves_named(spark, source, **names), [kind])
-    return quotes.where(F.col(kind).isNotNull())

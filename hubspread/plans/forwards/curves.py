@@ -14,6 +14,12 @@ from hubspread.sources.tables import Source, read_table
 MARK_ORDER = ("trade_date", "loaded_at", "settlement_price")
 
 
+def curve_days(spark: SparkSession, source: Source) -> DataFrame:
+    """Each curve's `price` on each of its trade dates: the mean of that day's repeats and corrections."""
+    days = read_table(spark, source, "forward_prices").groupBy("curve_id", "trade_date")
+    return days.agg(F.avg("settlement_price").alias("price"))
+
+
 def forward_daily_backfill(spark: SparkSession, source: Source) -> DataFrame:
     """Every curve on every calendar day of its history, each gap filled from the next known price."""
     settlements = read_table(spark, source, "forward_prices").withColumnRenamed("settlement_price", "price")
@@ -29,9 +35,7 @@ def forward_daily_backfill(spark: SparkSession, source: Source) -> DataFrame:
 def forward_price_lead(spark: SparkSession, source: Source, *, rows: int = 14) -> DataFrame:
     """Each curve's daily price beside its price `rows` trade dates later, and the change."""
     return (
-        read_table(spark, source, "forward_prices")
-        .groupBy("curve_id", "trade_date")
-        .agg(F.avg("settlement_price").alias("price"))
+        curve_days(spark, source)
         .withColumns(
             {
                 "lead_date": rows_ahead("trade_date", rows, "trade_date", ["curve_id"]),

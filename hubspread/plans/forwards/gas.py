@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hubspread.functions.market_time import delivery_month
 from hubspread.market import BENCHMARK_GAS, GAS_CURVE_TAGS, NORTH_HEAT_RATE, WEST_HEAT_RATE
 from hubspread.operators.reshape import ladder
-from hubspread.plans.forwards.quotes import QUOTE_COLUMNS, curves_named, quotes_of
+from hubspread.plans.forwards.quotes import QUOTE_COLUMNS, quotes_of, select_curves
 from hubspread.sources.schemas import CURVE_NAMES
 from hubspread.sources.tables import Source
 
@@ -28,7 +28,7 @@ def gas_forward_curve(
     spark: SparkSession, source: Source, *, traded_after: date = GAS_HISTORY_AFTER
 ) -> DataFrame:
     """All benchmark gas quotes, decoded, tagged and sorted by commodity, strip, contract and trade date."""
-    quotes = quotes_of(spark, source, curves_named(spark, source, **BENCHMARK_GAS), CURVE_NAMES, traded_after)
+    quotes = quotes_of(spark, source, select_curves(spark, source, **BENCHMARK_GAS), CURVE_NAMES, traded_after)
     tags = [F.lit(value).alias(name) for name, value in GAS_CURVE_TAGS.items()]
     return quotes.select(*tags, *QUOTE_COLUMNS).orderBy("commodity", "strip", "contract", "trade_date")
 
@@ -37,7 +37,7 @@ def gas_nearby_months(
     spark: SparkSession, source: Source, *, traded_after: date = GAS_HISTORY_AFTER
 ) -> DataFrame:
     """Strip and mean gas price of the next three delivery months, on the trade dates that quote all three."""
-    quotes = quotes_of(spark, source, curves_named(spark, source, **BENCHMARK_GAS), traded_after=traded_after)
+    quotes = quotes_of(spark, source, select_curves(spark, source, **BENCHMARK_GAS), traded_after=traded_after)
     columns = []
     for months_ahead, price in NEARBY_MONTHS.items():
         columns += [delivery_month("trade_date", months_ahead).alias(f"strip_{months_ahead}"), price]
@@ -59,7 +59,7 @@ def prompt_quotes(
     spark: SparkSession, source: Source, *, contract: str, traded_after: date = HEAT_RATE_HISTORY_AFTER
 ) -> DataFrame:
     """A monthly contract's decoded quotes for the month after the trade date's."""
-    quotes = quotes_of(spark, source, curves_named(spark, source, contract=contract), CURVE_NAMES, traded_after)
+    quotes = quotes_of(spark, source, select_curves(spark, source, contract=contract), CURVE_NAMES, traded_after)
     prompt = quotes.where(F.col("strip") == delivery_month("trade_date", 1))
     return prompt.select(F.lit(GAS_CURVE_TAGS["lbl"]).alias("lbl"), *QUOTE_COLUMNS)
 
@@ -85,8 +85,8 @@ def gas_heat_rate(
 
     The heat rate is a fourth rung of the gas ladder, so the settlements are read once.
     """
-    gas = curves_named(spark, source, **BENCHMARK_GAS).withColumn("is_gas", F.lit(True))
-    heat_rate = curves_named(spark, source, contract=contract).withColumn("is_gas", F.lit(False))
+    gas = select_curves(spark, source, **BENCHMARK_GAS).withColumn("is_gas", F.lit(True))
+    heat_rate = select_curves(spark, source, contract=contract).withColumn("is_gas", F.lit(False))
     quotes = quotes_of(spark, source, gas.unionByName(heat_rate), traded_after=traded_after)
     months = nearby_rungs()
     rungs = {name: F.col("is_gas") & month for name, month in months.items()}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hubspread.functions.market_time import is_weekend
 from hubspread.market import NORTH_POWER_CONTRACTS, POWER_CURVE_TAGS, WEEKDAY_POWER, WEEKEND_POWER
-from hubspread.plans.forwards.quotes import QUOTE_COLUMNS, curves_named, quotes_of
+from hubspread.plans.forwards.quotes import QUOTE_COLUMNS, quotes_of, select_curves
 from hubspread.sources.schemas import CURVE_NAMES
 from hubspread.sources.tables import Source
 
@@ -28,7 +28,7 @@ def power_forward_curve(
     traded_after: date = date(2017, 1, 1),
 ) -> DataFrame:
     """All quotes of the north power contracts, decoded and tagged."""
-    curves = curves_named(spark, source, contract=contracts)
+    curves = select_curves(spark, source, contract=contracts)
     tags = [F.lit(value).alias(name) for name, value in POWER_CURVE_TAGS.items()]
     return quotes_of(spark, source, curves, CURVE_NAMES, traded_after).select(*tags, *QUOTE_COLUMNS)
 
@@ -50,7 +50,7 @@ def term_structure(
     """
     current = entry_date - timedelta(days=1)
     trade_dates = [current - timedelta(days=back) for back in (0, first_window, first_window + second_window)]
-    curves = curves_named(spark, source, contract=contract).where(
+    curves = select_curves(spark, source, contract=contract).where(
         F.col("strip").between(current, current + timedelta(days=days_ahead))
     )
     return (
@@ -75,7 +75,7 @@ def forward_at_lead(
 
 def forwards_at_leads(spark: SparkSession, source: Source, leads: Sequence[int], as_of: date) -> DataFrame:
     """The rows of `forward_at_lead` for several leads at once, told apart by `lead_days`."""
-    curves = curves_named(spark, source, contract=[WEEKDAY_POWER, WEEKEND_POWER])
+    curves = select_curves(spark, source, contract=[WEEKDAY_POWER, WEEKEND_POWER])
     quotes = quotes_of(spark, source, curves, ["contract"], DAILY_HISTORY_AFTER)
     weekday_contract = F.col("contract") == WEEKDAY_POWER
     lead = F.datediff("strip", "trade_date")

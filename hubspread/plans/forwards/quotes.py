@@ -16,8 +16,11 @@ from hubspread.sources.tables import Source, read_table
 
 QUOTE_COLUMNS = ("curve_id", "trade_date", "strip", "expiration_date", "settlement_price", *CURVE_NAMES)
 
+# The names by which the import list identifies a contract.
+IMPORT_NAMES = ("commodity", "contract", "exchange")
 
-def curves_named(spark: SparkSession, source: Source, **names: str | Sequence[str]) -> DataFrame:
+
+def select_curves(spark: SparkSession, source: Source, **names: str | Sequence[str]) -> DataFrame:
     """The curves that have the given names, for example `hub="Henry"` or `contract=["END", "NED"]`."""
     curves = read_table(spark, source, "forward_curves")
     lookups = read_table(spark, source, "forward_lookups")
@@ -56,6 +59,18 @@ def quotes_of(
     return with_names(quotes, read_table(spark, source, "forward_lookups"), kinds) if kinds else quotes
 
 
+def named_quotes(spark: SparkSession, source: Source, kinds: Sequence[str], **names: str) -> DataFrame:
+    """The quotes of the curves with the given `names`, if they have names of all `kinds`, with those names."""
+    quotes = quotes_of(spark, source, select_curves(spark, source, **names), kinds)
+    return quotes.dropna(subset=list(kinds))
+
+
+def named_curves(spark: SparkSession, source: Source, *, kinds: Sequence[str] = CURVE_NAMES) -> DataFrame:
+    """Every curve with its dates and its names of the given `kinds`."""
+    curves, lookups = read_table(spark, source, "forward_curves"), read_table(spark, source, "forward_lookups")
+    return with_names(curves, lookups, kinds).select("curve_id", "strip", "expiration_date", *kinds)
+
+
 def forward_quotes_decoded(spark: SparkSession, source: Source) -> DataFrame:
     """Every settlement with its curve's dates and six names; those of an unknown curve stay, with nulls."""
     curves = broadcast_if_few(read_table(spark, source, "forward_curves"))
@@ -69,9 +84,7 @@ def forward_import_match(spark: SparkSession, source: Source) -> DataFrame:
     A curve without an entry has `listed` false. One with several entries appears once for each, which shows
     where a join to the list would multiply quotes.
     """
-    kinds = ["commodity", "contract", "exchange"]
-    lookups = read_table(spark, source, "forward_lookups")
-    curves = with_names(read_table(spark, source, "forward_curves"), lookups, kinds)
+    curves = named_curves(spark, source, kinds=IMPORT_NAMES)
     entries = read_table(spark, source, "contract_imports").withColumn("listed", F.lit(True))
-    matches = join_catalogue(curves, entries, kinds, "left")
-    return matches.select("curve_id", *kinds, "listed").fillna({"listed": False})
+    matches = join_catalogue(curves, entries, list(IMPORT_NAMES), "left")
+    return matches.select("curve_id", *IMPORT_NAMES, "listed").fillna({"listed": False})

@@ -1,12 +1,15 @@
 """Generating capacity that is out of service."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hubspread.functions.columns import total_of
 from hubspread.functions.market_time import start_of_hour_ending
 from hubspread.market import OUTAGE_CATEGORIES, OUTAGE_ZONES
 from hubspread.sources.tables import Source, read_table
 
+TOTAL_COLUMNS = tuple(f"{category}_total" for category in OUTAGE_CATEGORIES)
+
 
 def outage_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Every outage posting with its start time and the total of each category beside the zones' values."""
@@ -18,9 +21,15 @@ def outage_totals(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def hourly_outages(spark: SparkSession, source: Source) -> DataFrame:
+    """Capacity on outage per hour and category: the mean total of the hour's complete postings."""
+    hours = outage_totals(spark, source).groupBy(F.col("start_time").alias("hour_start"))
+    return hours.agg(*[F.avg(name).alias(name) for name in TOTAL_COLUMNS])
+
+
 def category_totals() -> list[Column]:
     """`<category>_total` over the four zones; null if a zone is missing, rather than silently too low."""
     return [
-        total_of(f"{category}_mw_{zone}" for zone in OUTAGE_ZONES).alias(f"{category}_total")
-        for category in OUTAGE_CATEGORIES
+        total_of(f"{category}_mw_{zone}" for zone in OUTAGE_ZONES).alias(name)
+        for category, name in zip(OUTAGE_CATEGORIES, TOTAL_COLUMNS)
     ]

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from hubspread.functions.market_time import day_of
 from hubspread.functions.statistics import error_summary
-from hubspread.market import LAKE_WIND_REGIONS, RENEWABLE_ACTUALS, RENEWABLE_FORECASTS, RENEWABLE_FUELS
+from hubspread.market import (
+    LAKE_WIND_REGIONS,
+    MW_PER_GW,
+    RENEWABLE_ACTUALS,
+    RENEWABLE_FORECASTS,
+    RENEWABLE_FUELS,
+)
 from hubspread.operators.resample import MONTH, resample_mean
 from hubspread.operators.reshape import pivot_mean
 from hubspread.operators.windows import with_trailing_stats
@@ -15,8 +21,6 @@ from hubspread.plans.fundamentals.series import catalogued_series
 from hubspread.sources.schemas import decimals_to_double
 from hubspread.sources.tables import Source, read_feed, read_table
 
-MW_PER_GW = 1000
-
 
 def wind_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """The lake's whole short-term wind forecast feed, every issue included."""

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubspread.functions.market_time import day_of
+from hubspread.market import NORMAL_YEARS
 from hubspread.operators.joins import join_catalogue
 from hubspread.operators.resample import DAY, MONTH, WEEK, Grain, fill_periods, period_means
 from hubspread.operators.windows import seasonal_normal, with_trailing_stats
 from hubspread.sources.tables import Source, read_table
 
-NORMAL_YEARS = 5
-
 
 def catalogued_series(spark: SparkSession, source: Source) -> DataFrame:
     """The values of the series that the catalogue knows, with their `series_type`."""

@@ -9,6 +9,7 @@ from hubspread.functions.market_time import day_of, is_on_peak, month_end
 from hubspread.market import DAY_AHEAD, NORTH_HUB
 from hubspread.operators.resample import MONTH, period_means
 from hubspread.operators.reshape import month_by_year
+from hubspread.operators.windows import running_total
 from hubspread.plans.spot.prices import hub_hours, point_hours, point_spreads, price_tables
 from hubspread.sources.tables import Source
 
@@ -24,6 +25,13 @@ def node_dart_daily(spark: SparkSession, source: Source) -> DataFrame:
     ).withColumn("dart", F.col("da_price") - F.col("rt_price"))
 
 
+def node_cumulative_dart(spark: SparkSession, source: Source) -> DataFrame:
+    """What one MW sold day-ahead in every hour earned at each point, per day and in total so far."""
+    hours = point_spreads(*price_tables(spark, source))
+    days = hours.groupBy("settlement_point", day_of("hour_start").alias("day")).agg(F.sum("dart").alias("pnl"))
+    return days.withColumn("cumulative_pnl", running_total("pnl", "day", ["settlement_point"]))
+
+
 def node_dart_leaders(spark: SparkSession, source: Source, *, places: int = 10) -> DataFrame:
     """The points with the highest mean DART in each month; ties at six decimals go by name."""
     ranking = Window.partitionBy("month_end").orderBy(F.round("mean_dart", 6).desc(), "settlement_point")

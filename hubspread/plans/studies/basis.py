@@ -10,7 +10,7 @@ from hubspread.operators.resample import MONTH, WEEK, period_means, resample_mea
 from hubspread.operators.reshape import ladder
 from hubspread.plans.forwards.gas import gas_calendar_spreads
 from hubspread.plans.forwards.power import DAILY_HISTORY_AFTER
-from hubspread.plans.forwards.quotes import curves_named, quotes_of
+from hubspread.plans.forwards.quotes import quotes_of, select_curves
 from hubspread.plans.spot.hubs import on_peak_daily
 from hubspread.plans.studies.seasons import SEASONS_BEFORE, seasonal_table
 from hubspread.sources.tables import Source
@@ -28,7 +28,7 @@ GAS_STUDY_END = date(2020, 2, 6)
 
 def forward_ladder(spark: SparkSession, source: Source, *, contract: str = WEEKDAY_POWER) -> DataFrame:
     """Each delivery day's price two weeks out, one week out and on the day, where all three were quoted."""
-    curves = curves_named(spark, source, contract=contract).withColumnRenamed("strip", "delivery_date")
+    curves = select_curves(spark, source, contract=contract).withColumnRenamed("strip", "delivery_date")
     quotes = quotes_of(spark, source, curves, traded_after=DAILY_HISTORY_AFTER)
     rungs = {name: F.datediff("delivery_date", "trade_date") == lead for name, lead in BASIS_LEADS.items()}
     return ladder(quotes, ["delivery_date"], "settlement_price", rungs)

@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hubspread.market import MW_PER_GW
 from hubspread.operators.correlation import correlation_matrix
 from hubspread.operators.regression import least_squares
 from hubspread.operators.resample import MONTH, WEEK, period_means, resample_mean
 from hubspread.operators.windows import rows_ahead, running_total
 from hubspread.plans.forwards.gas import gas_heat_rate
-from hubspread.plans.fundamentals.renewables import MW_PER_GW, renewables_daily
+from hubspread.plans.fundamentals.renewables import renewables_daily
 from hubspread.plans.studies.strategy import forward_short_pnl
 from hubspread.sources.tables import Source
 

@@ -1,18 +1,17 @@
-"""Gas in storage against its normal for the time of year."""
+"""National gas in storage against its normal for the time of year."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hubspread.market import NORMAL_YEARS
 from hubspread.operators.resample import DAY, MONTH, fill_periods, period_means, resample_mean
 from hubspread.operators.windows import backfill, seasonal_normal
 from hubspread.plans.forwards.gas import gas_nearby_months
-from hubspread.plans.fundamentals.series import NORMAL_YEARS
 from hubspread.plans.studies.basis import GAS_STUDY_END, GAS_STUDY_START
 from hubspread.plans.studies.seasons import SEASONS_BEFORE, seasonal_table
 from hubspread.sources.tables import Source, read_table
-from hubspread.sources.workbooks import accepted_rows, parse_inventories
 
 
 def daily_inventory(spark: SparkSession, source: Source) -> DataFrame:
@@ -91,15 +90,3 @@ def seasonal_storage_delta(
     storage = storage or storage_vs_normal(spark, source)
     monthly = resample_mean(storage, "trade_date", MONTH, ["storage_delta"])
     return seasonal_table(monthly, "storage_delta", first_year, before)
-
-
-def facility_storage_vs_normal(spark: SparkSession, source: Source) -> DataFrame:
-    """Monthly inventory of every storage facility against its five-year mean, straight from its workbook."""
-    reports = accepted_rows(parse_inventories(read_table(spark, source, "inventory_workbooks")))
-    facility = ["workbook_id"]
-    days = period_means(reports, "report_date", DAY, ["inventory"], facility).dropna(subset="inventory")
-    return (
-        period_means(days, "day", MONTH, ["inventory"], facility)
-        .withColumn("five_year_mean", seasonal_normal("inventory", "month_end", NORMAL_YEARS, facility))
-        .withColumn("storage_delta", F.col("inventory") - F.col("five_year_mean"))
-    )

@@ -1,16 +1,27 @@
 """A table of current prices, in which corrections replace what was loaded before."""
 
-from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hubspread.functions.market_time import wall_clock
 from hubspread.operators.resample import MONTH, Grain
 from hubspread.operators.reshape import latest
 from hubspread.sources.stored_table import StoredTable
 from hubspread.sources.tables import Source, read_table
-from hubspread.sources.workspace import new_folder
+from hubspread.sources.workspace import new_folder, staged
+
+
+class _Batch(NamedTuple):
+    """One year of loads, with its size and last load (`extent`) and the partitions that its prices touch."""
+
+    year: int
+    extent: str
+    partitions: list[str]
+
+    @property
+    def name(self) -> str:
+        return f"loads of {self.year}"
 
 
 def current_prices(spark: SparkSession, output_dir: str, grain: Grain = MONTH) -> StoredTable:
@@ -25,16 +36,19 @@ def price_corrections_upsert(
     """Merge the prices into `current_prices`, one batch per year of loading, and return that table.
 
     The table records each batch's size and last load. A batch is skipped while those stay the same, so a
-    stopped run resumes at the first unapplied batch and a later run takes up only the years that grew.
+    stopped run resumes at the first unapplied batch and a later run takes up only the years that grew. The
+    unapplied batches are split off in one pass; each merge then reads its own batch and the stored
+    partitions that it touches.
     """
     table = current_prices(spark, output_dir or new_folder(spark, "current-prices"), grain)
-    prices = read_table(spark, source, "prices")
+    prices = read_table(spark, source, "prices").withColumn("year", F.year("loaded_at"))
     applied = table.progress()
-    for batch in _yearly_batches(prices, table):
-        name, extent = f"loads of {batch.year}", [batch.rows, batch.last_load]
-        if applied.get(name) != extent:
-            loaded = F.col("loaded_at").between(wall_clock(date(batch.year, 1, 1)), wall_clock(batch.last_load))
-            table.merge(prices.where(loaded), batch.partitions, last_loaded, {name: extent})
+    pending = [batch for batch in _batches(prices, table) if applied.get(batch.name) != batch.extent]
+    unapplied = prices.where(F.col("year").isin([batch.year for batch in pending]))
+    with staged(unapplied, "loads", partition_by=["year"]) as loads:
+        for batch in pending:
+            rows = loads.where(F.col("year") == batch.year).drop("year")
+            table.merge(rows, batch.partitions, last_loaded, {batch.name: batch.extent})
     return table.read()
 
 
@@ -43,14 +57,12 @@ def last_loaded(prices: DataFrame) -> DataFrame:
     return latest(prices, ["curve_id", "start_time"], ["loaded_at", "value"])
 
 
-def _yearly_batches(prices: DataFrame, table: StoredTable) -> list[Row]:
-    """One row per year of loading, with the partitions of `table` that its prices touch."""
-    touched = prices.groupBy(F.year("loaded_at").alias("year"), table.partition.alias("part")).agg(
+def _batches(prices: DataFrame, table: StoredTable) -> list[_Batch]:
+    touched = prices.groupBy("year", table.partition.alias("part")).agg(
         F.count("*").alias("rows"), F.max("loaded_at").alias("last_load")
     )
     years = touched.groupBy("year").agg(
-        F.sum("rows").alias("rows"),
-        F.max("last_load").cast("string").alias("last_load"),
-        F.collect_list(F.col("part").cast("string")).alias("partitions"),
+        F.format_string("%d rows until %s", F.sum("rows"), F.max("last_load").cast("string")),
+        F.collect_list(F.col("part").cast("string")),
     )
-    return sorted(years.collect())
+    return sorted(_Batch(*year) for year in years.collect())

@@ -1,19 +1,19 @@
 """Monthly DART of every settlement point, kept current as late and corrected prices arrive."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hubspread.functions.market_time import month_end, month_start, wall_clock
-from hubspread.operators.joins import broadcast_if_small, join_catalogue
+from hubspread.functions.market_time import month_end, wall_clock
+from hubspread.operators.joins import broadcast_if_few, join_catalogue
 from hubspread.operators.resample import MONTH, fill_periods
 from hubspread.operators.windows import running_total
 from hubspread.plans.nodes.spreads import monthly_dart
 from hubspread.plans.spot.prices import point_curves, price_tables
 from hubspread.sources.stored_table import StoredTable, hash_bucket
 from hubspread.sources.tables import Source
-from hubspread.sources.workspace import materialize, new_folder
+from hubspread.sources.workspace import new_folder, staged
 
 # The table has one row per point and month, so a few buckets keep its files a sensible size.
 _BUCKETS = 8
@@ -21,7 +21,7 @@ _POINT_MONTH = ["settlement_point", "month_end"]
 
 
 def monthly_dart_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The stored result; it reflects the loads before the time that its progress holds as `read_until`."""
+    """The stored result. Its progress holds `resume_from`, the load time at which the next refresh starts."""
     schema = "settlement_point string, month_end date, hours bigint, mean_dart double, cumulative_dart double"
     return StoredTable(spark, f"{output_dir}/monthly_dart", schema, hash_bucket("settlement_point", _BUCKETS))
 
@@ -42,31 +42,37 @@ def dart_incremental_refresh(
     prices, curves = price_tables(spark, source)
     if not table.progress():
         backfill = monthly_dart(prices.where(F.col("loaded_at") < wall_clock(backfill_before)), curves)
-        table.append(_with_running_totals(backfill), {"read_until": str(backfill_before)})
+        table.append(_with_running_totals(backfill), {"resume_from": str(backfill_before), "last_load": None})
     _refresh(table, prices, curves)
     return table.read()
 
 
 def _refresh(table: StoredTable, prices: DataFrame, curves: DataFrame) -> None:
-    """Restate the months with loads since the last refresh, and the running totals of their points."""
+    """Restate the months with new loads, and the running totals of their points.
+
+    The last load seen is read again along with the next, because it may still have been arriving.
+    """
+    progress = table.progress()
     points = point_curves(curves).select("curve_id", "settlement_point")
-    placed = join_catalogue(prices, points, "curve_id").withColumn("month_end", month_end("start_time"))
-    arrivals = placed.where(F.col("loaded_at") >= wall_clock(table.progress()["read_until"]))
-    touched = materialize(arrivals.groupBy(*_POINT_MONTH).agg(F.max("loaded_at").alias("last_load")), "months")
-    news = touched.agg(
-        (F.max("last_load") + timedelta(microseconds=1)).cast("string").alias("read_until"),
-        F.min(month_start("month_end")).alias("first_day"),
-        F.collect_set(table.partition.cast("string")).alias("partitions"),
-    ).first()
-    if not news.partitions:
-        return
-    affected = placed.where(F.col("start_time") >= wall_clock(news.first_day)).join(
-        broadcast_if_small(touched), _POINT_MONTH, "left_semi"
+    arrivals = prices.where(F.col("loaded_at") >= wall_clock(progress["resume_from"]))
+    months = (
+        join_catalogue(arrivals, points, "curve_id")
+        .groupBy("settlement_point", month_end("start_time").alias("month_end"))
+        .agg(F.max("loaded_at").alias("last_load"))
     )
-    restated = monthly_dart(affected.select(*prices.columns), curves)
-    unchanged = table.read(news.partitions).join(touched, _POINT_MONTH, "left_anti").select(*restated.columns)
-    months = _with_running_totals(unchanged.unionByName(restated))
-    table.replace(months, news.partitions, {"read_until": news.read_until})
+    with staged(months, "touched-months") as touched:
+        last_load, partitions = touched.agg(
+            F.max("last_load").cast("string"), F.collect_set(table.partition.cast("string"))
+        ).first()
+        if last_load in (None, progress["last_load"]):
+            return
+        curve_months = join_catalogue(touched, points, "settlement_point").select("curve_id", "month_end")
+        affected = prices.withColumn("month_end", month_end("start_time")).join(
+            broadcast_if_few(curve_months), ["curve_id", "month_end"], "left_semi"
+        )
+        unchanged = table.read(partitions).join(touched, _POINT_MONTH, "left_anti").drop("cumulative_dart")
+        rows = _with_running_totals(unchanged.unionByName(monthly_dart(affected, curves)))
+        table.replace(rows, partitions, {"resume_from": last_load, "last_load": last_load})
 
 
 def _with_running_totals(months: DataFrame) -> DataFrame:

@@ -5,22 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hubspread.functions.columns import label_or_key
-from hubspread.market import LOAD_ACTUALS, RENEWABLE_ACTUALS
 from hubspread.plans.forwards.views import power_settlements
+from hubspread.plans.observations import observations
 from hubspread.plans.studies.basis import GAS_STUDY_END, GAS_STUDY_START, forward_basis, weekly_power_gas
 from hubspread.plans.studies.storage import storage_in_period
-from hubspread.sources.schemas import decimals_to_double
 from hubspread.sources.sinks import write_extract, write_table
-from hubspread.sources.tables import Source, read_table
+from hubspread.sources.tables import Source
 from hubspread.sources.workspace import new_folder
 
-# The series that go by a name in the observation table: load zones, system load and system-wide renewables.
-OBSERVATION_LABELS = {
-    **{series: zone for series, zone in LOAD_ACTUALS.items() if not zone.startswith("wz_")},
-    **{series: region for series, region in RENEWABLE_ACTUALS.items() if region == "system_wide"},
-}
-
 
 def negative_basis_days(
     spark: SparkSession, source: Source, output_dir: str | None = None, *, below: float = -20.0
@@ -63,22 +55,3 @@ def observations_union(spark: SparkSession, source: Source, output_dir: str | No
         F.min("start_time").alias("first_time"),
         F.avg("value").alias("mean_value"),
     )
-
-
-def observations(spark: SparkSession, source: Source) -> DataFrame:
-    """All rows of the three time-series tables under common names; a column that a table lacks is null."""
-    curves = {
-        "prices": F.col("curve_id").cast("string"),
-        "series": label_or_key("series_id", OBSERVATION_LABELS),
-        "lake_curves": F.col("curve_key"),
-    }
-    prices, series, lake = (
-        read_table(spark, source, table).withColumns({"source": F.lit(table), "curve": curve})
-        for table, curve in curves.items()
-    )
-    lake = decimals_to_double(lake).withColumnRenamed("target_time", "start_time")
-    return (
-        prices.unionByName(series, allowMissingColumns=True)
-        .unionByName(lake, allowMissingColumns=True)
-        .select("source", "curve", "start_time", "value", "loaded_at", "reference_date")
-    )

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from hubspread.sources.sinks import write_table
 from hubspread.sources.tables import Source, read_table
 from hubspread.sources.workbooks import accepted_rows, parse_inventories, rejected_workbooks
-from hubspread.sources.workspace import materialize, new_folder
+from hubspread.sources.workspace import new_folder, staged
 
 
 def inventory_workbook_ingest(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Store the workbooks' rows as `inventory`, which is returned, and list bad files in `rejected_workbooks`."""
     output_dir = output_dir or new_folder(spark, "inventory")
-    parsed = materialize(parse_inventories(read_table(spark, source, "inventory_workbooks")), "sheets")
-    write_table(rejected_workbooks(parsed), output_dir, "rejected_workbooks")
-    return write_table(accepted_rows(parsed).drop("file_name"), output_dir, "inventory")
+    with staged(parse_inventories(read_table(spark, source, "inventory_workbooks")), "sheets") as parsed:
+        write_table(rejected_workbooks(parsed), output_dir, "rejected_workbooks")
+        return write_table(accepted_rows(parsed).drop("file_name"), output_dir, "inventory")

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from hubspread.plans.fundamentals.outages import category_totals
 from hubspread.sources.schemas import OUTAGE_COLUMNS, SCHEMAS, nans_to_null
 from hubspread.sources.sinks import write_table
-from hubspread.sources.workspace import materialize, new_folder
+from hubspread.sources.workspace import new_folder, staged
 
 # Hour ending 25 is the hour that the autumn clock change repeats.
 LAST_HOUR_ENDING = 25
@@ -21,9 +21,9 @@ def ingest_outage_reports(spark: SparkSession, folder: str, output_dir: str | No
     all its files, so loading them again changes nothing.
     """
     output_dir = output_dir or new_folder(spark, "outage-reports")
-    postings = materialize(read_postings(spark, folder).withColumn("reason", _rejection_reason()), "postings")
-    write_table(postings.where(F.col("reason").isNotNull()), output_dir, "quarantine")
-    return write_table(latest_postings(postings.where(F.isnull("reason"))), output_dir, "latest_postings")
+    with staged(read_postings(spark, folder).withColumn("reason", _rejection_reason()), "postings") as postings:
+        write_table(postings.where(F.col("reason").isNotNull()), output_dir, "quarantine")
+        return write_table(latest_postings(postings.where(F.isnull("reason"))), output_dir, "latest_postings")
 
 
 def read_postings(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,8 @@ from hubspread.plans.spot.prices import point_spreads, price_tables
 from hubspread.sources.tables import Source
 from hubspread.sources.workspace import materialize
 
+PRICE_BANDS = 10
+
 # A rate is drawn towards the broader one as if it had seen this many more hours at that rate.
 PRIOR_HOURS = 30
 
@@ -25,26 +27,28 @@ def dart_sign_model(spark: SparkSession, source: Source, *, cutoff: date = date(
     market's rate. Training is one pass that reduces the history to counts; the model is a pair of tables, so
     it holds any number of points. Of a later hour it uses only what is known a day ahead.
     """
-    prices, curves = price_tables(spark, source)
-    is_past = F.col("start_time") < wall_clock(cutoff)
-    past, later = (_examples(prices.where(period), curves) for period in (is_past, ~is_past))
-    counts = past.groupBy("settlement_point", "hour", "band").agg(
-        F.count("*").alias("hours"), F.count_if("da_above").alias("above")
-    )
-    counts = materialize(counts, "dart-sign-counts")
-    rates = _market_rates(counts)
-    scored = later.join(rates, ["hour", "band"], "left").join(
-        _point_leans(counts, rates), ["settlement_point", "hour"], "left"
+    examples = materialize(_examples(*price_tables(spark, source)), "dart-examples")
+    is_past = F.col("hour_start") < wall_clock(cutoff)
+    counts = (
+        examples.where(is_past)
+        .groupBy("settlement_point", "hour", "band")
+        .agg(F.count("*").alias("hours"), F.count_if("da_above").alias("above"))
     )
-    log_odds = F.log(F.col("rate") / (1 - F.col("rate"))) + F.col("lean")
-    return scored.fillna({"rate": 0.5, "lean": 0.0}).select(
-        "settlement_point", "hour_start", "da_price", "da_above", (1 / (1 + F.exp(-log_odds))).alias("probability")
+    # At most 24 hours times ten bands, whatever the data.
+    rates = F.broadcast(_market_rates(counts))
+    log_odds = F.log(F.col("rate") / (1 - F.col("rate"))) + F.coalesce("lean", F.lit(0.0))
+    return (
+        examples.where(~is_past)
+        .join(rates, ["hour", "band"])
+        .join(_point_leans(counts, rates), ["settlement_point", "hour"], "left")
+        .withColumn("probability", 1 / (1 + F.exp(-log_odds)))
+        .select("settlement_point", "hour_start", "da_price", "da_above", "probability")
     )
 
 
 def _examples(prices: DataFrame, curves: DataFrame) -> DataFrame:
     # Bands are about 3 $/MWh wide around zero and 40 % wide at high prices; the outer two are open-ended.
-    band = F.least(F.greatest(F.floor(3 * F.asinh(F.col("da_price") / 10)), F.lit(0)), F.lit(9))
+    band = F.least(F.greatest(F.floor(3 * F.asinh(F.col("da_price") / 10)), F.lit(0)), F.lit(PRICE_BANDS - 1))
     return point_spreads(prices, curves).withColumns(
         {"hour": F.hour("hour_start"), "band": band, "da_above": F.round("dart", 6) > 0}
     )
@@ -52,7 +56,17 @@ def _examples(prices: DataFrame, curves: DataFrame) -> DataFrame:
 
 def _market_rates(counts: DataFrame) -> DataFrame:
     """The `rate` of positive DART per hour and band, drawn towards the hour's and that towards even odds."""
-    bands = counts.groupBy("hour", "band").agg(F.sum("hours").alias("hours"), F.sum("above").alias("above"))
+    every_band = counts.sparkSession.range(24, numPartitions=1).select(
+        F.col("id").cast("int").alias("hour"),
+        F.explode(F.lit(list(range(PRICE_BANDS)))).alias("band"),
+        F.lit(0).alias("hours"),
+        F.lit(0).alias("above"),
+    )
+    bands = (
+        every_band.unionByName(counts.drop("settlement_point"))
+        .groupBy("hour", "band")
+        .agg(F.sum("hours").alias("hours"), F.sum("above").alias("above"))
+    )
     same_hour = Window.partitionBy("hour")
     hour_rate = _shrunk(F.sum("above").over(same_hour), F.sum("hours").over(same_hour), F.lit(0.5))
     return bands.select("hour", "band", _shrunk(F.col("above"), F.col("hours"), hour_rate).alias("rate"))

@@ -64,15 +64,20 @@ def zone_examples(spark: SparkSession, source: Source) -> DataFrame:
 
 def _usual_ranges(past: DataFrame, min_examples: int) -> DataFrame:
     """Per zone, the middle 90 percent of its temperatures and loads, and its last day of training."""
-    ranges = [F.percentile_approx(name, [0.05, 0.95]).alias(f"{name}_range") for name in ("temperature", "actual_load")]
-    zones = past.groupBy("zone").agg(F.count("*").alias("examples"), F.max(day_of("start_time")).alias("last_day"), *ranges)
+    # Whole degrees and megawatts keep the exact percentile's histogram small.
+    zones = past.groupBy("zone").agg(
+        F.count("*").alias("examples"),
+        F.max(day_of("start_time")).alias("last_day"),
+        F.percentile(F.rint("temperature"), [0.05, 0.95]).alias("temperature_range"),
+        F.percentile(F.rint("actual_load"), [0.05, 0.95]).alias("actual_load_range"),
+    )
     return zones.where(F.col("examples") >= min_examples)
 
 
 def _plausible(name: str) -> Column:
     """Whether a reading lies no further outside its usual range than twice that range's width."""
     low, high = F.col(f"{name}_range")[0], F.col(f"{name}_range")[1]
-    return F.col(name).between(low - 2 * (high - low), high + 2 * (high - low))
+    return F.rint(name).between(low - 2 * (high - low), high + 2 * (high - low))
 
 
 def _terms() -> dict[str, Column]:

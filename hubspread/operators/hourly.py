@@ -5,68 +5,80 @@ weighs no more than its neighbours.
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hubspread.functions.columns import any_present, keys_by_label, total_of
+from hubspread.functions.columns import any_present, total_of
 from hubspread.functions.market_time import hour_start, interval_start, month_start
 
+_QUARTERS = range(4)
+
+# What `quarter_sums` returns after the keys.
+QUARTER_SUMS_SCHEMA = "hour_start timestamp_ntz, off_grid_time timestamp_ntz, " + ", ".join(
+    f"sum_{quarter} double, count_{quarter} bigint" for quarter in _QUARTERS
+)
+
 
 def hourly_mean(frame: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
     """Return `keys`, `hour_start`, the hourly `value` and `time_count`, the distinct times behind it."""
-    return (
-        _hour_parts(frame, keys, time, value)
-        .groupBy(*keys, "hour_start")
-        .agg(_mean_of_parts(F.lit(True)).alias(value), F.sum("_times").alias("time_count"))
-    )
+    hours = _with_time_means(quarter_sums(frame, keys, time, value)).groupBy(*keys, "hour_start")
+    return hours.agg(_mean_of_means(F.lit(True)).alias(value), F.sum("_times").alias("time_count"))
 
 
 def hourly_pivot(
-    frame: DataFrame, keys: Sequence[str], time: str, value: str, by: str, labels: Mapping
+    frame: DataFrame, keys: Sequence[str], time: str, value: str, by: str, columns: Mapping
 ) -> DataFrame:
-    """Return `keys`, `hour_start` and a column of hourly values for each listed value of `by`."""
-    columns = [
-        _mean_of_parts(F.col(by).isin(members)).alias(label)
-        for label, members in keys_by_label(labels).items()
-    ]
-    listed = frame.where(F.col(by).isin(list(labels)))
-    return _hour_parts(listed, [*keys, by], time, value).groupBy(*keys, "hour_start").agg(*columns)
+    """Return `keys`, `hour_start` and the hourly values of each listed `by`, under its name in `columns`."""
+    listed = frame.where(F.col(by).isin(list(columns)))
+    return pivot_quarter_sums(quarter_sums(listed, [*keys, by], time, value), keys, by, columns)
 
 
-def _hour_parts(frame: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
-    """Reduce readings to the sum (`_total`) and number (`_times`) of the per-time means in each hour.
+def quarter_sums(frame: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+    """Reduce readings to the sum and count of each exact time, packed into one row per key and hour.
 
-    The four quarter hours are columns of one group, so the shuffle carries a quarter of the rows that
-    grouping by exact time would. Only a time off that grid forms a group, and a part, of its own.
+    The four quarter hours are columns, so the shuffle carries a quarter of the rows that grouping by exact
+    time would. Only a time off that grid gets a row of its own, marked by `off_grid_time`.
     """
+    second_half = (F.col("_half_start") != F.col("hour_start")).cast("int")
+    second_quarter = (F.col("_quarter_start") != F.col("_half_start")).cast("int")
     timed = (
         frame.where(F.col(value).isNotNull())
-        .select(*keys, F.col(time).alias("_time"), value)
-        .withColumn("hour_start", hour_start("_time"))
-        .withColumn("_half", interval_start("_time", 30))
-        .withColumn("_quarter", interval_start("_time", 15))
-    )
-    first_half = F.col("_half") == F.col("hour_start")
-    opens_half = F.col("_quarter") == F.col("_half")
-    quarters = product((first_half, ~first_half), (opens_half, ~opens_half))
-    means = {f"_mean{n}": F.avg(F.when(half & part, F.col(value))) for n, (half, part) in enumerate(quarters)}
-    off_grid_time = F.when(F.col("_time") != F.col("_quarter"), F.col("_time"))
-    return (
-        timed.groupBy(*keys, "hour_start", off_grid_time)
-        .agg(*[mean.alias(name) for name, mean in means.items()])
-        .select(
-            *keys,
-            "hour_start",
-            total_of(F.coalesce(name, F.lit(0.0)) for name in means).alias("_total"),
-            total_of(F.isnotnull(name).cast("int") for name in means).alias("_times"),
-        )
+        .select(*keys, F.col(time).alias("_time"), value, hour_start(time).alias("hour_start"))
+        .withColumn("_half_start", interval_start("_time", 30))
+        .withColumn("_quarter_start", interval_start("_time", 15))
+        .withColumn("_quarter", 2 * second_half + second_quarter)
     )
+    sums = []
+    for quarter in _QUARTERS:
+        in_quarter = F.when(F.col("_quarter") == quarter, F.col(value))
+        sums += [F.sum(in_quarter).alias(f"sum_{quarter}"), F.count(in_quarter).alias(f"count_{quarter}")]
+    off_grid_time = F.when(F.col("_time") != F.col("_quarter_start"), F.col("_time"))
+    return timed.groupBy(*keys, "hour_start", off_grid_time.alias("off_grid_time")).agg(*sums)
+
+
+def add_quarter_sums(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up the `quarter_sums` of several batches of readings."""
+    measures = [f"{measure}_{quarter}" for quarter in _QUARTERS for measure in ("sum", "count")]
+    rows = sums.groupBy(*keys, "hour_start", "off_grid_time")
+    return rows.agg(*[F.sum(name).alias(name) for name in measures])
+
+
+def pivot_quarter_sums(sums: DataFrame, keys: Sequence[str], by: str, columns: Mapping) -> DataFrame:
+    """Finish `hourly_pivot` from `quarter_sums` that are keyed by `keys` and `by`."""
+    means = [_mean_of_means(F.col(by) == member).alias(name) for member, name in columns.items()]
+    return _with_time_means(sums).groupBy(*keys, "hour_start").agg(*means)
+
+
+def _with_time_means(sums: DataFrame) -> DataFrame:
+    """Add the number of times that a row holds and the total of their means."""
+    means = [F.coalesce(F.try_divide(f"sum_{n}", f"count_{n}"), F.lit(0.0)) for n in _QUARTERS]
+    times = [F.least(f"count_{n}", F.lit(1)) for n in _QUARTERS]
+    return sums.withColumns({"_total": total_of(means), "_times": total_of(times)})
 
 
-def _mean_of_parts(included: Column) -> Column:
-    return F.sum(F.when(included, F.col("_total"))) / F.sum(F.when(included, F.col("_times")))
+def _mean_of_means(included: Column) -> Column:
+    return F.try_divide(F.sum(F.when(included, F.col("_total"))), F.sum(F.when(included, F.col("_times"))))
 
 
 def fill_hours(hourly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

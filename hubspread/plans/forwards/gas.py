@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hubspread.functions.market_time import delivery_month
 from hubspread.market import BENCHMARK_GAS, GAS_CURVE_TAGS, NORTH_HEAT_RATE, WEST_HEAT_RATE
+from hubspread.operators.ordering import sort_with_ties_spread
 from hubspread.operators.reshape import ladder
 from hubspread.plans.forwards.quotes import QUOTE_COLUMNS, quotes_of, select_curves
 from hubspread.sources.schemas import CURVE_NAMES
@@ -30,7 +31,8 @@ def gas_forward_curve(
     """All benchmark gas quotes, decoded, tagged and sorted by commodity, strip, contract and trade date."""
     quotes = quotes_of(spark, source, select_curves(spark, source, **BENCHMARK_GAS), CURVE_NAMES, traded_after)
     tags = [F.lit(value).alias(name) for name, value in GAS_CURVE_TAGS.items()]
-    return quotes.select(*tags, *QUOTE_COLUMNS).orderBy("commodity", "strip", "contract", "trade_date")
+    tagged = quotes.select(*tags, *QUOTE_COLUMNS)
+    return sort_with_ties_spread(tagged, "commodity", "strip", "contract", "trade_date")
 
 
 def gas_nearby_months(

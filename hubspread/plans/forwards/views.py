@@ -12,6 +12,7 @@ from hubspread.functions.market_time import (
 )
 from hubspread.market import NORTH_HEAT_RATE, WEEKDAY_POWER, WEST_HEAT_RATE
 from hubspread.operators.joins import join_catalogue
+from hubspread.operators.ordering import sort_with_ties_spread
 from hubspread.operators.resample import WEEK, resample_mean
 from hubspread.plans.forwards.curves import curve_days
 from hubspread.plans.forwards.power import power_forward_curve
@@ -32,7 +33,7 @@ def heat_rate_curves(spark: SparkSession, source: Source) -> DataFrame:
 def quote_listing(spark: SparkSession, source: Source) -> DataFrame:
     """All decoded quotes in the order of a settlement report."""
     order = ("exchange", "product", "hub", "commodity", "strip", "contract", "trade_date")
-    return forward_quotes_decoded(spark, source).orderBy(*order)
+    return sort_with_ties_spread(forward_quotes_decoded(spark, source), *order)
 
 
 def expiry_calendar(spark: SparkSession, source: Source) -> DataFrame:

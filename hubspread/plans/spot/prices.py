@@ -50,8 +50,13 @@ def point_hours(prices: DataFrame, curves: DataFrame, markets: Sequence[SpotMark
 
 def point_spreads(prices: DataFrame, curves: DataFrame) -> DataFrame:
     """`da_price`, `rt_price` and their difference `dart` for every point and hour priced in both markets."""
-    hours = point_hours(prices, curves, BOTH_MARKETS).dropna(subset=["da_price", "rt_price"])
-    return hours.withColumn("dart", F.col("da_price") - F.col("rt_price"))
+    return with_dart(point_hours(prices, curves, BOTH_MARKETS))
+
+
+def with_dart(hours: DataFrame) -> DataFrame:
+    """Keep the rows that have both `da_price` and `rt_price`, and add their difference."""
+    priced = hours.dropna(subset=["da_price", "rt_price"])
+    return priced.withColumn("dart", F.col("da_price") - F.col("rt_price"))
 
 
 def hub_hours(spark: SparkSession, source: Source, market: SpotMarket, columns: dict[str, str]) -> DataFrame:

@@ -49,7 +49,8 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """Return the partitions that `rows` fall into; the calendar or the bucket count bounds the list."""
-        return [row[0] for row in rows.select(self.partition.cast("string")).distinct().collect()]
+        touched = rows.select(self.partition.alias("part")).distinct()
+        return [row.part for row in touched.select(F.col("part").cast("string")).collect()]
 
     def merge(
         self,

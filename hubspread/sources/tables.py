@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubspread.functions.columns import label_of
+from hubspread.sources import files
 from hubspread.sources.schemas import SCHEMAS, SchemaError, conform, decimals_to_double, nans_to_null
 
 # A folder that holds `<table>.parquet` for each table, or DataFrames of any origin by table name.
@@ -17,7 +18,9 @@ def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """Return one input table under its declared schema, with NaN as null."""
     if isinstance(source, Mapping):
         return conform(source[table], table)
-    return nans_to_null(spark.read.schema(SCHEMAS[table]).parquet(_path(source, table)))
+    stored = spark.read.schema(SCHEMAS[table]).parquet(_path(source, table))
+    # Spark appends a table's partition folders as columns, declared or not.
+    return nans_to_null(stored.selectExpr(*SCHEMAS[table].names))
 
 
 def read_feed(
@@ -31,6 +34,11 @@ def read_feed(
     return decimals_to_double(rows)
 
 
+def tables_in(spark: SparkSession, folder: str | os.PathLike) -> list[str]:
+    """Return the names of the input tables that a folder holds."""
+    return [table for table in SCHEMAS if files.exists(spark, _path(folder, table))]
+
+
 def check_tables(spark: SparkSession, source: Source, tables: Iterable[str]) -> None:
     """Raise a `SchemaError` that lists every missing or mistyped column of `tables`.
 

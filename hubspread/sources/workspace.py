@@ -2,10 +2,14 @@
 
 import logging
 import tempfile
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hubspread.sources import files
+
 logger = logging.getLogger(__name__)
 
 
@@ -29,8 +33,25 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute `frame` once into the shared folder and return it from there, cutting its lineage."""
+    """Compute `frame` once into the shared folder and return it from there, cutting its lineage.
+
+    The files stay, because a lazy result may still depend on them.
+    """
     spark = frame.sparkSession
     folder = new_folder(spark, purpose)
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+@contextmanager
+def staged(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Like `materialize`, for rows needed only within a `with` block: the new folder is removed after it."""
+    spark = frame.sparkSession
+    folder = new_folder(spark, purpose)
+    # The write fails if the folder exists, so only what it created can be removed below.
+    frame.write.partitionBy(*partition_by).parquet(folder)
+    try:
+        yield spark.read.schema(frame.schema).parquet(folder)
+    finally:
+        file_system, location = files.locate(spark, folder)
+        file_system.delete(location, True)

@@ -60,7 +60,8 @@ def _column_number(address: str) -> int:
 
 def _value(cell: Element, strings: list[str]) -> Cell:
     """A finite number for a numeric cell, text for a text cell, and None for blanks, booleans and errors."""
-    kind, stored = cell.get("t", "n"), cell.findtext("{*}v")
+    namespace = cell.tag.removesuffix("c")
+    kind, stored = cell.get("t", "n"), cell.findtext(f"{namespace}v")
     if kind == "inlineStr":
         return "".join(map(_text, cell.findall("{*}is")))
     if kind == "s" and stored:

@@ -1,17 +1,19 @@
 """Streams of spot prices and futures settlements."""
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubspread.functions.market_time import hour_start
 from hubspread.market import REAL_TIME
+from hubspread.operators.hourly import QUARTER_SUMS_SCHEMA, add_quarter_sums, pivot_quarter_sums, quarter_sums
 from hubspread.operators.joins import join_catalogue
 from hubspread.operators.resample import MONTH, Grain
 from hubspread.operators.reshape import latest
 from hubspread.plans.forwards.curves import MARK_ORDER
-from hubspread.plans.spot.prices import in_market, point_curves
+from hubspread.plans.spot.prices import in_market, point_curves, with_dart
 from hubspread.sources.sinks import write_table
 from hubspread.sources.stored_table import StoredTable, hash_bucket
 from hubspread.streaming.base import StreamJob, is_applied
@@ -71,22 +73,23 @@ class HourlyPrices(StreamJob):
 class NodeDart(StreamJob):
     """Hourly day-ahead price, real-time price and DART of every point, whichever market arrives first.
 
-    An hourly price is a mean of per-time means, so the job keeps each time's sum and count in `intervals`
-    and restates `spreads` from those. `curves` is the static price catalogue.
+    An hourly price is a mean of per-time means, so the job keeps each time's sum and count in `price_sums`
+    and restates `point_spreads` from those. `curves` is the static price catalogue.
     """
 
     input_table = "prices"
+    _SERIES = ("settlement_point", "real_time")
 
     def __init__(self, spark: SparkSession, output_dir: str, curves: DataFrame, grain: Grain = MONTH):
         super().__init__(output_dir)
         self.points = point_curves(curves).select(
             "curve_id", "settlement_point", in_market(REAL_TIME).alias("real_time")
         )
-        self.intervals = StoredTable(
+        self.sums = StoredTable(
             spark,
-            f"{output_dir}/point_intervals",
-            "settlement_point string, real_time boolean, start_time timestamp_ntz, total double, prices bigint",
-            grain.end_of("start_time"),
+            f"{output_dir}/price_sums",
+            f"settlement_point string, real_time boolean, {QUARTER_SUMS_SCHEMA}",
+            grain.end_of("hour_start"),
         )
         self.spreads = StoredTable(
             spark,
@@ -98,33 +101,18 @@ class NodeDart(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if is_applied(self.spreads, batch_id):
             return
-        singles = join_catalogue(batch.where(F.col("value").isNotNull()), self.points, "curve_id").select(
-            "settlement_point", "real_time", "start_time", F.col("value").alias("total"), F.lit(1).alias("prices")
-        )
-        partitions = self.intervals.partitions_of(singles)
-        if not is_applied(self.intervals, batch_id):
-            self.intervals.merge(singles, partitions, self._combine, {"batch": batch_id})
-        self.spreads.replace(self._pair(self.intervals.read(partitions)), partitions, {"batch": batch_id})
+        prices = join_catalogue(batch, self.points, "curve_id")
+        partitions = self.sums.partitions_of(batch.select(F.col("start_time").alias("hour_start")))
+        if not is_applied(self.sums, batch_id):
+            sums = quarter_sums(prices, self._SERIES, "start_time", "value")
+            self.sums.merge(sums, partitions, partial(add_quarter_sums, keys=self._SERIES), {"batch": batch_id})
+        columns = {False: "da_price", True: "rt_price"}
+        hours = pivot_quarter_sums(self.sums.read(partitions), ["settlement_point"], "real_time", columns)
+        self.spreads.replace(with_dart(hours), partitions, {"batch": batch_id})
 
     def result(self) -> DataFrame:
         return self.spreads.read()
 
-    @staticmethod
-    def _combine(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("settlement_point", "real_time", "start_time").agg(
-            F.sum("total").alias("total"), F.sum("prices").alias("prices")
-        )
-
-    @staticmethod
-    def _pair(intervals: DataFrame) -> DataFrame:
-        def hourly_price(market: Column) -> Column:
-            return F.avg(F.when(market, F.col("total") / F.col("prices")))
-
-        hours = intervals.groupBy("settlement_point", hour_start("start_time").alias("hour_start")).agg(
-            hourly_price(~F.col("real_time")).alias("da_price"), hourly_price(F.col("real_time")).alias("rt_price")
-        )
-        return hours.dropna().withColumn("dart", F.col("da_price") - F.col("rt_price"))
-
 
 class LatestMarks(StreamJob):
     """The latest settlement of every futures curve. A late correction of an older date never replaces it."""

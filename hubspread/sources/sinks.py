@@ -33,8 +33,9 @@ def write_extract(frame: DataFrame, output_dir: str, name: str, partition_by: Se
     by_folder(frame, partition_by).write.partitionBy(*partition_by).options(
         partitionOverwriteMode="static", **CSV_OPTIONS
     ).csv(path, mode="overwrite")
-    reader = frame.sparkSession.read.schema(frame.schema).options(multiLine="true", **CSV_OPTIONS)
-    return reader.csv(path).select(*frame.columns)
+    # A bare empty field is always read as null; another `nullValue` keeps a quoted empty text apart from it.
+    reader = frame.sparkSession.read.options(multiLine="true", nullValue="\0", **CSV_OPTIONS)
+    return reader.csv(path, frame.schema).select(*frame.columns)
 
 
 def by_folder(frame: DataFrame, partition_by: Sequence[str]) -> DataFrame:

@@ -122,7 +122,8 @@ def outages_monthly(spark: SparkSession, source: Source) -> DataFrame:
 
 def outages_vs_month(spark: SparkSession, source: Source) -> DataFrame:
     """Each hour's resource outages against their month's mean, which sets forced outages off from maintenance."""
-    hours = hourly_outages(spark, source).select(month_end("hour_start").alias("month_end"), "hour_start", "resource_total")
+    month = month_end("hour_start").alias("month_end")
+    hours = hourly_outages(spark, source).select(month, "hour_start", "resource_total")
     months = hours.groupBy("month_end").agg(F.avg("resource_total").alias("monthly_mean"))
     return hours.join(months, "month_end").withColumn("excess", F.col("resource_total") - F.col("monthly_mean"))
 
@@ -138,9 +139,10 @@ def series_by_month_and_year(
 
 def series_weekday_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Every series' mean reading on each day of the week."""
+    # Grouping by the day's number spares formatting a name for every reading.
     weekdays = readings(spark, source).groupBy("series_id", F.weekday("start_time"))
-    profile = weekdays.agg(weekday_name(day_of(F.min("start_time"))).alias("weekday_name"), F.avg("reading").alias("reading"))
-    return profile.select("series_id", "weekday_name", "reading")
+    profile = weekdays.agg(F.min(day_of("start_time")).alias("day"), F.avg("reading").alias("reading"))
+    return profile.select("series_id", weekday_name("day").alias("weekday_name"), "reading")
 
 
 def _wind_hours(spark: SparkSession, source: Source) -> DataFrame:

@@ -14,7 +14,8 @@ from hubspread.sources.schemas import SCHEMAS
 def run_sql(statement: str, folder: Path | str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
-            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+            # Parquet statistics leave NaN out, and by default DuckDB concludes from them that there is none.
+            connection.sql(f"FROM read_parquet('{folder}/{table}.parquet', can_have_nan = true)").create_view(table)
         return connection.sql(statement).to_arrow_table()
 
 

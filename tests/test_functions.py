@@ -1,7 +1,6 @@
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from hubspread.functions import market_time
 from hubspread.functions.columns import label_of, label_or_key
@@ -64,6 +63,7 @@ def test_unlisted_keys_become_null_or_stay(spark):
 
 def test_correlation_uses_complete_pairs_and_is_null_where_they_are_constant(spark):
     rows = [(1.0, 1.0, 0.3), (2.0, 5.0, 0.1 + 0.2), (3.0, 4.0, 0.3), (None, 9.0, 8.0), (7.0, None, 0.3)]
-    varying, constant = frame(spark, "a double, b double, c double", rows).agg(pearson("a", "b"), pearson("a", "c")).first()
+    table = frame(spark, "a double, b double, c double", rows)
+    varying, constant = table.agg(pearson("a", "b"), pearson("a", "c")).first()
     assert varying == pytest.approx(0.720577, abs=1e-6)
     assert constant is None

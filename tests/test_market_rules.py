@@ -23,7 +23,9 @@ def power_quotes(spark, quotes: list[tuple[str, date, int, float | None]]):
         spark,
         forward_lookups=[(number, "contract", name) for name, number in ids.items()],
         forward_curves=[(n, strip, strip, None, None, ids[name]) for n, (name, strip, _, _) in enumerate(quotes)],
-        forward_prices=[(n, strip - timedelta(lead), price, LOADED) for n, (_, strip, lead, price) in enumerate(quotes)],
+        forward_prices=[
+            (n, strip - timedelta(lead), price, LOADED) for n, (_, strip, lead, price) in enumerate(quotes)
+        ],
     )
 
 

@@ -80,7 +80,8 @@ def test_positive_hours_outscore_negative_ones(scored_hours, sample_tables):
 def test_later_real_time_prices_do_not_affect_probabilities(spark, scored_hours, sample_tables):
     prices, curves = price_tables(spark, sample_tables)
     later = (F.col("start_time") >= wall_clock(CUTOFF)) & (F.col("market_type") == "RTM")
-    changed = prices.join(curves, "curve_id").withColumn("value", F.when(later, -F.col("value")).otherwise(F.col("value")))
+    value = F.when(later, -F.col("value")).otherwise(F.col("value"))
+    changed = prices.join(curves, "curve_id").withColumn("value", value)
     again = dart_sign_model(spark, {"prices": changed, "price_curves": curves})
     assert_same_rows(again.drop("da_above"), scored_hours.drop("da_above"))
 

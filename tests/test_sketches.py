@@ -17,7 +17,8 @@ from tests.comparison import run_sql
 def test_quantiles_are_prices_of_nearly_the_right_rank(request, spark, dataset):
     folder = request.getfixturevalue(dataset)
     statement = "SELECT curve_id, year(start_time), list(value) FROM prices WHERE NOT isnan(value) GROUP BY ALL"
-    exact = {(curve, year): np.sort(values) for curve, year, values in zip(*run_sql(statement, folder).to_pydict().values())}
+    groups = zip(*run_sql(statement, folder).to_pydict().values())
+    exact = {(curve, year): np.sort(values) for curve, year, values in groups}
     reported = {(row.curve_id, row.year): row for row in price_quantiles_approx(spark, folder).collect()}
     assert reported.keys() == exact.keys()
     for key, values in exact.items():

@@ -18,7 +18,8 @@ from tests.stops import Stop, stop_before_publishing
 
 
 def test_frames_of_other_origins_are_cast_to_the_declared_schema(spark):
-    arrived = frame(spark, "note string, inventory decimal(9,2), report_date string", [("x", Decimal("1.5"), "2021-01-08")])
+    row = ("extra", Decimal("1.5"), "2021-01-08")
+    arrived = frame(spark, "note string, inventory decimal(9,2), report_date string", [row])
     assert rows_of(read_table(spark, {"gas_inventory": arrived}, "gas_inventory")) == [(on("2021-01-08"), 1.5)]
     with pytest.raises(SchemaError, match="gas_inventory lacks the columns inventory"):
         read_table(spark, {"gas_inventory": arrived.drop("inventory")}, "gas_inventory")

@@ -25,7 +25,8 @@ def test_cells_count_only_if_they_are_numbers_under_the_leftmost_exact_headers(s
         (1, 8, 1, serial(date.max)),
         *[(1, 9, 1, cell) for cell in (None, "2021-03-05", True, 1.99, -4, serial(date.max) + 1, 1e300)],
     ]
-    expected = [(2, DAY, 5.5), (4, DAY, None), (5, DAY, None), (6, DAY, None), (7, on("1900-01-01"), None), (8, date.max, 8.0)]
+    expected = [(2, DAY, 5.5), (4, DAY, None), (5, DAY, None), (6, DAY, None)]
+    expected += [(7, on("1900-01-01"), None), (8, date.max, 8.0)]
     reports = facility_reports(spark, source_of(spark, workbook(sheet), workbook(sheet, inline_strings=True)))
     assert rows_of(reports.drop("file_name")) == [(book, *row) for book in (0, 1) for row in expected]
 

@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hubspread.plans.forwards.gas import gas_calendar_spreads
 from hubspread.plans.forwards.views import power_settlements
 from hubspread.plans.observations import observations
-from hubspread.plans.studies.basis import GAS_STUDY_END, GAS_STUDY_START, forward_basis, weekly_power_gas
-from hubspread.plans.studies.storage import storage_in_period
+from hubspread.plans.studies.basis import GAS_STUDY_END, GAS_STUDY_START, forward_basis, power_gas_basis, weekly_power_gas
+from hubspread.plans.studies.storage import storage_in_period, storage_vs_normal
 from hubspread.sources.sinks import write_extract, write_table
 from hubspread.sources.tables import Source
-from hubspread.sources.workspace import new_folder
+from hubspread.sources.workspace import new_folder, staged
 
 
 def negative_basis_days(
@@ -39,8 +40,13 @@ def weekly_power_gas_report(
 ) -> DataFrame:
     """Store a period's weekly power and gas spreads and its daily gas storage; return the weekly table."""
     output_dir = output_dir or new_folder(spark, "power-gas")
-    write_table(storage_in_period(spark, source, start=start, end=end), output_dir, "storage_in_period")
-    return write_table(weekly_power_gas(spark, source, start=start, end=end), output_dir, "weekly_power_gas")
+    with staged(gas_calendar_spreads(spark, source), "gas-spreads") as gas:
+        storage = storage_vs_normal(spark, source, gas=gas)
+        days = storage_in_period(spark, source, start=start, end=end, storage=storage)
+        write_table(days, output_dir, "storage_in_period")
+        power_gas = power_gas_basis(spark, source, gas=gas)
+        weeks = weekly_power_gas(spark, source, start=start, end=end, power_gas=power_gas)
+        return write_table(weeks, output_dir, "weekly_power_gas")
 
 
 def observations_union(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:

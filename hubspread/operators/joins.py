@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_PUSHED_KEYS = 200
 
 
 def _is_small(frame: DataFrame) -> bool:
@@ -38,6 +39,17 @@ def join_catalogue(
     return facts.join(broadcast_if_small(catalogue), on, how)
 
 
+def join_selection(facts: DataFrame, selection: DataFrame, key: str) -> DataFrame:
+    """Like `join_catalogue`, for a selection that is expected to hold just a handful of keys.
+
+    If it does, they also become a filter of the scan, which then skips the row groups that have none of them.
+    """
+    keys = [row[key] for row in selection.select(key).take(MAX_PUSHED_KEYS + 1)]
+    if len(keys) <= MAX_PUSHED_KEYS:
+        facts = facts.where(F.col(key).isin(keys))
+    return join_catalogue(facts, selection, key)
+
+
 def align(left: DataFrame, right: DataFrame, on: Sequence[str], suffixes: tuple[str, str]) -> DataFrame:
     """Put two tables side by side on the `on` values they share; other common names get `suffixes`."""
     clashing = (set(left.columns) & set(right.columns)) - set(on)

@@ -20,7 +20,7 @@ from hubspread.operators.hourly import hourly_pivot
 from hubspread.operators.reshape import pivot_mean
 from hubspread.plans.fundamentals.outages import hourly_outages
 from hubspread.plans.fundamentals.series import catalogued_series
-from hubspread.plans.spot.prices import BOTH_MARKETS, curve_prices, in_market
+from hubspread.plans.spot.prices import BOTH_MARKETS, prices_at
 from hubspread.sources.tables import Source, read_table
 
 
@@ -88,7 +88,7 @@ def net_load_panel(spark: SparkSession, source: Source) -> DataFrame:
     """Hourly system load net of wind and solar, beside resource outages and north hub prices."""
     system = hourly_pivot(read_table(spark, source, "series"), [], "start_time", "value", "series_id", SYSTEM_ACTUALS)
     outages = hourly_outages(spark, source).select("hour_start", F.col("resource_total").alias("outage_mw"))
-    north = curve_prices(spark, source, in_market(*BOTH_MARKETS) & (F.col("settlement_point") == NORTH_HUB))
+    north = prices_at(spark, source, [NORTH_HUB], *BOTH_MARKETS)
     columns = {market.market_type: f"north_{market.short_name}" for market in BOTH_MARKETS}
     prices = hourly_pivot(north, [], "start_time", "value", "market_type", columns)
     return (

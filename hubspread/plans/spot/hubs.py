@@ -10,10 +10,10 @@ from hubspread.functions.columns import any_present, label_of
 from hubspread.functions.market_time import day_of, hour_ending, hour_start, is_on_peak, wall_clock
 from hubspread.market import DAY_AHEAD, HUB_PATTERN, HUBS, LAKE_HUBS, NORTH_HUB, REAL_TIME, SpotMarket
 from hubspread.operators.hourly import fill_hours, hourly_pivot
-from hubspread.operators.joins import join_catalogue
+from hubspread.operators.joins import join_selection
 from hubspread.operators.resample import DAY, resample_mean
 from hubspread.operators.reshape import pivot_mean
-from hubspread.plans.spot.prices import curve_prices, in_market, price_tables
+from hubspread.plans.spot.prices import in_market, price_tables, prices_at
 from hubspread.sources.tables import Source, read_feed
 
 # Hubs that have no column still decide which times a table covers; they are pooled under this name.
@@ -85,8 +85,7 @@ def hub_price_reconciliation(spark: SparkSession, source: Source, *, tolerance:
     lake = read_feed(spark, source, "settlement", points).select(
         F.col("curve_key").alias("hub"), F.col("target_time").alias("start_time"), "value"
     )
-    wanted = in_market(REAL_TIME) & F.col("settlement_point").isin(list(points.values()))
-    store = curve_prices(spark, source, wanted).select(
+    store = prices_at(spark, source, points.values(), REAL_TIME).select(
         F.col("settlement_point").alias("hub"), "start_time", "value"
     )
     both = lake.withColumn("from_lake", F.lit(True)).unionByName(store.withColumn("from_lake", F.lit(False)))
@@ -114,4 +113,4 @@ def _hub_legs(
         F.array_position(F.lit(names), F.concat_ws("_", hub, suffix)).alias("leg"),
         in_market(REAL_TIME).alias("real_time"),
     )
-    return join_catalogue(prices, legs, "curve_id"), dict(enumerate(names, start=1))
+    return join_selection(prices, legs, "curve_id"), dict(enumerate(names, start=1))

@@ -1,6 +1,6 @@
 """Selections of the price table that the hub, curve and node queries share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from hubspread.functions.columns import any_of
 from hubspread.market import DAY_AHEAD, REAL_TIME, SpotMarket
 from hubspread.operators.hourly import hourly_pivot
-from hubspread.operators.joins import join_catalogue
+from hubspread.operators.joins import join_catalogue, join_selection
 from hubspread.sources.tables import Source, read_table
 
 BOTH_MARKETS = (DAY_AHEAD, REAL_TIME)
 
 
+def price_tables(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
+    """The prices and their catalogue."""
+    return read_table(spark, source, "prices"), read_table(spark, source, "price_curves")
+
+
 def in_market(*markets: SpotMarket) -> Column:
     """Whether a catalogue row belongs to one of the markets."""
     return any_of(
@@ -33,6 +38,13 @@ def curve_prices(spark: SparkSession, source: Source, wanted: Column) -> DataFra
     return join_catalogue(prices, read_table(spark, source, "price_curves").where(wanted), "curve_id")
 
 
+def prices_at(spark: SparkSession, source: Source, points: Iterable[str], *markets: SpotMarket) -> DataFrame:
+    """The prices of a few named settlement points in the markets, with the catalogue's columns."""
+    prices, curves = price_tables(spark, source)
+    selection = curves.where(in_market(*markets) & F.col("settlement_point").isin(list(points)))
+    return join_selection(prices, selection, "curve_id")
+
+
 def point_hours(prices: DataFrame, curves: DataFrame, markets: Sequence[SpotMarket]) -> DataFrame:
     """Hourly prices of every settlement point, as `da_price` and `rt_price`; its curves are pooled.
 
@@ -61,10 +73,5 @@ def with_dart(hours: DataFrame) -> DataFrame:
 
 def hub_hours(spark: SparkSession, source: Source, market: SpotMarket, columns: dict[str, str]) -> DataFrame:
     """One row per hour with the hourly price of each settlement point in `columns`, under its column name."""
-    prices = curve_prices(spark, source, in_market(market) & F.col("settlement_point").isin(list(columns)))
+    prices = prices_at(spark, source, columns, market)
     return hourly_pivot(prices, [], "start_time", "value", "settlement_point", columns)
-
-
-def price_tables(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
-    """The prices and their catalogue."""
-    return read_table(spark, source, "prices"), read_table(spark, source, "price_curves")

@@ -1,12 +1,14 @@
 """Writing results as named tables in an output folder.
 
-A table is the folder `<output_dir>/<name>`. Writing it again replaces that table and touches nothing else in
-the output folder. Each function returns the rows as read back from storage.
+A table is the folder `<output_dir>/<name>`. Writing it again replaces its rows, but a folder that was not
+created by one of these functions is never written to. Each returns the rows as read back from storage.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from hubspread.sources import files
 
 # Delimited text that spreadsheets open and that keeps microseconds, quotes and outer spaces.
 CSV_OPTIONS = {
@@ -20,19 +22,15 @@ CSV_OPTIONS = {
 
 def write_table(frame: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store `frame` as a Parquet table, optionally in one folder per value of the `partition_by` columns."""
-    path = f"{output_dir}/{name}"
-    by_folder(frame, partition_by).write.partitionBy(*partition_by).options(
-        partitionOverwriteMode="static"
-    ).parquet(path, mode="overwrite")
+    path = _claim(frame.sparkSession, output_dir, name)
+    _writer(frame, partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
 def write_extract(frame: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store `frame` as CSV files with a header, for readers who work in spreadsheets."""
-    path = f"{output_dir}/{name}"
-    by_folder(frame, partition_by).write.partitionBy(*partition_by).options(
-        partitionOverwriteMode="static", **CSV_OPTIONS
-    ).csv(path, mode="overwrite")
+    path = _claim(frame.sparkSession, output_dir, name)
+    _writer(frame, partition_by).options(**CSV_OPTIONS).csv(path)
     # A bare empty field is always read as null; another `nullValue` keeps a quoted empty text apart from it.
     reader = frame.sparkSession.read.options(multiLine="true", nullValue="\0", **CSV_OPTIONS)
     return reader.csv(path, frame.schema).select(*frame.columns)
@@ -41,3 +39,18 @@ def write_extract(frame: DataFrame, output_dir: str, name: str, partition_by: Se
 def by_folder(frame: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Gather the rows of each folder so that its files are few; a large folder is split over many tasks."""
     return frame.hint("rebalance", *partition_by) if partition_by else frame
+
+
+def _writer(frame: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    writer = by_folder(frame, partition_by).write.partitionBy(*partition_by)
+    return writer.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
+def _claim(spark: SparkSession, output_dir: str, name: str) -> str:
+    """Return the table's path, noting under `_tables` that it is ours before anything is written there."""
+    path, claim = f"{output_dir}/{name}", f"{output_dir}/_tables/{name}.table"
+    if not files.exists(spark, claim):
+        if files.exists(spark, path):
+            raise FileExistsError(f"{path} exists and is not a table that this library wrote")
+        files.publish_text(spark, claim, "")
+    return path

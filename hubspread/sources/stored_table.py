@@ -6,6 +6,7 @@ partition and records how far the job has come. Rows and progress therefore chan
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from uuid import uuid4
@@ -17,6 +18,9 @@ from pyspark.sql.types import StructType
 from hubspread.sources import files
 from hubspread.sources.sinks import by_folder
 
+# Once appends have spread a partition over this many folders, the next one rewrites it as a whole.
+MAX_FOLDERS_PER_PARTITION = 32
+
 
 def hash_bucket(key: str, buckets: int) -> Column:
     """Partition a table that has no time axis by a hash of its key."""
@@ -64,7 +68,9 @@ class StoredTable:
 
     def append(self, rows: DataFrame, progress: Mapping) -> None:
         """Add `rows` and record `progress`, in one step."""
-        self.replace(rows, [], progress)
+        folders = self._manifest()["folders"]
+        scattered = [name for name in folders if len(folders[name]) >= MAX_FOLDERS_PER_PARTITION]
+        self.replace(self.read(scattered).unionByName(rows), scattered, progress)
 
     def replace(self, rows: DataFrame, partitions: Iterable[str], progress: Mapping) -> None:
         """Put `rows` in the place of everything in `partitions` and record `progress`, in one step."""
@@ -78,8 +84,8 @@ class StoredTable:
         folders = {name: held_in for name, held_in in manifest["folders"].items() if name not in replaced}
         for name in self._partitions_in(folder):
             folders.setdefault(name, []).append(folder)
-        updated = {"version": version, "folders": folders, "progress": {**manifest["progress"], **progress}}
-        files.publish_text(self.spark, f"{self.path}/manifests/{version:010d}.json", json.dumps(updated))
+        manifest.update(version=version, folders=folders, progress={**manifest["progress"], **progress})
+        files.publish_text(self.spark, self._manifest_path(version), json.dumps(manifest))
 
     def superseded_folders(self) -> list[str]:
         """List the folders that later updates replaced, for a retention job to remove once nobody reads them."""
@@ -96,8 +102,19 @@ class StoredTable:
         names = files.list_names(self.spark, f"{self.path}/data/{folder}")
         return [name.removeprefix("part=") for name in names if name.startswith("part=")]
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/manifests/{version:010d}.json"
+
     def _manifest(self) -> dict:
-        names = [name for name in files.list_names(self.spark, f"{self.path}/manifests") if name.endswith(".json")]
-        if not names:
+        """Return the latest manifest. Versions have no gaps, so it is found by bisection, without a listing."""
+
+        def is_unused(version: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(version))
+
+        limit = 1
+        while not is_unused(limit):
+            limit *= 2
+        version = bisect_left(range(1, limit), True, key=is_unused)
+        if version == 0:
             return {"version": 0, "folders": {}, "progress": {}}
-        return json.loads(files.read_text(self.spark, f"{self.path}/manifests/{names[-1]}"))
+        return json.loads(files.read_text(self.spark, self._manifest_path(version)))

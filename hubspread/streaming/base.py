@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hubspread.sources.schemas import SCHEMAS, nans_to_null
+from hubspread.sources.schemas import SCHEMAS, conform
 from hubspread.sources.stored_table import StoredTable
 
 
@@ -21,28 +21,37 @@ def is_applied(table: StoredTable, batch_id: int) -> bool:
 
 
 class StreamJob(ABC):
-    """Applies the batches of a stream to tables in `output_dir`, which also holds the stream's checkpoint."""
+    """Keeps `table` current from a stream of `input_table`.
+
+    The stream's checkpoint lies inside the table's folder, because batch numbers mean nothing without it.
+    """
 
     input_table: str
+    table: StoredTable
 
-    def __init__(self, output_dir: str):
-        self.output_dir = output_dir
+    @abstractmethod
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Filter and shape the stream row by row. Done here, before batching, this reaches the file scan."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with one batch; applying it again must change nothing."""
+        """Store one prepared batch. `table` comes last and records the batch; earlier steps may be repeated."""
 
-    @abstractmethod
     def result(self) -> DataFrame:
-        """Return the current rows of the job's main table."""
+        """Return the job's current rows."""
+        return self.table.read()
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job on any stream of its input table, e.g. with `processingTime="5 minutes"`."""
-        writer = nans_to_null(stream).writeStream.foreachBatch(self.apply)
+        writer = self.prepare(conform(stream, self.input_table)).writeStream.foreachBatch(self._apply_once)
         writer = writer.trigger(**trigger) if trigger else writer
-        return writer.start(checkpointLocation=f"{self.output_dir}/checkpoints/{type(self).__name__}")
+        return writer.start(checkpointLocation=f"{self.table.path}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
+
+    def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
+        if not is_applied(self.table, batch_id):
+            self.apply(batch, batch_id)

@@ -29,36 +29,32 @@ class HourlyPrices(StreamJob):
     input_table = "prices"
 
     def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str,
-        grain: Grain = MONTH,
-        max_delay: timedelta = timedelta(days=7),
+        self, spark: SparkSession, output_dir: str, grain: Grain = MONTH, max_delay: timedelta = timedelta(days=7)
     ):
-        super().__init__(output_dir)
         schema = (
             "curve_id bigint, hour_start timestamp_ntz,"
             " value_count bigint, total double, min_price double, max_price double"
         )
-        self.hours = StoredTable(spark, f"{output_dir}/hourly_prices", schema, grain.end_of("hour_start"))
+        self.table = StoredTable(spark, f"{output_dir}/hourly_prices", schema, grain.end_of("hour_start"))
+        self.output_dir = output_dir
         self.max_delay = max_delay
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.withColumn("too_late", F.col("loaded_at") > F.col("start_time") + self.max_delay)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if is_applied(self.hours, batch_id):
-            return
-        too_late = F.col("loaded_at") > F.col("start_time") + self.max_delay
-        write_table(batch.where(too_late), self.output_dir, f"late_prices/batch={batch_id}")
-        singles = batch.where(~too_late & F.col("value").isNotNull()).select(
+        write_table(batch.where("too_late").drop("too_late"), self.output_dir, f"late_prices/batch={batch_id}")
+        singles = batch.where(~F.col("too_late") & F.col("value").isNotNull()).select(
             "curve_id",
             hour_start("start_time").alias("hour_start"),
             F.lit(1).alias("value_count"),
             *[F.col("value").alias(name) for name in ("total", "min_price", "max_price")],
         )
-        self.hours.merge(singles, self.hours.partitions_of(singles), self._combine, {"batch": batch_id})
+        self.table.merge(singles, self.table.partitions_of(singles), self._combine, {"batch": batch_id})
 
     def result(self) -> DataFrame:
         mean = (F.col("total") / F.col("value_count")).alias("mean_price")
-        return self.hours.read().select("curve_id", "hour_start", "value_count", mean, "min_price", "max_price")
+        return self.table.read().select("curve_id", "hour_start", "value_count", mean, "min_price", "max_price")
 
     @staticmethod
     def _combine(parts: DataFrame) -> DataFrame:
@@ -81,37 +77,33 @@ class NodeDart(StreamJob):
     _SERIES = ("settlement_point", "real_time")
 
     def __init__(self, spark: SparkSession, output_dir: str, curves: DataFrame, grain: Grain = MONTH):
-        super().__init__(output_dir)
-        self.points = point_curves(curves).select(
-            "curve_id", "settlement_point", in_market(REAL_TIME).alias("real_time")
-        )
+        self.curves = curves
         self.sums = StoredTable(
             spark,
             f"{output_dir}/price_sums",
             f"settlement_point string, real_time boolean, {QUARTER_SUMS_SCHEMA}",
             grain.end_of("hour_start"),
         )
-        self.spreads = StoredTable(
+        self.table = StoredTable(
             spark,
             f"{output_dir}/point_spreads",
             "settlement_point string, hour_start timestamp_ntz, da_price double, rt_price double, dart double",
             grain.end_of("hour_start"),
         )
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        points = point_curves(self.curves).withColumn("real_time", in_market(REAL_TIME))
+        prices = join_catalogue(stream.where(F.col("value").isNotNull()), points, "curve_id")
+        return prices.select(*self._SERIES, "start_time", "value", hour_start("start_time").alias("hour_start"))
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if is_applied(self.spreads, batch_id):
-            return
-        prices = join_catalogue(batch, self.points, "curve_id")
-        partitions = self.sums.partitions_of(batch.select(F.col("start_time").alias("hour_start")))
+        partitions = self.sums.partitions_of(batch)
         if not is_applied(self.sums, batch_id):
-            sums = quarter_sums(prices, self._SERIES, "start_time", "value")
+            sums = quarter_sums(batch, self._SERIES, "start_time", "value")
             self.sums.merge(sums, partitions, partial(add_quarter_sums, keys=self._SERIES), {"batch": batch_id})
         columns = {False: "da_price", True: "rt_price"}
         hours = pivot_quarter_sums(self.sums.read(partitions), ["settlement_point"], "real_time", columns)
-        self.spreads.replace(with_dart(hours), partitions, {"batch": batch_id})
-
-    def result(self) -> DataFrame:
-        return self.spreads.read()
+        self.table.replace(with_dart(hours), partitions, {"batch": batch_id})
 
 
 class LatestMarks(StreamJob):
@@ -120,19 +112,12 @@ class LatestMarks(StreamJob):
     input_table = "forward_prices"
 
     def __init__(self, spark: SparkSession, output_dir: str, buckets: int = 8):
-        super().__init__(output_dir)
         schema = "curve_id bigint, trade_date date, settlement_price double, loaded_at timestamp_ntz"
-        self.marks = StoredTable(spark, f"{output_dir}/marks", schema, hash_bucket("curve_id", buckets))
+        self.table = StoredTable(spark, f"{output_dir}/marks", schema, hash_bucket("curve_id", buckets))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if is_applied(self.marks, batch_id):
-            return
-        quotes = batch.where(F.col("settlement_price").isNotNull()).select("curve_id", *MARK_ORDER)
-        self.marks.merge(quotes, self.marks.partitions_of(quotes), self._combine, {"batch": batch_id})
-
-    def result(self) -> DataFrame:
-        return self.marks.read()
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.where(F.col("settlement_price").isNotNull())
 
-    @staticmethod
-    def _combine(quotes: DataFrame) -> DataFrame:
-        return latest(quotes, ["curve_id"], MARK_ORDER)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        newest = partial(latest, keys=["curve_id"], order=MARK_ORDER)
+        self.table.merge(batch, self.table.partitions_of(batch), newest, {"batch": batch_id})

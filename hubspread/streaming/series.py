@@ -1,10 +1,12 @@
 """Streams of load, weather and renewable values."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubspread.operators.resample import MONTH, Grain
-from hubspread.operators.reshape import latest
+from hubspread.operators.reshape import latest, pivot_mean
 from hubspread.plans.fundamentals.load import zone_loads
 from hubspread.sources.stored_table import StoredTable
 from hubspread.streaming.base import StreamJob, is_applied
@@ -16,41 +18,36 @@ class SeriesObservations(StreamJob):
     input_table = "series"
 
     def __init__(self, spark: SparkSession, output_dir: str, grain: Grain = MONTH):
-        super().__init__(output_dir)
         schema = "series_id bigint, start_time timestamp_ntz, value double"
-        self.landed = StoredTable(spark, f"{output_dir}/series_values", schema, grain.end_of("start_time"))
+        self.table = StoredTable(spark, f"{output_dir}/series_values", schema, grain.end_of("start_time"))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if is_applied(self.landed, batch_id):
-            return
-        values = batch.where(F.col("value").isNotNull()).select("series_id", "start_time", "value")
-        known = self.landed.read(self.landed.partitions_of(values))
-        # Counting instead of joining collapses a flood of resends before the shuffle.
-        sightings = values.withColumn("known", F.lit(False)).unionByName(known.withColumn("known", F.lit(True)))
-        new = sightings.groupBy(*values.columns).agg(F.bool_or("known").alias("known")).where(~F.col("known"))
-        self.landed.append(new, {"batch": batch_id})
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.where(F.col("value").isNotNull()).drop("loaded_at")
 
-    def result(self) -> DataFrame:
-        return self.landed.read()
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        known = self.table.read(self.table.partitions_of(batch))
+        # Grouping instead of joining collapses a flood of resends before the shuffle.
+        sightings = batch.withColumn("new", F.lit(True)).unionByName(known.withColumn("new", F.lit(False)))
+        values = sightings.groupBy(*batch.columns).agg(F.bool_and("new").alias("new"))
+        self.table.append(values.where("new").drop("new"), {"batch": batch_id})
 
 
 class LoadErrorAlerts(StreamJob):
     """The hours in which a zone's latest actual load misses its latest forecast by more than `percent`.
 
-    Alerts are restated from the latest values, so a revision that closes the gap withdraws its alert.
+    Alerts are restated from `latest_loads`, so a revision that closes the gap withdraws its alert.
     """
 
     input_table = "series"
 
     def __init__(self, spark: SparkSession, output_dir: str, grain: Grain = MONTH, percent: float = 5.0):
-        super().__init__(output_dir)
         self.loads = StoredTable(
             spark,
             f"{output_dir}/latest_loads",
             "zone string, is_actual boolean, start_time timestamp_ntz, value double, loaded_at timestamp_ntz",
             grain.end_of("start_time"),
         )
-        self.alerts = StoredTable(
+        self.table = StoredTable(
             spark,
             f"{output_dir}/open_alerts",
             "zone string, start_time timestamp_ntz, actual double, forecast double, diff double",
@@ -58,29 +55,17 @@ class LoadErrorAlerts(StreamJob):
         )
         self.percent = percent
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return zone_loads(stream)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if is_applied(self.alerts, batch_id):
-            return
-        loads = zone_loads(batch)
-        partitions = self.loads.partitions_of(loads)
+        partitions = self.loads.partitions_of(batch)
         if not is_applied(self.loads, batch_id):
-            self.loads.merge(loads, partitions, self._combine, {"batch": batch_id})
-        self.alerts.replace(self._misses(self.loads.read(partitions)), partitions, {"batch": batch_id})
-
-    def result(self) -> DataFrame:
-        return self.alerts.read()
-
-    @staticmethod
-    def _combine(loads: DataFrame) -> DataFrame:
-        return latest(loads, ["zone", "is_actual", "start_time"], ["loaded_at", "value"])
+            newest = partial(latest, keys=["zone", "is_actual", "start_time"], order=["loaded_at", "value"])
+            self.loads.merge(batch, partitions, newest, {"batch": batch_id})
+        self.table.replace(self._misses(self.loads.read(partitions)), partitions, {"batch": batch_id})
 
     def _misses(self, loads: DataFrame) -> DataFrame:
-        def value_of(side: Column) -> Column:
-            return F.max(F.when(side, F.col("value")))
-
-        return (
-            loads.groupBy("zone", "start_time")
-            .agg(value_of(F.col("is_actual")).alias("actual"), value_of(~F.col("is_actual")).alias("forecast"))
-            .withColumn("diff", F.col("actual") - F.col("forecast"))
-            .where(100 / self.percent * F.abs("diff") > F.abs("actual"))
-        )
+        hours = pivot_mean(loads, ["zone", "start_time"], "is_actual", "value", {True: "actual", False: "forecast"})
+        errors = hours.withColumn("diff", F.col("actual") - F.col("forecast"))
+        return errors.where(100 / self.percent * F.abs("diff") > F.abs("actual"))

@@ -1,7 +1,6 @@
-"""Stopping a job at its most delicate moment: rows written, but not yet published."""
+"""Stopping a job at its most delicate moments: either side of publishing the rows that it has written."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from unittest.mock import patch
 
 from hubspread.sources import files
@@ -11,14 +10,21 @@ class Stop(Exception):
     """Stands for the loss of the application."""
 
 
-@contextmanager
-def stop_before_publishing(path_part: str) -> Iterator[None]:
+def stop_before_publishing(path_part: str) -> AbstractContextManager:
+    return _stop_at(path_part, published=False)
+
+
+def stop_after_publishing(path_part: str) -> AbstractContextManager:
+    return _stop_at(path_part, published=True)
+
+
+def _stop_at(path_part: str, published: bool) -> AbstractContextManager:
     publish = files.publish_text
 
     def publish_or_stop(spark, path: str, text: str) -> None:
+        if published or path_part not in path:
+            publish(spark, path, text)
         if path_part in path:
             raise Stop(path)
-        publish(spark, path, text)
 
-    with patch.object(files, "publish_text", publish_or_stop):
-        yield
+    return patch.object(files, "publish_text", publish_or_stop)

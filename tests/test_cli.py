@@ -24,7 +24,7 @@ def test_a_query_without_an_output_is_shown(spark, odd_tables, capsys):
 
 def test_a_job_stores_its_tables(spark, odd_tables, tmp_path):
     main(["job", "inventory_workbook_ingest", odd_tables, "--output", str(tmp_path)])
-    assert sorted(table.name for table in tmp_path.iterdir()) == ["inventory", "rejected_workbooks"]
+    assert sorted(table.name for table in tmp_path.glob("[!_]*")) == ["inventory", "rejected_workbooks"]
 
 
 def test_a_stream_catches_up_and_stops(spark, odd_tables, tmp_path):

@@ -47,7 +47,7 @@ def store(spark) -> dict[str, str]:
     return {"url": url}
 
 
-@pytest.mark.parametrize("slices", [1, 3, 16])
+@pytest.mark.parametrize("slices", [1, 16, [7, -5, 7]], ids=str)
 def test_every_row_arrives_once_and_unchanged_however_the_read_is_sliced(spark, store, tmp_path, slices):
     query = decoded_curves_query()
     extract = extract_from_store(spark, store, query, str(tmp_path), slice_by="curve_id", slices=slices)

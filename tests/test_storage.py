@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from hubspread.sources import files
+from hubspread.sources import files, stored_table
 from hubspread.sources.schemas import SCHEMAS, SchemaError
 from hubspread.sources.sinks import write_extract, write_table
 from hubspread.sources.stored_table import StoredTable
@@ -59,6 +59,15 @@ def test_rewriting_a_table_replaces_all_of_it_and_nothing_beside_it(spark, tmp_p
     assert (tmp_path / "keep.txt").exists()
 
 
+@pytest.mark.parametrize("name", ["prices", "", "."])
+def test_a_folder_of_someone_elses_is_never_replaced(spark, tmp_path, name):
+    (tmp_path / "prices").mkdir()
+    (tmp_path / "prices/keep.txt").write_text("not ours")
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), str(tmp_path), name)
+    assert (tmp_path / "prices/keep.txt").exists()
+
+
 @pytest.fixture
 def table(spark, tmp_path) -> StoredTable:
     stored = StoredTable(spark, str(tmp_path), "id bigint", F.col("id") % 3)
@@ -75,6 +84,14 @@ def test_an_update_rewrites_only_its_partitions_and_can_empty_one(spark, table):
     assert [Path(folder).name for folder in table.superseded_folders()] == ["part=1", "part=2"]
 
 
+def test_appends_do_not_scatter_a_partition_without_end(spark, table, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_FOLDERS_PER_PARTITION", 2)
+    for number in (6, 9, 12, 15):
+        table.append(spark.range(number, number + 1), {})
+    assert rows_of(table.read(["0"])) == [(number,) for number in range(0, 18, 3)]
+    assert len(table.read(["0"]).inputFiles()) == 1
+
+
 def test_a_stopped_update_changes_neither_rows_nor_progress(spark, table):
     with pytest.raises(Stop), stop_before_publishing("manifests"):
         table.replace(spark.range(7, 8), ["1"], {"second": 2})

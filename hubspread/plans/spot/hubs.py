@@ -11,7 +11,7 @@ from hubspread.functions.market_time import day_of, hour_ending, hour_start, is_
 from hubspread.market import DAY_AHEAD, HUB_PATTERN, HUBS, LAKE_HUBS, NORTH_HUB, REAL_TIME, SpotMarket
 from hubspread.operators.hourly import fill_hours, hourly_pivot
 from hubspread.operators.joins import join_selection
-from hubspread.operators.resample import DAY, resample_mean
+from hubspread.operators.resample import DAY, fill_periods, period_means
 from hubspread.operators.reshape import pivot_mean
 from hubspread.plans.spot.prices import in_market, price_tables, prices_at
 from hubspread.sources.tables import Source, read_feed
@@ -33,7 +33,9 @@ def real_time_prices(spark: SparkSession, source: Source, *, hubs: Mapping[str,
     return hours.withColumnRenamed("hour_start", "start_time").drop(f"{_OTHER}_rt")
 
 
-def dart_spread(spark: SparkSession, source: Source, *, hubs: Mapping[str, str] = HUBS) -> DataFrame:
+def dart_spread(
+    spark: SparkSession, source: Source, *, hubs: Mapping[str, str] = HUBS, on_peak_only: bool = False
+) -> DataFrame:
     """Hourly real-time price, day-ahead price and DART of each hub.
 
     There is a row for every day-ahead hour within the real-time history. A hub that lacks either price has
@@ -50,7 +52,11 @@ def dart_spread(spark: SparkSession, source: Source, *, hubs: Mapping[str, str]
 
     real_time_hour = hour_priced_in(REAL_TIME)
     history = hours.agg(F.array(F.min(real_time_hour), F.max(real_time_hour))).scalar()
-    return hours.where(hour_priced_in(DAY_AHEAD).between(history[0], history[1])).select(
+    # Conditions on this column stay above the aggregation, so the subquery shares its scan and first shuffle.
+    day_ahead_hour = hour_priced_in(DAY_AHEAD)
+    if on_peak_only:
+        hours = hours.where(is_on_peak(day_ahead_hour))
+    return hours.where(day_ahead_hour.between(history[0], history[1])).select(
         F.col("hour_start").alias("start_time"),
         *[f"{hub}_rt" for hub in hubs.values()],
         *[f"{hub}_da" for hub in hubs.values()],
@@ -60,11 +66,13 @@ def dart_spread(spark: SparkSession, source: Source, *, hubs: Mapping[str, str]
 
 def on_peak_daily(spark: SparkSession, source: Source) -> DataFrame:
     """Daily on-peak means of the north hub's real-time price, day-ahead price and DART, empty days shown."""
-    hours = dart_spread(spark, source, hubs={NORTH_HUB: "north"})
-    # Off-peak hours get no day. Filtering them out here would be pushed into a second scan of the prices.
-    on_peak_time = F.when(is_on_peak("start_time"), F.col("start_time"))
-    timed = hours.withColumn("start_time", on_peak_time)
-    return resample_mean(timed, "start_time", DAY, ["north_rt", "north_da", "north_dart"])
+    return fill_periods(on_peak_days(spark, source, NORTH_HUB, "north"), DAY)
+
+
+def on_peak_days(spark: SparkSession, source: Source, point: str, name: str) -> DataFrame:
+    """A point's on-peak means (`<name>_rt`, `<name>_da`, `<name>_dart`) on the days of `dart_spread`."""
+    hours = dart_spread(spark, source, hubs={point: name}, on_peak_only=True)
+    return period_means(hours, "start_time", DAY, [f"{name}_{measure}" for measure in ("rt", "da", "dart")])
 
 
 def hub_hourly_settlement(

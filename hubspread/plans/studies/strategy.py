@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubspread.functions.market_time import ON_PEAK_HOURS
+from hubspread.market import NORTH_HUB
 from hubspread.operators.windows import running_total, so_far
 from hubspread.plans.forwards.power import STUDY_DATE, WEEKEND_LEAD_DAYS, forwards_at_leads
-from hubspread.plans.spot.hubs import on_peak_daily
+from hubspread.plans.spot.hubs import on_peak_days
 from hubspread.sources.tables import Source
 
 _MARGIN_COLUMNS = ("delivery_date", "forward_price", "north_da", "north_dart", "spread")
@@ -51,7 +52,10 @@ def forward_short_pnl(
     strategy: Strategy = DEFAULT_STRATEGY,
     on_peak: DataFrame | None = None,
 ) -> DataFrame:
-    """Daily margins and profits of both legs and the running total, in delivery order."""
+    """Daily margins and profits of both legs and the running total, in delivery order.
+
+    A stored `on_peak_daily` table, passed as `on_peak`, spares the scan of the spot prices.
+    """
     margins = _margins(spark, source, strategy, [strategy.lead_days], on_peak)
     profits = _with_profits(margins, F.lit(strategy.futures_volume), F.lit(strategy.dart_volume))
     return profits.select(*_MARGIN_COLUMNS, *_PROFIT_COLUMNS).orderBy("delivery_date")
@@ -114,7 +118,7 @@ def _margins(
     spark: SparkSession, source: Source, strategy: Strategy, leads: Sequence[int], on_peak: DataFrame | None
 ) -> DataFrame:
     """Both legs' margins in $/MWh for each lead and each delivery day that the strategy trades."""
-    on_peak = on_peak or on_peak_daily(spark, source)
+    on_peak = on_peak or on_peak_days(spark, source, NORTH_HUB, "north")
     days = (
         forwards_at_leads(spark, source, leads, strategy.as_of)
         .withColumnRenamed("settlement_price", "forward_price")

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from hubspread.sources import files
 from hubspread.sources.schemas import SCHEMAS, conform
 from hubspread.sources.stored_table import StoredTable
 
@@ -43,9 +44,12 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job on any stream of its input table, e.g. with `processingTime="5 minutes"`."""
+        checkpoint = f"{self.table.path}/checkpoint"
+        if self.table.progress() and not files.exists(stream.sparkSession, checkpoint):
+            raise FileNotFoundError(f"The checkpoint {checkpoint} is gone; replay the stream into a new folder")
         writer = self.prepare(conform(stream, self.input_table)).writeStream.foreachBatch(self._apply_once)
         writer = writer.trigger(**trigger) if trigger else writer
-        return writer.start(checkpointLocation=f"{self.table.path}/checkpoint")
+        return writer.start(checkpointLocation=checkpoint)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""

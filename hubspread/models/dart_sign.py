@@ -34,7 +34,7 @@ def dart_sign_model(spark: SparkSession, source: Source, *, cutoff: date = date(
         .groupBy("settlement_point", "hour", "band")
         .agg(F.count("*").alias("hours"), F.count_if("da_above").alias("above"))
     )
-    # At most 24 hours times ten bands, whatever the data.
+    # One row per clock hour and band, whatever the data.
     rates = F.broadcast(_market_rates(counts))
     log_odds = F.log(F.col("rate") / (1 - F.col("rate"))) + F.coalesce("lean", F.lit(0.0))
     return (

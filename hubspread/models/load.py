@@ -21,6 +21,10 @@ from hubspread.sources.workspace import materialize
 HEATING_KNOTS = (45, 55, 65)
 COOLING_KNOTS = (65, 75, 85)
 
+# Readings outside these bounds are feed errors: °F, and load with the zone's usual range taken as 0 to 1.
+PLAUSIBLE_TEMPERATURES = (-40, 130)
+PLAUSIBLE_RELATIVE_LOADS = (-1, 3)
+
 # Just enough ridge penalty to settle the terms that a zone's history says nothing about.
 _PENALTY = 1e-5
 
@@ -35,21 +39,22 @@ def load_temperature_model(
     """
     examples = materialize(zone_examples(spark, source), "load-examples")
     is_past = F.col("start_time") < wall_clock(cutoff)
-    ranges = materialize(_usual_ranges(examples.where(is_past), min_examples), "load-ranges")
+    ranges = materialize(_usual_loads(examples.where(is_past), min_examples), "load-ranges")
     zones = {f"in_{zone}": F.col("zone") == zone for zone in TEMPERATURE_FORECASTS.values()}
-    terms = _terms()
+    plausible_weather = F.col("temperature").between(*PLAUSIBLE_TEMPERATURES)
+    terms = _terms(F.when(plausible_weather, F.col("temperature")))
     # Load is measured in its zone's usual range, so that large and small zones weigh the same.
-    low, high = F.col("actual_load_range")[0], F.col("actual_load_range")[1]
-    relative_load = F.coalesce(F.try_divide(F.col("actual_load") - low, high - low), F.lit(0.0))
+    low, width = F.col("low"), F.col("high") - F.col("low")
+    relative_load = F.coalesce(F.try_divide(F.col("actual_load") - low, width), F.lit(0.0))
     rows = join_catalogue(examples, ranges, "zone").withColumns({**zones, **terms, "label": relative_load})
 
-    training = rows.where(is_past & _plausible("temperature") & _plausible("actual_load"))
+    training = rows.where(is_past & plausible_weather & F.col("label").between(*PLAUSIBLE_RELATIVE_LOADS))
     later = rows.where(~is_past)
     if training.isEmpty():
         scored = later.withColumn("prediction", F.lit(0.5))
     else:
         scored = _zone_regression(list(zones), list(terms)).fit(training).transform(later)
-    predicted = low + F.col("prediction") * (high - low)
+    predicted = low + F.col("prediction") * width
     return scored.select("zone", "start_time", "temperature", "actual_load", predicted.alias("predicted_load"))
 
 
@@ -62,27 +67,20 @@ def zone_examples(spark: SparkSession, source: Source) -> DataFrame:
     return pivot_mean(zoned, ["zone", "start_time"], "series_id", "value", measures).dropna()
 
 
-def _usual_ranges(past: DataFrame, min_examples: int) -> DataFrame:
-    """Per zone, the middle 90 percent of its temperatures and loads, and its last day of training."""
-    # Whole degrees and megawatts keep the exact percentile's histogram small.
+def _usual_loads(past: DataFrame, min_examples: int) -> DataFrame:
+    """Per zone, the middle 90 percent of its loads (`low` to `high`) and its `last_day` of training."""
+    # Whole megawatts keep the exact percentile's histogram small.
     zones = past.groupBy("zone").agg(
         F.count("*").alias("examples"),
         F.max(day_of("start_time")).alias("last_day"),
-        F.percentile(F.rint("temperature"), [0.05, 0.95]).alias("temperature_range"),
-        F.percentile(F.rint("actual_load"), [0.05, 0.95]).alias("actual_load_range"),
+        F.percentile(F.rint("actual_load"), 0.05).alias("low"),
+        F.percentile(F.rint("actual_load"), 0.95).alias("high"),
     )
     return zones.where(F.col("examples") >= min_examples)
 
 
-def _plausible(name: str) -> Column:
-    """Whether a reading lies no further outside its usual range than twice that range's width."""
-    low, high = F.col(f"{name}_range")[0], F.col(f"{name}_range")[1]
-    return F.rint(name).between(low - 2 * (high - low), high + 2 * (high - low))
-
-
-def _terms() -> dict[str, Column]:
-    # An implausible forecast is read as weather that needs neither heating nor cooling.
-    temperature = F.when(_plausible("temperature"), F.col("temperature"))
+def _terms(temperature: Column) -> dict[str, Column]:
+    """The model's terms. A null temperature reads as weather that needs neither heating nor cooling."""
     clock = F.hour("start_time") * (2 * math.pi / 24)
     day = day_of("start_time")
     return {

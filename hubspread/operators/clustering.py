@@ -29,7 +29,8 @@ def k_means(points: DataFrame, key: str, vector: str, k: int, seed: int = 0) ->
     if points.isEmpty():
         return points.select(key, F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
     points = points.withColumn("features", array_to_vector(F.col("vector")))
-    model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=_SAME).fit(points)
+    # MLlib's block solver fails when there are fewer distinct vectors than clusters.
+    model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=_SAME, solver="row").fit(points)
     centres = _settle(points, key, [centre.tolist() for centre in model.clusterCenters()], k)
     return _assign(points, centres).select(key, "cluster_id", "distance")
 

@@ -1,5 +1,7 @@
 """Reports that cover every futures contract. A contract's listings and corrections are pooled."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from hubspread.sources.tables import Source
 # A sketch keeps 2 ** 14 hashes: exact up to that many curves, with a standard error of 0.8 % beyond.
 _SKETCH_LOG_SIZE = 14
 
+_LONG_WEEKEND_DAYS = 4
+_TRADING_DAYS_PER_YEAR = 252
+
 
 def contract_calendar_spreads(spark: SparkSession, source: Source) -> DataFrame:
     """Prices of the three nearby months and their spreads over the prompt, for every monthly contract."""
@@ -49,6 +54,33 @@ def contract_lead_premium(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def contract_volatility(spark: SparkSession, source: Source) -> DataFrame:
+    """Annualised volatility of every contract's daily log returns, by the months left until delivery.
+
+    A return compares a strip's positive prices on consecutive trade dates, across a long weekend at most.
+    """
+    prices = (
+        named_quotes(spark, source, ["contract"])
+        .where(F.col("strip") >= F.col("trade_date"))
+        .groupBy("contract", "strip", "trade_date")
+        .agg(F.avg("settlement_price").alias("price"))
+        .where(F.col("price") > 0)
+    )
+    history = Window.partitionBy("contract", "strip").orderBy("trade_date")
+    consecutive = F.datediff("trade_date", F.lag("trade_date").over(history)) <= _LONG_WEEKEND_DAYS
+    log_return = F.when(consecutive, F.log(F.col("price") / F.lag("price").over(history)))
+    months_left = F.months_between(month_start("strip"), month_start("trade_date")).cast("int")
+    return (
+        prices.withColumn("log_return", log_return)
+        .dropna(subset="log_return")
+        .groupBy("contract", months_left.alias("months_left"))
+        .agg(
+            F.count("*").alias("returns"),
+            (F.stddev_samp("log_return") * math.sqrt(_TRADING_DAYS_PER_YEAR)).alias("volatility"),
+        )
+    )
+
+
 def contract_missing_trade_days(spark: SparkSession, source: Source) -> DataFrame:
     """The days within each contract's history on which it has no quote, with weekends told apart."""
     quoted = named_quotes(spark, source, ["contract"]).groupBy("contract", F.col("trade_date").alias("day")).count()

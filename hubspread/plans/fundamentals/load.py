@@ -84,15 +84,20 @@ def load_forecast_accuracy(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def system_hours(spark: SparkSession, source: Source) -> DataFrame:
+    """System-wide load, wind and solar output by the hour."""
+    return hourly_pivot(read_table(spark, source, "series"), [], "start_time", "value", "series_id", SYSTEM_ACTUALS)
+
+
 def net_load_panel(spark: SparkSession, source: Source) -> DataFrame:
     """Hourly system load net of wind and solar, beside resource outages and north hub prices."""
-    system = hourly_pivot(read_table(spark, source, "series"), [], "start_time", "value", "series_id", SYSTEM_ACTUALS)
     outages = hourly_outages(spark, source).select("hour_start", F.col("resource_total").alias("outage_mw"))
     north = prices_at(spark, source, [NORTH_HUB], *BOTH_MARKETS)
     columns = {market.market_type: f"north_{market.short_name}" for market in BOTH_MARKETS}
     prices = hourly_pivot(north, [], "start_time", "value", "market_type", columns)
     return (
-        system.where(F.col("load_mw").isNotNull())
+        system_hours(spark, source)
+        .where(F.col("load_mw").isNotNull())
         .withColumn("net_load_mw", F.col("load_mw") - F.col("wind_mw") - F.col("solar_mw"))
         .join(outages, "hour_start", "left")
         .join(prices, "hour_start", "left")

@@ -1,12 +1,5 @@
--- uses: readings, outage_totals, point_hours
-WITH supply AS (
-    SELECT date_trunc('hour', start_time) AS hour_start,
-           avg(reading) FILTER (series_id = 123) AS load_mw,
-           avg(reading) FILTER (series_id = 22) AS wind_mw,
-           avg(reading) FILTER (series_id = 106) AS solar_mw
-    FROM readings GROUP BY ALL
-),
-outages AS (SELECT start_time AS hour_start, avg(resource_total) AS outage_mw FROM outage_totals GROUP BY ALL),
+-- uses: system_hours, outage_totals, point_hours
+WITH outages AS (SELECT start_time AS hour_start, avg(resource_total) AS outage_mw FROM outage_totals GROUP BY ALL),
 north AS (
     SELECT hour_start, max(price) FILTER (market_type = 'DAM') AS north_da,
            max(price) FILTER (market_type = 'RTM') AS north_rt
@@ -14,5 +7,5 @@ north AS (
 )
 SELECT hour_start, load_mw, wind_mw, solar_mw, load_mw - wind_mw - solar_mw AS net_load_mw,
        outage_mw, north_da, north_rt
-FROM supply LEFT JOIN outages USING (hour_start) LEFT JOIN north USING (hour_start)
+FROM system_hours LEFT JOIN outages USING (hour_start) LEFT JOIN north USING (hour_start)
 WHERE load_mw IS NOT NULL

@@ -33,9 +33,7 @@ def real_time_prices(spark: SparkSession, source: Source, *, hubs: Mapping[str,
     return hours.withColumnRenamed("hour_start", "start_time").drop(f"{_OTHER}_rt")
 
 
-def dart_spread(
-    spark: SparkSession, source: Source, *, hubs: Mapping[str, str] = HUBS, on_peak_only: bool = False
-) -> DataFrame:
+def dart_spread(spark: SparkSession, source: Source, *, hubs: Mapping[str, str] = HUBS) -> DataFrame:
     """Hourly real-time price, day-ahead price and DART of each hub.
 
     There is a row for every day-ahead hour within the real-time history. A hub that lacks either price has
@@ -52,27 +50,25 @@ def dart_spread(
 
     real_time_hour = hour_priced_in(REAL_TIME)
     history = hours.agg(F.array(F.min(real_time_hour), F.max(real_time_hour))).scalar()
-    # Conditions on this column stay above the aggregation, so the subquery shares its scan and first shuffle.
-    day_ahead_hour = hour_priced_in(DAY_AHEAD)
-    if on_peak_only:
-        hours = hours.where(is_on_peak(day_ahead_hour))
-    return hours.where(day_ahead_hour.between(history[0], history[1])).select(
-        F.col("hour_start").alias("start_time"),
+    # As `start_time` depends on the prices, no filter on it can move below the aggregation. That keeps the
+    # scan and first shuffle equal to the subquery's, and Spark runs them once.
+    day_ahead_hours = hours.withColumn("start_time", hour_priced_in(DAY_AHEAD))
+    return day_ahead_hours.where(F.col("start_time").between(history[0], history[1])).select(
+        "start_time",
         *[f"{hub}_rt" for hub in hubs.values()],
         *[f"{hub}_da" for hub in hubs.values()],
         *[(F.col(f"{hub}_da") - F.col(f"{hub}_rt")).alias(f"{hub}_dart") for hub in hubs.values()],
     )
 
 
-def on_peak_daily(spark: SparkSession, source: Source) -> DataFrame:
-    """Daily on-peak means of the north hub's real-time price, day-ahead price and DART, empty days shown."""
-    return fill_periods(on_peak_days(spark, source, NORTH_HUB, "north"), DAY)
-
+def on_peak_daily(spark: SparkSession, source: Source, *, empty_days: bool = True) -> DataFrame:
+    """Daily on-peak means of the north hub's real-time price, day-ahead price and DART.
 
-def on_peak_days(spark: SparkSession, source: Source, point: str, name: str) -> DataFrame:
-    """A point's on-peak means (`<name>_rt`, `<name>_da`, `<name>_dart`) on the days of `dart_spread`."""
-    hours = dart_spread(spark, source, hubs={point: name}, on_peak_only=True)
-    return period_means(hours, "start_time", DAY, [f"{name}_{measure}" for measure in ("rt", "da", "dart")])
+    Each mean skips its own nulls. Days without any on-peak hour are shown unless `empty_days` is false.
+    """
+    hours = dart_spread(spark, source, hubs={NORTH_HUB: "north"}).where(is_on_peak("start_time"))
+    days = period_means(hours, "start_time", DAY, ["north_rt", "north_da", "north_dart"])
+    return fill_periods(days, DAY) if empty_days else days
 
 
 def hub_hourly_settlement(

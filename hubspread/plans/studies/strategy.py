@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubspread.functions.market_time import ON_PEAK_HOURS
-from hubspread.market import NORTH_HUB
 from hubspread.operators.windows import running_total, so_far
 from hubspread.plans.forwards.power import STUDY_DATE, WEEKEND_LEAD_DAYS, forwards_at_leads
-from hubspread.plans.spot.hubs import on_peak_days
+from hubspread.plans.spot.hubs import on_peak_daily
 from hubspread.sources.tables import Source
 
 _MARGIN_COLUMNS = ("delivery_date", "forward_price", "north_da", "north_dart", "spread")
@@ -118,7 +117,7 @@ def _margins(
     spark: SparkSession, source: Source, strategy: Strategy, leads: Sequence[int], on_peak: DataFrame | None
 ) -> DataFrame:
     """Both legs' margins in $/MWh for each lead and each delivery day that the strategy trades."""
-    on_peak = on_peak or on_peak_days(spark, source, NORTH_HUB, "north")
+    on_peak = on_peak or on_peak_daily(spark, source, empty_days=False)
     days = (
         forwards_at_leads(spark, source, leads, strategy.as_of)
         .withColumnRenamed("settlement_price", "forward_price")

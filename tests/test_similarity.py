@@ -81,6 +81,12 @@ def test_clusters_are_missing_only_for_want_of_distinct_vectors(spark, distinct)
     assert_settled_clusters(k_means(as_frame(spark, vectors), "point", "vector", 4), vectors, min(distinct, 4))
 
 
+@pytest.mark.parametrize("count", [1, 2])
+def test_fewer_points_than_clusters_each_get_their_own(spark, count):
+    vectors = named(np.outer(range(count), np.ones(24)))
+    assert_settled_clusters(k_means(as_frame(spark, vectors), "point", "vector", 4), vectors, count)
+
+
 def test_components_follow_long_chains_in_any_order(spark):
     chain = np.random.default_rng(2).permutation(200).tolist()
     star = [(500, leaf) for leaf in range(400, 450)]

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from hubspread.plans.forwards.gas import gas_calendar_spreads
 from hubspread.plans.forwards.views import power_settlements
 from hubspread.plans.observations import observations
-from hubspread.plans.studies.basis import GAS_STUDY_END, GAS_STUDY_START, forward_basis, power_gas_basis, weekly_power_gas
+from hubspread.plans.studies.basis import (
+    GAS_STUDY_END,
+    GAS_STUDY_START,
+    forward_basis,
+    power_gas_basis,
+    weekly_power_gas,
+)
 from hubspread.plans.studies.storage import storage_in_period, storage_vs_normal
 from hubspread.sources.sinks import write_extract, write_table
 from hubspread.sources.tables import Source

@@ -26,9 +26,7 @@ def hourly_mean(frame: DataFrame, keys: Sequence[str], time: str, value: str) ->
     return hours.agg(_mean_of_means(F.lit(True)).alias(value), F.sum("_times").alias("time_count"))
 
 
-def hourly_pivot(
-    frame: DataFrame, keys: Sequence[str], time: str, value: str, by: str, columns: Mapping
-) -> DataFrame:
+def hourly_pivot(frame: DataFrame, keys: Sequence[str], time: str, value: str, by: str, columns: Mapping) -> DataFrame:
     """Return `keys`, `hour_start` and the hourly values of each listed `by`, under its name in `columns`."""
     listed = frame.where(F.col(by).isin(list(columns)))
     return pivot_quarter_sums(quarter_sums(listed, [*keys, by], time, value), keys, by, columns)

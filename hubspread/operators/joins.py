@@ -32,9 +32,7 @@ def broadcast_if_few(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if _is_small(frame) or frame.count() <= MAX_BROADCAST_ROWS else frame
 
 
-def join_catalogue(
-    facts: DataFrame, catalogue: DataFrame, on: str | list[str], how: str = "inner"
-) -> DataFrame:
+def join_catalogue(facts: DataFrame, catalogue: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Attach catalogue columns to `facts`, which stay in place as long as the catalogue is small."""
     return facts.join(broadcast_if_small(catalogue), on, how)
 

@@ -53,9 +53,7 @@ def _report_fits(batches: Iterator[pd.DataFrame], terms: list[str]) -> Iterator[
             )
 
 
-def _solve(
-    means: np.ndarray, triangle: np.ndarray, target_varies: bool
-) -> tuple[list[float] | None, float | None]:
+def _solve(means: np.ndarray, triangle: np.ndarray, target_varies: bool) -> tuple[list[float] | None, float | None]:
     """Solve the normal equations for the last variable, on the correlation scale for stability."""
     covariance = np.empty((len(means), len(means)))
     upper = np.triu_indices(len(means))

@@ -81,6 +81,7 @@ def _carried_in(blocked: DataFrame, keys: Sequence[str], time: str, value: str,
     """For each month: the total before it, and the sums of the 0, 1, 2, ... values just before it."""
     block = [*keys, "_month"]
     from_end = F.row_number().over(Window.partitionBy(*block).orderBy(F.desc(time)))
+    # Marking the tail, instead of filtering for it, lets this side reuse the main side's shuffle.
     months = (
         blocked.withColumn("_tail", F.when(from_end < rows, F.struct(time, value)))
         .groupBy(*block)

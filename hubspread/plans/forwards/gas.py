@@ -25,9 +25,7 @@ def nearby_rungs() -> dict[str, Column]:
     return {name: F.col("strip") == delivery_month("trade_date", n) for n, name in NEARBY_MONTHS.items()}
 
 
-def gas_forward_curve(
-    spark: SparkSession, source: Source, *, traded_after: date = GAS_HISTORY_AFTER
-) -> DataFrame:
+def gas_forward_curve(spark: SparkSession, source: Source, *, traded_after: date = GAS_HISTORY_AFTER) -> DataFrame:
     """All benchmark gas quotes, decoded, tagged and sorted by commodity, strip, contract and trade date."""
     quotes = quotes_of(spark, source, select_curves(spark, source, **BENCHMARK_GAS), CURVE_NAMES, traded_after)
     tags = [F.lit(value).alias(name) for name, value in GAS_CURVE_TAGS.items()]
@@ -35,9 +33,7 @@ def gas_forward_curve(
     return sort_with_ties_spread(tagged, "commodity", "strip", "contract", "trade_date")
 
 
-def gas_nearby_months(
-    spark: SparkSession, source: Source, *, traded_after: date = GAS_HISTORY_AFTER
-) -> DataFrame:
+def gas_nearby_months(spark: SparkSession, source: Source, *, traded_after: date = GAS_HISTORY_AFTER) -> DataFrame:
     """Strip and mean gas price of the next three delivery months, on the trade dates that quote all three."""
     quotes = quotes_of(spark, source, select_curves(spark, source, **BENCHMARK_GAS), traded_after=traded_after)
     columns = []

@@ -16,7 +16,7 @@ from hubspread.sources.tables import Source
 DAILY_HISTORY_AFTER = date(2018, 1, 1)
 STUDY_DATE = date(2023, 2, 8)
 
-# Weekend power trades only in its own week, so it is always taken this many days before delivery.
+# The weekend contract is taken this many days before delivery, whatever the lead of the weekdays.
 WEEKEND_LEAD_DAYS = 4
 
 
@@ -63,23 +63,31 @@ def term_structure(
 
 
 def forward_at_lead(
-    spark: SparkSession, source: Source, *, lead_days: int = 14, as_of: date = STUDY_DATE
+    spark: SparkSession,
+    source: Source,
+    *,
+    lead_days: int = 14,
+    weekend_lead_days: int = WEEKEND_LEAD_DAYS,
+    as_of: date = STUDY_DATE,
 ) -> DataFrame:
     """The forward price of each delivery day as quoted `lead_days` earlier, in delivery order.
 
     Trading days take the weekday contract. Other Saturdays and Sundays before `as_of` take the weekend
-    contract at its own short lead. Weekday holidays have no price.
+    contract, quoted `weekend_lead_days` earlier. Weekday holidays have no price.
     """
-    return forwards_at_leads(spark, source, [lead_days], as_of).drop("lead_days").orderBy("delivery_date")
+    forwards = forwards_at_leads(spark, source, [lead_days], weekend_lead_days, as_of)
+    return forwards.drop("lead_days").orderBy("delivery_date")
 
 
-def forwards_at_leads(spark: SparkSession, source: Source, leads: Sequence[int], as_of: date) -> DataFrame:
+def forwards_at_leads(
+    spark: SparkSession, source: Source, leads: Sequence[int], weekend_lead_days: int, as_of: date
+) -> DataFrame:
     """The rows of `forward_at_lead` for several leads at once, told apart by `lead_days`."""
     curves = select_curves(spark, source, contract=[WEEKDAY_POWER, WEEKEND_POWER])
     quotes = quotes_of(spark, source, curves, ["contract"], DAILY_HISTORY_AFTER)
     weekday_contract = F.col("contract") == WEEKDAY_POWER
     lead = F.datediff("strip", "trade_date")
-    weekend_quote = (lead == WEEKEND_LEAD_DAYS) & is_weekend("strip") & (F.col("strip") < as_of)
+    weekend_quote = (lead == weekend_lead_days) & is_weekend("strip") & (F.col("strip") < as_of)
     at_lead = F.when(weekday_contract, lead.isin(list(leads))).otherwise(weekend_quote)
 
     # Quotes at other leads only prove that their date was a trading day, so they collapse to one row a day.

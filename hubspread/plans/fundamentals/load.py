@@ -29,9 +29,7 @@ def load_actuals(spark: SparkSession, source: Source, *, zones: Mapping[int, str
     return pivot_mean(read_table(spark, source, "series"), ["start_time"], "series_id", "value", zones)
 
 
-def load_forecasts(
-    spark: SparkSession, source: Source, *, zones: Mapping[int, str] = LOAD_FORECASTS
-) -> DataFrame:
+def load_forecasts(spark: SparkSession, source: Source, *, zones: Mapping[int, str] = LOAD_FORECASTS) -> DataFrame:
     """Forecast load of the zones and the system side by side; revisions are averaged."""
     return pivot_mean(read_table(spark, source, "series"), ["start_time"], "series_id", "value", zones)
 

@@ -32,9 +32,7 @@ def solar_forecast(spark: SparkSession, source: Source) -> DataFrame:
     return read_feed(spark, source, "solar_forecast")
 
 
-def wind_actuals(
-    spark: SparkSession, source: Source, *, regions: Mapping[str, str] = LAKE_WIND_REGIONS
-) -> DataFrame:
+def wind_actuals(spark: SparkSession, source: Source, *, regions: Mapping[str, str] = LAKE_WIND_REGIONS) -> DataFrame:
     """The lake's actual wind generation of the regions and their total, under readable keys."""
     return read_feed(spark, source, "wind_actual", regions)
 

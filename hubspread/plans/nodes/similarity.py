@@ -35,9 +35,7 @@ def node_nearest_neighbours(
     return nearest_neighbours(basis_profiles(spark, source, hub), "settlement_point", "profile", neighbours)
 
 
-def node_shape_clusters(
-    spark: SparkSession, source: Source, *, hub: str = NORTH_HUB, clusters: int = 4
-) -> DataFrame:
+def node_shape_clusters(spark: SparkSession, source: Source, *, hub: str = NORTH_HUB, clusters: int = 4) -> DataFrame:
     """Cluster points by the shape of their basis profile, to tell wind, solar and load-pocket nodes apart."""
     level = F.aggregate("profile", F.lit(0.0), lambda total, basis: total + basis) / HOURS_PER_DAY
     shapes = (

@@ -38,9 +38,7 @@ def price_spike_episodes(spark: SparkSession, source: Source, *, threshold: floa
     )
 
 
-def price_feed_audit(
-    spark: SparkSession, source: Source, *, late_after: timedelta = timedelta(hours=48)
-) -> DataFrame:
+def price_feed_audit(spark: SparkSession, source: Source, *, late_after: timedelta = timedelta(hours=48)) -> DataFrame:
     """Health of every curve in the feed: nulls, repeats, conflicts, late loads, gaps and catalogue entry.
 
     Gaps are measured within each month and then between months, so a hot curve is never sorted in one task.

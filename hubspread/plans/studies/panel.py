@@ -42,9 +42,7 @@ def driver_panel(
     )
 
 
-def monthly_cumulative_spread(
-    spark: SparkSession, source: Source, *, panel: DataFrame | None = None
-) -> DataFrame:
+def monthly_cumulative_spread(spark: SparkSession, source: Source, *, panel: DataFrame | None = None) -> DataFrame:
     """The panel's monthly mean margins and renewable output, with the running total of the spread."""
     panel = panel or driver_panel(spark, source)
     return resample_mean(panel, "delivery_date", MONTH, ["north_dart", "spread", "total_inter"]).select(
@@ -78,9 +76,7 @@ def driver_correlation(
     return correlation_matrix(days, _measures(days))
 
 
-def spread_driver_regression(
-    spark: SparkSession, source: Source, *, panel: DataFrame | None = None
-) -> DataFrame:
+def spread_driver_regression(spark: SparkSession, source: Source, *, panel: DataFrame | None = None) -> DataFrame:
     """Least-squares effects of wind and solar (per GW), gas price and heat rate on the daily spread."""
     panel = panel or driver_panel(spark, source)
     days = panel.withColumns({f"{fuel}_gw": F.col(f"{fuel}_rt") / MW_PER_GW for fuel in ("wind", "solar")})

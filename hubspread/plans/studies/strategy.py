@@ -26,7 +26,8 @@ class Strategy:
     """The terms of a position. Volumes are in MW and negative for a short.
 
     Unless they are included, the February 2021 winter storm and the days whose absolute spread exceeds
-    `outlier_spread` $/MWh are left out, since a handful of them would decide every total.
+    `outlier_spread` $/MWh are left out, since a handful of them would decide every total. The leads and
+    `as_of` choose the forward prices; see `forward_at_lead`.
     """
 
     start_date: date = date(2019, 1, 1)
@@ -38,6 +39,7 @@ class Strategy:
     storm_start: date = date(2021, 2, 10)
     storm_end: date = date(2021, 2, 20)
     outlier_spread: float = 500.0
+    weekend_lead_days: int = WEEKEND_LEAD_DAYS
     as_of: date = STUDY_DATE
 
 
@@ -119,7 +121,7 @@ def _margins(
     """Both legs' margins in $/MWh for each lead and each delivery day that the strategy trades."""
     on_peak = on_peak or on_peak_daily(spark, source, empty_days=False)
     days = (
-        forwards_at_leads(spark, source, leads, strategy.as_of)
+        forwards_at_leads(spark, source, leads, strategy.weekend_lead_days, strategy.as_of)
         .withColumnRenamed("settlement_price", "forward_price")
         .join(on_peak.withColumnRenamed("day", "delivery_date"), "delivery_date")
         .withColumn("spread", F.col("forward_price") - F.col("north_da"))
@@ -147,7 +149,7 @@ def _with_profits(margins: DataFrame, futures_volume: Column, dart_volume: Colum
 
 
 def _share_by_recent_form(strategy: Strategy, lookback_days: int) -> Column:
-    last_settled = -max(strategy.lead_days, WEEKEND_LEAD_DAYS) - 1
+    last_settled = -max(strategy.lead_days, strategy.weekend_lead_days) - 1
     settled = (
         Window.partitionBy("lead_days")
         .orderBy(F.unix_date("delivery_date"))

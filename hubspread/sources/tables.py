@@ -23,9 +23,7 @@ def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     return nans_to_null(stored.selectExpr(*SCHEMAS[table].names))
 
 
-def read_feed(
-    spark: SparkSession, source: Source, feed: str, labels: Mapping[str, str] | None = None
-) -> DataFrame:
+def read_feed(spark: SparkSession, source: Source, feed: str, labels: Mapping[str, str] | None = None) -> DataFrame:
     """Return one feed of the lake with its decimals as doubles; `labels` selects and renames curve keys."""
     rows = read_table(spark, source, "lake_curves").where(F.col("feed") == feed).drop("feed")
     if labels is not None:

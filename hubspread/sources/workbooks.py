@@ -19,9 +19,7 @@ _DAY_ZERO = date(1899, 12, 30)
 _FIRST_SERIAL = (date(1900, 1, 1) - _DAY_ZERO).days
 _LAST_SERIAL = (date.max - _DAY_ZERO).days
 
-_PARSED = pa.schema(
-    {"sheet_row": pa.int32(), "serial": pa.float64(), "inventory": pa.float64(), "reason": pa.string()}
-)
+_PARSED = pa.schema({"sheet_row": pa.int32(), "serial": pa.float64(), "inventory": pa.float64(), "reason": pa.string()})
 
 
 def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:

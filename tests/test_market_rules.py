@@ -63,6 +63,7 @@ def test_weekends_ignore_the_lead_and_holidays_have_no_forward(spark):
         (friday, "END", on("2023-01-27"), 10.0),
         (saturday, "NED", on("2023-01-31"), 20.0),
     ]
+    assert rows_of(forward_at_lead(spark, source, weekend_lead_days=7)) == [(saturday, "NED", on("2023-01-28"), 99.0)]
 
 
 def test_the_second_window_counts_from_the_first_snapshot(spark):

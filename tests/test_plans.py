@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hubspread import catalog
 from hubspread.definitions import definition
 from hubspread.operators import joins
+from hubspread.sources.sinks import write_table
 from hubspread.sources.tables import read_table
 from tests.comparison import assert_same_rows, run_sql
 
@@ -74,6 +75,7 @@ def test_facts_are_scanned_once_without_python_or_nested_loops(cautious, odd_tab
     ("name", "pushed"),
     [
         ("load_actuals", "In(series_id, [110,"),
+        ("day_ahead_prices", "In(curve_id, ["),
         ("wind_actuals", "EqualTo(feed,wind_actual), In(curve_key"),
         ("gas_nearby_months", "GreaterThan(trade_date,2019-01-01)"),
         ("term_structure", "In(trade_date, [2023-01-24,2023-02-03,2023-02-07])"),
@@ -85,6 +87,11 @@ def test_filters_and_column_choices_reach_the_scan(cautious, odd_tables, name, p
     assert "loaded_at" not in plan
 
 
+def test_trailing_stats_shuffle_the_readings_by_month_only_once(cautious, odd_tables):
+    plan = executed_plan(QUERIES["series_rolling_mean"](cautious, odd_tables))
+    assert re.search(r"ReusedExchange .*reading.*hashpartitioning\(series_id#\w+, _month", plan)
+
+
 def test_six_names_share_one_read_of_the_lookups(cautious, odd_tables):
     plan = executed_plan(QUERIES["forward_quotes_decoded"](cautious, odd_tables))
     assert plan.count("ReadSchema: struct<lookup_id") == 1
@@ -107,3 +114,35 @@ def test_a_narrow_selection_from_a_large_table_is_counted_and_broadcast(cautious
     for last_id, broadcast in ((5, True), (6, False)):
         joined = quotes.join(joins.broadcast_if_few(curves.where(f"curve_id <= {last_id}")), "curve_id")
         assert ("BroadcastHashJoin" in executed_plan(joined)) == broadcast
+
+
+@pytest.fixture(scope="module")
+def cramped(spark) -> SparkSession:
+    """A session in which a few kilobytes make a partition too large."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    return session
+
+
+def settlements_with_a_hot_curve(session: SparkSession) -> DataFrame:
+    return session.range(80_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, id % 500, 1) AS curve_id",
+        "DATE '2021-06-01' AS trade_date",
+        "rand(1) AS settlement_price",
+        "TIMESTAMP_NTZ '2021-06-02' AS loaded_at",
+    )
+
+
+def test_a_hot_curve_is_split_when_the_curves_are_too_many_to_broadcast(cramped, odd_tables, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    source = {name: read_table(cramped, odd_tables, name) for name in ("forward_curves", "forward_lookups")}
+    quotes = QUERIES["trading_days"](cramped, source | {"forward_prices": settlements_with_a_hot_curve(cramped)})
+    assert "Join(skew=true) [curve_id" in executed_plan(quotes)
+
+
+def test_a_hot_folder_is_written_by_several_tasks(cramped, tmp_path):
+    write_table(settlements_with_a_hot_curve(cramped), str(tmp_path), "quotes", ["trade_date"])
+    assert len(list(tmp_path.glob("quotes/trade_date=2021-06-01/*.parquet"))) > 3

@@ -8,28 +8,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+MAX_BROADCAST_BYTES = 10 * 1024 * 1024
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_PUSHED_KEYS = 200
 
 
-def _is_small(frame: DataFrame) -> bool:
-    """Judge by the optimizer's estimate, which comes from file sizes and costs no job."""
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= MAX_BROADCAST_BYTES
-
-
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Mark `frame` for broadcast if the files behind it are small."""
-    return F.broadcast(frame) if _is_small(frame) else frame
+    return F.broadcast(frame) if _estimated_bytes(frame) <= MAX_BROADCAST_BYTES else frame
 
 
 def broadcast_if_few(frame: DataFrame) -> DataFrame:
-    """Mark a frame of fixed-width columns for broadcast if it is small, counting its rows when in doubt.
+    """Mark a frame of distinct, fixed-width rows for broadcast if they are few.
 
-    Use it for a narrow selection from a large table, where a count saves shuffling a still larger one.
+    Use it for a selection from a table that grows, where a count saves shuffling a still larger one. Only
+    files too small to hold that many rows at a byte each are not counted.
     """
-    return F.broadcast(frame) if _is_small(frame) or frame.count() <= MAX_BROADCAST_ROWS else frame
+    few = _estimated_bytes(frame) <= MAX_BROADCAST_ROWS or frame.count() <= MAX_BROADCAST_ROWS
+    return F.broadcast(frame) if few else frame
 
 
 def join_catalogue(facts: DataFrame, catalogue: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -56,3 +52,8 @@ def align(left: DataFrame, right: DataFrame, on: Sequence[str], suffixes: tuple[
         for side, suffix in zip((left, right), suffixes)
     )
     return left.join(right, list(on))
+
+
+def _estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's estimate, which comes from file sizes and costs no job; huge if the size is unknown."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

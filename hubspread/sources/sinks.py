@@ -19,6 +19,9 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
+# A spreadsheet holds just over this many rows, so no extract file gets more.
+_SHEET_ROWS = 1_000_000
+
 
 def write_table(frame: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store `frame` as a Parquet table, optionally in one folder per value of the `partition_by` columns."""
@@ -30,7 +33,7 @@ def write_table(frame: DataFrame, output_dir: str, name: str, partition_by: Sequ
 def write_extract(frame: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store `frame` as CSV files with a header, for readers who work in spreadsheets."""
     path = _claim(frame.sparkSession, output_dir, name)
-    _writer(frame, partition_by).options(**CSV_OPTIONS).csv(path)
+    _writer(frame, partition_by).options(maxRecordsPerFile=_SHEET_ROWS, **CSV_OPTIONS).csv(path)
     # A bare empty field is always read as null; another `nullValue` keeps a quoted empty text apart from it.
     reader = frame.sparkSession.read.options(multiLine="true", nullValue="\0", **CSV_OPTIONS)
     return reader.csv(path, frame.schema).select(*frame.columns)

@@ -13,6 +13,9 @@ from hubspread.sources.schemas import SCHEMAS, SchemaError, conform, decimals_to
 # A folder that holds `<table>.parquet` for each table, or DataFrames of any origin by table name.
 Source = str | os.PathLike | Mapping[str, DataFrame]
 
+# Stored types that the Parquet reader turns into a declared type without loss.
+_ALSO_READABLE = {"bigint": ("int",), "double": ("float",), "timestamp_ntz": ("timestamp",)}
+
 
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """Return one input table under its declared schema, with NaN as null."""
@@ -52,7 +55,7 @@ def check_tables(spark: SparkSession, source: Source, tables: Iterable[str]) ->
             declared = field.dataType.simpleString()
             if field.name not in stored:
                 problems.append(f"{table} lacks the column {field.name}")
-            elif stored[field.name] != declared:
+            elif stored[field.name] not in (declared, *_ALSO_READABLE.get(declared, ())):
                 problems.append(f"{table}.{field.name} is {stored[field.name]}, not {declared}")
     if problems:
         raise SchemaError("; ".join(problems))

@@ -38,6 +38,13 @@ def test_the_check_names_every_missing_or_mistyped_column(spark, tmp_path):
         check_tables(spark, tmp_path, ["prices"])
 
 
+def test_narrower_stored_types_pass_the_check_and_are_widened(spark, tmp_path):
+    narrow = spark.sql("SELECT 7 curve_id, TIMESTAMP '2021-06-01 12:00:00Z' start_time, 1.5F value")
+    narrow.withColumn("loaded_at", F.col("start_time")).write.parquet(str(tmp_path / "prices.parquet"))
+    check_tables(spark, tmp_path, ["prices"])
+    assert rows_of(read_table(spark, tmp_path, "prices").drop("loaded_at")) == [(7, at("2021-06-01 12:00"), 1.5)]
+
+
 def test_an_extract_survives_the_round_trip(spark, tmp_path):
     rows = [
         (None, None, None, None),

@@ -3,19 +3,20 @@
 import argparse
 import dataclasses
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hubspread import catalog
 from hubspread.jobs.outage_reports import ingest_outage_reports
+from hubspread.operators.resample import Grain, grain_named
 from hubspread.plans.studies.strategy import Strategy
 from hubspread.session import build_session
 from hubspread.sources.schemas import SchemaError
 from hubspread.sources.sinks import write_extract, write_table
 from hubspread.sources.tables import check_tables, read_table, tables_in
-from hubspread.streaming.base import read_stream
+from hubspread.streaming.base import FILES_PER_BATCH, read_stream
 from hubspread.streaming.prices import HourlyPrices, LatestMarks, NodeDart
 from hubspread.streaming.series import LoadErrorAlerts, SeriesObservations
 
@@ -27,8 +28,8 @@ STREAMS = {
     "load_error_alerts": LoadErrorAlerts,
 }
 
-# Keyword parameters of these types, and the flags, become options of the same name.
-_PARSERS = {int: int, float: float, str: str, date: date.fromisoformat}
+# Keyword parameters with defaults of these types, and flags, become options of the same name.
+_PARSERS = {int: int, float: float, str: str, date: date.fromisoformat, Grain: grain_named}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -44,63 +45,62 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hubspread", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def names_of(command: str, summary: str) -> argparse._SubParsersAction:
-        return commands.add_parser(command, help=summary).add_subparsers(required=True, metavar="NAME")
-
-    queries = names_of("query", "show or store the result of a query")
-    for name, query in sorted(catalog.queries().items()):
-        options = _add_function(queries, name, query)
+    query = commands.add_parser("query", help="show or store the result of a query")
+    for options in _subcommands(query, catalog.queries(), _run_query):
+        _add_batch_options(options)
         options.add_argument("--output", help="store the result in this folder instead of showing it")
         options.add_argument("--csv", action="store_true", help="store CSV instead of Parquet")
-        options.set_defaults(run=_run_query)
 
-    jobs = names_of("job", "run a job that stores tables")
-    for name, job in sorted({**catalog.jobs(), "ingest_outage_reports": ingest_outage_reports}.items()):
-        options = _add_function(jobs, name, job)
+    job = commands.add_parser("job", help="run a job that stores tables")
+    for options in _subcommands(job, catalog.jobs() | {"ingest_outage_reports": ingest_outage_reports}, _run_job):
+        _add_batch_options(options)
         options.add_argument("--output", required=True, help="folder for the job's tables")
-        options.set_defaults(run=_run_job)
 
-    streams = names_of("stream", "keep tables current from files as they land")
-    for name, stream in STREAMS.items():
-        options = _add_described(streams, name, stream)
-        options.add_argument("landing", help=f"folder in which Parquet files of {stream.input_table} land")
+    stream = commands.add_parser("stream", help="keep tables current from files as they land")
+    for options in _subcommands(stream, STREAMS, _run_stream):
+        options.add_argument("landing", help="folder in which the Parquet files land")
         options.add_argument("--output", required=True, help="folder for the tables and the checkpoint")
         options.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
-        if stream is NodeDart:
+        options.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="default: %(default)s")
+        if options.get_default("target") is NodeDart:
             options.add_argument("--source", required=True, help="folder that holds the price catalogue")
-        options.set_defaults(run=_run_stream, stream=stream)
     return parser
 
 
-def _add_described(names: argparse._SubParsersAction, name: str, subject: object) -> argparse.ArgumentParser:
-    description = inspect.getdoc(subject)
-    return names.add_parser(name, help=description.splitlines()[0], description=description)
+def _subcommands(
+    command: argparse.ArgumentParser, targets: Mapping[str, Callable], run: Callable
+) -> Iterator[argparse.ArgumentParser]:
+    """Yield a parser for each function or class, described by its docstring and with its keywords as options."""
+    names = command.add_subparsers(required=True, metavar="NAME")
+    for name, target in sorted(targets.items()):
+        description = inspect.getdoc(target)
+        options = names.add_parser(name, help=description.splitlines()[0], description=description)
+        options.set_defaults(run=run, target=target)
+        for keyword, default in _settable_defaults(target).items():
+            flag = "--" + keyword.replace("_", "-")
+            if isinstance(default, bool):
+                options.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+            else:
+                options.add_argument(flag, type=_PARSERS[type(default)], default=default, help="default: %(default)s")
+        yield options
+
+
+def _add_batch_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("source", help="folder that holds the input")
+    options.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: %(default)s)")
 
 
-def _add_function(names: argparse._SubParsersAction, name: str, function: catalog.Query) -> argparse.ArgumentParser:
-    options = _add_described(names, name, function)
-    options.add_argument("source", help="folder that holds the input")
-    options.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
-    for keyword, default in _settable_defaults(function).items():
-        flag = "--" + keyword.replace("_", "-")
-        if isinstance(default, bool):
-            options.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
-        else:
-            options.add_argument(flag, type=_PARSERS[type(default)], default=default, help=f"default: {default}")
-    options.set_defaults(function=function)
-    return options
-
-
-def _settable_defaults(function: catalog.Query) -> dict[str, object]:
-    defaults = dict(function.__kwdefaults__ or {})
+def _settable_defaults(target: Callable) -> dict[str, object]:
+    parameters = inspect.signature(target).parameters.values()
+    defaults = {each.name: each.default for each in parameters if each.kind is each.KEYWORD_ONLY}
     if "strategy" in defaults:
         defaults |= dataclasses.asdict(defaults["strategy"])
     return {name: value for name, value in defaults.items() if type(value) in (bool, *_PARSERS)}
 
 
 def _keywords(arguments: argparse.Namespace) -> dict[str, object]:
-    keywords = {name: getattr(arguments, name) for name in _settable_defaults(arguments.function)}
-    if "strategy" in inspect.signature(arguments.function).parameters:
+    keywords = {name: getattr(arguments, name) for name in _settable_defaults(arguments.target)}
+    if "strategy" in inspect.signature(arguments.target).parameters:
         terms = {field.name: keywords.pop(field.name) for field in dataclasses.fields(Strategy)}
         keywords["strategy"] = Strategy(**terms)
     return keywords
@@ -110,7 +110,7 @@ def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     result = _call(spark, arguments)
     if arguments.output:
         write = write_extract if arguments.csv else write_table
-        write(result, arguments.output, arguments.function.__name__)
+        write(result, arguments.output, arguments.target.__name__)
     else:
         result.show(arguments.show, truncate=False)
 
@@ -121,11 +121,12 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _call(spark: SparkSession, arguments: argparse.Namespace, *output_dir: str) -> DataFrame:
     check_tables(spark, arguments.source, tables_in(spark, arguments.source))
-    return arguments.function(spark, arguments.source, *output_dir, **_keywords(arguments))
+    return arguments.target(spark, arguments.source, *output_dir, **_keywords(arguments))
 
 
 def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    static = [read_table(spark, arguments.source, "price_curves")] if arguments.stream is NodeDart else []
-    job = arguments.stream(spark, arguments.output, *static)
+    static = [read_table(spark, arguments.source, "price_curves")] if arguments.target is NodeDart else []
+    job = arguments.target(spark, arguments.output, *static, **_keywords(arguments))
+    stream = read_stream(spark, arguments.landing, job.input_table, arguments.files_per_batch)
     trigger = {"processingTime": arguments.every} if arguments.every else {"availableNow": True}
-    job.start(read_stream(spark, arguments.landing, job.input_table), **trigger).awaitTermination()
+    job.start(stream, **trigger).awaitTermination()

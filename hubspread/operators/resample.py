@@ -22,6 +22,9 @@ class Grain(NamedTuple):
     periods_between: Callable[[Column, Column], Column]
     advance: Callable[[Column, Column], Column]
 
+    def __str__(self) -> str:
+        return self.name
+
 
 DAY = Grain("day", "day", day_of, lambda start, end: F.datediff(end, start), F.date_add)
 WEEK = Grain(
@@ -38,6 +41,15 @@ MONTH = Grain(
     lambda start, end: F.months_between(end, start).cast("int"),
     lambda end, months: F.last_day(F.add_months(end, months)),
 )
+GRAINS = (DAY, WEEK, MONTH)
+
+
+def grain_named(name: str) -> Grain:
+    """Return the grain called 'day', 'week' or 'month'."""
+    for grain in GRAINS:
+        if grain.name == name:
+            return grain
+    raise ValueError(f"Unknown grain {name!r}")
 
 
 def period_means(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hubspread.functions.market_time import day_of
 from hubspread.market import NORMAL_YEARS
 from hubspread.operators.joins import join_catalogue
-from hubspread.operators.resample import DAY, MONTH, WEEK, Grain, fill_periods, period_means
+from hubspread.operators.resample import GRAINS, MONTH, Grain, fill_periods, period_means
 from hubspread.operators.windows import seasonal_normal, with_trailing_stats
 from hubspread.sources.tables import Source, read_table
 
@@ -51,7 +51,7 @@ def series_calendar_resample(spark: SparkSession, source: Source) -> DataFrame:
             "total",
         )
 
-    return reduce(DataFrame.unionByName, map(at, (DAY, WEEK, MONTH))).fillna({"readings": 0, "total": 0.0})
+    return reduce(DataFrame.unionByName, map(at, GRAINS)).fillna({"readings": 0, "total": 0.0})
 
 
 def series_rolling_mean(spark: SparkSession, source: Source, *, rows: int = 15) -> DataFrame:

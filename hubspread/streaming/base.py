@@ -9,8 +9,10 @@ from hubspread.sources import files
 from hubspread.sources.schemas import SCHEMAS, conform
 from hubspread.sources.stored_table import StoredTable
 
+FILES_PER_BATCH = 1000
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+
+def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files that land in `folder`, under the declared schema of `table`."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

@@ -29,7 +29,7 @@ class HourlyPrices(StreamJob):
     input_table = "prices"
 
     def __init__(
-        self, spark: SparkSession, output_dir: str, grain: Grain = MONTH, max_delay: timedelta = timedelta(days=7)
+        self, spark: SparkSession, output_dir: str, *, grain: Grain = MONTH, max_delay: timedelta = timedelta(days=7)
     ):
         schema = (
             "curve_id bigint, hour_start timestamp_ntz,"
@@ -76,7 +76,7 @@ class NodeDart(StreamJob):
     input_table = "prices"
     _SERIES = ("settlement_point", "real_time")
 
-    def __init__(self, spark: SparkSession, output_dir: str, curves: DataFrame, grain: Grain = MONTH):
+    def __init__(self, spark: SparkSession, output_dir: str, curves: DataFrame, *, grain: Grain = MONTH):
         self.curves = curves
         self.sums = StoredTable(
             spark,
@@ -111,7 +111,7 @@ class LatestMarks(StreamJob):
 
     input_table = "forward_prices"
 
-    def __init__(self, spark: SparkSession, output_dir: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, output_dir: str, *, buckets: int = 8):
         schema = "curve_id bigint, trade_date date, settlement_price double, loaded_at timestamp_ntz"
         self.table = StoredTable(spark, f"{output_dir}/marks", schema, hash_bucket("curve_id", buckets))
 

@@ -17,7 +17,7 @@ class SeriesObservations(StreamJob):
 
     input_table = "series"
 
-    def __init__(self, spark: SparkSession, output_dir: str, grain: Grain = MONTH):
+    def __init__(self, spark: SparkSession, output_dir: str, *, grain: Grain = MONTH):
         schema = "series_id bigint, start_time timestamp_ntz, value double"
         self.table = StoredTable(spark, f"{output_dir}/series_values", schema, grain.end_of("start_time"))
 
@@ -40,7 +40,7 @@ class LoadErrorAlerts(StreamJob):
 
     input_table = "series"
 
-    def __init__(self, spark: SparkSession, output_dir: str, grain: Grain = MONTH, percent: float = 5.0):
+    def __init__(self, spark: SparkSession, output_dir: str, *, grain: Grain = MONTH, percent: float = 5.0):
         self.loads = StoredTable(
             spark,
             f"{output_dir}/latest_loads",

@@ -1,11 +1,12 @@
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from hubspread.cli import main
 from hubspread.plans.studies.strategy import Strategy, forward_short_pnl
-from hubspread.streaming.prices import LatestMarks
-from tests.builders import on
+from hubspread.sources.schemas import SCHEMAS
+from tests.builders import arrow_table, at, on, rows_of
 from tests.comparison import assert_same_rows
 
 
@@ -29,9 +30,13 @@ def test_a_job_stores_its_tables(spark, odd_tables, tmp_path):
 
 def test_a_stream_catches_up_and_stops(spark, odd_tables, tmp_path):
     (tmp_path / "landing").mkdir()
-    shutil.copy(f"{odd_tables}/forward_prices.parquet", tmp_path / "landing")
-    main(["stream", "latest_marks", str(tmp_path / "landing"), "--output", str(tmp_path)])
-    assert LatestMarks(spark, str(tmp_path)).result().count() > 0
+    hour = at("2021-06-09 12:00")
+    prices = arrow_table(SCHEMAS["prices"], [(1, hour, 30.0, hour), (2, hour, 20.0, hour)])
+    pq.write_table(prices, tmp_path / "landing/prices.parquet")
+    options = ["--source", odd_tables, "--output", str(tmp_path), "--grain", "day"]
+    main(["stream", "node_dart", str(tmp_path / "landing"), *options])
+    [partition] = tmp_path.glob("point_spreads/data/*/part=2021-06-09")
+    assert rows_of(spark.read.parquet(str(partition))) == [("HB_NORTH", hour, 30.0, 20.0, 10.0)]
 
 
 def test_a_table_with_the_wrong_columns_ends_the_run_with_a_plain_message(spark, odd_tables, tmp_path):

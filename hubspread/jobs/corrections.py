@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hubspread.operators.resample import MONTH, Grain
 from hubspread.operators.reshape import latest
-from hubspread.sources.stored_table import StoredTable
+from hubspread.sources.stored_table import StoredTable, by_period
 from hubspread.sources.tables import Source, read_table
 from hubspread.sources.workspace import new_folder, staged
 
@@ -27,7 +27,7 @@ class _Batch(NamedTuple):
 def current_prices(spark: SparkSession, output_dir: str, grain: Grain = MONTH) -> StoredTable:
     """The stored table of one price per curve and time, in partitions of `grain`."""
     schema = "curve_id bigint, start_time timestamp_ntz, value double, loaded_at timestamp_ntz"
-    return StoredTable(spark, f"{output_dir}/current_prices", schema, grain.end_of("start_time"))
+    return StoredTable(spark, f"{output_dir}/current_prices", schema, by_period("start_time", grain))
 
 
 def price_corrections_upsert(
@@ -58,7 +58,7 @@ def last_loaded(prices: DataFrame) -> DataFrame:
 
 
 def _batches(prices: DataFrame, table: StoredTable) -> list[_Batch]:
-    touched = prices.groupBy("year", table.partition.alias("part")).agg(
+    touched = prices.groupBy("year", table.layout.partition.alias("part")).agg(
         F.count("*").alias("rows"), F.max("loaded_at").alias("last_load")
     )
     years = touched.groupBy("year").agg(

@@ -11,7 +11,7 @@ from hubspread.operators.resample import MONTH, fill_periods
 from hubspread.operators.windows import running_total
 from hubspread.plans.nodes.spreads import monthly_dart
 from hubspread.plans.spot.prices import point_curves, price_tables
-from hubspread.sources.stored_table import StoredTable, hash_bucket
+from hubspread.sources.stored_table import StoredTable, by_bucket
 from hubspread.sources.tables import Source
 from hubspread.sources.workspace import new_folder, staged
 
@@ -23,7 +23,7 @@ _POINT_MONTH = ["settlement_point", "month_end"]
 def monthly_dart_table(spark: SparkSession, output_dir: str) -> StoredTable:
     """The stored result. Its progress holds `resume_from`, the load time at which the next refresh starts."""
     schema = "settlement_point string, month_end date, hours bigint, mean_dart double, cumulative_dart double"
-    return StoredTable(spark, f"{output_dir}/monthly_dart", schema, hash_bucket("settlement_point", _BUCKETS))
+    return StoredTable(spark, f"{output_dir}/monthly_dart", schema, by_bucket("settlement_point", _BUCKETS))
 
 
 def dart_incremental_refresh(
@@ -62,7 +62,7 @@ def _refresh(table: StoredTable, prices: DataFrame, curves: DataFrame) -> None:
     )
     with staged(months, "touched-months") as touched:
         last_load, partitions = touched.agg(
-            F.max("last_load").cast("string"), F.collect_set(table.partition.cast("string"))
+            F.max("last_load").cast("string"), F.collect_set(table.layout.partition.cast("string"))
         ).first()
         if last_load in (None, progress["last_load"]):
             return

@@ -9,12 +9,14 @@ import json
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hubspread.operators.resample import Grain
 from hubspread.sources import files
 from hubspread.sources.sinks import by_folder
 
@@ -22,23 +24,31 @@ from hubspread.sources.sinks import by_folder
 MAX_FOLDERS_PER_PARTITION = 32
 
 
-def hash_bucket(key: str, buckets: int) -> Column:
-    """Partition a table that has no time axis by a hash of its key."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets))
+class Layout(NamedTuple):
+    """How a table is divided: `partition` maps a row to the unit that an update rewrites."""
+
+    name: str
+    partition: Column
+
+
+def by_period(time: str, grain: Grain) -> Layout:
+    """Divide a table by the calendar period of a time column."""
+    return Layout(f"{grain} of {time}", grain.end_of(time))
+
+
+def by_bucket(key: str, buckets: int) -> Layout:
+    """Divide a table that has no time axis by a hash of its key."""
+    return Layout(f"{buckets} buckets of {key}", F.pmod(F.xxhash64(key), F.lit(buckets)))
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at `path` with one writer at a time.
-
-    `partition` maps a row to a date or a small number, such as its month or hash bucket. A partition is the
-    unit that an update rewrites, and the expression must stay the same for the life of the table.
-    """
+    """A table at `path` with one writer at a time. It keeps the layout of its first update for life."""
 
     spark: SparkSession
     path: str
     schema: str
-    partition: Column
+    layout: Layout
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """Return the current rows of the given partitions, by default of all."""
@@ -53,7 +63,7 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """Return the partitions that `rows` fall into; the calendar or the bucket count bounds the list."""
-        touched = rows.select(self.partition.alias("part")).distinct()
+        touched = rows.select(self.layout.partition.alias("part")).distinct()
         return [row.part for row in touched.select(F.col("part").cast("string")).collect()]
 
     def merge(
@@ -75,9 +85,11 @@ class StoredTable:
     def replace(self, rows: DataFrame, partitions: Iterable[str], progress: Mapping) -> None:
         """Put `rows` in the place of everything in `partitions` and record `progress`, in one step."""
         manifest = self._manifest()
+        if manifest["layout"] != self.layout.name:
+            raise ValueError(f"{self.path} is divided by {manifest['layout']}, not by {self.layout.name}")
         version = manifest["version"] + 1
         folder = f"{version:010d}-{uuid4().hex}"
-        placed = rows.select(*StructType.fromDDL(self.schema).names, self.partition.alias("part"))
+        placed = rows.select(*StructType.fromDDL(self.schema).names, self.layout.partition.alias("part"))
         by_folder(placed, ["part"]).write.partitionBy("part").parquet(f"{self.path}/data/{folder}")
 
         replaced = set(partitions)
@@ -116,5 +128,5 @@ class StoredTable:
             limit *= 2
         version = bisect_left(range(1, limit), True, key=is_unused)
         if version == 0:
-            return {"version": 0, "folders": {}, "progress": {}}
+            return {"version": 0, "layout": self.layout.name, "folders": {}, "progress": {}}
         return json.loads(files.read_text(self.spark, self._manifest_path(version)))

@@ -15,7 +15,7 @@ from hubspread.operators.reshape import latest
 from hubspread.plans.forwards.curves import MARK_ORDER
 from hubspread.plans.spot.prices import in_market, point_curves, with_dart
 from hubspread.sources.sinks import write_table
-from hubspread.sources.stored_table import StoredTable, hash_bucket
+from hubspread.sources.stored_table import StoredTable, by_bucket, by_period
 from hubspread.streaming.base import StreamJob, is_applied
 
 
@@ -35,7 +35,7 @@ class HourlyPrices(StreamJob):
             "curve_id bigint, hour_start timestamp_ntz,"
             " value_count bigint, total double, min_price double, max_price double"
         )
-        self.table = StoredTable(spark, f"{output_dir}/hourly_prices", schema, grain.end_of("hour_start"))
+        self.table = StoredTable(spark, f"{output_dir}/hourly_prices", schema, by_period("hour_start", grain))
         self.output_dir = output_dir
         self.max_delay = max_delay
 
@@ -82,13 +82,13 @@ class NodeDart(StreamJob):
             spark,
             f"{output_dir}/price_sums",
             f"settlement_point string, real_time boolean, {QUARTER_SUMS_SCHEMA}",
-            grain.end_of("hour_start"),
+            by_period("hour_start", grain),
         )
         self.table = StoredTable(
             spark,
             f"{output_dir}/point_spreads",
             "settlement_point string, hour_start timestamp_ntz, da_price double, rt_price double, dart double",
-            grain.end_of("hour_start"),
+            by_period("hour_start", grain),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ class LatestMarks(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str, *, buckets: int = 8):
         schema = "curve_id bigint, trade_date date, settlement_price double, loaded_at timestamp_ntz"
-        self.table = StoredTable(spark, f"{output_dir}/marks", schema, hash_bucket("curve_id", buckets))
+        self.table = StoredTable(spark, f"{output_dir}/marks", schema, by_bucket("curve_id", buckets))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("settlement_price").isNotNull())

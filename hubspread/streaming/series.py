@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hubspread.operators.resample import MONTH, Grain
 from hubspread.operators.reshape import latest, pivot_mean
 from hubspread.plans.fundamentals.load import zone_loads
-from hubspread.sources.stored_table import StoredTable
+from hubspread.sources.stored_table import StoredTable, by_period
 from hubspread.streaming.base import StreamJob, is_applied
 
 
@@ -19,7 +19,7 @@ class SeriesObservations(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str, *, grain: Grain = MONTH):
         schema = "series_id bigint, start_time timestamp_ntz, value double"
-        self.table = StoredTable(spark, f"{output_dir}/series_values", schema, grain.end_of("start_time"))
+        self.table = StoredTable(spark, f"{output_dir}/series_values", schema, by_period("start_time", grain))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("value").isNotNull()).drop("loaded_at")
@@ -45,13 +45,13 @@ class LoadErrorAlerts(StreamJob):
             spark,
             f"{output_dir}/latest_loads",
             "zone string, is_actual boolean, start_time timestamp_ntz, value double, loaded_at timestamp_ntz",
-            grain.end_of("start_time"),
+            by_period("start_time", grain),
         )
         self.table = StoredTable(
             spark,
             f"{output_dir}/open_alerts",
             "zone string, start_time timestamp_ntz, actual double, forecast double, diff double",
-            grain.end_of("start_time"),
+            by_period("start_time", grain),
         )
         self.percent = percent
 

@@ -1,5 +1,6 @@
 """Declared schemas, sinks, stored tables and scratch space."""
 
+from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from hubspread.sources import files, stored_table
 from hubspread.sources.schemas import SCHEMAS, SchemaError
 from hubspread.sources.sinks import write_extract, write_table
-from hubspread.sources.stored_table import StoredTable
+from hubspread.sources.stored_table import Layout, StoredTable, by_bucket
 from hubspread.sources.tables import check_tables, read_table
 from hubspread.sources.workspace import materialize, shared_folder, staged
 from tests.builders import NAN, at, frame, on, rows_of
@@ -77,7 +78,7 @@ def test_a_folder_of_someone_elses_is_never_replaced(spark, tmp_path, name):
 
 @pytest.fixture
 def table(spark, tmp_path) -> StoredTable:
-    stored = StoredTable(spark, str(tmp_path), "id bigint", F.col("id") % 3)
+    stored = StoredTable(spark, str(tmp_path), "id bigint", Layout("thirds", F.col("id") % 3))
     stored.append(spark.range(6), {"first": 1})
     return stored
 
@@ -99,6 +100,11 @@ def test_appends_do_not_scatter_a_partition_without_end(spark, table, monkeypatc
     assert len(table.read(["0"]).inputFiles()) == 1
 
 
+def test_a_table_refuses_updates_under_another_layout(spark, table):
+    with pytest.raises(ValueError, match="divided by thirds, not by 4 buckets of id"):
+        replace(table, layout=by_bucket("id", 4)).append(spark.range(1), {})
+
+
 def test_a_stopped_update_changes_neither_rows_nor_progress(spark, table):
     with pytest.raises(Stop), stop_before_publishing("manifests"):
         table.replace(spark.range(7, 8), ["1"], {"second": 2})

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hubspread.llm.batches import text_slices, utf8
+from hubspread.llm.batches import utf8
 from hubspread.llm.columns import restored, set_aside, url_host
 from hubspread.llm.html_page import Page
 from hubspread.operators.joins import broadcast_if_few
@@ -22,34 +22,34 @@ from hubspread.sources.workspace import materialize, staged
 MIN_SHARE = 0.2
 MIN_VOTES = 2
 
+_ELECTION = ["host", "generalised"]
+
 
 def winning_paths(
     pages: DataFrame, url: str = "url", html: str = "html", min_share: float = MIN_SHARE, min_votes: int = MIN_VOTES
 ) -> DataFrame:
-    """Return `host`, `path`, `path_hash` and `votes` of the paths with `min_votes` and `min_share` of their host's.
+    """Return the paths that have `min_votes` and `min_share` of their host's votes.
 
-    A host may have several templates, and so up to `1 / min_share` winners. Pages whose best containers hold the
+    The columns are `host`, `generalised`, `path`, `path_hash` and `votes`. A page votes for both the exact and the
+    generalised path of its best container, so a name with digits counts only where many pages share it. A host may
+    have several templates, and so up to `1 / min_share` winners of each kind. Pages whose best containers hold the
     same text have one vote between them, so neither copies nor a site-wide notice can win. Pages without a host or
     without text do not vote.
     """
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ballots = []
-            for host, content in zip(batch["host"].to_pylist(), batch["html"]):
-                page = Page(content.as_py().decode(errors="replace"))
-                if (path := page.best_path()) is not None:
-                    text_hash = xxhash.xxh3_64_digest(page.text_under(path))
-                    ballots.append({"host": host, "path": page.spelled(path), "path_hash": path, "text": text_hash})
-            if ballots:
+            hosts, contents = batch["host"].to_pylist(), batch["html"]
+            if ballots := [ballot for host, html in zip(hosts, contents) for ballot in _ballots(host, html.as_py())]:
                 yield pa.RecordBatch.from_pylist(ballots)
 
     hosted = pages.select(F.make_valid_utf8(url_host(url)).alias("host"), utf8(html).alias("html"))
-    ballots = hosted.where("host != ''").mapInArrow(vote, "host string, path string, path_hash long, text binary")
-    counted = ballots.distinct().groupBy("host", "path", "path_hash").agg(F.count("*").alias("votes"))
+    schema = "host string, generalised boolean, path string, path_hash long, text binary"
+    ballots = hosted.where("host != ''").mapInArrow(vote, schema).distinct()
+    counted = ballots.groupBy(*_ELECTION, "path", "path_hash").agg(F.count("*").alias("votes"))
     with staged(counted, "path-votes") as votes:
-        turnout = materialize(votes.groupBy("host").agg(F.sum("votes").alias("turnout")), "host-turnout")
-        contenders = votes.where(F.col("votes") >= min_votes).join(turnout, "host")
+        turnout = materialize(votes.groupBy(_ELECTION).agg(F.sum("votes").alias("turnout")), "host-turnout")
+        contenders = votes.where(F.col("votes") >= min_votes).join(turnout, _ELECTION)
         return materialize(contenders.where(F.col("votes") / F.col("turnout") >= min_share).drop("turnout"), "winners")
 
 
@@ -58,30 +58,33 @@ def extract_main_text(
 ) -> DataFrame:
     """Add `text`: the blocks of each page's article, one to a line, with references decoded and spacing squeezed.
 
-    `winners` is a result of `winning_paths`, by default over these pages. A page is extracted from the winner with
-    the most votes that it has, and at equal votes from the path that sorts last, which puts a container before its
-    parent. A page that has none of them, or no host, falls back on its own best container. Null, empty and
-    textless pages give an empty text, and broken markup is read as far as it goes. Every row is kept, repeated or
-    not, an empty table stays empty, and a column of the same name is replaced.
+    `winners` is a result of `winning_paths`, by default over these pages. A page is extracted from its container
+    with the most votes. Its own scores break a tie, and so decide alone if it has no winning path or no host. Null,
+    empty and textless pages give an empty text, and broken markup is read as far as it goes. Every row is kept,
+    repeated or not, an empty table stays empty, and a column of the same name is replaced.
     """
     winners = winning_paths(pages, url, html) if winners is None else winners
-    ranked = F.sort_array(F.collect_list(F.struct("votes", "path", "path_hash")), asc=False)["path_hash"]
-    by_host = winners.groupBy(F.xxhash64("host").alias("host_hash")).agg(ranked.alias("winners"))
+    tally = F.map_from_entries(F.collect_list(F.struct("path_hash", "votes")))
+    by_host = winners.groupBy("host").agg(tally.alias("votes")).select(F.md5("host").alias("host_hash"), "votes")
 
     @F.arrow_udf("string")
-    def main_texts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for contents, paths in batches:
-            preferred = iter(paths.to_pylist())
-            for some in text_slices([contents]):
-                yield pa.array([_main_text(content, next(preferred) or []) for content in some], pa.string())
+    def main_texts(contents: pa.Array, tallies: pa.Array) -> pa.Array:
+        return pa.array((_main_text(html.as_py(), votes.as_py()) for html, votes in zip(contents, tallies)), "string")
 
-    rows = set_aside(pages, host_hash=F.xxhash64(url_host(url)), html=F.col(html))
+    rows = set_aside(pages, host_hash=F.md5(url_host(url)), html=utf8(html))
     rows = rows.join(broadcast_if_few(materialize(by_host, "host-winners")), "host_hash", "left")
-    return restored(rows.withColumn("text", main_texts(utf8("html"), "winners")), "text")
+    return restored(rows.withColumn("text", main_texts("html", "votes")), "text")
+
+
+def _ballots(host: str, html: bytes) -> Iterator[dict]:
+    page = Page(html.decode(errors="replace"))
+    best = page.main_container({})
+    if best.score:
+        text = xxhash.xxh3_64_digest(page.text_of(best))
+        for generalised, path, path_hash in zip((False, True), best.spelled_paths(), best.paths):
+            yield {"host": host, "generalised": generalised, "path": path, "path_hash": path_hash, "text": text}
 
 
-def _main_text(content: bytes, winners: list[int]) -> str:
-    page = Page(content.decode(errors="replace"))
-    paths = page.paths()
-    present = [path for path in winners if path in paths]
-    return page.text_under(present[0] if present else page.best_path())
+def _main_text(html: bytes, votes: list[tuple[int, int]] | None) -> str:
+    page = Page(html.decode(errors="replace"))
+    return page.text_of(page.main_container(dict(votes or [])))

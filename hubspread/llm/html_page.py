@@ -1,7 +1,8 @@
-"""One HTML page as text under tag-class paths, and the scores of those paths."""
+"""One HTML page as blocks of text in scored containers, each known by its tag-class paths."""
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -38,70 +39,65 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 
 
 @dataclass(slots=True, eq=False)
-class _Element:
+class Element:
+    """An element of a page. Only a container has `steps`: how it is written in an exact and a generalised path."""
+
     tag: str
-    parent: "_Element | None"
-    step: str = ""
-    path: int = 0
+    parent: "Element | None"
+    # The hashes of both paths to the element, or to the container around it.
+    paths: tuple[int, int]
+    steps: tuple[str, ...] = ()
     furniture: bool = False
     names_article: bool = False
     in_link: bool = False
     score: float = 0
 
+    def spelled_paths(self) -> list[str]:
+        """Both paths in readable form, like `body > div.page > article`."""
+        element, steps = self, []
+        while element:
+            steps.append(element.steps)
+            element = element.parent
+        return [" > ".join(path) for path in zip(*filter(None, reversed(steps)))]
+
 
 class Page(HTMLParser):
-    """A parsed page. A container's path is the tags and classes that lead to it, less the classes with digits."""
+    """A parsed page.
+
+    A container's exact path is the tags, classes and ids that lead to it. Its generalised path leaves out the
+    names with digits, since those often number the page.
+    """
 
     def __init__(self, html: str) -> None:
         super().__init__()
-        self._elements = [_Element("", None, "body")]
+        self._elements = [Element("", None, (0, 1), ("body", "body"))]
         self._open = self._elements[:]
         self._depths = defaultdict(list)
         self._block_depths = [0]
         # Text with its element; None in the place of text ends a block.
-        self._pieces: list[tuple[_Element, str | None]] = []
+        self._pieces: list[tuple[Element, str | None]] = []
         self.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BYTE ORDER MARK}")))
         self.close()
         self._mark_menus()
         self._spread_furniture()
+        self._score()
 
-    def paths(self) -> set[int]:
-        """The hashes of the paths of all containers that may hold an article."""
-        return {element.path for element in self._elements if element.step and not element.furniture}
+    def main_container(self, votes: Mapping[int, int]) -> Element:
+        """The container whose paths have the most `votes`; among equals the one that scores best, then the deepest."""
 
-    def best_path(self) -> int | None:
-        """The path that holds the most text outside links most closely; the deepest of equals, or None without text.
+        def merit(element: Element) -> tuple[int, float]:
+            return sum(votes.get(path, 0) for path in element.paths), element.score
 
-        A container passes half of its score to its parent. It passes all of it to an `article`, and to a parent that
-        is named like an article if it is not so named itself.
-        """
-        for element in self._elements:
-            element.score = 0
-        for element, text in self._pieces:
-            if text and not element.furniture and not element.in_link:
-                element.score += len(text.strip())
-        scores = Counter()
-        for element in reversed(self._elements):
-            if element.step and element.score:
-                scores[element.path] += element.score
-            if parent := element.parent:
-                whole = not element.step or parent.tag == "article" or parent.names_article > element.names_article
-                parent.score += element.score if whole else element.score / 2
-        return max(scores, key=scores.get, default=None)
-
-    def spelled(self, path: int) -> str:
-        """A path of this page in readable form, like `body > div.page > article`."""
-        element, steps = next(element for element in self._elements if element.path == path), []
-        while element:
-            steps.append(element.step)
-            element = element.parent
-        return " > ".join(step for step in reversed(steps) if step)
+        containers = (element for element in reversed(self._elements) if element.steps and not element.furniture)
+        return max(containers, key=merit, default=self._elements[0])
 
-    def text_under(self, path: int | None) -> str:
-        """The blocks of all containers with this path, in page order and without furniture."""
-        inside = set()
+    def text_of(self, container: Element) -> str:
+        """The blocks of a container, and of its siblings that have the same names, in order and without furniture."""
+        inside = {container}
+        named = container.steps[0] != container.tag
         for element in self._elements:
-            if element.path == path or element.parent in inside:
+            twin = named and element.parent is container.parent and element.steps == container.steps
+            if twin or element.parent in inside:
                 inside.add(element)
         blocks = [[]]
         for element, text in self._pieces:
@@ -119,16 +115,15 @@ class Page(HTMLParser):
         if tag in _VOID or tag in ("html", "head", "body"):
             return
         parent = self._open[-1]
-        element = _Element(tag, parent, "", parent.path, tag in _FURNITURE_TAGS, tag in _ARTICLE_WORDS)
+        element = Element(tag, parent, parent.paths, (), tag in _FURNITURE_TAGS, tag in _ARTICLE_WORDS)
         element.in_link = parent.in_link or tag == "a"
         attributes = {name: value or "" for name, value in attrs}
         # Within source code, `comment` names a kind of token.
         if attributes and not self._depths["pre"] and not self._depths["code"]:
             _read_hints(element, attributes)
         if tag in _CONTAINERS:
-            classes = {name for name in attributes.get("class", "").split() if not any(map(str.isdigit, name))}
-            element.step = ".".join([tag, *sorted(name for name in classes if not _DESCRIPTION.match(name))])
-            element.path = xxhash.xxh64_intdigest(element.step, parent.path) >> 1
+            element.steps = _steps(tag, attributes)
+            element.paths = tuple(xxhash.xxh64_intdigest(*link) >> 1 for link in zip(element.steps, parent.paths))
         if tag in _BLOCKS:
             self._block_depths.append(len(self._open))
         self._depths[tag].append(len(self._open))
@@ -160,7 +155,7 @@ class Page(HTMLParser):
             if text and not element.in_link and any(map(str.isalnum, text)):
                 worded.add(element)
         for element in reversed(self._elements):
-            element.furniture |= bool(element.step) and links[element] > 1 and element not in worded
+            element.furniture |= bool(element.steps) and links[element] > 1 and element not in worded
             if not element.furniture:
                 links[element.parent] += links[element] + (element.tag == "a")
                 if element in worded:
@@ -172,14 +167,35 @@ class Page(HTMLParser):
         for element in reversed(self._elements):
             if element.tag == "h1" or element in titled:
                 titled.add(element.parent)
-            if element in wrappers or element.tag == "main" or element.tag in ("article", "form") and element in titled:
+            may_wrap = element.tag in ("article", "form") or element.names_article and not element.furniture
+            if element in wrappers or element.tag == "main" or may_wrap and element in titled:
                 element.furniture = False
                 wrappers.add(element.parent)
         for element in self._elements[1:]:
             element.furniture |= element.parent.furniture
 
+    def _score(self) -> None:
+        """Score containers by how much text outside links they hold, and how closely.
+
+        A container passes half of its score to its parent. It passes all of it to an `article`, and to a parent that
+        is named like an article if it is not so named itself.
+        """
+        for element, text in self._pieces:
+            if text and not element.furniture and not element.in_link:
+                element.score += len(text.strip())
+        for element in reversed(self._elements[1:]):
+            parent = element.parent
+            whole = not element.steps or parent.tag == "article" or parent.names_article > element.names_article
+            parent.score += element.score if whole else element.score / 2
+
+
+def _steps(tag: str, attributes: dict[str, str]) -> tuple[str, str]:
+    names = sorted({f".{name}" for name in _DESCRIPTION.sub("", attributes.get("class", "")).split()})
+    names += [f"#{name}" for name in attributes.get("id", "").split()]
+    return tag + "".join(names), tag + "".join(name for name in names if not any(map(str.isdigit, name)))
+
 
-def _read_hints(element: _Element, attributes: dict[str, str]) -> None:
+def _read_hints(element: Element, attributes: dict[str, str]) -> None:
     # The id of a heading is made from its own words.
     named_by = ("class", "role") if element.tag in _PARAGRAPHS - {"p"} else ("class", "id", "role")
     names = " ".join(attributes[name] for name in named_by if name in attributes)

@@ -18,17 +18,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hubspread.llm.batches import bounds_of, ranges, runs, text_slices, utf8
+from hubspread.llm.batches import runs, text_slices, utf8
 from hubspread.llm.columns import restored, set_aside
 from hubspread.operators.components import connected_components
 from hubspread.sources.workspace import materialize, staged
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-BLOCK_SIZE = 256
+BLOCK_SIZE = 1024
 
 _SEED = 42
 _SHINGLES_PER_STEP = np.iinfo(np.uint16).max
+_PAIRS_IN_JOIN = 256
 _PAIRS_PER_STEP = 1 << 20
 
 
@@ -146,31 +147,27 @@ def _links(blocks: DataFrame, max_distance: int) -> DataFrame:
         for batch in batches:
             left, right = batch.columns
             for run in runs(left.value_lengths().to_numpy() * right.value_lengths().to_numpy(), _PAIRS_PER_STEP):
-                close = _close_pairs(left[run], right[run], max_distance)
-                yield pa.record_batch(_spanning_forest(*close), names=["left", "right"])
+                close = np.hstack([_close_pairs(*pair, max_distance) for pair in zip(left[run], right[run])])
+                yield pa.record_batch(_spanning_forest(close), names=["left", "right"])
 
     def has_partner(member: Column) -> Column:
         return F.exists("right", lambda other: F.bit_count(member.bitwiseXOR(other)).between(1, max_distance))
 
+    # The join itself rejects small blocks that met by chance. Large ones are verified much faster as arrays.
     met = variants("left", 0).join(variants("right", 1).hint("merge"), ["place", "signature"])
-    verified = met.where(F.exists("left", has_partner)).select("left", "right")
-    return verified.hint("rebalance", "left", "right").mapInArrow(forests, "left long, right long")
+    promising = met.where((F.size("left") * F.size("right") > _PAIRS_IN_JOIN) | F.exists("left", has_partner))
+    return promising.select("left", "right").hint("rebalance", "left").mapInArrow(forests, "left long, right long")
 
 
-def _close_pairs(left: pa.ListArray, right: pa.ListArray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Compare the members of each left block with those of the right block beside it."""
-    left_sizes, right_sizes = left.value_lengths().to_numpy(), right.value_lengths().to_numpy()
-    partners = np.repeat(right_sizes, left_sizes)
-    these = np.repeat(left.flatten().to_numpy(), partners)
-    those = right.flatten().to_numpy()[ranges(np.repeat(bounds_of(right_sizes)[:-1], left_sizes), partners)]
-    close = np.bitwise_count((these ^ those).view(np.uint64)) <= max_distance
-    return these[close], those[close]
+def _close_pairs(left: pa.ListScalar, right: pa.ListScalar, max_distance: int) -> np.ndarray:
+    these, those = left.values.to_numpy(), right.values.to_numpy()
+    rows, columns = np.nonzero(np.bitwise_count((these[:, None] ^ those).view(np.uint64)) <= max_distance)
+    return np.stack([these[rows], those[columns]])
 
 
-def _spanning_forest(these: np.ndarray, those: np.ndarray) -> list[np.ndarray]:
+def _spanning_forest(links: np.ndarray) -> list[np.ndarray]:
     """Replace links by one from each node to the least node that it reaches."""
-    nodes, ends = np.unique(np.concatenate([these, those]), return_inverse=True)
-    ends = ends.reshape(2, -1)
+    nodes, ends = np.unique(links, return_inverse=True)
     root = np.arange(len(nodes))
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))

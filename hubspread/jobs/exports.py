@@ -30,10 +30,13 @@ def negative_basis_days(
     return write_extract(days, output_dir, "negative_basis_days")
 
 
-def power_curve_extract(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def power_curve_extract(
+    spark: SparkSession, source: Source, output_dir: str | None = None, *, traded_after: date | None = None
+) -> DataFrame:
     """Export the north power settlements to CSV, in one folder per contract."""
     output_dir = output_dir or new_folder(spark, "power-curve")
-    return write_extract(power_settlements(spark, source), output_dir, "power_settlements", ["contract"])
+    settlements = power_settlements(spark, source, traded_after=traded_after)
+    return write_extract(settlements, output_dir, "power_settlements", ["contract"])
 
 
 def weekly_power_gas_report(

@@ -57,7 +57,8 @@ def month_by_year(
         return F.when(F.count_if(in_year) > 1, repeated).otherwise(F.max(F.when(in_year, F.col(value))))
 
     cells = [cell(year).alias(f"y{year}") for year in years]
-    return monthly.groupBy(*keys, F.month(month).alias("month")).agg(*cells)
+    index = [*keys, F.month(month).alias("month")]
+    return monthly.groupBy(*index).agg(*cells) if cells else monthly.select(*index).distinct()
 
 
 def latest(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
 -- uses: forward_quotes_decoded
 SELECT 'ICE-NGX' AS curve_source, 'ERCOT' AS market, 'Current' AS lbl, *
 FROM forward_quotes_decoded
-WHERE contract IN ('XPR', 'XQH') AND trade_date > DATE '2017-01-01'
+WHERE contract IN ('XPR', 'XQH')

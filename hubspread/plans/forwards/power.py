@@ -25,9 +25,9 @@ def power_forward_curve(
     source: Source,
     *,
     contracts: Sequence[str] = NORTH_POWER_CONTRACTS,
-    traded_after: date = date(2017, 1, 1),
+    traded_after: date | None = date(2017, 1, 1),
 ) -> DataFrame:
-    """All quotes of the north power contracts, decoded and tagged."""
+    """The quotes of the north power contracts after `traded_after`, or all for None, decoded and tagged."""
     curves = select_curves(spark, source, contract=contracts)
     tags = [F.lit(value).alias(name) for name, value in POWER_CURVE_TAGS.items()]
     return quotes_of(spark, source, curves, CURVE_NAMES, traded_after).select(*tags, *QUOTE_COLUMNS)

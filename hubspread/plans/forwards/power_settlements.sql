@@ -1,2 +1,4 @@
--- uses: power_forward_curve
-SELECT trade_date, strip, settlement_price, contract FROM power_forward_curve
+-- uses: forward_quotes_decoded
+SELECT trade_date, strip, settlement_price, contract
+FROM forward_quotes_decoded
+WHERE contract IN ('END', 'NED', 'FSP', 'TPO', 'XPC', 'XPD')

@@ -1,5 +1,7 @@
 """Everyday views of the futures tables, the usual starting points of an ad hoc study."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,14 +22,15 @@ from hubspread.plans.forwards.quotes import IMPORT_NAMES, forward_quotes_decoded
 from hubspread.sources.tables import Source, read_table
 
 
-def power_settlements(spark: SparkSession, source: Source) -> DataFrame:
+def power_settlements(spark: SparkSession, source: Source, *, traded_after: date | None = None) -> DataFrame:
     """Just the dates, price and contract of each north power quote."""
-    return power_forward_curve(spark, source).select("trade_date", "strip", "settlement_price", "contract")
+    quotes = power_forward_curve(spark, source, traded_after=traded_after)
+    return quotes.select("trade_date", "strip", "settlement_price", "contract")
 
 
-def heat_rate_curves(spark: SparkSession, source: Source) -> DataFrame:
+def heat_rate_curves(spark: SparkSession, source: Source, *, traded_after: date | None = None) -> DataFrame:
     """The quotes of both heat rate contracts for all delivery months, tagged like the power curve."""
-    return power_forward_curve(spark, source, contracts=[NORTH_HEAT_RATE, WEST_HEAT_RATE])
+    return power_forward_curve(spark, source, contracts=[NORTH_HEAT_RATE, WEST_HEAT_RATE], traded_after=traded_after)
 
 
 def quote_listing(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,6 +1,5 @@
--- uses: readings
 PIVOT (
-    SELECT series_id, month(start_time)::INT AS month, 'y' || year(start_time) AS label, reading
-    FROM readings WHERE year(start_time) BETWEEN 2016 AND 2023
+    SELECT series_id, month(start_time)::INT AS month, 'y' || year(start_time) AS label, avg(value) AS reading
+    FROM series WHERE NOT isnan(value) GROUP BY series_id, start_time
 )
-ON label IN ('y2016', 'y2017', 'y2018', 'y2019', 'y2020', 'y2021', 'y2022', 'y2023') USING avg(reading)
+ON label USING avg(reading)

@@ -31,6 +31,7 @@ from hubspread.plans.fundamentals.renewables import renewable_actuals, renewable
 from hubspread.plans.fundamentals.series import readings
 from hubspread.sources.schemas import decimals_to_double
 from hubspread.sources.tables import Source, read_feed, read_table
+from hubspread.sources.workspace import materialize
 
 
 def lake_table(spark: SparkSession, source: Source) -> DataFrame:
@@ -128,13 +129,14 @@ def outages_vs_month(spark: SparkSession, source: Source) -> DataFrame:
     return hours.join(months, "month_end").withColumn("excess", F.col("resource_total") - F.col("monthly_mean"))
 
 
-def series_by_month_and_year(
-    spark: SparkSession, source: Source, *, years: Sequence[int] = range(2016, 2024)
-) -> DataFrame:
-    """Month-by-year table of every series' mean reading."""
-    values = readings(spark, source).where(F.year("start_time").isin(list(years)))
-    monthly = period_means(values, "start_time", MONTH, ["reading"], ["series_id"])
-    return month_by_year(monthly, "month_end", "reading", years, ["series_id"])
+def series_by_month_and_year(spark: SparkSession, source: Source, *, years: Sequence[int] | None = None) -> DataFrame:
+    """Month-by-year table of every series' mean reading, in the given `years` or in all that have one."""
+    monthly = period_means(readings(spark, source), "start_time", MONTH, ["reading"], ["series_id"])
+    if years is None:
+        monthly = materialize(monthly, "series-months")
+        years = sorted(year for (year,) in monthly.select(F.year("month_end")).distinct().collect())
+    wanted = monthly.where(F.year("month_end").isin(list(years)))
+    return month_by_year(wanted, "month_end", "reading", years, ["series_id"])
 
 
 def series_weekday_profile(spark: SparkSession, source: Source) -> DataFrame:

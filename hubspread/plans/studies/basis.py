@@ -26,20 +26,24 @@ GAS_STUDY_START = date(2018, 1, 1)
 GAS_STUDY_END = date(2020, 2, 6)
 
 
-def forward_ladder(spark: SparkSession, source: Source, *, contract: str = WEEKDAY_POWER) -> DataFrame:
+def forward_ladder(
+    spark: SparkSession, source: Source, *, contract: str = WEEKDAY_POWER, traded_after: date | None = None
+) -> DataFrame:
     """Each delivery day's price two weeks out, one week out and on the day, where all three were quoted."""
     curves = select_curves(spark, source, contract=contract).withColumnRenamed("strip", "delivery_date")
-    quotes = quotes_of(spark, source, curves, traded_after=DAILY_HISTORY_AFTER)
+    quotes = quotes_of(spark, source, curves, traded_after=traded_after)
     rungs = {name: F.datediff("delivery_date", "trade_date") == lead for name, lead in BASIS_LEADS.items()}
     return ladder(quotes, ["delivery_date"], "settlement_price", rungs)
 
 
-def forward_basis(spark: SparkSession, source: Source, *, on_peak: DataFrame | None = None) -> DataFrame:
+def forward_basis(
+    spark: SparkSession, source: Source, *, traded_after: date = DAILY_HISTORY_AFTER, on_peak: DataFrame | None = None
+) -> DataFrame:
     """`forward_ladder` with the two-week price's spreads over the spot, one-week and day-ahead prices."""
     on_peak = on_peak or on_peak_daily(spark, source)
     day_ahead = on_peak.select(F.col("day").alias("delivery_date"), "north_da")
     return (
-        forward_ladder(spark, source)
+        forward_ladder(spark, source, traded_after=traded_after)
         .join(day_ahead, "delivery_date")
         .withColumns(
             {

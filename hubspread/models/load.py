@@ -3,9 +3,8 @@
 import math
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.feature import Interaction, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,46 +14,59 @@ from hubspread.market import LOAD_ACTUALS, TEMPERATURE_FORECASTS
 from hubspread.operators.joins import join_catalogue
 from hubspread.operators.reshape import pivot_mean
 from hubspread.sources.tables import Source, read_table
-from hubspread.sources.workspace import materialize
+from hubspread.sources.workspace import materialize, staged
 
 # Temperatures in °F below which heating, and above which cooling, may change its slope.
 HEATING_KNOTS = (45, 55, 65)
 COOLING_KNOTS = (65, 75, 85)
 
-# Readings outside these bounds are feed errors: °F, and load with the zone's usual range taken as 0 to 1.
-PLAUSIBLE_TEMPERATURES = (-40, 130)
-PLAUSIBLE_RELATIVE_LOADS = (-1, 3)
+# A temperature outside these bounds in °F is a feed error.
+POSSIBLE_TEMPERATURES = (-80.0, 140.0)
+
+# Beyond this share of a zone's usual range of load, a residual counts linearly instead of squared.
+_HUBER_THRESHOLD = 0.1
+# How far out an outlier lies does not change such a fit, so labels are held to this size to keep all sums finite.
+_FARTHEST_LABEL = 1e6
+_TOLERANCE = 1e-3
+MAX_ITERATIONS = 1000
 
 # Just enough ridge penalty to settle the terms that a zone's history says nothing about.
 _PENALTY = 1e-5
 
 
 def load_temperature_model(
-    spark: SparkSession, source: Source, *, cutoff: date = date(2022, 7, 1), min_examples: int = 48
+    spark: SparkSession,
+    source: Source,
+    *,
+    cutoff: date = date(2022, 7, 1),
+    min_examples: int = 48,
+    possible_temperatures: tuple[float, float] = POSSIBLE_TEMPERATURES,
 ) -> DataFrame:
     """Learn each weather zone's load before `cutoff`, and predict it for the hours from then on.
 
-    Every zone with at least `min_examples` gets its own coefficients in one linear model, which MLlib solves
-    from a single pass over the examples. Wild readings are kept out of the fit.
+    Every zone with at least `min_examples` gets its own coefficients in one linear model, fitted on all examples.
+    Huber's loss keeps a wild load from spoiling it, while a heat wave, which temperature explains, counts in full.
+    An impossible temperature is read as the nearest one that the zone had in training.
     """
     examples = materialize(zone_examples(spark, source), "load-examples")
     is_past = F.col("start_time") < wall_clock(cutoff)
-    ranges = materialize(_usual_loads(examples.where(is_past), min_examples), "load-ranges")
+    possible = F.when(F.col("temperature").between(*possible_temperatures), F.col("temperature"))
+    ranges = materialize(_usual_ranges(examples.where(is_past), possible, min_examples), "load-ranges")
     zones = {f"in_{zone}": F.col("zone") == zone for zone in TEMPERATURE_FORECASTS.values()}
-    plausible_weather = F.col("temperature").between(*PLAUSIBLE_TEMPERATURES)
-    terms = _terms(F.when(plausible_weather, F.col("temperature")))
+    terms = _terms(F.coalesce(possible, F.least(F.greatest("temperature", "coldest"), "hottest")))
     # Load is measured in its zone's usual range, so that large and small zones weigh the same.
-    low, width = F.col("low"), F.col("high") - F.col("low")
-    relative_load = F.coalesce(F.try_divide(F.col("actual_load") - low, width), F.lit(0.0))
-    rows = join_catalogue(examples, ranges, "zone").withColumns({**zones, **terms, "label": relative_load})
+    relative_load = F.coalesce(F.try_divide(F.col("actual_load") - F.col("low"), "width"), F.lit(0.0))
+    label = F.least(F.greatest(relative_load, F.lit(-_FARTHEST_LABEL)), F.lit(_FARTHEST_LABEL))
+    rows = join_catalogue(examples, ranges, "zone").withColumns({**zones, **terms, "label": label})
+    rows = _with_features(rows, list(zones), list(terms))
 
-    training = rows.where(is_past & plausible_weather & F.col("label").between(*PLAUSIBLE_RELATIVE_LOADS))
     later = rows.where(~is_past)
-    if training.isEmpty():
+    if ranges.isEmpty():
         scored = later.withColumn("prediction", F.lit(0.5))
     else:
-        scored = _zone_regression(list(zones), list(terms)).fit(training).transform(later)
-    predicted = low + F.col("prediction") * width
+        with staged(rows.where(is_past).select("features", "label"), "load-training") as training:
+            scored = _huber_regression(training).transform(later)
+    predicted = F.col("low") + F.col("prediction") * F.col("width")
     return scored.select("zone", "start_time", "temperature", "actual_load", predicted.alias("predicted_load"))
 
 
@@ -67,20 +79,22 @@ def zone_examples(spark: SparkSession, source: Source) -> DataFrame:
     return pivot_mean(zoned, ["zone", "start_time"], "series_id", "value", measures).dropna()
 
 
-def _usual_loads(past: DataFrame, min_examples: int) -> DataFrame:
-    """Per zone, the middle 90 percent of its loads (`low` to `high`) and its `last_day` of training."""
+def _usual_ranges(past: DataFrame, temperature: Column, min_examples: int) -> DataFrame:
+    """Per zone: the middle 90 percent of its loads (`low` and `width`), its extreme temperatures, its `last_day`."""
     # Whole megawatts keep the exact percentile's histogram small.
+    low, high = (F.percentile(F.rint("actual_load"), share) for share in (0.05, 0.95))
     zones = past.groupBy("zone").agg(
         F.count("*").alias("examples"),
         F.max(day_of("start_time")).alias("last_day"),
-        F.percentile(F.rint("actual_load"), 0.05).alias("low"),
-        F.percentile(F.rint("actual_load"), 0.95).alias("high"),
+        low.alias("low"),
+        F.greatest(high - low, F.least(F.max("actual_load") - F.min("actual_load"), F.lit(1.0))).alias("width"),
+        F.min(temperature).alias("coldest"),
+        F.max(temperature).alias("hottest"),
     )
     return zones.where(F.col("examples") >= min_examples)
 
 
 def _terms(temperature: Column) -> dict[str, Column]:
-    """The model's terms. A null temperature reads as weather that needs neither heating nor cooling."""
     clock = F.hour("start_time") * (2 * math.pi / 24)
     day = day_of("start_time")
     return {
@@ -94,12 +108,22 @@ def _terms(temperature: Column) -> dict[str, Column]:
     }
 
 
-def _zone_regression(zones: list[str], terms: list[str]) -> Pipeline:
-    return Pipeline(
-        stages=[
-            VectorAssembler(inputCols=zones, outputCol="zones"),
-            VectorAssembler(inputCols=terms, outputCol="terms"),
-            Interaction(inputCols=["zones", "terms"], outputCol="features"),
-            LinearRegression(solver="normal", regParam=_PENALTY, standardization=False),
-        ]
-    )
+def _with_features(rows: DataFrame, zones: list[str], terms: list[str]) -> DataFrame:
+    """Add `features`, which has each term once per zone."""
+    for output, inputs in (("zones", zones), ("terms", terms)):
+        rows = VectorAssembler(inputCols=inputs, outputCol=output).transform(rows)
+    return Interaction(inputCols=["zones", "terms"], outputCol="features").transform(rows)
+
+
+def _huber_regression(training: DataFrame) -> LinearRegressionModel:
+    """Repeat weighted least squares, one pass over the examples each, until the coefficients come to rest."""
+    solver = LinearRegression(solver="normal", regParam=_PENALTY, standardization=False, weightCol="weight")
+    weight = _HUBER_THRESHOLD / F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(_HUBER_THRESHOLD))
+    predicted, previous = training.withColumn("prediction", F.lit(0.5)), math.inf
+    for _ in range(MAX_ITERATIONS):
+        model = solver.fit(predicted.select("features", "label", weight.alias("weight")))
+        coefficients = model.coefficients.toArray()
+        if abs(coefficients - previous).max() <= _TOLERANCE * (1 + abs(coefficients).max()):
+            return model
+        predicted, previous = model.transform(training), coefficients
+    raise ArithmeticError(f"The load model did not converge in {MAX_ITERATIONS} steps")

@@ -65,6 +65,21 @@ def test_wild_readings_and_thin_zones_do_not_spoil_the_load_model(spark):
     assert list(sane.predicted_load) == pytest.approx(list(sane.actual_load), rel=0.01)
 
 
+@pytest.mark.parametrize("noise", [10, 0])
+def test_rare_heat_waves_are_learnt_in_full(spark, noise):
+    random = np.random.default_rng(5)
+    rows, training_loads = [], []
+    for hour in range(-2000, 300):
+        hot = random.random() < (0.04 if hour < 0 else 0.3)
+        time, temperature = CUTOFF + timedelta(hours=hour), random.uniform(*((95, 105) if hot else (60, 75)))
+        load = 1000 + 60 * max(temperature - 85, 0) + random.normal(0, noise)
+        rows += [(1, time, temperature, time), (110, time, load, time)]
+        training_loads += [load] * (hour < 0)
+    hours = load_temperature_model(spark, tables(spark, series=rows)).toPandas()
+    baseline = (hours.actual_load - np.mean(training_loads)).abs().mean()
+    assert (hours.actual_load - hours.predicted_load).abs().mean() < 0.05 * baseline
+
+
 def test_positive_hours_outscore_negative_ones(scored_hours, sample_tables):
     expected = f"""
         SELECT settlement_point, hour_start, da_price, round(dart, 6) > 0 AS da_above

@@ -20,7 +20,7 @@ def k_means(points: DataFrame, key: str, vector: str, k: int, seed: int = 0) ->
     """Return `key`, `cluster_id` and the `distance` from each point to the mean of its cluster.
 
     There are `k` clusters unless there are fewer distinct vectors. They are numbered from 0 in the order of
-    their least keys.
+    their least keys. An `ArithmeticError` is raised if the centres never come to rest.
     """
     if k < 2:
         raise ValueError(f"Clustering needs at least two clusters, got {k}")
@@ -53,8 +53,8 @@ def _settle(points: DataFrame, key: str, centres: Centres, k: int) -> Centres:
         if len(centres) < k and farthest.distance > _SAME:
             centres.append(farthest.vector)
         elif not moved:
-            break
-    return centres
+            return centres
+    raise ArithmeticError(f"The clusters did not converge in {MAX_ITERATIONS} steps")
 
 
 def _assign(points: DataFrame, centres: Centres) -> DataFrame:

@@ -16,7 +16,7 @@ _COLLINEAR = 1e-10
 
 # A robust fit stops once its loss is proven to lie within this share of the least possible.
 _LOSS_TOLERANCE = 1e-6
-_MAX_ITERATIONS = 5000
+MAX_ITERATIONS = 100_000
 
 
 def least_squares(frame: DataFrame, target: str, terms: Sequence[str]) -> DataFrame:
@@ -87,10 +87,13 @@ def robust_lines(hourly: DataFrame, key: str, x: str, y: str, threshold: float,
 
 
 def _huber_line(x: np.ndarray, y: np.ndarray, threshold: float) -> tuple[float, float, float]:
-    """Return intercept, slope and mean loss, reweighting least squares until the duality gap closes."""
+    """Return intercept, slope and mean loss, reweighting least squares until the duality gap closes.
+
+    Every step lowers the loss, so one that fails to has reached the limit of floating point and ends the fit too.
+    """
     centred = x - x.mean()
-    weights = np.ones_like(x)
-    for _ in range(_MAX_ITERATIONS):
+    weights, previous_loss = np.ones_like(x), np.inf
+    for _ in range(MAX_ITERATIONS):
         x_mean, y_mean = np.average(x, weights=weights), np.average(y, weights=weights)
         leverage = weights * (x - x_mean)
         slope = (leverage * (y - y_mean)).sum() / (leverage * (x - x_mean)).sum()
@@ -102,7 +105,7 @@ def _huber_line(x: np.ndarray, y: np.ndarray, threshold: float) -> tuple[float,
         pull = pull - pull.mean() - centred * (centred * pull).sum() / (centred * centred).sum()
         pull *= threshold / max(threshold, np.abs(pull).max())
         gap = loss - np.mean(pull * (residuals - pull / 2))
-        if not gap > _LOSS_TOLERANCE * (loss + _LOSS_TOLERANCE):
-            break
-        weights = threshold / np.maximum(np.abs(residuals), threshold)
-    return y_mean - slope * x_mean, slope, loss
+        if not gap > _LOSS_TOLERANCE * (loss + _LOSS_TOLERANCE) or loss >= previous_loss:
+            return y_mean - slope * x_mean, slope, loss
+        weights, previous_loss = threshold / np.maximum(np.abs(residuals), threshold), loss
+    raise ArithmeticError(f"A robust fit did not converge in {MAX_ITERATIONS} steps")

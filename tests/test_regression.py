@@ -1,7 +1,9 @@
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from hubspread.definitions import definition
+from hubspread.operators import regression
 from hubspread.operators.regression import least_squares, robust_lines
 from hubspread.plans.nodes.hedging import node_robust_hedge_ratio
 from hubspread.plans.studies.panel import spread_driver_regression
@@ -57,6 +59,13 @@ def test_robust_lines_reach_the_least_loss_on_awkward_series(spark):
         assert_best_line(line, *series[name])
 
 
+def test_a_robust_fit_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(regression, "MAX_ITERATIONS", 1)
+    hours = frame(spark, "point string, x double, y double", [("A", x, 900 if x == 3 else x) for x in range(9)])
+    with pytest.raises(PythonException, match="did not converge"):
+        robust_lines(hours, "point", "x", "y", 5.0, 2).collect()
+
+
 def test_hedge_ratios(spark, odd_tables):
     hours = run_sql(definition("point_hours"), odd_tables).to_pandas().query("market_type == 'RTM'")
     prices = hours.pivot(index="hour_start", columns="settlement_point", values="price")

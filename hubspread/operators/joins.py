@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hubspread.functions.columns import all_of
+
 MAX_BROADCAST_BYTES = 10 * 1024 * 1024
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_PUSHED_KEYS = 200
@@ -21,10 +23,10 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
 def broadcast_if_few(frame: DataFrame) -> DataFrame:
     """Mark a frame of distinct, fixed-width rows for broadcast if they are few.
 
-    Use it for a selection from a table that grows, where a count saves shuffling a still larger one. Only
-    files too small to hold that many rows at a byte each are not counted.
+    Use it for a selection from a table that grows, where a count saves shuffling a still larger one. File sizes
+    cannot stand in for the count: a few hundred kilobytes of Parquet can hold millions of rows.
     """
-    few = _estimated_bytes(frame) <= MAX_BROADCAST_ROWS or frame.count() <= MAX_BROADCAST_ROWS
+    few = frame.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
     return F.broadcast(frame) if few else frame
 
 
@@ -44,14 +46,29 @@ def join_selection(facts: DataFrame, selection: DataFrame, key: str) -> DataFram
     return join_catalogue(facts, selection, key)
 
 
-def align(left: DataFrame, right: DataFrame, on: Sequence[str], suffixes: tuple[str, str]) -> DataFrame:
-    """Put two tables side by side on the `on` values they share; other common names get `suffixes`."""
+def align(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    suffixes: tuple[str, str] = ("_left", "_right"),
+    *,
+    match_nulls: bool = False,
+) -> DataFrame:
+    """Put two tables side by side on the `on` values they share; other common names get `suffixes`.
+
+    A null in `on` matches nothing, or with `match_nulls` another null.
+    """
     clashing = (set(left.columns) & set(right.columns)) - set(on)
     left, right = (
         side.withColumnsRenamed({name: name + suffix for name in clashing})
         for side, suffix in zip((left, right), suffixes)
     )
-    return left.join(right, list(on))
+    if not match_nulls:
+        return left.join(right, list(on))
+    twins = {name: f"_right_{name}" for name in on}
+    same = all_of(F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items())
+    values = [name for name in (*left.columns, *right.columns) if name not in on]
+    return left.join(right.withColumnsRenamed(twins), same).select(*on, *values)
 
 
 def _estimated_bytes(frame: DataFrame) -> int:

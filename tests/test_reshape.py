@@ -50,3 +50,11 @@ def test_a_sort_divides_a_flood_of_ties_between_tasks(spark):
     placed = sort_with_ties_spread(rows, "key").select("key", F.spark_partition_id().alias("task")).toPandas()
     assert placed["key"].is_monotonic_increasing
     assert placed["task"].value_counts().max() < len(placed) / 3
+
+
+def test_null_times_match_each_other_only_on_request(spark):
+    left = frame(spark, "mw double, time int", [(1.0, None), (2.0, 1), (3.0, 2)])
+    right = frame(spark, "time int, mw double", [(None, 7.0), (1, 8.0)])
+    assert rows_of(align(left, right, ["time"])) == [(1, 2.0, 8.0)]
+    both = align(left, right, ["time"], match_nulls=True)
+    assert (both.columns, rows_of(both)) == (["time", "mw_left", "mw_right"], [(None, 1.0, 7.0), (1, 2.0, 8.0)])

@@ -25,7 +25,7 @@ def curve_hourly_resample(spark: SparkSession, source: Source) -> DataFrame:
 
 def price_spike_episodes(spark: SparkSession, source: Source, *, threshold: float = 200.0) -> DataFrame:
     """Unbroken runs of real-time intervals priced at `threshold` or more, with their length and peak."""
-    high = curve_prices(spark, source, in_market(REAL_TIME)).where(F.col("value") >= threshold)
+    high = curve_prices(spark, source, in_market(REAL_TIME), F.col("value") >= threshold)
     spikes = high.groupBy("curve_id", "start_time").agg(F.max("value").alias("price"))
     runs = episodes(spikes, ["curve_id"], "start_time", "price", timedelta(minutes=REAL_TIME.interval_minutes))
     return runs.select(

@@ -32,9 +32,12 @@ def point_curves(curves: DataFrame, markets: Sequence[SpotMarket] = BOTH_MARKETS
     return curves.where(in_market(*markets) & F.col("settlement_point").isNotNull())
 
 
-def curve_prices(spark: SparkSession, source: Source, wanted: Column) -> DataFrame:
-    """The non-null prices of the catalogue rows that meet `wanted`, with the catalogue's columns."""
-    prices = read_table(spark, source, "prices").where(F.col("value").isNotNull())
+def curve_prices(spark: SparkSession, source: Source, wanted: Column, priced: Column | None = None) -> DataFrame:
+    """The non-null prices of the catalogue rows that meet `wanted`, with the catalogue's columns.
+
+    `priced` is a comparison of `value` that the scan applies.
+    """
+    prices = read_table(spark, source, "prices", priced).where(F.col("value").isNotNull())
     return join_catalogue(prices, read_table(spark, source, "price_curves").where(wanted), "curve_id")
 
 

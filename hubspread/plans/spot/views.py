@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hubspread.functions.market_time import day_of, hour_ending
 from hubspread.market import HUB_PATTERN, HUBS, LAKE_HUBS, NORMAL_YEARS
 from hubspread.operators.hourly import fill_hours, hourly_mean
-from hubspread.operators.joins import join_catalogue
+from hubspread.operators.joins import join_catalogue, join_selection
 from hubspread.operators.resample import DAY, MONTH, period_means, resample_mean
 from hubspread.operators.reshape import pivot_mean
 from hubspread.operators.windows import rows_ahead, seasonal_normal
@@ -29,12 +29,14 @@ def market_prices(spark: SparkSession, source: Source) -> DataFrame:
 
 def hub_prices(spark: SparkSession, source: Source, *, pattern: str = HUB_PATTERN) -> DataFrame:
     """The non-null prices of the settlement points that match a LIKE pattern, by default of all hubs."""
-    return curve_prices(spark, source, F.col("settlement_point").like(pattern)).select(*_PRICE_COLUMNS)
+    prices, curves = price_tables(spark, source)
+    matching = curves.where(F.col("settlement_point").like(pattern))
+    return join_selection(prices.where(F.col("value").isNotNull()), matching, "curve_id").select(*_PRICE_COLUMNS)
 
 
 def negative_prices(spark: SparkSession, source: Source, *, below: float = 0.0) -> DataFrame:
     """The market prices strictly below a floor, which mark oversupply and congestion."""
-    return market_prices(spark, source).where(F.col("value") < below)
+    return curve_prices(spark, source, in_market(*BOTH_MARKETS), F.col("value") < below).select(*_PRICE_COLUMNS)
 
 
 def complete_dart_hours(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,9 +1,17 @@
-"""Small bookkeeping files on any file system that Spark can write to."""
+"""Bookkeeping files and file metadata on any file system that Spark can reach."""
 
+import json
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
+from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+_FOOTER_READERS = 16
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -26,6 +34,31 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def input_files(frame: DataFrame, limit: int | None = None) -> list[str]:
+    """Return the sorted paths of the files behind `frame`, or of any `limit` of them."""
+    return sorted(map(unquote, islice(frame._jdf.inputFiles(), limit)))
+
+
+def parquet_types(spark: SparkSession, paths: Sequence[str]) -> list[dict[str, str]]:
+    """Return the column types of each Parquet file by lower-case name. Only footers are read, and no job is run.
+
+    Spark itself reports one file's columns or the union of all, and neither shows that some file lacks a column.
+    """
+    state = spark._jsparkSession.sessionState()
+    hadoop, jvm = state.newHadoopConf(), spark._jvm
+    reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    converter = getattr(jvm, "org.apache.spark.sql.execution.datasources.parquet.ParquetToSparkSchemaConverter")
+    convert, location = converter(state.conf()).convert, getattr(jvm, "org.apache.hadoop.fs.Path")
+
+    def types_in(path: str) -> dict[str, str]:
+        schema = convert(reader.readFooter(hadoop, location(path)).getFileMetaData().getSchema())
+        fields = StructType.fromJson(json.loads(schema.json()))
+        return {field.name.lower(): field.dataType.simpleString() for field in fields}
+
+    with ThreadPoolExecutor(_FOOTER_READERS) as pool:
+        return list((pool.map if len(paths) > _FOOTER_READERS else map)(types_in, paths))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Return the content of a small text file."""
     file_system, location = locate(spark, path)

@@ -1,9 +1,9 @@
 """Reading the market's input tables."""
 
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubspread.functions.columns import label_of
@@ -15,15 +15,27 @@ Source = str | os.PathLike | Mapping[str, DataFrame]
 
 # Stored types that the Parquet reader turns into a declared type without loss.
 _ALSO_READABLE = {"bigint": ("int",), "double": ("float",), "timestamp_ntz": ("timestamp",)}
+_SPOT_CHECKED_FILES = 8
 
 
-def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    """Return one input table under its declared schema, with NaN as null."""
+def read_table(spark: SparkSession, source: Source, table: str, where: Column | None = None) -> DataFrame:
+    """Return one input table under its declared schema, with NaN as null.
+
+    Parquet reads a missing column as nulls, so a few of the table's files are checked on every read, and a
+    `SchemaError` is raised if one departs from the schema. `check_tables` looks at every file.
+
+    Cleaning hides a double from Parquet's statistics. Pass a comparison of one as `where`, and it reaches the scan.
+    """
     if isinstance(source, Mapping):
-        return conform(source[table], table)
-    stored = spark.read.schema(SCHEMAS[table]).parquet(_path(source, table))
-    # Spark appends a table's partition folders as columns, declared or not.
-    return nans_to_null(stored.selectExpr(*SCHEMAS[table].names))
+        rows = conform(source[table], table)
+    else:
+        stored = spark.read.schema(SCHEMAS[table]).parquet(table_path(source, table))
+        check_files(spark, files.input_files(stored, _SPOT_CHECKED_FILES), table)
+        stored = stored if where is None else stored.where(where)
+        # Spark appends a table's partition folders as columns, declared or not.
+        rows = nans_to_null(stored.selectExpr(*SCHEMAS[table].names))
+    # The scan lets NaN pass as greater than every number.
+    return rows if where is None else rows.where(where)
 
 
 def read_feed(spark: SparkSession, source: Source, feed: str, labels: Mapping[str, str] | None = None) -> DataFrame:
@@ -35,31 +47,35 @@ def read_feed(spark: SparkSession, source: Source, feed: str, labels: Mapping[st
     return decimals_to_double(rows)
 
 
+def table_path(folder: str | os.PathLike, table: str) -> str:
+    """Where a folder keeps a table."""
+    return f"{os.fspath(folder)}/{table}.parquet"
+
+
 def tables_in(spark: SparkSession, folder: str | os.PathLike) -> list[str]:
     """Return the names of the input tables that a folder holds."""
-    return [table for table in SCHEMAS if files.exists(spark, _path(folder, table))]
+    return [table for table in SCHEMAS if files.exists(spark, table_path(folder, table))]
 
 
 def check_tables(spark: SparkSession, source: Source, tables: Iterable[str]) -> None:
-    """Raise a `SchemaError` that lists every missing or mistyped column of `tables`.
-
-    Parquet reads a missing column as nulls, so jobs call this before they store anything.
-    """
-    problems = []
+    """Raise a `SchemaError` if any file of `tables` lacks a declared column or has it under another type."""
     for table in tables:
-        if isinstance(source, Mapping):
-            stored = dict(conform(source[table], table).dtypes)
-        else:
-            stored = dict(spark.read.parquet(_path(source, table)).dtypes)
+        rows = read_table(spark, source, table)
+        if not isinstance(source, Mapping):
+            check_files(spark, files.input_files(rows), table)
+
+
+def check_files(spark: SparkSession, paths: Sequence[str], table: str) -> None:
+    """Raise a `SchemaError` that lists the missing and mistyped columns of the first faulty file of `table`."""
+    for path, stored in zip(paths, files.parquet_types(spark, paths)):
+        problems = []
         for field in SCHEMAS[table]:
             declared = field.dataType.simpleString()
+            if f"/{field.name}=" in path:
+                continue
             if field.name not in stored:
                 problems.append(f"{table} lacks the column {field.name}")
             elif stored[field.name] not in (declared, *_ALSO_READABLE.get(declared, ())):
                 problems.append(f"{table}.{field.name} is {stored[field.name]}, not {declared}")
-    if problems:
-        raise SchemaError("; ".join(problems))
-
-
-def _path(folder: str | os.PathLike, table: str) -> str:
-    return f"{os.fspath(folder)}/{table}.parquet"
+        if problems:
+            raise SchemaError(f"{'; '.join(problems)} (in {path})")

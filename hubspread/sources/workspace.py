@@ -21,8 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hubspread-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}/hubspread-{context.applicationId}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

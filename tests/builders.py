@@ -1,12 +1,15 @@
 """Shorthand for building small inputs."""
 
 import io
+import os
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
+from pathlib import Path
 from xml.sax.saxutils import escape
 from zipfile import ZIP_DEFLATED, ZipFile
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,6 +38,21 @@ def tables(spark: SparkSession, **rows: Iterable[Sequence]) -> dict[str, DataFra
     return {name: frame(spark, schema, rows.get(name, [])) for name, schema in SCHEMAS.items()}
 
 
+def deliver(folder: Path, table: str, name: str, rows: Iterable[Sequence], **renamed: str) -> Path:
+    """Add a Parquet file to a table of a source folder, optionally with some columns under wrong names."""
+    path = folder / f"{table}.parquet" / f"{name}.parquet"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(SCHEMAS[table], rows).rename_columns(renamed), path)
+    return path
+
+
+def make_unreadable(path: Path) -> None:
+    """Deliberately corrupt a file for a test, keeping its size and time, so that only a read of it would notice."""
+    status = path.stat()
+    path.write_bytes(bytes(status.st_size))
+    os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The result as sorted tuples, nulls first."""
     result = result.select(*columns) if columns else result

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from hubspread.session import build_session
 from tests import odd_market
 
-settings.register_profile("spark", max_examples=3, deadline=None, derandomize=True, database=None)
+settings.register_profile("spark", max_examples=8, deadline=None, derandomize=True, database=None)
 settings.load_profile("spark")
 
 # Hundreds of tiny queries gain nothing from the optimising compiler or a low-pause collector.
@@ -40,6 +40,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -2,6 +2,9 @@
 
 import re
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,6 +79,9 @@ def test_facts_are_scanned_once_without_python_or_nested_loops(cautious, odd_tab
     [
         ("load_actuals", "In(series_id, [110,"),
         ("day_ahead_prices", "In(curve_id, ["),
+        ("hub_prices", "In(curve_id, ["),
+        ("negative_prices", "LessThan(value,0.0)"),
+        ("price_spike_episodes", "GreaterThanOrEqual(value,200.0)"),
         ("wind_actuals", "EqualTo(feed,wind_actual), In(curve_key"),
         ("gas_nearby_months", "GreaterThan(trade_date,2019-01-01)"),
         ("term_structure", "In(trade_date, [2023-01-24,2023-02-03,2023-02-07])"),
@@ -116,6 +122,14 @@ def test_a_narrow_selection_from_a_large_table_is_counted_and_broadcast(cautious
         assert ("BroadcastHashJoin" in executed_plan(joined)) == broadcast
 
 
+def test_a_small_file_of_too_many_rows_is_not_broadcast(cautious, tmp_path):
+    ids = pa.table({"id": np.arange(2 * joins.MAX_BROADCAST_ROWS)})
+    pq.write_table(ids, tmp_path / "ids.parquet", use_dictionary=False, column_encoding="DELTA_BINARY_PACKED")
+    assert (tmp_path / "ids.parquet").stat().st_size < joins.MAX_BROADCAST_ROWS / 10
+    dense = cautious.read.parquet(str(tmp_path / "ids.parquet"))
+    assert joins.broadcast_if_few(dense) is dense
+
+
 @pytest.fixture(scope="module")
 def cramped(spark) -> SparkSession:
     """A session in which a few kilobytes make a partition too large."""

@@ -41,21 +41,34 @@ def by_bucket(key: str, buckets: int) -> Layout:
     return Layout(f"{buckets} buckets of {key}", F.pmod(F.xxhash64(key), F.lit(buckets)))
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at `path` with one writer at a time. It keeps the layout of its first update for life."""
+    """A table at `path` with one writer at a time. It keeps the layout of its first update for life.
+
+    `combine` reduces rows to one per key, and gives the same when applied in steps. A writer can then append partial
+    rows at the cost of those alone: they are combined on reading, and for good when their partition is rewritten.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     layout: Layout
+    combine: Callable[[DataFrame], DataFrame] = _unchanged
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """Return the current rows of the given partitions, by default of all."""
-        folders = self._manifest()["folders"]
-        wanted = folders if partitions is None else folders.keys() & set(partitions)
-        paths = [f"{self.path}/data/{folder}/part={name}" for name in wanted for folder in folders[name]]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        folders = self._folders(partitions)
+        settled = self._rows_in({name: held_in for name, held_in in folders.items() if len(held_in) == 1})
+        scattered = {name: held_in for name, held_in in folders.items() if len(held_in) > 1}
+        return settled.unionByName(self.combine(self._rows_in(scattered))) if scattered else settled
+
+    def read_parts(self, partitions: Iterable[str]) -> DataFrame:
+        """Return the rows of the given partitions as they were written, not yet combined."""
+        return self._rows_in(self._folders(partitions))
 
     def progress(self) -> dict:
         """Return everything that updates so far have recorded about their input."""
@@ -66,38 +79,35 @@ class StoredTable:
         touched = rows.select(self.layout.partition.alias("part")).distinct()
         return [row.part for row in touched.select(F.col("part").cast("string")).collect()]
 
-    def merge(
-        self,
-        changes: DataFrame,
-        partitions: list[str],
-        combine: Callable[[DataFrame], DataFrame],
-        progress: Mapping,
-    ) -> None:
-        """Upsert `changes`, which lie in `partitions`: `combine` reduces old and new rows to one per key."""
-        self.replace(combine(self.read(partitions).unionByName(changes)), partitions, progress)
+    def merge(self, changes: DataFrame, partitions: list[str], progress: Mapping) -> None:
+        """Rewrite `partitions` with `changes`, which lie in them, so that readers have nothing left to combine."""
+        self.replace(self.combine(self.read_parts(partitions).unionByName(changes)), partitions, progress)
 
     def append(self, rows: DataFrame, progress: Mapping) -> None:
-        """Add `rows` and record `progress`, in one step."""
-        folders = self._manifest()["folders"]
-        scattered = [name for name in folders if len(folders[name]) >= MAX_FOLDERS_PER_PARTITION]
-        self.replace(self.read(scattered).unionByName(rows), scattered, progress)
-
-    def replace(self, rows: DataFrame, partitions: Iterable[str], progress: Mapping) -> None:
-        """Put `rows` in the place of everything in `partitions` and record `progress`, in one step."""
+        """Add `rows`, which are combined among themselves, and record `progress`, in one step."""
+        scattered = [name for name, held_in in self._folders().items() if len(held_in) >= MAX_FOLDERS_PER_PARTITION]
+        if scattered:
+            rows = self.combine(rows.unionByName(self.read_parts(scattered)))
+        self.replace(rows, scattered, progress)
+
+    def replace(self, rows: DataFrame, partitions: Iterable[str] | None, progress: Mapping) -> None:
+        """Put `rows` in the place of everything in `partitions`, or in all, and record `progress`, in one step."""
         manifest = self._manifest()
         if manifest["layout"] != self.layout.name:
             raise ValueError(f"{self.path} is divided by {manifest['layout']}, not by {self.layout.name}")
-        version = manifest["version"] + 1
-        folder = f"{version:010d}-{uuid4().hex}"
+        folder = f"{manifest['version'] + 1:010d}-{uuid4().hex}"
         placed = rows.select(*StructType.fromDDL(self.schema).names, self.layout.partition.alias("part"))
         by_folder(placed, ["part"]).write.partitionBy("part").parquet(f"{self.path}/data/{folder}")
 
-        replaced = set(partitions)
-        folders = {name: held_in for name, held_in in manifest["folders"].items() if name not in replaced}
+        for name in list(manifest["folders"]) if partitions is None else partitions:
+            manifest["folders"].pop(name, None)
         for name in self._partitions_in(folder):
-            folders.setdefault(name, []).append(folder)
-        manifest.update(version=version, folders=folders, progress={**manifest["progress"], **progress})
-        files.publish_text(self.spark, self._manifest_path(version), json.dumps(manifest))
+            manifest["folders"].setdefault(name, []).append(folder)
+        self._publish_after(manifest, progress)
+
+    def record(self, progress: Mapping) -> None:
+        """Record `progress` that changes no row."""
+        self._publish_after(self._manifest(), progress)
 
     def superseded_folders(self) -> list[str]:
         """List the folders that later updates replaced, for a retention job to remove once nobody reads them."""
@@ -110,6 +120,18 @@ class StoredTable:
             if folder not in manifest["folders"].get(name, [])
         ]
 
+    def _folders(self, partitions: Iterable[str] | None = None) -> dict[str, list[str]]:
+        folders = self._manifest()["folders"]
+        return folders if partitions is None else {name: folders[name] for name in folders.keys() & set(partitions)}
+
+    def _rows_in(self, folders: Mapping[str, list[str]]) -> DataFrame:
+        paths = [f"{self.path}/data/{folder}/part={name}" for name in folders for folder in folders[name]]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _publish_after(self, manifest: dict, progress: Mapping) -> None:
+        following = manifest | {"version": manifest["version"] + 1, "progress": {**manifest["progress"], **progress}}
+        files.publish_text(self.spark, self._manifest_path(following["version"]), json.dumps(following))
+
     def _partitions_in(self, folder: str) -> list[str]:
         names = files.list_names(self.spark, f"{self.path}/data/{folder}")
         return [name.removeprefix("part=") for name in names if name.startswith("part=")]

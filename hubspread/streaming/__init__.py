@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Market feeds correct themselves up to a year late, so no watermark could ever release a state store's keys.
-State lives in partitioned tables instead: a batch reads and rewrites only the partitions that it touches, and
-commits them together with its batch number, which makes a replay after a stop harmless.
+State lives in partitioned tables instead. A batch appends its own partial results, which are combined on reading,
+and commits them together with its batch number, which makes a replay after a stop harmless.
 """

@@ -1,21 +1,27 @@
 """What every streaming job has in common."""
 
 from abc import ABC, abstractmethod
+from urllib.parse import unquote
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hubspread.sources import files
-from hubspread.sources.schemas import SCHEMAS, conform
+from hubspread.sources.schemas import SCHEMAS, SchemaError, conform
 from hubspread.sources.stored_table import StoredTable
+from hubspread.sources.tables import check_files
 
 FILES_PER_BATCH = 1000
 
+_LANDED_FILE = "landed_file"
+
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Stream the Parquet files that land in `folder`, under the declared schema of `table`."""
+    """Stream the Parquet files that land in `folder`, under the declared schema of `table` and with their names."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(folder).withColumn(_LANDED_FILE, F.col("_metadata.file_path"))
 
 
 def is_applied(table: StoredTable, batch_id: int) -> bool:
@@ -26,19 +32,17 @@ def is_applied(table: StoredTable, batch_id: int) -> bool:
 class StreamJob(ABC):
     """Keeps `table` current from a stream of `input_table`.
 
-    The stream's checkpoint lies inside the table's folder, because batch numbers mean nothing without it.
+    The stream's checkpoint lies inside the table's folder, because batch numbers mean nothing without it. A landed
+    file that departs from the declared schema stops the stream before anything of its batch is stored.
     """
 
     input_table: str
     table: StoredTable
-
-    @abstractmethod
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Filter and shape the stream row by row. Done here, before batching, this reaches the file scan."""
+    _refusal: SchemaError | None = None
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one prepared batch. `table` comes last and records the batch; earlier steps may be repeated."""
+        """Store one batch. `table` comes last and records the batch; earlier steps may be repeated."""
 
     def result(self) -> DataFrame:
         """Return the job's current rows."""
@@ -49,15 +53,32 @@ class StreamJob(ABC):
         checkpoint = f"{self.table.path}/checkpoint"
         if self.table.progress() and not files.exists(stream.sparkSession, checkpoint):
             raise FileNotFoundError(f"The checkpoint {checkpoint} is gone; replay the stream into a new folder")
-        writer = self.prepare(conform(stream, self.input_table)).writeStream.foreachBatch(self._apply_once)
+        self._refusal = None
+        writer = stream.writeStream.foreachBatch(self._apply_once)
         writer = writer.trigger(**trigger) if trigger else writer
         return writer.start(checkpointLocation=checkpoint)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
-        self.start(stream, availableNow=True).awaitTermination()
+        query = self.start(stream, availableNow=True)
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as failure:
+            if self._refusal:
+                raise self._refusal from failure
+            raise
         return self.result()
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        if not is_applied(self.table, batch_id):
-            self.apply(batch, batch_id)
+        if is_applied(self.table, batch_id):
+            return
+        try:
+            rows = conform(batch, self.input_table)
+            if _LANDED_FILE in batch.columns:
+                landed = [unquote(uri) for (uri,) in batch.select(_LANDED_FILE).distinct().collect()]
+                check_files(batch.sparkSession, landed, self.input_table)
+        except SchemaError as error:
+            # Spark hands the caller only the text of an error, so `catch_up` takes it from here.
+            self._refusal = error
+            raise
+        self.apply(rows, batch_id)

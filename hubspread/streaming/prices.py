@@ -7,16 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubspread.functions.market_time import hour_start
-from hubspread.market import REAL_TIME
-from hubspread.operators.hourly import QUARTER_SUMS_SCHEMA, add_quarter_sums, pivot_quarter_sums, quarter_sums
-from hubspread.operators.joins import join_catalogue
 from hubspread.operators.resample import MONTH, Grain
 from hubspread.operators.reshape import latest
 from hubspread.plans.forwards.curves import MARK_ORDER
-from hubspread.plans.spot.prices import in_market, point_curves, with_dart
+from hubspread.plans.spot.price_sums import price_sums, price_sums_table, spreads_of_sums
 from hubspread.sources.sinks import write_table
 from hubspread.sources.stored_table import StoredTable, by_bucket, by_period
-from hubspread.streaming.base import StreamJob, is_applied
+from hubspread.streaming.base import StreamJob
 
 
 class HourlyPrices(StreamJob):
@@ -35,22 +32,21 @@ class HourlyPrices(StreamJob):
             "curve_id bigint, hour_start timestamp_ntz,"
             " value_count bigint, total double, min_price double, max_price double"
         )
-        self.table = StoredTable(spark, f"{output_dir}/hourly_prices", schema, by_period("hour_start", grain))
+        layout = by_period("hour_start", grain)
+        self.table = StoredTable(spark, f"{output_dir}/hourly_prices", schema, layout, self._combine)
         self.output_dir = output_dir
         self.max_delay = max_delay
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumn("too_late", F.col("loaded_at") > F.col("start_time") + self.max_delay)
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        write_table(batch.where("too_late").drop("too_late"), self.output_dir, f"late_prices/batch={batch_id}")
-        singles = batch.where(~F.col("too_late") & F.col("value").isNotNull()).select(
+        too_late = F.col("loaded_at") > F.col("start_time") + self.max_delay
+        write_table(batch.where(too_late), self.output_dir, f"late_prices/batch={batch_id}")
+        singles = batch.where(~too_late & F.col("value").isNotNull()).select(
             "curve_id",
             hour_start("start_time").alias("hour_start"),
             F.lit(1).alias("value_count"),
             *[F.col("value").alias(name) for name in ("total", "min_price", "max_price")],
         )
-        self.table.merge(singles, self.table.partitions_of(singles), self._combine, {"batch": batch_id})
+        self.table.append(self._combine(singles), {"batch": batch_id})
 
     def result(self) -> DataFrame:
         mean = (F.col("total") / F.col("value_count")).alias("mean_price")
@@ -69,41 +65,21 @@ class HourlyPrices(StreamJob):
 class NodeDart(StreamJob):
     """Hourly day-ahead price, real-time price and DART of every point, whichever market arrives first.
 
-    An hourly price is a mean of per-time means, so the job keeps each time's sum and count in `price_sums`
-    and restates `point_spreads` from those. `curves` is the static price catalogue.
+    The table holds the sums behind each hour, to which a late or corrected price adds a row. `curves` is the
+    static price catalogue.
     """
 
     input_table = "prices"
-    _SERIES = ("settlement_point", "real_time")
 
     def __init__(self, spark: SparkSession, output_dir: str, curves: DataFrame, *, grain: Grain = MONTH):
         self.curves = curves
-        self.sums = StoredTable(
-            spark,
-            f"{output_dir}/price_sums",
-            f"settlement_point string, real_time boolean, {QUARTER_SUMS_SCHEMA}",
-            by_period("hour_start", grain),
-        )
-        self.table = StoredTable(
-            spark,
-            f"{output_dir}/point_spreads",
-            "settlement_point string, hour_start timestamp_ntz, da_price double, rt_price double, dart double",
-            by_period("hour_start", grain),
-        )
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        points = point_curves(self.curves).withColumn("real_time", in_market(REAL_TIME))
-        prices = join_catalogue(stream.where(F.col("value").isNotNull()), points, "curve_id")
-        return prices.select(*self._SERIES, "start_time", "value", hour_start("start_time").alias("hour_start"))
+        self.table = price_sums_table(spark, f"{output_dir}/price_sums", grain)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        partitions = self.sums.partitions_of(batch)
-        if not is_applied(self.sums, batch_id):
-            sums = quarter_sums(batch, self._SERIES, "start_time", "value")
-            self.sums.merge(sums, partitions, partial(add_quarter_sums, keys=self._SERIES), {"batch": batch_id})
-        columns = {False: "da_price", True: "rt_price"}
-        hours = pivot_quarter_sums(self.sums.read(partitions), ["settlement_point"], "real_time", columns)
-        self.table.replace(with_dart(hours), partitions, {"batch": batch_id})
+        self.table.append(price_sums(batch, self.curves), {"batch": batch_id})
+
+    def result(self) -> DataFrame:
+        return spreads_of_sums(self.table.read())
 
 
 class LatestMarks(StreamJob):
@@ -113,11 +89,8 @@ class LatestMarks(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str, *, buckets: int = 8):
         schema = "curve_id bigint, trade_date date, settlement_price double, loaded_at timestamp_ntz"
-        self.table = StoredTable(spark, f"{output_dir}/marks", schema, by_bucket("curve_id", buckets))
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.col("settlement_price").isNotNull())
+        newest = partial(latest, keys=["curve_id"], order=MARK_ORDER)
+        self.table = StoredTable(spark, f"{output_dir}/marks", schema, by_bucket("curve_id", buckets), newest)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        newest = partial(latest, keys=["curve_id"], order=MARK_ORDER)
-        self.table.merge(batch, self.table.partitions_of(batch), newest, {"batch": batch_id})
+        self.table.append(self.table.combine(batch.dropna(subset="settlement_price")), {"batch": batch_id})

@@ -5,10 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hubspread.functions.market_time import day_of
+from hubspread.operators.joins import broadcast_if_few
 from hubspread.operators.resample import MONTH, Grain
 from hubspread.operators.reshape import latest, pivot_mean
 from hubspread.plans.fundamentals.load import zone_loads
 from hubspread.sources.stored_table import StoredTable, by_period
+from hubspread.sources.workspace import staged
 from hubspread.streaming.base import StreamJob, is_applied
 
 
@@ -21,15 +24,22 @@ class SeriesObservations(StreamJob):
         schema = "series_id bigint, start_time timestamp_ntz, value double"
         self.table = StoredTable(spark, f"{output_dir}/series_values", schema, by_period("start_time", grain))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.col("value").isNotNull()).drop("loaded_at")
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        known = self.table.read(self.table.partitions_of(batch))
+        values = batch.where(F.col("value").isNotNull()).drop("loaded_at")
+        series_days = values.select("series_id", day_of("start_time").alias("start_time")).distinct()
+        with staged(series_days, "series-days") as days:
+            # Only stored values of the batch's own series and days can be resent ones, so only those shuffle.
+            wanted = broadcast_if_few(days.withColumnRenamed("start_time", "day"))
+            stored = self.table.read(self.table.partitions_of(days)).withColumn("day", day_of("start_time"))
+            known = stored.join(wanted, ["series_id", "day"], "left_semi").drop("day")
+            self.table.append(self._unseen(values, known), {"batch": batch_id})
+
+    @staticmethod
+    def _unseen(batch: DataFrame, known: DataFrame) -> DataFrame:
         # Grouping instead of joining collapses a flood of resends before the shuffle.
         sightings = batch.withColumn("new", F.lit(True)).unionByName(known.withColumn("new", F.lit(False)))
         values = sightings.groupBy(*batch.columns).agg(F.bool_and("new").alias("new"))
-        self.table.append(values.where("new").drop("new"), {"batch": batch_id})
+        return values.where("new").drop("new")
 
 
 class LoadErrorAlerts(StreamJob):
@@ -46,6 +56,7 @@ class LoadErrorAlerts(StreamJob):
             f"{output_dir}/latest_loads",
             "zone string, is_actual boolean, start_time timestamp_ntz, value double, loaded_at timestamp_ntz",
             by_period("start_time", grain),
+            partial(latest, keys=["zone", "is_actual", "start_time"], order=["loaded_at", "value"]),
         )
         self.table = StoredTable(
             spark,
@@ -55,14 +66,11 @@ class LoadErrorAlerts(StreamJob):
         )
         self.percent = percent
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return zone_loads(stream)
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        partitions = self.loads.partitions_of(batch)
+        loads = zone_loads(batch)
+        partitions = self.loads.partitions_of(loads)
         if not is_applied(self.loads, batch_id):
-            newest = partial(latest, keys=["zone", "is_actual", "start_time"], order=["loaded_at", "value"])
-            self.loads.merge(batch, partitions, newest, {"batch": batch_id})
+            self.loads.merge(loads, partitions, {"batch": batch_id})
         self.table.replace(self._misses(self.loads.read(partitions)), partitions, {"batch": batch_id})
 
     def _misses(self, loads: DataFrame) -> DataFrame:

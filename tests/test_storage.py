@@ -8,13 +8,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from hubspread.plans.studies.strategy import forward_short_pnl
 from hubspread.sources import files, stored_table
 from hubspread.sources.schemas import SCHEMAS, SchemaError
 from hubspread.sources.sinks import write_extract, write_table
 from hubspread.sources.stored_table import Layout, StoredTable, by_bucket
 from hubspread.sources.tables import check_tables, read_table
 from hubspread.sources.workspace import materialize, shared_folder, staged
-from tests.builders import NAN, at, frame, on, rows_of
+from tests.builders import NAN, at, deliver, frame, on, rows_of
 from tests.stops import Stop, stop_before_publishing
 
 
@@ -39,6 +40,13 @@ def test_the_check_names_every_missing_or_mistyped_column(spark, tmp_path):
         check_tables(spark, tmp_path, ["prices"])
 
 
+def test_a_query_fails_on_a_missing_column_instead_of_returning_no_rows(spark, tmp_path):
+    for name in SCHEMAS:
+        deliver(tmp_path, name, "all", [], **({"value": "price"} if name == "prices" else {}))
+    with pytest.raises(SchemaError, match="prices lacks the column value"):
+        forward_short_pnl(spark, tmp_path)
+
+
 def test_narrower_stored_types_pass_the_check_and_are_widened(spark, tmp_path):
     narrow = spark.sql("SELECT 7 curve_id, TIMESTAMP '2021-06-01 12:00:00Z' start_time, 1.5F value")
     narrow.withColumn("loaded_at", F.col("start_time")).write.parquet(str(tmp_path / "prices.parquet"))
@@ -100,6 +108,17 @@ def test_appends_do_not_scatter_a_partition_without_end(spark, table, monkeypatc
     assert len(table.read(["0"]).inputFiles()) == 1
 
 
+def test_partial_rows_are_combined_on_reading_and_folded_in_once_they_scatter(spark, tmp_path, monkeypatch):
+    def total(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    monkeypatch.setattr(stored_table, "MAX_FOLDERS_PER_PARTITION", 2)
+    counts = StoredTable(spark, str(tmp_path), "id bigint, n bigint", by_bucket("id", 1), total)
+    for appends, parts in enumerate((1, 2, 1), start=1):
+        counts.append(frame(spark, counts.schema, [(7, 1)]), {})
+        assert (rows_of(counts.read()), counts.read_parts(["0"]).count()) == ([(7, appends)], parts)
+
+
 def test_a_table_refuses_updates_under_another_layout(spark, table):
     with pytest.raises(ValueError, match="divided by thirds, not by 4 buckets of id"):
         replace(table, layout=by_bucket("id", 4)).append(spark.range(1), {})

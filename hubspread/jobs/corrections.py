@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from hubspread.operators.resample import MONTH, Grain
 from hubspread.operators.reshape import latest
+from hubspread.sources.deliveries import Deliveries, checksum
 from hubspread.sources.stored_table import StoredTable, by_period
-from hubspread.sources.tables import Source, read_table
+from hubspread.sources.tables import Source
 from hubspread.sources.workspace import new_folder, staged
 
 
 class _Batch(NamedTuple):
-    """One year of loads, with its size and last load (`extent`) and the partitions that its prices touch."""
+    """One year of loads, with the checksum of its rows and the partitions that they touch."""
 
     year: int
-    extent: str
+    checksum: str
     partitions: list[str]
 
     @property
@@ -27,28 +28,36 @@ class _Batch(NamedTuple):
 def current_prices(spark: SparkSession, output_dir: str, grain: Grain = MONTH) -> StoredTable:
     """The stored table of one price per curve and time, in partitions of `grain`."""
     schema = "curve_id bigint, start_time timestamp_ntz, value double, loaded_at timestamp_ntz"
-    return StoredTable(spark, f"{output_dir}/current_prices", schema, by_period("start_time", grain))
+    return StoredTable(spark, f"{output_dir}/current_prices", schema, by_period("start_time", grain), last_loaded)
 
 
 def price_corrections_upsert(
     spark: SparkSession, source: Source, output_dir: str | None = None, *, grain: Grain = MONTH
 ) -> DataFrame:
-    """Merge the prices into `current_prices`, one batch per year of loading, and return that table.
+    """Merge new deliveries of prices into `current_prices`, one batch per year of loading, and return that table.
 
-    The table records each batch's size and last load. A batch is skipped while those stay the same, so a
-    stopped run resumes at the first unapplied batch and a later run takes up only the years that grew. The
-    unapplied batches are split off in one pass; each merge then reads its own batch and the stored
-    partitions that it touches.
+    Deliveries that an earlier run completed are not read again. Each batch is recorded by its checksum, so a
+    stopped run resumes at the first unapplied one. The batches are split off in one pass; each merge then reads
+    its own batch and the stored partitions that it touches.
     """
     table = current_prices(spark, output_dir or new_folder(spark, "current-prices"), grain)
-    prices = read_table(spark, source, "prices").withColumn("year", F.year("loaded_at"))
-    applied = table.progress()
-    pending = [batch for batch in _batches(prices, table) if applied.get(batch.name) != batch.extent]
+    deliveries, applied = Deliveries(spark, source, "prices"), table.progress()
+    if not (unread := deliveries.ids - set(applied.get("deliveries", []))):
+        return table.read()
+
+    prices = deliveries.read(unread).withColumn("year", F.year("loaded_at"))
+    pending = [batch for batch in _batches(prices, table) if applied.get(batch.name) != batch.checksum]
+    completed = {"deliveries": sorted(deliveries.ids)}
+    if not pending:
+        table.record(completed)
+        return table.read()
+
     unapplied = prices.where(F.col("year").isin([batch.year for batch in pending]))
     with staged(unapplied, "loads", partition_by=["year"]) as loads:
         for batch in pending:
             rows = loads.where(F.col("year") == batch.year).drop("year")
-            table.merge(rows, batch.partitions, last_loaded, {batch.name: batch.extent})
+            progress = {batch.name: batch.checksum} | (completed if batch is pending[-1] else {})
+            table.merge(rows, batch.partitions, progress)
     return table.read()
 
 
@@ -58,11 +67,6 @@ def last_loaded(prices: DataFrame) -> DataFrame:
 
 
 def _batches(prices: DataFrame, table: StoredTable) -> list[_Batch]:
-    touched = prices.groupBy("year", table.layout.partition.alias("part")).agg(
-        F.count("*").alias("rows"), F.max("loaded_at").alias("last_load")
-    )
-    years = touched.groupBy("year").agg(
-        F.format_string("%d rows until %s", F.sum("rows"), F.max("last_load").cast("string")),
-        F.collect_list(F.col("part").cast("string")),
-    )
+    touched = prices.groupBy("year", table.layout.partition.alias("part")).agg(checksum(prices).alias("checksum"))
+    years = touched.groupBy("year").agg(checksum(touched), F.collect_list(F.col("part").cast("string")))
     return sorted(_Batch(*year) for year in years.collect())

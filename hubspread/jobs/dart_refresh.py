@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubspread.functions.market_time import month_end, wall_clock
-from hubspread.operators.joins import broadcast_if_few, join_catalogue
+from hubspread.operators.joins import broadcast_if_few
 from hubspread.operators.resample import MONTH, fill_periods
 from hubspread.operators.windows import running_total
 from hubspread.plans.nodes.spreads import monthly_dart
-from hubspread.plans.spot.prices import point_curves, price_tables
+from hubspread.plans.spot.price_sums import price_sums, price_sums_table, spreads_of_sums
+from hubspread.plans.spot.prices import point_curves
+from hubspread.sources.deliveries import Deliveries, checksum
 from hubspread.sources.stored_table import StoredTable, by_bucket
-from hubspread.sources.tables import Source
+from hubspread.sources.tables import Source, check_tables, read_table
 from hubspread.sources.workspace import new_folder, staged
 
 # The table has one row per point and month, so a few buckets keep its files a sensible size.
@@ -21,7 +23,7 @@ _POINT_MONTH = ["settlement_point", "month_end"]
 
 
 def monthly_dart_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The stored result. Its progress holds `resume_from`, the load time at which the next refresh starts."""
+    """The stored result. Its progress names the `deliveries` read, and any load time up to which (`until`)."""
     schema = "settlement_point string, month_end date, hours bigint, mean_dart double, cumulative_dart double"
     return StoredTable(spark, f"{output_dir}/monthly_dart", schema, by_bucket("settlement_point", _BUCKETS))
 
@@ -35,44 +37,53 @@ def dart_incremental_refresh(
 ) -> DataFrame:
     """Bring each point's monthly mean DART and its running total up to date, and return them.
 
-    A new table is first built from the prices loaded before `backfill_before`. Each refresh then restates
-    only the months that newer loads touch; the outcome equals a computation from all prices.
+    A new table is first built from the prices loaded before `backfill_before`. The job also keeps the sums of the
+    prices that it has read, so a refresh reads only new deliveries and restates the months that they touch. Sums
+    cannot be taken back: if a delivery or the catalogue has changed since, both tables are built anew. Either way
+    the outcome equals a computation from all prices.
     """
-    table = monthly_dart_table(spark, output_dir or new_folder(spark, "monthly-dart"))
-    prices, curves = price_tables(spark, source)
-    if not table.progress():
-        backfill = monthly_dart(prices.where(F.col("loaded_at") < wall_clock(backfill_before)), curves)
-        table.append(_with_running_totals(backfill), {"resume_from": str(backfill_before), "last_load": None})
-    _refresh(table, prices, curves)
-    return table.read()
+    output_dir = output_dir or new_folder(spark, "monthly-dart")
+    months, sums = monthly_dart_table(spark, output_dir), price_sums_table(spark, f"{output_dir}/monthly_dart_sums")
+    check_tables(spark, source, ["price_curves"])
+    curves = point_curves(read_table(spark, source, "price_curves"))
+    deliveries = Deliveries(spark, source, "prices")
+    goal = {"catalogue": curves.agg(checksum(curves)).first()[0], "deliveries": sorted(deliveries.ids), "until": None}
 
+    if not all(_leads_to(table.progress(), goal) for table in (months, sums)):
+        early = deliveries.read(deliveries.ids).where(F.col("loaded_at") < wall_clock(backfill_before))
+        _build(months, sums, price_sums(early, curves), goal | {"until": str(backfill_before)})
+    if (done := sums.progress()) != goal:
+        arrivals = deliveries.read(deliveries.ids - set(done["deliveries"]))
+        if done["until"]:
+            rest = deliveries.read(done["deliveries"]).where(F.col("loaded_at") >= wall_clock(done["until"]))
+            arrivals = arrivals.unionByName(rest)
+        _refresh(months, sums, price_sums(arrivals, curves), goal)
+    return months.read()
 
-def _refresh(table: StoredTable, prices: DataFrame, curves: DataFrame) -> None:
-    """Restate the months with new loads, and the running totals of their points.
 
-    The last load seen is read again along with the next, because it may still have been arriving.
-    """
-    progress = table.progress()
-    points = point_curves(curves).select("curve_id", "settlement_point")
-    arrivals = prices.where(F.col("loaded_at") >= wall_clock(progress["resume_from"]))
-    months = (
-        join_catalogue(arrivals, points, "curve_id")
-        .groupBy("settlement_point", month_end("start_time").alias("month_end"))
-        .agg(F.max("loaded_at").alias("last_load"))
-    )
-    with staged(months, "touched-months") as touched:
-        last_load, partitions = touched.agg(
-            F.max("last_load").cast("string"), F.collect_set(table.layout.partition.cast("string"))
-        ).first()
-        if last_load in (None, progress["last_load"]):
-            return
-        curve_months = join_catalogue(touched, points, "settlement_point").select("curve_id", "month_end")
-        affected = prices.withColumn("month_end", month_end("start_time")).join(
-            broadcast_if_few(curve_months), ["curve_id", "month_end"], "left_semi"
-        )
-        unchanged = table.read(partitions).join(touched, _POINT_MONTH, "left_anti").drop("cumulative_dart")
-        rows = _with_running_totals(unchanged.unionByName(monthly_dart(affected, curves)))
-        table.replace(rows, partitions, {"resume_from": last_load, "last_load": last_load})
+def _leads_to(progress: dict, goal: dict) -> bool:
+    """Whether adding prices is all that a table needs to reach the goal."""
+    return progress.get("catalogue") == goal["catalogue"] and set(progress["deliveries"]) <= set(goal["deliveries"])
+
+
+def _build(months: StoredTable, sums: StoredTable, summed: DataFrame, progress: dict) -> None:
+    """Replace both tables. The sums count for nothing until the last step, so a stopped build starts again."""
+    sums.replace(summed, None, {"catalogue": None})
+    months.replace(_with_running_totals(monthly_dart(spreads_of_sums(sums.read()))), None, progress)
+    sums.record(progress)
+
+
+def _refresh(months: StoredTable, sums: StoredTable, summed: DataFrame, progress: dict) -> None:
+    """Restate the months that new sums touch, and then store those. After a stop, the first step just repeats."""
+    month = month_end("hour_start").alias("month_end")
+    with staged(summed, "new-sums") as arrivals:
+        touched = broadcast_if_few(arrivals.select("settlement_point", month).distinct())
+        buckets, periods = months.partitions_of(arrivals), sums.partitions_of(arrivals)
+        earlier = sums.read_parts(periods).select("*", month).join(touched, _POINT_MONTH, "left_semi")
+        restated = monthly_dart(spreads_of_sums(sums.combine(arrivals.unionByName(earlier.drop("month_end")))))
+        unchanged = months.read(buckets).join(touched, _POINT_MONTH, "left_anti").drop("cumulative_dart")
+        months.replace(_with_running_totals(unchanged.unionByName(restated)), buckets, progress)
+        sums.append(arrivals, progress)
 
 
 def _with_running_totals(months: DataFrame) -> DataFrame:

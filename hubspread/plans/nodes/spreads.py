@@ -28,15 +28,16 @@ def node_dart_daily(spark: SparkSession, source: Source) -> DataFrame:
 def node_cumulative_dart(spark: SparkSession, source: Source) -> DataFrame:
     """What one MW sold day-ahead in every hour earned at each point, per day and in total so far."""
     hours = point_spreads(*price_tables(spark, source))
-    days = hours.groupBy("settlement_point", day_of("hour_start").alias("day")).agg(F.sum("dart").alias("pnl"))
-    return days.withColumn("cumulative_pnl", running_total("pnl", "day", ["settlement_point"]))
+    days = hours.groupBy("settlement_point", day_of("hour_start").alias("day"))
+    profits = days.agg(F.count("*").alias("hours"), F.sum("dart").alias("pnl"))
+    return profits.withColumn("cumulative_pnl", running_total("pnl", "day", ["settlement_point"]))
 
 
 def node_dart_leaders(spark: SparkSession, source: Source, *, places: int = 10) -> DataFrame:
     """The points with the highest mean DART in each month; ties at six decimals go by name."""
     ranking = Window.partitionBy("month_end").orderBy(F.round("mean_dart", 6).desc(), "settlement_point")
     return (
-        monthly_dart(*price_tables(spark, source))
+        monthly_dart(point_spreads(*price_tables(spark, source)))
         .select("month_end", F.row_number().over(ranking).alias("place"), "settlement_point", "hours", "mean_dart")
         .where(F.col("place") <= places)
     )
@@ -53,9 +54,9 @@ def node_seasonal_basis(
     return month_by_year(monthly, "month_end", "basis", years, ["settlement_point"])
 
 
-def monthly_dart(prices: DataFrame, curves: DataFrame) -> DataFrame:
+def monthly_dart(spreads: DataFrame) -> DataFrame:
     """The number of `hours` with a DART, and `mean_dart`, for each point and `month_end`."""
-    months = point_spreads(prices, curves).groupBy("settlement_point", month_end("hour_start").alias("month_end"))
+    months = spreads.groupBy("settlement_point", month_end("hour_start").alias("month_end"))
     return months.agg(F.count("*").alias("hours"), F.avg("dart").alias("mean_dart"))
 
 

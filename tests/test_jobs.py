@@ -9,11 +9,13 @@ from hubspread.definitions import definition
 from hubspread.jobs.corrections import current_prices, price_corrections_upsert
 from hubspread.jobs.dart_refresh import dart_incremental_refresh, monthly_dart_table
 from hubspread.jobs.exports import weekly_power_gas_report
+from hubspread.jobs.input_audit import input_schema_audit
 from hubspread.jobs.outage_reports import ingest_outage_reports
 from hubspread.jobs.price_history import price_history_publish
+from hubspread.jobs.price_versions import price_version_history, prices_as_of
 from hubspread.jobs.research import STUDIES, research_run
 from hubspread.sources.schemas import SCHEMAS, SchemaError
-from tests.builders import NAN, at, on, rows_of, tables
+from tests.builders import NAN, at, deliver, make_unreadable, on, rows_of, tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.stops import Stop, stop_before_publishing
 
@@ -84,6 +86,12 @@ def test_batches_may_come_out_of_order_or_grow(spark, tmp_path):
     assert rows_of(current) == CURRENT
 
 
+def test_a_different_delivery_of_the_same_size_and_load_time_is_applied(spark, tmp_path):
+    for loads in (LOADS[:1], LOADS[1:2]):
+        current = price_corrections_upsert(spark, tables(spark, prices=loads), str(tmp_path))
+    assert rows_of(current) == LOADS[:2]
+
+
 def test_a_refresh_restates_touched_months_and_the_totals_after_them(spark, tmp_path):
     january, march, late = at("2022-01-05"), at("2022-03-05"), at("2022-08-13")
     prices = [(1, january, 30.0, january), (2, january, 20.0, january), (1, march, 9.0, march), (2, march, 8.0, march)]
@@ -102,11 +110,83 @@ def test_a_refresh_restates_touched_months_and_the_totals_after_them(spark, tmp_
     stored = files_in(tmp_path)
     assert (refresh(), files_in(tmp_path)) == (refreshed, stored)
 
-    # The rest of the last load turns up together with a newer one.
-    prices += [(2, march, 0.0, late), (1, january, 40.0, late + timedelta(days=1))]
+    # The rest of the last load turns up by itself, and then a newer one.
+    prices.append((2, march, 0.0, late))
+    assert [total for *_, total in refresh()] == [5.0, None, 10.0]
+    prices.append((1, january, 40.0, late + timedelta(days=1)))
     assert [total for *_, total in refresh()] == [10.0, None, 15.0]
 
 
+LATE = at("2022-08-13")
+CURVES = [(1, "NODE", "DAM", 60), (2, "NODE", "RTM", 15)]
+HISTORY = [(1, JUNE, 30.0, JUNE), (2, JUNE, 20.0, JUNE), (2, JUNE, 30.0, LATE), (3, JUNE, 50.0, JUNE)]
+CORRECTION = [(2, JUNE, 100.0, LATE)]
+INCREMENTAL_JOBS = {
+    price_corrections_upsert: [HISTORY[0], CORRECTION[0], HISTORY[3]],
+    dart_incremental_refresh: [("NODE", on("2021-06-30"), 1, -20.0, -20.0)],
+}
+
+
+@pytest.mark.parametrize("job", INCREMENTAL_JOBS)
+def test_an_incremental_job_reads_only_new_files_and_refuses_faulty_ones(spark, tmp_path, job):
+    source, output = tmp_path / "the input", tmp_path / "output"
+    deliver(source, "price_curves", "all", CURVES)
+    old_files = [deliver(source, "prices", "a", HISTORY[:2]), deliver(source, "prices", "z", HISTORY[2:])]
+    job(spark, source, str(output))
+    stored = files_in(output)
+    for path in old_files:
+        make_unreadable(path)
+    job(spark, source, str(output))
+    deliver(source, "prices", "new", CORRECTION, value="price")
+    with pytest.raises(SchemaError, match="prices lacks the column value"):
+        job(spark, source, str(output))
+    assert files_in(output) == stored
+
+    deliver(source, "prices", "new", CORRECTION)
+    assert rows_of(job(spark, source, str(output))) == INCREMENTAL_JOBS[job]
+
+
+def test_a_refresh_counts_nothing_twice_after_a_stop_or_a_rewrite_of_its_input(spark, tmp_path):
+    def mean_dart() -> float:
+        return dart_incremental_refresh(spark, tmp_path, str(tmp_path / "output")).first().mean_dart
+
+    deliver(tmp_path, "price_curves", "all", CURVES)
+    deliver(tmp_path, "prices", "year=2021/all", HISTORY)
+    with pytest.raises(Stop), stop_before_publishing("monthly_dart_sums/manifests/0000000003"):
+        mean_dart()
+    assert mean_dart() == 5.0
+    deliver(tmp_path, "prices", "year=2021/all", HISTORY + CORRECTION)
+    assert mean_dart() == -20.0
+    deliver(tmp_path, "price_curves", "added", [(3, "NODE", "DAM", 60)])
+    assert mean_dart() == -10.0
+
+
+def test_versions_open_only_on_a_change_and_give_the_prices_of_any_time(spark, tmp_path):
+    days = [JUNE + timedelta(days=20 * number) for number in range(6)]
+    loads = [(1, JUNE, value, day) for value, day in zip([10.0, 10.0, 12.0, 10.0, None, NAN], days)]
+    source = tables(spark, prices=[*loads, loads[0], (1, JUNE, 11.0, days[2]), (1, JUNE, None, days[2])])
+    for _ in range(2):
+        versions = price_version_history(spark, source, str(tmp_path))
+    assert [row[2:] for row in rows_of(versions)] == [
+        (1, 10.0, days[0], days[2]),
+        (2, 12.0, days[2], days[3]),
+        (3, 10.0, days[3], days[4]),
+        (4, None, days[4], None),
+    ]
+    stood = [rows_of(prices_as_of(spark, str(tmp_path), moment)) for moment in (DECEMBER, days[1], days[2], LATE)]
+    assert stood == [[], [loads[0]], [loads[2]], [loads[4]]]
+
+
+def test_the_audit_finds_one_faulty_file_among_many_and_stores_nothing(spark, tmp_path):
+    for table in SCHEMAS:
+        deliver(tmp_path, table, "a", [])
+    for number in range(20):
+        deliver(tmp_path, "series", f"b{number}", [], **({"value": "mw"} if number == 11 else {}))
+    with pytest.raises(SchemaError, match=r"series lacks the column value \(in .*b11"):
+        input_schema_audit(spark, tmp_path, str(tmp_path / "output"))
+    assert not (tmp_path / "output").exists()
+
+
 def test_outage_files_keep_the_latest_postings_and_quarantine_bad_lines(spark, tmp_path):
     def line(ending: object, mw: object, loaded: str = "09:00:00") -> str:
         return f"2021-11-07,{ending},{mw},{'1,' * 11}2021-11-06 {loaded}"

@@ -28,6 +28,9 @@ HUB_PATTERN = "HB_%"
 LAKE_HUBS = {"p1hou": "HB_Houston", "p2nor": "HB_North", "p3sou": "HB_South", "p4wes": "HB_West"}
 LAKE_WIND_REGIONS = {"w1nor": "HB_North", "w2sou": "HB_South", "w3wes": "HB_West", "w4tot": "Total"}
 
+# The benchmark curve of each lake feed: the north hub for prices, the system total for output.
+LAKE_BENCHMARKS = {"settlement": "p2nor", "wind_actual": "w4tot", "wind_forecast": "w4tot", "solar_forecast": "s1tot"}
+
 # Series ids of the temperature forecasts, by weather zone.
 TEMPERATURE_FORECASTS = {
     1: "coast",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hubspread.functions.market_time import is_weekend, month_start, weekday_name
 from hubspread.operators.resample import DAY, fill_periods
-from hubspread.operators.reshape import ladder
+from hubspread.operators.reshape import ladder, latest
 from hubspread.plans.forwards.gas import nearby_rungs
 from hubspread.plans.forwards.quotes import named_quotes
 from hubspread.sources.tables import Source
@@ -17,6 +17,7 @@ _SKETCH_LOG_SIZE = 14
 
 _LONG_WEEKEND_DAYS = 4
 _TRADING_DAYS_PER_YEAR = 252
+_PRICE_NOISE = 1e-6
 
 
 def contract_calendar_spreads(spark: SparkSession, source: Source) -> DataFrame:
@@ -81,6 +82,47 @@ def contract_volatility(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def contract_value_at_risk(
+    spark: SparkSession, source: Source, *, confidence_percent: int = 95, history: int = 250, min_history: int = 20
+) -> DataFrame:
+    """Each day's loss on a short position in every contract, against the risk that its earlier losses implied.
+
+    A loss is the mean price rise since the contract's previous priced date, over the strips priced on both.
+    `value_at_risk` is the least and `expected_shortfall` the mean of the worst of the last `history` losses. They
+    and `breach` are null until there are `min_history` of those.
+    """
+    prices = (
+        named_quotes(spark, source, ["contract"])
+        .dropna(subset=["strip", "settlement_price"])
+        .groupBy("contract", "strip", "trade_date")
+        .agg(F.avg("settlement_price").alias("price"))
+    )
+    in_strip = Window.partitionBy("contract", "strip").orderBy("trade_date")
+    rises = prices.withColumns(
+        {"since": F.lag("trade_date").over(in_strip), "rise": F.col("price") - F.lag("price").over(in_strip)}
+    )
+    # Of the dates on which a day's strips were last priced, only the latest can be the contract's previous one.
+    by_gap = rises.groupBy("contract", "trade_date", "since").agg(F.avg("rise").alias("loss"))
+    in_contract = Window.partitionBy("contract").orderBy("trade_date")
+    losses = (
+        latest(by_gap, ["contract", "trade_date"], ["since", "loss"])
+        .withColumn("previous", F.lag("trade_date").over(in_contract))
+        .where(F.col("since") == F.col("previous"))
+        .withColumn("past", F.sort_array(F.collect_list("loss").over(in_contract.rowsBetween(-history, -1)), asc=False))
+    )
+    tail_size = F.ceil(F.size("past") * (100 - confidence_percent) / 100).cast("int")
+    worst = F.when(F.size("past") >= min_history, F.slice("past", 1, tail_size))
+    return losses.select(
+        "contract",
+        "trade_date",
+        "loss",
+        F.size("past").cast("long").alias("history_days"),
+        F.array_min(worst).alias("value_at_risk"),
+        F.try_divide(F.aggregate(worst, F.lit(0.0), lambda a, b: a + b), tail_size).alias("expected_shortfall"),
+        (F.col("loss") - F.array_min(worst) > _PRICE_NOISE).alias("breach"),
+    )
+
+
 def contract_missing_trade_days(spark: SparkSession, source: Source) -> DataFrame:
     """The days within each contract's history on which it has no quote, with weekends told apart."""
     quoted = named_quotes(spark, source, ["contract"]).groupBy("contract", F.col("trade_date").alias("day")).count()

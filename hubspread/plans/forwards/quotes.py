@@ -59,7 +59,7 @@ def quotes_of(
     return with_names(quotes, read_table(spark, source, "forward_lookups"), kinds) if kinds else quotes
 
 
-def named_quotes(spark: SparkSession, source: Source, kinds: Sequence[str], **names: str) -> DataFrame:
+def named_quotes(spark: SparkSession, source: Source, kinds: Sequence[str], **names: str | Sequence[str]) -> DataFrame:
     """The quotes of the curves with the given `names`, if they have names of all `kinds`, with those names."""
     quotes = quotes_of(spark, source, select_curves(spark, source, **names), kinds)
     return quotes.dropna(subset=list(kinds))

@@ -11,9 +11,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hubspread.functions.market_time import ON_PEAK_HOURS
-from hubspread.operators.windows import running_total, so_far
+from hubspread.functions.market_time import ON_PEAK_HOURS, calendar_days
+from hubspread.market import WEEKDAY_POWER, WEEKEND_POWER
+from hubspread.operators.resample import DAY, fill_periods
+from hubspread.operators.windows import rows_ahead, running_total, so_far
 from hubspread.plans.forwards.power import STUDY_DATE, WEEKEND_LEAD_DAYS, forwards_at_leads
+from hubspread.plans.forwards.quotes import named_quotes
 from hubspread.plans.spot.hubs import on_peak_daily
 from hubspread.sources.tables import Source
 
@@ -115,6 +118,40 @@ def strategy_lead_sweep(
     )
 
 
+def strategy_mark_to_market(
+    spark: SparkSession, source: Source, *, strategy: Strategy = DEFAULT_STRATEGY, on_peak: DataFrame | None = None
+) -> DataFrame:
+    """The forward leg's open positions, its unrealised and realised profit and its margin flow on every day.
+
+    A position is open from its quote date until the day before delivery, and is marked at its strip's latest price.
+    The flows are the cash received or, if negative, paid; they add up to the leg's total profit.
+    """
+    positions = _margins(spark, source, strategy, [strategy.lead_days], on_peak)
+    marks = (
+        named_quotes(spark, source, ["contract"], contract=[WEEKDAY_POWER, WEEKEND_POWER])
+        .where(F.datediff("strip", "trade_date").between(0, max(strategy.lead_days, strategy.weekend_lead_days)))
+        .dropna(subset="settlement_price")
+        .groupBy("contract", F.col("strip").alias("delivery_date"), "trade_date")
+        .agg(F.avg("settlement_price").alias("mark"))
+    )
+    next_mark = rows_ahead("trade_date", 1, "trade_date", ["contract", "delivery_date"])
+    valued = (
+        positions.join(marks, ["contract", "delivery_date"])
+        .where(F.col("trade_date") >= F.col("quote_date"))
+        .withColumn("marked_until", F.coalesce(F.date_sub(next_mark, 1), "delivery_date"))
+        .withColumn("day", calendar_days("trade_date", "marked_until"))
+    )
+    sold_mwh, is_open = -strategy.futures_volume * len(ON_PEAK_HOURS), F.col("day") < F.col("delivery_date")
+    days = valued.groupBy("day").agg(
+        F.count_if(is_open).alias("open_positions"),
+        F.sum(F.when(is_open, sold_mwh * (F.col("forward_price") - F.col("mark")))).alias("unrealised_pnl"),
+        F.sum(F.when(~is_open, sold_mwh * F.col("spread"))).alias("delivered_pnl"),
+    )
+    revaluation = F.coalesce(F.col("unrealised_pnl") - rows_ahead("unrealised_pnl", -1, "day"), F.lit(0.0))
+    flows = {"realised_pnl": running_total("delivered_pnl", "day"), "margin_flow": revaluation + F.col("delivered_pnl")}
+    return fill_periods(days, DAY).fillna(0).withColumns(flows).drop("delivered_pnl").orderBy("day")
+
+
 def _margins(
     spark: SparkSession, source: Source, strategy: Strategy, leads: Sequence[int], on_peak: DataFrame | None
 ) -> DataFrame:

@@ -1,24 +1,39 @@
 """Hand-computed cases for the market's rules and for the queries' parameters."""
 
+import math
 from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from hubspread.jobs.exports import power_curve_extract
+from hubspread.plans.forwards.contracts import contract_value_at_risk, contract_volatility
 from hubspread.plans.forwards.gas import gas_forward_curve
 from hubspread.plans.forwards.power import forward_at_lead, term_structure
-from hubspread.plans.forwards.views import expiry_calendar
+from hubspread.plans.forwards.views import expiry_calendar, heat_rate_curves, power_settlements, quote_listing
+from hubspread.plans.fundamentals.views import series_by_month_and_year
+from hubspread.plans.nodes.backtest import node_walk_forward_backtest
+from hubspread.plans.nodes.capture import node_capture_prices
+from hubspread.plans.spot.curves import price_spike_episodes
 from hubspread.plans.spot.hubs import dart_spread
-from hubspread.plans.studies.strategy import Strategy, custom_allocation_pnl, forward_short_pnl, strategy_lead_sweep
-from tests.builders import at, frame, on, rows_of, tables
+from hubspread.plans.studies.basis import forward_ladder
+from hubspread.plans.studies.generation import spark_spread_daily
+from hubspread.plans.studies.strategy import (
+    Strategy,
+    custom_allocation_pnl,
+    forward_short_pnl,
+    strategy_lead_sweep,
+    strategy_mark_to_market,
+)
+from tests.builders import NAN, at, deliver, frame, on, rows_of, tables
 
 LOADED = at("2023-01-01")
 
 
 def power_quotes(spark, quotes: list[tuple[str, date, int, float | None]]):
     """A source from (contract, strip, lead in days, price)."""
-    ids = {"END": 1, "NED": 2}
+    ids = {"END": 1, "NED": 2, "XPR": 3}
     return tables(
         spark,
         forward_lookups=[(number, "contract", name) for name, number in ids.items()],
@@ -77,10 +92,96 @@ def test_the_second_window_counts_from_the_first_snapshot(spark):
 def test_sorted_listings_arrive_in_order(spark, odd_tables):
     gas = gas_forward_curve(spark, odd_tables).select("commodity", "strip", "contract", "trade_date")
     assert [tuple(row) for row in gas.collect()] == rows_of(gas)
+    order = ("exchange", "product", "hub", "commodity", "strip", "contract", "trade_date")
+    listing = quote_listing(spark, odd_tables).select(*order)
+    assert [tuple(row) for row in listing.collect()] == rows_of(listing)
     expiries = [row.expiration_date or date.max for row in expiry_calendar(spark, odd_tables).collect()]
     assert expiries == sorted(expiries) and expiries[-1] == date.max
 
 
+def test_views_cover_all_history_unless_given_a_date(spark):
+    strip = on("2015-06-15")
+    source = power_quotes(spark, [*(("END", strip, lead, 1.0) for lead in (14, 7, 0)), ("XPR", strip, 20, 9.0)])
+    for view, rows in {forward_ladder: 1, heat_rate_curves: 1, power_settlements: 3, power_curve_extract: 3}.items():
+        assert (view(spark, source).count(), view(spark, source, traded_after=strip).count()) == (rows, 0)
+
+
+def test_the_years_of_a_seasonal_table_come_from_the_data_unless_named(spark):
+    source = tables(spark, series=[(1, at("2015-03-01"), 1.0, LOADED), (2, at("2024-04-01"), 2.0, LOADED)])
+    table = series_by_month_and_year(spark, source)
+    assert (table.columns[2:], rows_of(table)) == (["y2015", "y2024"], [(1, 3, 1.0, None), (2, 4, None, 2.0)])
+    assert rows_of(series_by_month_and_year(spark, source, years=[2024])) == [(2, 4, 2.0)]
+    assert rows_of(series_by_month_and_year(spark, tables(spark))) == []
+
+
+def test_nan_is_never_a_spike(spark, tmp_path):
+    deliver(tmp_path, "price_curves", "all", [(1, "A", "RTM", 15), (2, "B", "RTM", 15)])
+    deliver(tmp_path, "prices", "all", [(1, LOADED, NAN, LOADED), (2, LOADED, 200.0, LOADED)])
+    assert rows_of(price_spike_episodes(spark, tmp_path), "curve_id", "peak_price") == [(2, 200.0)]
+
+
+def test_volatility_skips_returns_across_long_gaps(spark):
+    prices = {20: 10.0, 19: 20.0, 15: 10.0, 10: 500.0}
+    source = power_quotes(spark, [("END", on("2021-06-30"), lead, price) for lead, price in prices.items()])
+    assert rows_of(contract_volatility(spark, source)) == [("END", 0, 2, pytest.approx(math.log(2) * math.sqrt(504)))]
+
+
+def test_capture_prices_weigh_hours_by_output(spark):
+    night, noon = at("2021-06-01 03:00"), at("2021-06-01 12:00")
+    wind, solar = 22, 106
+    output = [(wind, night, 300.0), (wind, noon, 100.0), (solar, night, 0.0), (solar, noon, 80.0)]
+    source = tables(
+        spark,
+        price_curves=[(1, "NODE", "RTM", 15)],
+        prices=[(1, night, 10.0, LOADED), (1, noon, 50.0, LOADED)],
+        series=[(*row, LOADED) for row in output],
+    )
+    assert rows_of(node_capture_prices(spark, source)) == [("NODE", on("2021-06-30"), 2, 30, 20, 50, 2 / 3, 5 / 3)]
+
+
+def test_the_spark_spread_is_power_less_the_gas_burnt(spark):
+    days = [on(f"2021-06-0{day}") for day in (1, 2, 3)]
+    on_peak = frame(spark, "day date, north_da double", zip(days, [40.0, 10.0, None]))
+    fuel = frame(spark, "trade_date date, gas_price double, hr double", zip(days, [4.0, 0.0, 4.0], [9.0] * 3))
+    spreads = spark_spread_daily(spark, {}, plant_heat_rate=8.0, on_peak=on_peak, fuel=fuel)
+    assert rows_of(spreads, "spark_spread", "implied_hr", "hr_premium") == [(8.0, 10.0, 1.0), (10.0, None, None)]
+
+
+def test_value_at_risk_compares_each_loss_with_the_worst_earlier_ones(spark):
+    prices = [10.0, 13.0, 12.0, 14.0, 19.0, 20.0]
+    quotes = [("END", on("2021-06-30"), 20 - day, price) for day, price in enumerate(prices)]
+    quotes += [("END", on("2021-07-30"), 50, 1.0), ("END", on("2021-07-30"), 48, 900.0)]
+    risk = contract_value_at_risk(spark, power_quotes(spark, quotes), confidence_percent=50, history=3, min_history=3)
+    assert [row[2:] for row in rows_of(risk)] == [
+        (3.0, 0, None, None, None),
+        (-1.0, 1, None, None, None),
+        (2.0, 2, None, None, None),
+        (5.0, 3, 2.0, 2.5, True),
+        (1.0, 3, 2.0, 3.5, False),
+    ]
+
+
+def test_a_backtest_sees_only_loads_before_the_deadline_and_settles_on_all(spark):
+    first, third, fourth = (at(f"2021-06-0{day} 05:00") for day in (1, 3, 4))
+    prices = [(1, first, 30.0, first), (2, first, 20.0, first), (2, first, 60.0, at("2021-06-02 10:00"))]
+    prices += [(curve_id, time, 10.0 - curve_id, LOADED) for curve_id in (1, 2) for time in (third, fourth)]
+    source = tables(spark, prices=prices, price_curves=[(1, "NODE", "DAM", 60), (2, "NODE", "RTM", 15)])
+
+    def days(**options):
+        return [row[2:] for row in rows_of(node_walk_forward_backtest(spark, source, **options))]
+
+    assert days() == [(0, None, 0, 0.0, 0.0), (1, 10.0, -1, 1.0, 1.0), (1, -10.0, 1, -1.0, 0.0)]
+    assert days(deadline_hours=13.0, lookback_days=2)[1:] == [(1, -10.0, 1, -1.0, -1.0), (0, None, 0, 0.0, -1.0)]
+
+
+def test_margin_flows_follow_the_marks_and_add_up_to_the_profit(spark):
+    delivery = on("2021-06-10")
+    source = power_quotes(spark, [("END", delivery, *quote) for quote in ((3, 40.0), (2, None), (1, 45.0), (0, 99.0))])
+    on_peak = frame(spark, "day date, north_da double, north_dart double", [(delivery, 30.0, 1.0)])
+    marked = strategy_mark_to_market(spark, source, strategy=Strategy(lead_days=3, futures_volume=-1), on_peak=on_peak)
+    assert [row[1:] for row in marked.collect()] == [(1, 0, 0, 0), (1, 0, 0, 0), (1, -80, 0, -80), (0, 0, 160, 240)]
+
+
 @pytest.fixture(scope="module")
 def run_strategy(spark):
     """Runs a strategy query on five days with a day-ahead price of 30, a DART of 1 and these spreads."""

@@ -1,6 +1,7 @@
 """Column helpers that the corpus operators share."""
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,11 @@ def restored(frame: DataFrame, *results: str) -> DataFrame:
     return frame.select(*(F.col(f"`{_ASIDE}{name.replace('`', '``')}`").alias(name) for name in kept), *results)
 
 
+def with_fields(frame: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
+    """Add or replace a column for each named field of `struct`, which meanwhile waits in the first of them."""
+    return frame.withColumn(names[0], struct).withColumns({name: F.col(names[0])[name] for name in names})
+
+
 def lower_ascii(text: str | Column) -> Column:
     """Lower-case A to Z and nothing else."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

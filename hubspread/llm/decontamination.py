@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubspread.llm.batches import SLICE_BYTES, Words, bounds_of, owners, ranges, split_words, text_slices, utf8
-from hubspread.llm.columns import restored, set_aside
+from hubspread.llm.columns import restored, set_aside, with_fields
 from hubspread.llm.fm_index import FMIndex
 from hubspread.llm.shared_files import SideTable
 
@@ -63,9 +63,7 @@ def find_contamination(
         for texts in text_slices(batches, shard_bytes):
             yield _search_shard(split_words(texts, _SEPARATORS), items, window_words)
 
-    # The findings wait in a column that is replaced anyway, so no name of the caller's can be in the way.
-    searched = docs.withColumn("spans", search_shards(utf8(text)))
-    return searched.withColumns({name: F.col("spans")[name] for name in _FINDINGS})
+    return with_fields(docs, search_shards(utf8(text)), list(_FINDINGS))
 
 
 def drop_contaminated(

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from hubspread.llm.batches import Words, bounds_of, extend_hash, owners, split_words, text_slices, utf8
 from hubspread.llm.block_sums import BLOCK_SCHEMA, key_hashes, sum_shards, to_blocks
+from hubspread.llm.columns import with_fields
 from hubspread.llm.hash_arrays import HashArrays
 from hubspread.llm.shared_files import is_mounted, qualified
 from hubspread.sources import files
@@ -134,8 +135,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text") -> Da
         for texts in text_slices(batches, _SLICE_BYTES):
             yield scorer.score(split_words(texts))
 
-    # The scores wait in a column that is replaced anyway, so no name of the caller's can be in the way.
-    return docs.withColumn("score", scores(utf8(text))).withColumns({name: F.col("score")[name] for name in _SCORES})
+    return with_fields(docs, scores(utf8(text)), list(_SCORES))
 
 
 class _Scorer:

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
+from pyspark.sql import SparkSession
 
 from hubspread.llm.batches import bounds_of, groups
 from hubspread.llm.shared_files import is_mounted, publish, resolve
@@ -21,10 +22,12 @@ _MAPPED_SHARDS = 8192
 
 @dataclass(frozen=True)
 class HashArrays:
-    """A table of `width` columns in `shards` files of a shared folder. Arrays of rows have one line per column."""
+    """A table of `width` columns in `shards` files of a shared folder. Arrays of rows have one line per column.
+
+    The folder's own name must be unique, because Spark keeps its copies of folders by name.
+    """
 
     folder: str
-    name: str
     shards: int
     width: int
     whole_hashes: bool = False
@@ -83,10 +86,10 @@ class HashArrays:
         return hashes if self.whole_hashes else hashes.astype(np.uint32)
 
     def _path(self, shard: int) -> str:
-        return f"{self.folder}/{self.name}-{shard:06d}.arrow"
+        return f"{self.folder}/{shard:06d}.arrow"
 
     def _mapped(self, shard: int) -> tuple[np.ndarray, ...]:
-        """Map a shard from a mounted folder, or else from the copy of it that `SparkContext.addFile` made."""
+        """Map a shard from a mounted folder, or else from the copy of it that `make_mappable` ordered."""
         path = self._path(shard)
         local = resolve(path)[1] if is_mounted(path) else SparkFiles.get("/".join(path.split("/")[-2:]))
         with pa.memory_map(local) as source:
@@ -94,6 +97,12 @@ class HashArrays:
         return *arrays, rows.reshape(-1, self.width)
 
 
+def make_mappable(spark: SparkSession, table: HashArrays) -> None:
+    """Let tasks read a complete table. Unless its folder is mounted, Spark has to copy it to every executor."""
+    if not is_mounted(table.folder):
+        spark.sparkContext.addFile(table.folder, recursive=True)
+
+
 def _high_half(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(32)).astype(np.uint32)
 

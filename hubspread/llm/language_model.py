@@ -15,6 +15,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 from hubspread.llm.batches import Words, bounds_of, extend_hash, owners, split_words, text_slices, utf8
 from hubspread.llm.block_sums import BLOCK_SCHEMA, key_hashes, sum_shards, to_blocks
 from hubspread.llm.columns import with_fields
-from hubspread.llm.hash_arrays import HashArrays
-from hubspread.llm.shared_files import is_mounted, qualified
+from hubspread.llm.hash_arrays import HashArrays, make_mappable
+from hubspread.llm.shared_files import qualified
 from hubspread.sources import files
 from hubspread.sources.workspace import new_folder
 
@@ -36,7 +37,6 @@ PSEUDO_COUNT = 0.5
 
 # Token ids. Words follow roughly by falling frequency, which makes blocks of ids compress well.
 _UNKNOWN, _START, _END, _FIRST_WORD = range(4)
-_SLICE_BYTES = 4 << 20
 # The discounts of counts 0, 1, 2 and more, where a corpus is too small to estimate them.
 _DEFAULT_DISCOUNTS = [0.0, 0.5, 1.0, 1.5]
 _SCORES = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double", "perplexity": "double"}
@@ -47,7 +47,9 @@ class LanguageModel:
     """Where a model's tables lie, the totals of its training texts, and the discounts of each order."""
 
     folder: str
+    version: str
     order: int
+    text_bytes_per_shard: int
     shards: int
     texts: int
     words: int = 0
@@ -59,7 +61,10 @@ class LanguageModel:
     def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
         """Return the model that `fit_language_model` completed in `folder`."""
         stored = json.loads(files.read_text(spark, f"{folder}/model.json"))
-        return cls(**stored | {"folder": qualified(spark, folder)})
+        model = cls(**stored | {"folder": qualified(spark, folder)})
+        for table in model.tables:
+            make_mappable(spark, table)
+        return model
 
     @property
     def tokens(self) -> int:
@@ -74,7 +79,7 @@ class LanguageModel:
     @property
     def vocabulary(self) -> HashArrays:
         """The id and the count of every word."""
-        return HashArrays(self.folder, "words", self.shards, 2, whole_hashes=True)
+        return HashArrays(f"{self.folder}/words-{self.version}", self.shards, 2, whole_hashes=True)
 
     def ngrams(self, length: int) -> HashArrays:
         """The count of every n-gram of this length. Below the model's order it is the continuation count.
@@ -82,7 +87,12 @@ class LanguageModel:
         Those shorter n-grams are also contexts, and have four more columns: the sum of the counts of their
         extensions, and how many of these have a count of one, two and more.
         """
-        return HashArrays(self.folder, f"{length}-grams", self.shards, 1 if length == self.order else 5)
+        return HashArrays(f"{self.folder}/{length}-grams-{self.version}", self.shards, 1 if length == self.order else 5)
+
+    @property
+    def tables(self) -> list[HashArrays]:
+        """The vocabulary, followed by the n-grams of each length."""
+        return [self.vocabulary, *map(self.ngrams, range(1, self.order + 1))]
 
 
 def fit_language_model(
@@ -96,21 +106,26 @@ def fit_language_model(
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and then an end. A null or empty text
     is just an end, and repeated rows count each time. Without any row, every text scores 0.
+
+    A task works on `text_bytes_per_shard` of text at a time, in some fifty times that much memory, and divides its
+    n-grams among all shards. For a large corpus, raise it as far as the workers' memory allows.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
     spark = docs.sparkSession
     folder = qualified(spark, folder or new_folder(spark, "language-model"))
-    file_system, location = files.locate(spark, folder)
-    if file_system.exists(location):
+    if files.exists(spark, folder):
         raise FileExistsError(f"{folder} exists")
-    file_system.mkdirs(location)
 
     texts = docs.select(utf8(text).alias("text"))
     count, size = texts.agg(F.count("*"), F.sum(F.length("text") + 1)).first()
-    model = LanguageModel(folder, order, math.ceil((size or 1) / text_bytes_per_shard), count)
+    shards = math.ceil((size or 1) / text_bytes_per_shard)
+    model = LanguageModel(folder, uuid4().hex, order, text_bytes_per_shard, shards, count)
     _store_vocabulary(texts, model)
+    make_mappable(spark, model.vocabulary)
     _store_ngrams(texts, model)
+    for table in model.tables[1:]:
+        make_mappable(spark, table)
     model = _with_statistics(spark, model)
     files.publish_text(spark, f"{folder}/model.json", json.dumps(asdict(model)))
     return model
@@ -126,13 +141,11 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text") -> Da
     All unknown words share one class. A null or empty text is just an end. Every row is kept, repeated or not, an
     empty table stays empty, and columns of the same names are replaced.
     """
-    if not is_mounted(model.folder):
-        docs.sparkSession.sparkContext.addFile(model.folder, recursive=True)
 
     @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in _SCORES.items()))
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = _Scorer(model)
-        for texts in text_slices(batches, _SLICE_BYTES):
+        for texts in text_slices(batches, model.text_bytes_per_shard):
             yield scorer.score(split_words(texts))
 
     return with_fields(docs, scores(utf8(text)), list(_SCORES))
@@ -141,8 +154,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text") -> Da
 class _Scorer:
     def __init__(self, model: LanguageModel) -> None:
         self._model = model
-        self._look_up_words = model.vocabulary.reader()
-        self._look_up_ngrams = [model.ngrams(length).reader() for length in range(1, model.order + 1)]
+        self._look_up_words, *self._look_up_ngrams = (table.reader() for table in model.tables)
 
     def score(self, words: Words) -> pa.StructArray:
         model = self._model
@@ -192,7 +204,7 @@ def _store_vocabulary(texts: DataFrame, model: LanguageModel) -> None:
     table = model.vocabulary
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in _word_slices(batches):
+        for words in _word_slices(batches, model):
             yield to_blocks(np.vstack([_word_keys(words), np.bincount(words.codes)]), 1, table.shard_of)
 
     def number_words(shard: int, hashes: np.ndarray, rows: np.ndarray) -> list[pa.RecordBatch]:
@@ -206,7 +218,7 @@ def _store_vocabulary(texts: DataFrame, model: LanguageModel) -> None:
 def _store_ngrams(texts: DataFrame, model: LanguageModel) -> None:
     def count_longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         look_up = model.vocabulary.reader()
-        for words in _word_slices(batches):
+        for words in _word_slices(batches, model):
             tokens = _padded(look_up(key_hashes(_word_keys(words)))[0], words, model.order)
             ngrams = np.lib.stride_tricks.sliding_window_view(tokens, model.order).T
             rows = np.vstack([ngrams, np.ones_like(ngrams[0])]).compress(ngrams[-1] != _START, axis=1)
@@ -239,8 +251,8 @@ def _with_statistics(spark: SparkSession, model: LanguageModel) -> LanguageModel
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
-            for length in range(model.order + 1):
-                rows, entries = (model.ngrams(length) if length else model.vocabulary).tally(shard)
+            for length, table in enumerate(model.tables):
+                rows, entries = table.tally(shard)
                 counts = rows[0 if length else 1].astype(np.int64)
                 yield pa.record_batch([np.full(len(counts), length), counts, entries], names=["length", "n", "entries"])
 
@@ -267,8 +279,8 @@ def _discounts(with_count: list[int]) -> list[float]:
     return [0.0, *estimates] if min(estimates) > 0 else _DEFAULT_DISCOUNTS
 
 
-def _word_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
-    return map(split_words, text_slices((batch["text"] for batch in batches), _SLICE_BYTES))
+def _word_slices(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[Words]:
+    return map(split_words, text_slices((batch["text"] for batch in batches), model.text_bytes_per_shard))
 
 
 def _run(plan: DataFrame) -> None:

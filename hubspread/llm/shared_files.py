@@ -37,6 +37,7 @@ def resolve(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
 def publish(path: str, batch: pa.RecordBatch) -> None:
     """Write an Arrow file from a task. It appears whole, so retried and speculative attempts do no harm."""
     file_system, location = resolve(path)
+    file_system.create_dir(location.rpartition("/")[0])
     draft = f"{location}.{uuid4().hex}.draft"
     with file_system.open_output_stream(draft) as stream, pa.ipc.new_file(stream, batch.schema) as writer:
         writer.write_batch(batch)

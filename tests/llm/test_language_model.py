@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from hubspread.llm import hash_arrays, shared_files
 from hubspread.llm.corpus import read_corpus
 from hubspread.llm.hash_arrays import HashArrays
 from hubspread.llm.language_model import LanguageModel, fit_language_model, score_texts
@@ -102,6 +103,14 @@ def test_a_stored_model_prefers_the_learnt_word_order_and_is_never_overwritten(s
         fit_language_model(docs, folder)
 
 
+def test_a_model_in_a_store_that_is_not_mounted_is_copied_to_the_executors(spark, monkeypatch):
+    for module in (hash_arrays, shared_files):
+        monkeypatch.setattr(module, "is_mounted", lambda path: False)
+    texts = [prose(1), prose(2)]
+    model = fit_language_model(documents(spark, texts[:1]))
+    assert_textbook_scores(score_texts(documents(spark, texts), model), TextbookModel(texts[:1], 3), texts)
+
+
 @pytest.mark.parametrize("copies", [0, 3])
 def test_no_training_rows_repeated_rows_null_keys_and_clashing_names(spark, copies):
     docs = with_clashes(frame(spark, "doc_id long, text string", [(None, "hi")] * copies), ["score", "n_tokens"])
@@ -115,7 +124,7 @@ def test_no_training_rows_repeated_rows_null_keys_and_clashing_names(spark, copi
 @pytest.mark.parametrize("size", [0, 1, 20_000])
 def test_hash_arrays_return_stored_rows_and_zeros_for_others(tmp_path, size, whole_hashes):
     rng = np.random.default_rng(size)
-    table = HashArrays(f"file:{tmp_path}", "rows", 3, 2, whole_hashes)
+    table = HashArrays(f"file:{tmp_path}/rows", 3, 2, whole_hashes)
     hashes, strangers = rng.integers(0, 2**64, size, np.uint64), rng.integers(0, 2**64, 5_000, np.uint64)
     rows = np.stack([rng.integers(1, 4, size), rng.integers(0, 2**40, size)])
     for shard in range(table.shards):

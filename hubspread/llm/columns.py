@@ -11,14 +11,15 @@ _ASIDE = "input:"
 
 def set_aside(frame: DataFrame, **working: Column) -> DataFrame:
     """Add an operator's `working` columns, and rename all others so that none of its names can clash with them."""
-    return frame.select("*", *working.values()).toDF(*(_ASIDE + name for name in frame.columns), *working)
+    aside = [f"{_ASIDE}{number}:{name}" for number, name in enumerate(frame.columns)]
+    return frame.select("*", *working.values()).toDF(*aside, *working)
 
 
 def restored(frame: DataFrame, *results: str) -> DataFrame:
     """Return the columns that were set aside, followed by the `results`, which replace any of the same names."""
-    names = [name.removeprefix(_ASIDE) for name in frame.columns if name.startswith(_ASIDE)]
-    kept = [name for name in names if name.lower() not in results]
-    return frame.select(*(F.col(f"`{_ASIDE}{name.replace('`', '``')}`").alias(name) for name in kept), *results)
+    names = {aside.replace("`", "``"): aside.split(":", 2)[2] for aside in frame.columns if aside.startswith(_ASIDE)}
+    kept = [F.col(f"`{aside}`").alias(name) for aside, name in names.items() if name.lower() not in results]
+    return frame.select(*kept, *results)
 
 
 def with_fields(frame: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:

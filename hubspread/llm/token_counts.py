@@ -107,14 +107,17 @@ def count_tokens(
     ).withColumns({"tokenizer_digest": F.lit(tokenizer.digest), "content_digest": F.unhex(F.sha2("content", 256))})
     digests = materialize(texts.drop("content"), "text-digests")
 
-    wanted = digests.select(*_DIGESTS).distinct()
+    wanted = digests.groupBy(_DIGESTS).agg(F.min("key").alias("key"))
     looked_up = wanted.join(_read_cache(spark, folder), _DIGESTS, "left").dropDuplicates(_DIGESTS)
     looked_up = materialize(looked_up, "cache-lookups")
-    counts = looked_up.where(F.isnotnull("n_tokens"))
+    counts = looked_up.where(F.isnotnull("n_tokens")).drop("key")
     # Stored apart, the misses have a known size. If they are few, Spark filters the scan with them before it shuffles.
-    misses = materialize(looked_up.where(F.isnull("n_tokens")).select("content_digest"), "cache-misses")
-    if not misses.isEmpty():
-        distinct = texts.select(*_DIGESTS, "content").dropDuplicates(["content_digest"])
+    misses = materialize(looked_up.where(F.isnull("n_tokens")).select("content_digest", "key"), "cache-misses")
+    missing, least, greatest = misses.agg(F.count("*"), F.min("key"), F.max("key")).first()
+    if missing:
+        # However many they are, new documents tend to have adjoining keys, and then the scan skips the old files.
+        in_range = texts.where(F.isnull("key") | F.col("key").between(least, greatest))
+        distinct = in_range.select(*_DIGESTS, "content").dropDuplicates(["content_digest"])
         added = f"{folder}/{uuid4().hex}"
         _encoded(distinct.join(misses, "content_digest", "left_semi"), tokenizer).write.parquet(added)
         counts = counts.unionByName(_read_cache(spark, added))

@@ -7,6 +7,7 @@ from hubspread.functions.market_time import day_of
 from hubspread.market import DAY_AHEAD, NORTH_HUB
 from hubspread.operators.clustering import k_means
 from hubspread.operators.components import connected_components
+from hubspread.operators.neighbour_graph import approximate_neighbours
 from hubspread.operators.neighbours import nearest_neighbours
 from hubspread.plans.nodes.spreads import hourly_basis
 from hubspread.plans.spot.prices import curve_prices, in_market
@@ -29,10 +30,17 @@ def basis_profiles(spark: SparkSession, source: Source, hub: str) -> DataFrame:
 
 
 def node_nearest_neighbours(
-    spark: SparkSession, source: Source, *, hub: str = NORTH_HUB, neighbours: int = 5
+    spark: SparkSession, source: Source, *, hub: str = NORTH_HUB, neighbours: int = 5, recall: float = 0.95
 ) -> DataFrame:
-    """For every point, the points with the most similar daily basis profile. The search is exact."""
-    return nearest_neighbours(basis_profiles(spark, source, hub), "settlement_point", "profile", neighbours)
+    """For every point, the points with the most similar daily basis profile.
+
+    Distances are true ones, and about the share `recall` of the rows, or more, name one of the true nearest points.
+    At 1 the search is exact, which for many points comes close to comparing all pairs.
+    """
+    profiles = basis_profiles(spark, source, hub)
+    if recall == 1:
+        return nearest_neighbours(profiles, "settlement_point", "profile", neighbours)
+    return approximate_neighbours(profiles, "settlement_point", "profile", neighbours, recall).rows
 
 
 def node_shape_clusters(spark: SparkSession, source: Source, *, hub: str = NORTH_HUB, clusters: int = 4) -> DataFrame:

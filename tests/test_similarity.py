@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import DataFrame
 
 from hubspread.definitions import definition
-from hubspread.operators import neighbours
+from hubspread.operators import clustering, neighbours
 from hubspread.operators.clustering import k_means
 from hubspread.operators.components import connected_components
+from hubspread.operators.neighbour_graph import approximate_neighbours
 from hubspread.plans.nodes.similarity import node_nearest_neighbours, node_shape_clusters
 from tests.builders import frame, rows_of
 from tests.comparison import run_sql
@@ -60,10 +61,37 @@ def test_neighbours_are_exact_across_blocks_with_a_third_of_the_points_equal(spa
     assert_exact_neighbours(found, vectors, 5)
 
 
+def checked_search(spark, points: np.ndarray) -> int:
+    """Require five distinct neighbours each, true distances and a recall of 0.9; return the comparisons per point."""
+    rows = frame(spark, "point long, vector array<double>", enumerate(points))
+    search = approximate_neighbours(rows, "point", "vector", 5, block_size=250)
+    found = np.array(rows_of(search.rows)).reshape(-1, 5, 4)
+    assert found[:, :, :2].tolist() == [[[point, place] for place in range(1, 6)] for point in range(len(points))]
+    hits = []
+    for number in range(0, len(points), len(points) // 1000):
+        _, _, others, distances = found[number].T
+        true = np.linalg.norm(points - points[number], axis=1)
+        assert len({number, *others}) == 6 and np.allclose(distances, true[others.astype(int)])
+        hits.append(distances <= np.partition(true, 5)[5] + 1e-9)
+    assert np.mean(hits) >= 0.9
+    return search.comparisons_per_point
+
+
+def test_comparisons_per_point_grow_far_more_slowly_than_the_points(spark):
+    few, many = (checked_search(spark, np.random.default_rng(3).normal(size=(size, 24))) for size in (1_000, 10_000))
+    assert many < 3 * few
+
+
+def test_an_approximate_search_copes_with_a_third_of_the_points_equal_and_an_outlier(spark):
+    scattered = np.random.default_rng(4).normal(size=(665, 24))
+    checked_search(spark, np.concatenate([np.ones((334, 24)), scattered, [[1e6] * 24]]))
+
+
 @pytest.mark.parametrize("count", [1, 3])
 def test_few_points_have_all_the_others_as_neighbours(spark, count):
     vectors = named(np.eye(3)[:count])
     assert_exact_neighbours(neighbours.nearest_neighbours(as_frame(spark, vectors), "point", "vector", 5), vectors, 5)
+    assert_exact_neighbours(approximate_neighbours(as_frame(spark, vectors), "point", "vector", 5).rows, vectors, 5)
 
 
 def test_node_neighbours(spark, sample_tables, profiles):
@@ -87,6 +115,12 @@ def test_fewer_points_than_clusters_each_get_their_own(spark, count):
     assert_settled_clusters(k_means(as_frame(spark, vectors), "point", "vector", 4), vectors, count)
 
 
+def test_clusters_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        k_means(as_frame(spark, named(np.random.default_rng(4).normal(size=(300, 3)))), "point", "vector", 4)
+
+
 def test_components_follow_long_chains_in_any_order(spark):
     chain = np.random.default_rng(2).permutation(200).tolist()
     star = [(500, leaf) for leaf in range(400, 450)]

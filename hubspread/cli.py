@@ -15,7 +15,7 @@ from hubspread.plans.studies.strategy import Strategy
 from hubspread.session import build_session
 from hubspread.sources.schemas import SchemaError
 from hubspread.sources.sinks import write_extract, write_table
-from hubspread.sources.tables import check_tables, read_table, tables_in
+from hubspread.sources.tables import read_table
 from hubspread.streaming.base import FILES_PER_BATCH, read_stream
 from hubspread.streaming.prices import HourlyPrices, LatestMarks, NodeDart
 from hubspread.streaming.series import LoadErrorAlerts, SeriesObservations
@@ -28,7 +28,7 @@ STREAMS = {
     "load_error_alerts": LoadErrorAlerts,
 }
 
-# Keyword parameters with defaults of these types, and flags, become options of the same name.
+# Flags, optional dates and keyword parameters with defaults of these types become options of the same name.
 _PARSERS = {int: int, float: float, str: str, date: date.fromisoformat, Grain: grain_named}
 
 
@@ -60,7 +60,9 @@ def _parser() -> argparse.ArgumentParser:
     for options in _subcommands(stream, STREAMS, _run_stream):
         options.add_argument("landing", help="folder in which the Parquet files land")
         options.add_argument("--output", required=True, help="folder for the tables and the checkpoint")
-        options.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+        ending = options.add_mutually_exclusive_group()
+        ending.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+        ending.add_argument("--snapshot", metavar="NAME", help="once caught up, store the result as this plain table")
         options.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="default: %(default)s")
         if options.get_default("target") is NodeDart:
             options.add_argument("--source", required=True, help="folder that holds the price catalogue")
@@ -80,6 +82,8 @@ def _subcommands(
             flag = "--" + keyword.replace("_", "-")
             if isinstance(default, bool):
                 options.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+            elif default is None:
+                options.add_argument(flag, type=date.fromisoformat)
             else:
                 options.add_argument(flag, type=_PARSERS[type(default)], default=default, help="default: %(default)s")
         yield options
@@ -95,7 +99,8 @@ def _settable_defaults(target: Callable) -> dict[str, object]:
     defaults = {each.name: each.default for each in parameters if each.kind is each.KEYWORD_ONLY}
     if "strategy" in defaults:
         defaults |= dataclasses.asdict(defaults["strategy"])
-    return {name: value for name, value in defaults.items() if type(value) in (bool, *_PARSERS)}
+    optional_dates = {each.name: each.default for each in parameters if each.annotation == date | None}
+    return {name: value for name, value in defaults.items() if type(value) in (bool, *_PARSERS)} | optional_dates
 
 
 def _keywords(arguments: argparse.Namespace) -> dict[str, object]:
@@ -120,7 +125,6 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _call(spark: SparkSession, arguments: argparse.Namespace, *output_dir: str) -> DataFrame:
-    check_tables(spark, arguments.source, tables_in(spark, arguments.source))
     return arguments.target(spark, arguments.source, *output_dir, **_keywords(arguments))
 
 
@@ -128,5 +132,9 @@ def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     static = [read_table(spark, arguments.source, "price_curves")] if arguments.target is NodeDart else []
     job = arguments.target(spark, arguments.output, *static, **_keywords(arguments))
     stream = read_stream(spark, arguments.landing, job.input_table, arguments.files_per_batch)
-    trigger = {"processingTime": arguments.every} if arguments.every else {"availableNow": True}
-    job.start(stream, **trigger).awaitTermination()
+    if arguments.every:
+        job.start(stream, processingTime=arguments.every).awaitTermination()
+        return
+    result = job.catch_up(stream)
+    if arguments.snapshot:
+        write_table(result, arguments.output, arguments.snapshot)

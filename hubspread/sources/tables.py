@@ -52,11 +52,6 @@ def table_path(folder: str | os.PathLike, table: str) -> str:
     return f"{os.fspath(folder)}/{table}.parquet"
 
 
-def tables_in(spark: SparkSession, folder: str | os.PathLike) -> list[str]:
-    """Return the names of the input tables that a folder holds."""
-    return [table for table in SCHEMAS if files.exists(spark, table_path(folder, table))]
-
-
 def check_tables(spark: SparkSession, source: Source, tables: Iterable[str]) -> None:
     """Raise a `SchemaError` if any file of `tables` lacks a declared column or has it under another type."""
     for table in tables:

@@ -23,6 +23,11 @@ def test_a_query_without_an_output_is_shown(spark, odd_tables, capsys):
     assert "only showing top 2 rows" in capsys.readouterr().out
 
 
+def test_an_optional_date_is_an_option(spark, odd_tables, tmp_path):
+    main(["query", "power_settlements", odd_tables, "--output", str(tmp_path), "--traded-after", "2021-01-01"])
+    assert rows_of(spark.read.parquet(str(tmp_path / "power_settlements")), "trade_date")[0] > (on("2021-01-01"),)
+
+
 def test_a_job_stores_its_tables(spark, odd_tables, tmp_path):
     main(["job", "inventory_workbook_ingest", odd_tables, "--output", str(tmp_path)])
     assert sorted(table.name for table in tmp_path.glob("[!_]*")) == ["inventory", "rejected_workbooks"]
@@ -33,10 +38,10 @@ def test_a_stream_catches_up_and_stops(spark, odd_tables, tmp_path):
     hour = at("2021-06-09 12:00")
     prices = arrow_table(SCHEMAS["prices"], [(1, hour, 30.0, hour), (2, hour, 20.0, hour)])
     pq.write_table(prices, tmp_path / "landing/prices.parquet")
-    options = ["--source", odd_tables, "--output", str(tmp_path), "--grain", "day"]
+    options = ["--source", odd_tables, "--output", str(tmp_path), "--grain", "day", "--snapshot", "point_spreads"]
     main(["stream", "node_dart", str(tmp_path / "landing"), *options])
-    [partition] = tmp_path.glob("point_spreads/data/*/part=2021-06-09")
-    assert rows_of(spark.read.parquet(str(partition))) == [("HB_NORTH", hour, 30.0, 20.0, 10.0)]
+    assert [folder.name for folder in tmp_path.glob("price_sums/data/*/part=*")] == ["part=2021-06-09"]
+    assert rows_of(spark.read.parquet(str(tmp_path / "point_spreads"))) == [("HB_NORTH", hour, 30.0, 20.0, 10.0)]
 
 
 def test_a_table_with_the_wrong_columns_ends_the_run_with_a_plain_message(spark, odd_tables, tmp_path):

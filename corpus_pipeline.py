@@ -46,7 +46,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: Source) ->
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: Source) -> DataFrame:
     """Return each row's `doc_id`, `token_ids` and `n_tokens`, and in `round_trip` whether they decode to its text."""
     tokens = byte_bpe.read_ranks(tokenizer_file(RANK_FILE))
-    return byte_bpe.decode(byte_bpe.encode(docs, tokens), tokens).select(
+    return byte_bpe.round_trip(docs, tokens).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubspread.llm.batches import Memo, bounds_of, runs, text_slices, utf8
+from hubspread.llm.columns import with_fields
 
 # Pre-tokens: English contractions, runs of letters, digits or signs with one leading space, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,7 +33,8 @@ _CHARACTER_TO_BYTE = {character: byte for byte, character in enumerate(_BYTE_TO_
 
 # Values of the SentencePiece model format. It demands an unknown piece, which no mapped text can spell.
 _BPE_MODEL, _UNKNOWN_TYPE, _UNKNOWN_PIECE = 2, 2, "\N{REPLACEMENT CHARACTER}"
-_IDS_PER_SLICE = 1 << 20
+# Bytes or ids at a time. Pre-tokens are Python objects, which take some twenty times the space of their text.
+_SLICE_SIZE = 1 << 18
 
 
 def read_ranks(path: str | os.PathLike) -> list[bytes]:
@@ -66,22 +68,7 @@ def encode(docs: DataFrame, tokens: Sequence[bytes], text: str = "text", pattern
 
     @F.arrow_udf("array<int>")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        whole = {processor.id_to_piece(rank): [rank] for rank in range(processor.unk_id())}
-        pre_tokens = regex.compile(pattern).findall
-
-        def packed_ids(unseen: list[str]) -> Iterator[bytes]:
-            mapped = [_piece_of(pre_token.encode()) for pre_token in unseen]
-            merged = processor.encode(mapped, num_threads=1)
-            # A pre-token that is in the vocabulary is one token, even if no chain of merges leads to it.
-            return (array("i", ids).tobytes() for ids in map(whole.get, mapped, merged))
-
-        memo = Memo(packed_ids)
-        for texts in text_slices(batches):
-            split = [pre_tokens(text.decode(errors="replace"), concurrent=False) for text in texts]
-            packed = [b"".join(parts) for parts in memo.look_up(split)]
-            ids = np.frombuffer(b"".join(packed), np.int32)
-            yield pa.ListArray.from_arrays(bounds_of([len(part) // ids.itemsize for part in packed]), ids)
+        return _Codec(model).encode(batches, pattern)
 
     # The mark stops the optimizer from encoding again for each expression that uses the ids.
     return docs.withColumn("token_ids", encode_texts.asNondeterministic()(utf8(text)))
@@ -97,19 +84,60 @@ def decode(docs: DataFrame, tokens: Sequence[bytes], ids: str = "token_ids") ->
 
     @F.arrow_udf("binary")
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        spellings = pa.array([_bytes_of(processor.id_to_piece(rank)) for rank in range(processor.unk_id())])
+        codec = _Codec(model)
         for lists in batches:
-            lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-            for run in runs(lengths, _IDS_PER_SLICE):
-                flat = lists[run].flatten().fill_null(-1).to_numpy()
-                parts = spellings.take(pa.array(flat, mask=(flat < 0) | (flat >= len(spellings))))
-                spelled = pa.ListArray.from_arrays(bounds_of(lengths[run]), parts, mask=lists[run].is_null())
-                yield pc.binary_join(spelled, b"")
+            for run in runs(_lengths(lists), _SLICE_SIZE):
+                yield codec.decode(lists[run])
 
     return docs.withColumn("decoded", decode_ids(ids))
 
 
+def round_trip(docs: DataFrame, tokens: Sequence[bytes], text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """`encode` and then `decode` in one Python worker, which spares each task a second one and the ids a trip."""
+    model = serialise_model(tokens)
+
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _Codec(model)
+        for ids in codec.encode(batches, pattern):
+            yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["token_ids", "decoded"])
+
+    return with_fields(docs, there_and_back(utf8(text)), ["token_ids", "decoded"])
+
+
+class _Codec:
+    """A serialised model at work in a task."""
+
+    def __init__(self, model: bytes) -> None:
+        self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+        pieces = self._processor.id_to_piece(list(range(self._processor.unk_id())))
+        self._whole = {piece: (rank,) for rank, piece in enumerate(pieces)}
+        self._spellings = pa.array(map(_bytes_of, pieces))
+
+    def encode(self, batches: Iterator[pa.Array], pattern: str) -> Iterator[pa.ListArray]:
+        pre_tokens, memo = regex.compile(pattern).findall, Memo(self._packed_ids)
+        for texts in text_slices(batches, _SLICE_SIZE):
+            split = [pre_tokens(text.decode(errors="replace"), concurrent=False) for text in texts]
+            packed = [b"".join(parts) for parts in memo.look_up(split)]
+            ids = np.frombuffer(b"".join(packed), np.int32)
+            yield pa.ListArray.from_arrays(bounds_of([len(part) // ids.itemsize for part in packed]), ids)
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        parts = self._spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._spellings))))
+        return pc.binary_join(pa.ListArray.from_arrays(bounds_of(_lengths(lists)), parts, mask=lists.is_null()), b"")
+
+    def _packed_ids(self, pre_tokens: list[str]) -> Iterator[bytes]:
+        mapped = [_piece_of(pre_token.encode()) for pre_token in pre_tokens]
+        merged = self._processor.encode(mapped, num_threads=1)
+        # A pre-token that is in the vocabulary is one token, even if no chain of merges leads to it.
+        return (array("i", ids).tobytes() for ids in map(self._whole.get, mapped, merged))
+
+
+def _lengths(lists: pa.ListArray) -> np.ndarray:
+    return pc.list_value_length(lists).fill_null(0).to_numpy()
+
+
 def _piece_of(token: bytes) -> str:
     return token.decode("latin-1").translate(_BYTE_TO_CHARACTER)
 

@@ -56,7 +56,7 @@ def document_shards(spark: SparkSession, source: Source, shards: int = 8) -> Dat
 def byte_bpe_round_trip(spark: SparkSession, source: Source, tokenizer_dir: str | None = None) -> DataFrame:
     """The number and the digest of every document's token ids, and the digest of the bytes that they decode to."""
     tokens = byte_bpe.read_ranks(tokenizer_file(RANK_FILE, tokenizer_dir))
-    return byte_bpe.decode(byte_bpe.encode(read_corpus(spark, source, "documents"), tokens), tokens).select(
+    return byte_bpe.round_trip(read_corpus(spark, source, "documents"), tokens).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

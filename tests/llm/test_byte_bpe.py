@@ -29,6 +29,7 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, rank_file):
     texts = [*ODD_TEXTS, *scrambled, " ".join(f"a{character}  {character}!" for character in characters)]
     tokens = byte_bpe.read_ranks(tokenizer_file(rank_file))
     result = byte_bpe.decode(byte_bpe.encode(documents(spark, texts).coalesce(2), tokens), tokens)
+    assert plan_of(result).count("encode_texts") == 1
     encode = library_encoder(tokens)
     expected = [(number, encode(text or ""), (text or "").encode()) for number, text in enumerate(texts)]
     assert rows_of(result, "doc_id", "token_ids", "decoded") == expected
@@ -42,7 +43,7 @@ def test_digests_of_the_sample_documents(spark, sample_tables):
         digests = (hashlib.sha256(content.encode()).hexdigest() for content in (" ".join(map(str, ids)), text))
         expected.append((doc_id, len(ids), *digests))
     result = byte_bpe_round_trip(spark, sample_tables)
-    assert plan_of(result).count("encode_texts") == 1 and "Exchange" not in plan_of(result)
+    assert plan_of(result).count("there_and_back") == 1 and "Exchange" not in plan_of(result)
     assert rows_of(result) == expected
 
 
@@ -60,8 +61,9 @@ def test_ids_that_spell_nothing_decode_to_null(spark):
 @pytest.mark.parametrize("copies", [0, 3])
 def test_repeated_rows_null_keys_clashing_names_and_no_rows(spark, copies):
     docs = with_clashes(frame(spark, "doc_id long, text string", [(None, "hi")] * copies), ["token_ids", "decoded"])
-    result = byte_bpe.decode(byte_bpe.encode(docs, SINGLE_BYTES), SINGLE_BYTES)
-    assert rows_of(result, "doc_id", "row", "token_ids", "decoded") == [(None, "mine", [104, 105], b"hi")] * copies
+    in_two_steps = byte_bpe.decode(byte_bpe.encode(docs, SINGLE_BYTES), SINGLE_BYTES)
+    for result in (in_two_steps, byte_bpe.round_trip(docs, SINGLE_BYTES)):
+        assert rows_of(result, "doc_id", "row", "token_ids", "decoded") == [(None, "mine", [104, 105], b"hi")] * copies
 
 
 @pytest.mark.parametrize("ranks", [range(255), [*range(255), 300]], ids=["missing byte", "gap"])

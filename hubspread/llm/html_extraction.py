@@ -19,7 +19,7 @@ from hubspread.llm.html_page import Page
 from hubspread.operators.joins import broadcast_if_few
 from hubspread.sources.workspace import materialize, staged
 
-MIN_SHARE = 0.2
+MIN_SHARE = 0.1
 MIN_VOTES = 2
 
 _ELECTION = ["host", "generalised"]

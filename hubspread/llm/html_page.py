@@ -34,6 +34,7 @@ _ARTICLE_WORDS = set("article content entry main post story".split())
 _DESCRIPTION = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*|[-_]with[-_]\S*")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_UNFINISHED = re.compile(r"<[A-Za-z!/?]")
 # Numeric references too long for `int`, which stand for no character anyway.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 
@@ -77,7 +78,9 @@ class Page(HTMLParser):
         # Text with its element; None in the place of text ends a block.
         self._pieces: list[tuple[Element, str | None]] = []
         self.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BYTE ORDER MARK}")))
-        self.close()
+        # Browsers drop a tag or comment that never ends. The base class would retry at every `<`, in quadratic time.
+        if not _UNFINISHED.match(self.rawdata):
+            self.close()
         self._mark_menus()
         self._spread_furniture()
         self._score()

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hubspread.functions.market_time import day_of, is_on_peak, month_end
+from hubspread.functions.market_time import is_on_peak, month_end
 from hubspread.market import DAY_AHEAD, NORTH_HUB
 from hubspread.operators.resample import MONTH, period_means
 from hubspread.operators.reshape import month_by_year
@@ -16,20 +16,17 @@ from hubspread.sources.tables import Source
 
 def node_dart_daily(spark: SparkSession, source: Source) -> DataFrame:
     """Daily on-peak and off-peak prices and DART of every point, over the hours priced in both markets."""
-    hours = point_spreads(*price_tables(spark, source))
-    blocks = hours.groupBy(
-        "settlement_point", day_of("hour_start").alias("day"), is_on_peak("hour_start").alias("on_peak")
-    )
-    return blocks.agg(
+    hours = point_spreads(*price_tables(spark, source), by_day=True)
+    blocks = hours.groupBy("point_id", "settlement_point", "day", is_on_peak("hour_start").alias("on_peak")).agg(
         F.count("*").alias("hours"), F.avg("da_price").alias("da_price"), F.avg("rt_price").alias("rt_price")
-    ).withColumn("dart", F.col("da_price") - F.col("rt_price"))
+    )
+    return blocks.drop("point_id").withColumn("dart", F.col("da_price") - F.col("rt_price"))
 
 
 def node_cumulative_dart(spark: SparkSession, source: Source) -> DataFrame:
     """What one MW sold day-ahead in every hour earned at each point, per day and in total so far."""
-    hours = point_spreads(*price_tables(spark, source))
-    days = hours.groupBy("settlement_point", day_of("hour_start").alias("day"))
-    profits = days.agg(F.count("*").alias("hours"), F.sum("dart").alias("pnl"))
+    days = point_spreads(*price_tables(spark, source), by_day=True).groupBy("point_id", "settlement_point", "day")
+    profits = days.agg(F.count("*").alias("hours"), F.sum("dart").alias("pnl")).drop("point_id")
     return profits.withColumn("cumulative_pnl", running_total("pnl", "day", ["settlement_point"]))
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubspread.functions.columns import any_of
+from hubspread.functions.market_time import day_of
 from hubspread.market import DAY_AHEAD, REAL_TIME, SpotMarket
-from hubspread.operators.hourly import hourly_pivot
+from hubspread.operators.hourly import hourly_pivot, pivot_quarter_sums, quarter_sums
 from hubspread.operators.joins import join_catalogue, join_selection
 from hubspread.sources.tables import Source, read_table
 
@@ -48,24 +49,28 @@ def prices_at(spark: SparkSession, source: Source, points: Iterable[str], *marke
     return join_selection(prices, selection, "curve_id")
 
 
-def point_hours(prices: DataFrame, curves: DataFrame, markets: Sequence[SpotMarket]) -> DataFrame:
+def point_hours(prices: DataFrame, curves: DataFrame, markets: Sequence[SpotMarket], by_day: bool = False) -> DataFrame:
     """Hourly prices of every settlement point, as `da_price` and `rt_price`; its curves are pooled.
 
-    Points are shuffled under a number, their least curve id, and get their names back afterwards.
+    Points are shuffled under a number, their least curve id, and get their names back afterwards. With `by_day`
+    the rows keep that `point_id` and their `day`, and are partitioned by both, so daily figures need no shuffle.
     """
     point_id = F.min("curve_id").over(Window.partitionBy("settlement_point"))
     catalogue = point_curves(curves, markets).withColumn("point_id", point_id)
     names = catalogue.where(F.col("curve_id") == F.col("point_id")).select("point_id", "settlement_point")
     numbers = catalogue.select("curve_id", "point_id", in_market(REAL_TIME).alias("real_time"))
     columns = {market == REAL_TIME: f"{market.short_name}_price" for market in markets}
-    numbered = join_catalogue(prices, numbers, "curve_id")
-    hours = hourly_pivot(numbered, ["point_id"], "start_time", "value", "real_time", columns)
-    return join_catalogue(hours, names, "point_id").select("settlement_point", "hour_start", *columns.values())
+    sums = quarter_sums(join_catalogue(prices, numbers, "curve_id"), ["point_id", "real_time"], "start_time", "value")
+    kept = ["point_id", "day"] if by_day else []
+    if by_day:
+        sums = sums.withColumn("day", day_of("hour_start")).repartition(*kept)
+    hours = pivot_quarter_sums(sums, kept or ["point_id"], "real_time", columns)
+    return join_catalogue(hours, names, "point_id").select(*kept, "settlement_point", "hour_start", *columns.values())
 
 
-def point_spreads(prices: DataFrame, curves: DataFrame) -> DataFrame:
+def point_spreads(prices: DataFrame, curves: DataFrame, by_day: bool = False) -> DataFrame:
     """`da_price`, `rt_price` and their difference `dart` for every point and hour priced in both markets."""
-    return with_dart(point_hours(prices, curves, BOTH_MARKETS))
+    return with_dart(point_hours(prices, curves, BOTH_MARKETS, by_day))
 
 
 def with_dart(hours: DataFrame) -> DataFrame:

@@ -98,6 +98,11 @@ def test_trailing_stats_shuffle_the_readings_by_month_only_once(cautious, odd_ta
     assert re.search(r"ReusedExchange .*reading.*hashpartitioning\(series_id#\w+, _month", plan)
 
 
+def test_daily_dart_shuffles_the_prices_only_twice(cautious, odd_tables):
+    plan = executed_plan(QUERIES["node_dart_daily"](cautious, odd_tables))
+    assert len(re.findall(r"- Exchange hashpartitioning\(.*(hour_start|day)#", plan)) == 2
+
+
 def test_six_names_share_one_read_of_the_lookups(cautious, odd_tables):
     plan = executed_plan(QUERIES["forward_quotes_decoded"](cautious, odd_tables))
     assert plan.count("ReadSchema: struct<lookup_id") == 1

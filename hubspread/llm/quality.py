@@ -28,11 +28,11 @@ class Training:
     """The shape of a model and how it is fitted.
 
     The sample is the labelled documents in the order of a hash of their keys, up to `max_examples` documents or
-    until they hold `max_sample_bytes` of text. These two bound the memory of the fitting task.
+    until their features take `max_sample_bytes`. A document takes 8 bytes per distinct bucket, however long it is.
     """
 
     max_examples: int = 5_000
-    max_sample_bytes: int = 24 << 20
+    max_sample_bytes: int = 128 << 20
     buckets: int = 1 << 17
     dimensions: int = 8
     ngram_lengths: tuple[int, ...] = (3, 4)
@@ -159,14 +159,15 @@ def _examples(batches: Iterable[pa.RecordBatch], training: Training) -> Iterator
     """Yield the distinct buckets of each sampled text with their shares in its mean."""
     bytes_left, rows_left = training.max_sample_bytes, training.max_examples
     for batch in batches:
-        for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
+        for text, label in zip(batch["text"], batch["label"].to_pylist()):
             if bytes_left <= 0 or rows_left <= 0:
                 break
-            bytes_left, rows_left = bytes_left - len(text), rows_left - 1
-            found = _features([text], training)
+            found = _features([text.as_py()], training)
             uses = np.bincount(found.terms, minlength=found.term_of_bucket.max() + 1)[found.term_of_bucket]
             buckets, places = np.unique(found.buckets, return_inverse=True)
-            yield _Example(buckets, (np.bincount(places, uses) / max(uses.sum(), 1)).astype(np.float32), label)
+            shares = (np.bincount(places, uses) / max(uses.sum(), 1)).astype(np.float32)
+            bytes_left, rows_left = bytes_left - buckets.nbytes - shares.nbytes, rows_left - 1
+            yield _Example(buckets, shares, label)
 
 
 def _descend(examples: list[_Example], training: Training) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

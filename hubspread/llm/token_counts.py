@@ -19,14 +19,16 @@ import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hubspread.llm.batches import Memo, owners, split_words, text_slices, utf8
+from hubspread.llm.batches import Memo, owners, runs, split_words, text_slices, utf8
 from hubspread.sources import files
 from hubspread.sources.workspace import materialize
 
+CountTokens = Callable[[list[bytes]], list[int]]
+
 _DIGESTS = ["tokenizer_digest", "content_digest"]
 _CACHE_SCHEMA = "tokenizer_digest binary, content_digest binary, n_tokens long"
 _LIBRARIES = {".json": tokenizers, ".model": sentencepiece}
-_WORDS_PER_CALL = 2_000
+_BYTES_PER_CALL = 20_000
 _SPACED_TEXT = b" It's  one,\ttwo\r\n\nthree\v4\f. "
 
 
@@ -64,30 +66,10 @@ class Tokenizer:
         text = F.coalesce(text, F.lit(""))
         return F.trim(F.regexp_replace(text, r"[\t-\r ]{2,}|[\t-\r]", " ")) if self.ignores_spacing else text
 
-    def counter(self) -> Callable[[list[bytes]], list[int]]:
+    def counter(self) -> CountTokens:
         """Return a function that counts tokens without adding special ones, truncating or padding."""
-        if self.suffix == ".model":
-            processor = sentencepiece.SentencePieceProcessor(model_proto=self.content)
-
-            def count_texts(texts: list[bytes]) -> list[int]:
-                return [len(processor.encode(text.decode(errors="replace"))) for text in texts]
-
-            return _word_by_word(count_texts) if self.ignores_spacing else count_texts
-
-        encoder = tokenizers.Tokenizer.from_buffer(self.content)
-        encoder.no_truncation()
-        encoder.no_padding()
-
-        def count_texts(texts: list[bytes]) -> list[int]:
-            return [len(encoder.encode(text.decode(errors="replace"), add_special_tokens=False)) for text in texts]
-
-        def count_words(words: list[bytes]) -> Iterator[int]:
-            for start in range(0, len(words), _WORDS_PER_CALL):
-                some = [word.decode(errors="replace") for word in words[start : start + _WORDS_PER_CALL]]
-                encoded = encoder.encode(some, is_pretokenized=True, add_special_tokens=False)
-                yield from np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)).tolist()
-
-        return _word_by_word(count_words) if self.ignores_spacing else count_texts
+        count = _sentencepiece_counter(self.content) if self.suffix == ".model" else _tokenizers_counter(self.content)
+        return _word_by_word(count) if self.ignores_spacing else count
 
 
 def count_tokens(
@@ -139,7 +121,29 @@ def _encoded(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return texts.select(*_DIGESTS, n_tokens(utf8("content")).alias("n_tokens"))
 
 
-def _word_by_word(count_words: Callable) -> Callable[[list[bytes]], list[int]]:
+def _sentencepiece_counter(content: bytes) -> CountTokens:
+    processor = sentencepiece.SentencePieceProcessor(model_proto=content)
+    return lambda texts: [len(processor.encode(text.decode(errors="replace"))) for text in texts]
+
+
+def _tokenizers_counter(content: bytes) -> CountTokens:
+    encoder = tokenizers.Tokenizer.from_buffer(content)
+    encoder.no_truncation()
+    encoder.no_padding()
+
+    def count_texts(texts: list[bytes]) -> list[int]:
+        """Many short texts cost one call if they pass as the words of one input; each is still encoded by itself."""
+        counts = []
+        for run in runs(np.array([len(text) + 1 for text in texts]), _BYTES_PER_CALL):
+            some = [text.decode(errors="replace") for text in texts[run]]
+            encoded = encoder.encode(some, is_pretokenized=True, add_special_tokens=False)
+            counts += np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)).tolist()
+        return counts
+
+    return count_texts
+
+
+def _word_by_word(count_words: CountTokens) -> CountTokens:
     memo = Memo(count_words)
 
     def count_texts(texts: list[bytes]) -> list[int]:

@@ -39,6 +39,18 @@ def summed(rows: np.ndarray, key_width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[firsts], result
 
 
+def pooled(parts: Iterable[np.ndarray], rows: int) -> Iterator[np.ndarray]:
+    """Join consecutive arrays until they hold `rows` rows, so that their common keys are summed before a shuffle."""
+    waiting = []
+    for part in parts:
+        waiting.append(part)
+        if sum(each.shape[1] for each in waiting) >= rows:
+            yield np.hstack(waiting)
+            waiting = []
+    if waiting:
+        yield np.hstack(waiting)
+
+
 def to_blocks(rows: np.ndarray, key_width: int, shard_of: Callable[[np.ndarray], np.ndarray]) -> pa.RecordBatch:
     """Sum rows by key and pack them into one block per shard, so that a frequent key costs one row per call."""
     hashes, rows = summed(rows, key_width)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubspread.llm.batches import Words, bounds_of, extend_hash, owners, split_words, text_slices, utf8
-from hubspread.llm.block_sums import BLOCK_SCHEMA, key_hashes, sum_shards, to_blocks
+from hubspread.llm.block_sums import BLOCK_SCHEMA, key_hashes, pooled, sum_shards, to_blocks
 from hubspread.llm.columns import with_fields
 from hubspread.llm.hash_arrays import HashArrays, make_mappable
 from hubspread.llm.shared_files import qualified
@@ -35,8 +35,8 @@ TEXT_BYTES_PER_SHARD = 4 << 20
 # What the unigram baseline adds to the count of every token.
 PSEUDO_COUNT = 0.5
 
-# Token ids. Words follow roughly by falling frequency, which makes blocks of ids compress well.
-_UNKNOWN, _START, _END, _FIRST_WORD = range(4)
+# Token ids; an unknown word is 0. Words are numbered roughly by falling frequency, so blocks of ids compress well.
+_START, _END, _FIRST_WORD = 1, 2, 3
 # The discounts of counts 0, 1, 2 and more, where a corpus is too small to estimate them.
 _DEFAULT_DISCOUNTS = [0.0, 0.5, 1.0, 1.5]
 _SCORES = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double", "perplexity": "double"}
@@ -204,8 +204,9 @@ def _store_vocabulary(texts: DataFrame, model: LanguageModel) -> None:
     table = model.vocabulary
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in _word_slices(batches, model):
-            yield to_blocks(np.vstack([_word_keys(words), np.bincount(words.codes)]), 1, table.shard_of)
+        counts = (np.vstack([_word_keys(words), np.bincount(words.codes)]) for words in _word_slices(batches, model))
+        for rows in pooled(counts, model.text_bytes_per_shard // 4):
+            yield to_blocks(rows, 1, table.shard_of)
 
     def number_words(shard: int, hashes: np.ndarray, rows: np.ndarray) -> list[pa.RecordBatch]:
         ranks = np.argsort(np.argsort(-rows[1], kind="stable"))

@@ -111,6 +111,21 @@ def test_a_model_in_a_store_that_is_not_mounted_is_copied_to_the_executors(spark
     assert_textbook_scores(score_texts(documents(spark, texts), model), TextbookModel(texts[:1], 3), texts)
 
 
+def test_shards_do_not_depend_on_the_order_of_their_input_so_retries_agree(spark, tmp_path):
+    def contents(name, docs):
+        fit_language_model(docs, str(tmp_path / name), text_bytes_per_shard=4_000)
+        return [path.read_bytes() for path in sorted((tmp_path / name).rglob("*.arrow"))]
+
+    texts = list(map(prose, range(40)))
+    assert contents("a", documents(spark, texts).coalesce(1)) == contents("b", documents(spark, texts[::-1])) != []
+
+
+def test_a_corpus_without_words_teaches_only_the_end(spark):
+    texts = [None, "", "word"]
+    model = fit_language_model(documents(spark, texts[:2]))
+    assert_textbook_scores(score_texts(documents(spark, texts), model), TextbookModel(texts[:2], 3), texts)
+
+
 @pytest.mark.parametrize("copies", [0, 3])
 def test_no_training_rows_repeated_rows_null_keys_and_clashing_names(spark, copies):
     docs = with_clashes(frame(spark, "doc_id long, text string", [(None, "hi")] * copies), ["score", "n_tokens"])

@@ -79,7 +79,9 @@ def drop_near_duplicates(
     Rows that share a key, or have none, are told apart by their texts. An empty table stays empty.
     """
     identity = F.struct(F.isnull(key).alias("unnamed"), F.col(key).alias("name"), F.xxhash64(text).alias("content"))
-    rows = set_aside(docs, key=identity, text=F.col(text))
+    # Stored fields may all be null. Saying so here spares the join a cast, for which the rows would shuffle again.
+    stored_type = docs.select(identity).schema[0].dataType.toNullable()
+    rows = set_aside(docs, key=identity.cast(stored_type), text=F.col(text))
     groups = near_duplicate_groups(rows, "key", "text", shingle_words, max_distance)
     firsts = groups.select(F.col("component_id").alias("key")).distinct()
     return restored(rows.drop("text").dropDuplicates(["key"]).join(firsts, "key", "left_semi"))

@@ -9,7 +9,7 @@ from hubspread.llm.corpus import read_corpus
 from hubspread.llm.queries import simhash_components
 from hubspread.llm.simhash import drop_near_duplicates, group_fingerprints, near_duplicate_groups
 from tests.builders import frame, rows_of
-from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashes
+from tests.llm.texts import ODD_TEXTS, documents, plan_of, prose, with_clashes
 
 
 def brute_force_fingerprint(text):
@@ -79,5 +79,13 @@ def test_repeated_rows_null_keys_and_clashing_names(spark):
     assert sorted(rows_of(kept, "doc_id", "text"), key=rows.index) == [*rows[3:6], *rows[7:]]
 
 
+def test_dropping_shuffles_the_texts_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(drop_near_duplicates(documents(session, ["a", "a", "b"])))
+    rows_side = plan[: plan.index("LocalTableScan")]
+    assert rows_side.count("Exchange") == 1, plan
+
+
 def test_an_empty_table_gives_no_groups(spark):
     assert rows_of(near_duplicate_groups(documents(spark, []))) == []

@@ -9,6 +9,7 @@ import hashlib
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
+from functools import lru_cache
 from pathlib import Path
 from uuid import uuid4
 
@@ -37,7 +38,7 @@ class Tokenizer:
     """The content of a tokenizer file: `.json` for the tokenizers library, `.model` for SentencePiece.
 
     `ignores_spacing` says that ASCII white space only separates this tokenizer's words. Texts that differ in spacing
-    alone then share a cache entry, and a task encodes each distinct word just once.
+    alone then share a cache entry, and a worker remembers the counts of the words that it has encoded.
     """
 
     suffix: str
@@ -114,13 +115,19 @@ def _read_cache(spark: SparkSession, folder: str) -> DataFrame:
 def _encoded(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     @F.arrow_udf("long")
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        count = tokenizer.counter()
+        count = _worker_counter(tokenizer)
         for some in text_slices(batches):
             yield pa.array(count(some), pa.int64())
 
     return texts.select(*_DIGESTS, n_tokens(utf8("content")).alias("n_tokens"))
 
 
+@lru_cache(maxsize=1)
+def _worker_counter(tokenizer: Tokenizer) -> CountTokens:
+    """Spark reuses its Python workers, so the loaded tokenizer and the words it remembers serve later tasks too."""
+    return tokenizer.counter()
+
+
 def _sentencepiece_counter(content: bytes) -> CountTokens:
     processor = sentencepiece.SentencePieceProcessor(model_proto=content)
     return lambda texts: [len(processor.encode(text.decode(errors="replace"))) for text in texts]

@@ -6,7 +6,10 @@ have one line per column: first the keys, then the values.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +19,13 @@ from pyspark.sql import functions as F
 
 from hubspread.llm.batches import extend_hash, groups
 
+FinishShard = Callable[[int, np.ndarray, np.ndarray], Iterable[pa.RecordBatch]]
+
 BLOCK_SCHEMA = "shard long, rows long, block binary"
+FAN_OUT = 512
 
 _ROWS_BETWEEN_SUMS = 2_000_000
+_ROWS_PER_RELAY = 1_000_000
 
 
 def key_hashes(keys: np.ndarray) -> np.ndarray:
@@ -51,51 +58,80 @@ def pooled(parts: Iterable[np.ndarray], rows: int) -> Iterator[np.ndarray]:
         yield np.hstack(waiting)
 
 
-def to_blocks(rows: np.ndarray, key_width: int, shard_of: Callable[[np.ndarray], np.ndarray]) -> pa.RecordBatch:
-    """Sum rows by key and pack them into one block per shard, so that a frequent key costs one row per call."""
-    hashes, rows = summed(rows, key_width)
-    order = np.argsort(rows[0])
-    compressor = zstandard.ZstdCompressor(level=1)
-    shards, sizes, blocks = [], [], []
-    for shard, members in groups(shard_of(hashes[order])):
-        shards.append(shard)
-        sizes.append(len(members))
-        blocks.append(_packed(rows.take(order[members], axis=1), compressor))
-    columns = [pa.array(shards, pa.int64()), pa.array(sizes, pa.int64()), pa.array(blocks, pa.binary())]
-    return pa.record_batch(columns, names=["shard", "rows", "block"])
-
-
-def sum_shards(
-    blocks: DataFrame,
-    shards: int,
-    key_width: int,
-    width: int,
-    finish: Callable[[int, np.ndarray, np.ndarray], Iterable[pa.RecordBatch]],
-) -> DataFrame:
-    """Bring the blocks of each shard together and return the new blocks that `finish(shard, hashes, rows)` yields.
-
-    It is called for every shard, with or without rows.
-    """
-
-    def sum_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from finish(key[0].as_py(), *summed(_gathered(batches, key_width, width), key_width))
-
-    every_shard = blocks.sparkSession.range(0, shards, 1, 1).select("id", F.lit(0), F.lit(b""))
-    return blocks.union(every_shard).groupBy("shard").applyInArrow(sum_shard, BLOCK_SCHEMA)
+@dataclass(frozen=True)
+class ShardedSum:
+    """A sum of rows of `width` columns by their first `key_width`, into the shards that `shard_of` their hashes names.
 
+    Rows are divided at most `fan_out` ways at a time, or blocks would shrink to single rows as the shards grow in
+    number. With more shards they travel to a range of shards first, and are pooled and divided again there.
+    """
 
-def _gathered(batches: Iterable[pa.RecordBatch], key_width: int, width: int) -> np.ndarray:
-    """Unpack blocks into one array, summing on the way so that its size follows the distinct keys."""
-    decompressor = zstandard.ZstdDecompressor()
-    parts, waiting = [np.empty((width, 0), np.int64)], 0
-    for batch in batches:
-        for size, block in zip(batch["rows"].to_pylist(), batch["block"].to_pylist()):
-            if size:
-                parts.append(_unpacked(decompressor.decompress(block), width, size))
-                waiting += size
+    key_width: int
+    width: int
+    shards: int
+    shard_of: Callable[[np.ndarray], np.ndarray]
+    fan_out: int = FAN_OUT
+
+    def to_blocks(self, rows: np.ndarray) -> pa.RecordBatch:
+        """Sum rows by key and pack them for their first shuffle, so that a frequent key costs one row per call."""
+        return self._divided(rows, self._spans()[0])
+
+    def by_shard(self, blocks: DataFrame, finish: FinishShard) -> DataFrame:
+        """Bring each shard's rows together and return the new blocks that `finish(shard, hashes, rows)` yields.
+
+        It is called for every shard, with or without rows.
+        """
+
+        def sum_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from finish(key[0].as_py(), *summed(self._gathered(batches), self.key_width))
+
+        for span in self._spans()[1:]:
+            by_range = blocks.hint("rebalance", "shard").sortWithinPartitions("shard")
+            blocks = by_range.mapInArrow(partial(self._relayed, span), BLOCK_SCHEMA)
+        every_shard = blocks.sparkSession.range(0, self.shards, 1, 1).select("id", F.lit(0), F.lit(b""))
+        return blocks.union(every_shard).groupBy("shard").applyInArrow(sum_shard, BLOCK_SCHEMA)
+
+    def _spans(self) -> list[int]:
+        """The number of shards that a block stands for in each shuffle, down to 1 in the last."""
+        spans = [1]
+        while spans[0] * self.fan_out < self.shards:
+            spans.insert(0, spans[0] * self.fan_out)
+        return spans
+
+    def _divided(self, rows: np.ndarray, span: int) -> pa.RecordBatch:
+        hashes, rows = summed(rows, self.key_width)
+        order = np.argsort(rows[0])
+        compressor = zstandard.ZstdCompressor(level=1)
+        shards, sizes, blocks = [], [], []
+        for shard, members in groups(self.shard_of(hashes[order]) // span):
+            shards.append(shard)
+            sizes.append(len(members))
+            blocks.append(_packed(rows.take(order[members], axis=1), compressor))
+        columns = [pa.array(shards, pa.int64()), pa.array(sizes, pa.int64()), pa.array(blocks, pa.binary())]
+        return pa.record_batch(columns, names=["shard", "rows", "block"])
+
+    def _relayed(self, span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Divide ranges into ones of `span` shards. Any task may take any part of a range, so Spark can split them."""
+        for _, blocks in groupby(self._opened(batches), itemgetter(0)):
+            for rows in pooled(map(itemgetter(1), blocks), _ROWS_PER_RELAY):
+                yield self._divided(rows, span)
+
+    def _gathered(self, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        """Unpack blocks into one array, summing on the way so that its size follows the distinct keys."""
+        parts, waiting = [np.empty((self.width, 0), np.int64)], 0
+        for _, rows in self._opened(batches):
+            parts.append(rows)
+            waiting += rows.shape[1]
             if waiting > _ROWS_BETWEEN_SUMS:
-                parts, waiting = [summed(np.hstack(parts), key_width)[1]], 0
-    return np.hstack(parts)
+                parts, waiting = [summed(np.hstack(parts), self.key_width)[1]], 0
+        return np.hstack(parts)
+
+    def _opened(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        decompressor = zstandard.ZstdDecompressor()
+        for batch in batches:
+            for shard, size, block in zip(*(column.to_pylist() for column in batch.columns)):
+                if size:
+                    yield shard, _unpacked(decompressor.decompress(block), self.width, size)
 
 
 def _packed(rows: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubspread.llm.batches import Words, bounds_of, extend_hash, owners, split_words, text_slices, utf8
-from hubspread.llm.block_sums import BLOCK_SCHEMA, key_hashes, pooled, sum_shards, to_blocks
+from hubspread.llm.block_sums import BLOCK_SCHEMA, FAN_OUT, ShardedSum, key_hashes, pooled
 from hubspread.llm.columns import with_fields
 from hubspread.llm.hash_arrays import HashArrays, make_mappable
 from hubspread.llm.shared_files import qualified
@@ -101,6 +101,7 @@ def fit_language_model(
     text: str = "text",
     order: int = ORDER,
     text_bytes_per_shard: int = TEXT_BYTES_PER_SHARD,
+    fan_out: int = FAN_OUT,
 ) -> LanguageModel:
     """Count all n-grams of all texts and store the model in `folder`, which must be new.
 
@@ -108,10 +109,11 @@ def fit_language_model(
     is just an end, and repeated rows count each time. Without any row, every text scores 0.
 
     A task works on `text_bytes_per_shard` of text at a time, in some fifty times that much memory, and divides its
-    n-grams among all shards. For a large corpus, raise it as far as the workers' memory allows.
+    n-grams at most `fan_out` ways. Each further factor of `fan_out` in the number of shards costs one more shuffle
+    and gives the same model. Scoring visits every shard, so for a large corpus make them as large as memory allows.
     """
-    if order < 1:
-        raise ValueError("order must be at least 1")
+    if order < 1 or fan_out < 2:
+        raise ValueError("order must be at least 1, and fan_out at least 2")
     spark = docs.sparkSession
     folder = qualified(spark, folder or new_folder(spark, "language-model"))
     if files.exists(spark, folder):
@@ -121,9 +123,9 @@ def fit_language_model(
     count, size = texts.agg(F.count("*"), F.sum(F.length("text") + 1)).first()
     shards = math.ceil((size or 1) / text_bytes_per_shard)
     model = LanguageModel(folder, uuid4().hex, order, text_bytes_per_shard, shards, count)
-    _store_vocabulary(texts, model)
+    _store_vocabulary(texts, model, fan_out)
     make_mappable(spark, model.vocabulary)
-    _store_ngrams(texts, model)
+    _store_ngrams(texts, model, fan_out)
     for table in model.tables[1:]:
         make_mappable(spark, table)
     model = _with_statistics(spark, model)
@@ -200,51 +202,56 @@ def _padded(ids: np.ndarray, words: Words, order: int) -> np.ndarray:
     return tokens
 
 
-def _store_vocabulary(texts: DataFrame, model: LanguageModel) -> None:
+def _store_vocabulary(texts: DataFrame, model: LanguageModel, fan_out: int) -> None:
     table = model.vocabulary
+    word_sum = ShardedSum(1, 2, table.shards, table.shard_of, fan_out)
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = (np.vstack([_word_keys(words), np.bincount(words.codes)]) for words in _word_slices(batches, model))
         for rows in pooled(counts, model.text_bytes_per_shard // 4):
-            yield to_blocks(rows, 1, table.shard_of)
+            yield word_sum.to_blocks(rows)
 
     def number_words(shard: int, hashes: np.ndarray, rows: np.ndarray) -> list[pa.RecordBatch]:
         ranks = np.argsort(np.argsort(-rows[1], kind="stable"))
         table.write_shard(shard, hashes, np.stack([_FIRST_WORD + ranks * table.shards + shard, rows[1]]))
         return []
 
-    _run(sum_shards(texts.mapInArrow(count_words, BLOCK_SCHEMA), table.shards, 1, 2, number_words))
+    _run(word_sum.by_shard(texts.mapInArrow(count_words, BLOCK_SCHEMA), number_words))
 
 
-def _store_ngrams(texts: DataFrame, model: LanguageModel) -> None:
+def _store_ngrams(texts: DataFrame, model: LanguageModel, fan_out: int) -> None:
+    sums = {
+        length: ShardedSum(length, length + table.width, table.shards, table.shard_of, fan_out)
+        for length, table in enumerate(model.tables[1:], 1)
+    }
+
     def count_longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         look_up = model.vocabulary.reader()
         for words in _word_slices(batches, model):
             tokens = _padded(look_up(key_hashes(_word_keys(words)))[0], words, model.order)
             ngrams = np.lib.stride_tricks.sliding_window_view(tokens, model.order).T
             rows = np.vstack([ngrams, np.ones_like(ngrams[0])]).compress(ngrams[-1] != _START, axis=1)
-            yield to_blocks(rows, model.order, model.ngrams(model.order).shard_of)
+            yield sums[model.order].to_blocks(rows)
 
     blocks = texts.mapInArrow(count_longest, BLOCK_SCHEMA)
     for length in range(model.order, 0, -1):
-        store = partial(_store_and_shorten, model, length)
-        blocks = sum_shards(blocks, model.shards, length, length + model.ngrams(length).width, store)
+        blocks = sums[length].by_shard(blocks, partial(_store_and_shorten, model, length, sums.get(length - 1)))
     _run(blocks)
 
 
 def _store_and_shorten(
-    model: LanguageModel, length: int, shard: int, hashes: np.ndarray, rows: np.ndarray
+    model: LanguageModel, length: int, next_sum: ShardedSum | None, shard: int, hashes: np.ndarray, rows: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """Store one shard of distinct n-grams, and yield what they add to the table of the next shorter ones."""
     model.ngrams(length).write_shard(shard, hashes, rows[length:])
-    if length > 1:
+    if next_sum:
         counts = rows[length]
         shorter = np.zeros((length + 4, 2 * len(counts)), np.int64)
         as_continuation, as_context = np.hsplit(shorter, 2)
         as_continuation[: length - 1], as_continuation[length - 1] = rows[1:length], counts > 0
         as_context[: length - 1], as_context[length] = rows[: length - 1], counts
         as_context[length + 1 :] = counts == 1, counts == 2, counts > 2
-        yield to_blocks(shorter, length - 1, model.ngrams(length - 1).shard_of)
+        yield next_sum.to_blocks(shorter)
 
 
 def _with_statistics(spark: SparkSession, model: LanguageModel) -> LanguageModel:

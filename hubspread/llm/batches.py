@@ -56,6 +56,24 @@ def owners(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """The stable `argsort` of integers taken as unsigned.
+
+    NumPy sorts values much faster than positions, so each key carries its position in its low bits. Keys too wide
+    for that lose their own low bits first, which leaves a second sort next to nothing to move.
+    """
+    keys = keys.astype(np.uint64, copy=False)
+    position_bits = len(keys).bit_length()
+    lost_bits = max(int(keys.max(initial=0)).bit_length() + position_bits - 64, 0)
+    packed = keys >> lost_bits
+    packed <<= position_bits
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= (1 << position_bits) - 1
+    order = packed.view(np.int64)
+    return order[np.argsort(keys[order], kind="stable")] if lost_bits else order
+
+
 def groups(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Yield each distinct label with its positions in ascending order."""
     order = np.argsort(labels, kind="stable")

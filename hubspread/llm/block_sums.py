@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hubspread.llm.batches import extend_hash, groups
+from hubspread.llm.batches import extend_hash, groups, sort_order
 
 FinishShard = Callable[[int, np.ndarray, np.ndarray], Iterable[pa.RecordBatch]]
 
@@ -36,13 +36,15 @@ def key_hashes(keys: np.ndarray) -> np.ndarray:
 def summed(rows: np.ndarray, key_width: int) -> tuple[np.ndarray, np.ndarray]:
     """Add up the values of rows with equal keys. Return the hashes, in ascending order, and the rows."""
     hashes = key_hashes(rows[:key_width])
-    order = np.argsort(hashes)
+    order = sort_order(hashes)
     hashes = hashes[order]
-    firsts = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
-    result = np.empty((len(rows), len(firsts)), np.int64)
-    result[:key_width] = rows[:key_width].take(order[firsts], axis=1)
+    is_first = np.diff(hashes, prepend=~hashes[:1]) != 0
+    firsts, repeats = np.flatnonzero(is_first), np.flatnonzero(~is_first)
+    result = rows.take(order[firsts], axis=1)
+    # Most keys occur once, so only the repeats are added, each to the last first row before it.
+    targets, sources = repeats - np.arange(1, len(repeats) + 1), order[repeats]
     for column in range(key_width, len(rows)):
-        result[column] = np.add.reduceat(rows[column][order], firsts)
+        np.add.at(result[column], targets, rows[column][sources])
     return hashes[firsts], result
 
 
@@ -100,7 +102,7 @@ class ShardedSum:
 
     def _divided(self, rows: np.ndarray, span: int) -> pa.RecordBatch:
         hashes, rows = summed(rows, self.key_width)
-        order = np.argsort(rows[0])
+        order = sort_order(rows[0])
         compressor = zstandard.ZstdCompressor(level=1)
         shards, sizes, blocks = [], [], []
         for shard, members in groups(self.shard_of(hashes[order]) // span):

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from hubspread.llm.batches import bounds_of, groups
+from hubspread.llm.batches import bounds_of, groups, sort_order
 from hubspread.llm.shared_files import is_mounted, publish, resolve
 
 _HASHES_PER_BUCKET = 16
@@ -40,7 +40,7 @@ class HashArrays:
         """Store all distinct hashes of a shard with their rows. Equal rows, which are common, are stored once."""
         bucket_count = len(hashes) // _HASHES_PER_BUCKET + 1
         buckets, stored = self._buckets(hashes, bucket_count), self._stored_part(hashes)
-        order = np.argsort(stored)
+        order = sort_order(stored)
         order = order[np.argsort(buckets[order].astype(np.min_scalar_type(bucket_count)), kind="stable")]
         values = np.ascontiguousarray(rows.T, np.min_scalar_type(rows.max(initial=0)))
         row_type = pa.binary(self.width * values.itemsize)

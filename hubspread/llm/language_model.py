@@ -161,25 +161,33 @@ class _Scorer:
     def score(self, words: Words) -> pa.StructArray:
         model = self._model
         ids, counts = self._look_up_words(key_hashes(_word_keys(words)))
-        tokens = _padded(ids, words, model.order)
+        symbols = np.concatenate([np.arange(_FIRST_WORD), ids])
+        places = _padded(np.arange(_FIRST_WORD, len(symbols)), words, model.order)
         n_tokens = np.diff(words.bounds) + 1
         text_of_token = owners(bounds_of(n_tokens))
         counts = np.insert(counts[words.codes], words.bounds[1:], model.texts)
         shares = (counts + PSEUDO_COUNT) / (model.tokens + PSEUDO_COUNT * (model.distinct_tokens + 1))
         n_known = np.bincount(text_of_token[counts > 0], minlength=len(n_tokens))
         base_score = np.bincount(text_of_token, np.log10(shares))
-        score = np.bincount(text_of_token, np.log10(self._probabilities(tokens)[tokens[1:] != _START]))
+        score = np.bincount(text_of_token, np.log10(self._probabilities(symbols, places)[places[1:] != _START]))
         columns = [n_tokens, n_known, base_score, score, 10 ** (-score / n_tokens)]
         return pa.StructArray.from_arrays(columns, list(_SCORES))
 
-    def _probabilities(self, tokens: np.ndarray) -> np.ndarray:
+    def _ngram_rows(self, symbols: np.ndarray, places: np.ndarray) -> Iterator[np.ndarray]:
+        """For each length, the stored rows of the n-grams that end at each of the tokens `symbols[places]`."""
+        look_up_single, *look_up_longer = self._look_up_ngrams
+        hashes = key_hashes(symbols[None])
+        yield look_up_single(hashes).T.take(places, axis=0).T
+        hashes, tokens = hashes[places], symbols[places].view(np.uint64)
+        for look_up in look_up_longer:
+            hashes = extend_hash(np.roll(hashes, 1), tokens)
+            yield look_up(hashes)
+
+    def _probabilities(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The probability of each token but the first, from the uniform distribution up to the longest context."""
-        probability = np.full(len(tokens) - 1, 1 / (self._model.distinct_tokens + 1))
+        probability = np.full(len(places) - 1, 1 / (self._model.distinct_tokens + 1))
         context = self._model.empty_context
-        hashes = np.zeros(len(tokens), np.uint64)
-        for look_up, discounts in zip(self._look_up_ngrams, np.array(self._model.discounts)):
-            hashes = extend_hash(np.roll(hashes, 1), tokens.view(np.uint64))
-            rows = look_up(hashes)
+        for rows, discounts in zip(self._ngram_rows(symbols, places), np.array(self._model.discounts)):
             total, ones, twos, more = context
             kept = rows[0, 1:] - discounts[np.minimum(rows[0, 1:], 3)]
             freed = discounts[1] * ones + discounts[2] * twos + discounts[3] * more

@@ -3,7 +3,8 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from hubspread.llm.block_sums import FAN_OUT, ShardedSum
+from hubspread.llm.batches import sort_order
+from hubspread.llm.block_sums import FAN_OUT, ShardedSum, summed
 from hubspread.llm.hash_arrays import HashArrays
 from hubspread.llm.language_model import fit_language_model
 from hubspread.llm.shared_files import resolve
@@ -15,6 +16,20 @@ def stored_shards(model):
     return [[path.read_bytes() for path in sorted(folder.glob("*.arrow"))] for folder in folders]
 
 
+@pytest.mark.parametrize("size", [0, 1, 5_000])
+@pytest.mark.parametrize(("least", "end"), [(0, 7), (0, 2**64), (2**64 - 100, 2**64)])
+def test_sort_order_is_a_stable_argsort_for_keys_of_any_width(size, least, end):
+    keys = np.random.default_rng(size).integers(least, end, size, np.uint64)
+    assert np.array_equal(sort_order(keys), np.argsort(keys, kind="stable"))
+
+
+@pytest.mark.parametrize("size", [0, 1, 300])
+def test_values_of_equal_keys_are_added(size):
+    rows = np.random.default_rng(size).integers(-100, 100, (3, size))
+    expected = [[key, *rows[1:, rows[0] == key].sum(axis=1)] for key in np.unique(rows[0])]
+    assert sorted(summed(rows, 1)[1].T.tolist()) == expected
+
+
 @pytest.mark.parametrize("shards", [1, FAN_OUT, FAN_OUT + 1, FAN_OUT**2, 25_000_000])
 def test_rows_leave_in_few_blocks_however_many_shards_there_are(shards):
     rows = np.stack([np.arange(20_000), np.ones(20_000, np.int64)])

@@ -2,5 +2,5 @@
 
 A job writes named tables into `output_dir` and returns its result, or a summary of it, as read back from
 there. Without an `output_dir` it takes a new folder under `spark.checkpoint.dir`. Every job can be run again
-on the same folder, after success or after a stop, without doubling anything.
+on the same folder, after success or after a stop, without doubling rows or removing files.
 """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubspread.functions.market_time import month_start, wall_clock
-from hubspread.sources.sinks import write_table
+from hubspread.sources.sinks import current_folder, write_table
 from hubspread.sources.tables import Source, check_tables, read_table
 from hubspread.sources.workspace import new_folder
 
@@ -44,7 +44,7 @@ def price_version_history(spark: SparkSession, source: Source, output_dir: str |
 def prices_as_of(spark: SparkSession, output_dir: str, moment: datetime) -> DataFrame:
     """The stored versions on record at `moment`, in the shape of `prices`, so that any query can run on them."""
     then = wall_clock(moment)
-    versions = spark.read.schema(_SCHEMA).parquet(f"{output_dir}/{_TABLE}")
+    versions = spark.read.schema(_SCHEMA).parquet(current_folder(spark, output_dir, _TABLE))
     opened = versions.where((F.col("opened_in") <= month_start(then)) & (F.col("valid_from") <= then))
     current = opened.where(F.isnull("valid_to") | (F.col("valid_to") > then))
     return current.select("curve_id", "start_time", "value", F.col("valid_from").alias("loaded_at"))

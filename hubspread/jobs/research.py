@@ -14,8 +14,7 @@ from hubspread.plans.fundamentals.renewables import renewables_daily
 from hubspread.plans.spot.hubs import on_peak_daily
 from hubspread.plans.studies import basis, panel, storage
 from hubspread.plans.studies.strategy import forward_short_pnl
-from hubspread.sources import files
-from hubspread.sources.sinks import write_table
+from hubspread.sources.sinks import current_folder, is_stored, write_table
 from hubspread.sources.tables import Source, check_tables
 from hubspread.sources.workspace import new_folder
 
@@ -68,8 +67,8 @@ def research_run(
 ) -> DataFrame:
     """Store every study under its own name and return each `result_name` with its stored `row_count`.
 
-    A table is finished once it holds a `_FINISHED` marker, which is written after its rows. Running again
-    on the same folder computes only the others; for a run on newer inputs, use a new folder.
+    Running again on the same folder computes only the tables that are unfinished; for a run on newer inputs, use
+    a new folder.
     """
     output_dir = output_dir or new_folder(spark, "research")
     check_tables(spark, source, INPUT_TABLES)
@@ -77,13 +76,10 @@ def research_run(
 
     def store(study: Study) -> DataFrame:
         name = study.__name__
-        marker = f"{output_dir}/{name}/_FINISHED"
-        if files.exists(spark, marker):
-            return spark.read.parquet(f"{output_dir}/{name}")
+        if is_stored(spark, output_dir, name):
+            return spark.read.parquet(current_folder(spark, output_dir, name))
         inputs = {keyword: tables[earlier].result() for keyword, earlier in STUDIES[study].items()}
-        stored = write_table(study(spark, source, **inputs), output_dir, name)
-        files.publish_text(spark, marker, "")
-        return stored
+        return write_table(study(spark, source, **inputs), output_dir, name)
 
     with ThreadPoolExecutor(concurrency) as pool:
         for study in STUDIES:

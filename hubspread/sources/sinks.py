@@ -1,12 +1,15 @@
 """Writing results as named tables in an output folder.
 
-A table is the folder `<output_dir>/<name>`. Writing it again replaces its rows, but a folder that was not
-created by one of these functions is never written to. Each returns the rows as read back from storage.
+Each write of a table goes to a new numbered folder, such as `<output_dir>/<name>/v000002`, and ends with a
+`_FINISHED` marker in it. The table's rows are those of its last finished version. A rerun thus replaces them in one
+step, a failed one leaves them as they were, and no file is ever removed. A write returns the rows as read back.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hubspread.sources import files
 
@@ -21,22 +24,43 @@ CSV_OPTIONS = {
 
 # A spreadsheet holds just over this many rows, so no extract file gets more.
 _SHEET_ROWS = 1_000_000
+_VERSION = re.compile(r"v\d{6}")
+_MARKER = "_FINISHED"
 
 
 def write_table(frame: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store `frame` as a Parquet table, optionally in one folder per value of the `partition_by` columns."""
-    path = _claim(frame.sparkSession, output_dir, name)
-    _writer(frame, partition_by).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    with _new_version(frame.sparkSession, output_dir, name) as folder:
+        by_folder(frame, partition_by).write.partitionBy(*partition_by).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder).select(*frame.columns)
 
 
 def write_extract(frame: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store `frame` as CSV files with a header, for readers who work in spreadsheets."""
-    path = _claim(frame.sparkSession, output_dir, name)
-    _writer(frame, partition_by).options(maxRecordsPerFile=_SHEET_ROWS, **CSV_OPTIONS).csv(path)
+    with _new_version(frame.sparkSession, output_dir, name) as folder:
+        writer = by_folder(frame, partition_by).write.partitionBy(*partition_by)
+        writer.options(maxRecordsPerFile=_SHEET_ROWS, **CSV_OPTIONS).csv(folder)
     # A bare empty field is always read as null; another `nullValue` keeps a quoted empty text apart from it.
     reader = frame.sparkSession.read.options(multiLine="true", nullValue="\0", **CSV_OPTIONS)
-    return reader.csv(path, frame.schema).select(*frame.columns)
+    return reader.csv(folder, frame.schema).select(*frame.columns)
+
+
+def is_stored(spark: SparkSession, output_dir: str, name: str) -> bool:
+    """Whether a table has a finished version."""
+    return _last_finished(spark, output_dir, name) is not None
+
+
+def current_folder(spark: SparkSession, output_dir: str, name: str) -> str:
+    """The folder that holds a table's rows, as plain Parquet or CSV files."""
+    if folder := _last_finished(spark, output_dir, name):
+        return folder
+    raise FileNotFoundError(f"{output_dir} has no finished table {name}")
+
+
+def superseded_folders(spark: SparkSession, output_dir: str, name: str) -> list[str]:
+    """List the versions before the current one, for a retention job to remove once nobody reads them."""
+    current = current_folder(spark, output_dir, name)
+    return [folder for folder in _versions(spark, output_dir, name) if folder < current]
 
 
 def by_folder(frame: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -44,16 +68,23 @@ def by_folder(frame: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return frame.hint("rebalance", *partition_by) if partition_by else frame
 
 
-def _writer(frame: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    writer = by_folder(frame, partition_by).write.partitionBy(*partition_by)
-    return writer.mode("overwrite").option("partitionOverwriteMode", "static")
+@contextmanager
+def _new_version(spark: SparkSession, output_dir: str, name: str) -> Iterator[str]:
+    """Name the folder of a table's next version, and publish it if the `with` block succeeds."""
+    table = f"{output_dir}/{name}"
+    taken = [entry for entry in files.list_names(spark, table) if not entry.startswith(".")]
+    if not all(map(_VERSION.fullmatch, taken)):
+        raise FileExistsError(f"{table} exists and is not a table that this library wrote")
+    folder = f"{table}/v{max((int(entry[1:]) for entry in taken), default=0) + 1:06d}"
+    yield folder
+    files.publish_text(spark, f"{folder}/{_MARKER}", "")
+
+
+def _versions(spark: SparkSession, output_dir: str, name: str) -> list[str]:
+    table = f"{output_dir}/{name}"
+    return [f"{table}/{entry}" for entry in files.list_names(spark, table) if _VERSION.fullmatch(entry)]
 
 
-def _claim(spark: SparkSession, output_dir: str, name: str) -> str:
-    """Return the table's path, noting under `_tables` that it is ours before anything is written there."""
-    path, claim = f"{output_dir}/{name}", f"{output_dir}/_tables/{name}.table"
-    if not files.exists(spark, claim):
-        if files.exists(spark, path):
-            raise FileExistsError(f"{path} exists and is not a table that this library wrote")
-        files.publish_text(spark, claim, "")
-    return path
+def _last_finished(spark: SparkSession, output_dir: str, name: str) -> str | None:
+    newest_first = reversed(_versions(spark, output_dir, name))
+    return next((folder for folder in newest_first if files.exists(spark, f"{folder}/{_MARKER}")), None)

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hubspread.sources.schemas import SCHEMAS
+from hubspread.sources.sinks import current_folder
 
 NAN = float("nan")
 at = datetime.fromisoformat
@@ -46,6 +47,11 @@ def deliver(folder: Path, table: str, name: str, rows: Iterable[Sequence], **ren
     return path
 
 
+def published(spark: SparkSession, output_dir: Path, name: str) -> DataFrame:
+    """A stored table as another reader sees it."""
+    return spark.read.parquet(current_folder(spark, str(output_dir), name))
+
+
 def make_unreadable(path: Path) -> None:
     """Deliberately corrupt a file for a test, keeping its size and time, so that only a read of it would notice."""
     status = path.stat()

@@ -6,7 +6,7 @@ import pytest
 from hubspread.cli import main
 from hubspread.plans.studies.strategy import Strategy, forward_short_pnl
 from hubspread.sources.schemas import SCHEMAS
-from tests.builders import arrow_table, at, on, rows_of
+from tests.builders import arrow_table, at, on, published, rows_of
 from tests.comparison import assert_same_rows
 
 
@@ -14,7 +14,7 @@ def test_strategy_terms_are_options(spark, odd_tables, tmp_path):
     terms = "--start-date 2020-01-01 --lead-days 7 --futures-volume 50 --dart-volume -25 --include-storm"
     main(["query", "forward_short_pnl", odd_tables, "--output", str(tmp_path), *terms.split()])
     strategy = Strategy(on("2020-01-01"), lead_days=7, futures_volume=50, dart_volume=-25, include_storm=True)
-    stored = spark.read.parquet(str(tmp_path / "forward_short_pnl"))
+    stored = published(spark, tmp_path, "forward_short_pnl")
     assert_same_rows(stored, forward_short_pnl(spark, odd_tables, strategy=strategy))
 
 
@@ -25,7 +25,7 @@ def test_a_query_without_an_output_is_shown(spark, odd_tables, capsys):
 
 def test_an_optional_date_is_an_option(spark, odd_tables, tmp_path):
     main(["query", "power_settlements", odd_tables, "--output", str(tmp_path), "--traded-after", "2021-01-01"])
-    assert rows_of(spark.read.parquet(str(tmp_path / "power_settlements")), "trade_date")[0] > (on("2021-01-01"),)
+    assert rows_of(published(spark, tmp_path, "power_settlements"), "trade_date")[0] > (on("2021-01-01"),)
 
 
 def test_a_job_stores_its_tables(spark, odd_tables, tmp_path):
@@ -41,7 +41,7 @@ def test_a_stream_catches_up_and_stops(spark, odd_tables, tmp_path):
     options = ["--source", odd_tables, "--output", str(tmp_path), "--grain", "day", "--snapshot", "point_spreads"]
     main(["stream", "node_dart", str(tmp_path / "landing"), *options])
     assert [folder.name for folder in tmp_path.glob("price_sums/data/*/part=*")] == ["part=2021-06-09"]
-    assert rows_of(spark.read.parquet(str(tmp_path / "point_spreads"))) == [("HB_NORTH", hour, 30.0, 20.0, 10.0)]
+    assert rows_of(published(spark, tmp_path, "point_spreads")) == [("HB_NORTH", hour, 30.0, 20.0, 10.0)]
 
 
 def test_a_table_with_the_wrong_columns_ends_the_run_with_a_plain_message(spark, odd_tables, tmp_path):

@@ -15,7 +15,7 @@ from hubspread.jobs.price_history import price_history_publish
 from hubspread.jobs.price_versions import price_version_history, prices_as_of
 from hubspread.jobs.research import STUDIES, research_run
 from hubspread.sources.schemas import SCHEMAS, SchemaError
-from tests.builders import NAN, at, deliver, make_unreadable, on, rows_of, tables
+from tests.builders import NAN, at, deliver, make_unreadable, on, published, rows_of, tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.stops import Stop, stop_before_publishing
 
@@ -32,9 +32,10 @@ def test_a_stopped_research_run_completes_only_what_is_unfinished(spark, odd_tab
 
     assert research_run(spark, odd_tables, str(tmp_path)).count() == 21
     assert files_in(tmp_path / "forward_basis") == finished
-    assert not any(file.exists() for file in half_written if file.suffix == ".parquet")
+    read_now = {Path(file).name for file in published(spark, tmp_path, "weekly_basis").inputFiles()}
+    assert read_now.isdisjoint(file.name for file in half_written)
     for name in (study.__name__ for study in STUDIES):
-        assert_same_rows(spark.read.parquet(str(tmp_path / name)), run_sql(definition(name), odd_tables))
+        assert_same_rows(published(spark, tmp_path, name), run_sql(definition(name), odd_tables))
 
 
 def test_a_research_run_fails_on_a_missing_column_before_it_stores_anything(spark, tmp_path):
@@ -54,7 +55,7 @@ def test_prices_are_published_by_market_and_month_or_quarantined_for_their_first
         summary = price_history_publish(spark, source, str(tmp_path))
     statuses = {"bad_curve": 1, "null_value": 1, "off_grid": 1, "ok": 2, "unknown_curve": 1}
     assert dict(rows_of(summary, "status", "row_count")) == statuses
-    history = spark.read.parquet(str(tmp_path / "history/market_type=DAM/month=2021-03-01"))
+    history = spark.read.parquet(str(tmp_path / "history/v000002/market_type=DAM/month=2021-03-01"))
     assert rows_of(history, "settlement_point", "start_time") == [("HB_NORTH", hour)] * 2
 
 
@@ -199,7 +200,7 @@ def test_outage_files_keep_the_latest_postings_and_quarantine_bad_lines(spark, t
     for _ in range(2):
         postings = ingest_outage_reports(spark, str(tmp_path / "in"), str(tmp_path))
     assert rows_of(postings.drop("report_date", "loaded_at")) == [(1, 1, None, 4.0, 4.0), (25, 4, 7.0, 4.0, 4.0)]
-    reasons = [reason for (reason,) in rows_of(spark.read.parquet(str(tmp_path / "quarantine")), "reason")]
+    reasons = [reason for (reason,) in rows_of(published(spark, tmp_path, "quarantine"), "reason")]
     assert reasons == ["bad_hour_ending", "malformed", "malformed", "missing_key", "negative_mw"]
 
 
@@ -211,5 +212,5 @@ def test_an_outage_file_with_its_columns_in_another_order_is_refused(spark, tmp_
 
 def test_the_weekly_report_delivers_storage_as_a_second_table(spark, odd_tables, tmp_path):
     weekly_power_gas_report(spark, odd_tables, str(tmp_path))
-    storage = spark.read.parquet(str(tmp_path / "storage_in_period"))
+    storage = published(spark, tmp_path, "storage_in_period")
     assert_same_rows(storage, run_sql(definition("storage_in_period"), odd_tables))

@@ -164,4 +164,4 @@ def test_a_hot_curve_is_split_when_the_curves_are_too_many_to_broadcast(cramped,
 
 def test_a_hot_folder_is_written_by_several_tasks(cramped, tmp_path):
     write_table(settlements_with_a_hot_curve(cramped), str(tmp_path), "quotes", ["trade_date"])
-    assert len(list(tmp_path.glob("quotes/trade_date=2021-06-01/*.parquet"))) > 3
+    assert len(list(tmp_path.glob("quotes/v000001/trade_date=2021-06-01/*.parquet"))) > 3

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from hubspread.plans.studies.strategy import forward_short_pnl
 from hubspread.sources import files, stored_table
 from hubspread.sources.schemas import SCHEMAS, SchemaError
-from hubspread.sources.sinks import write_extract, write_table
+from hubspread.sources.sinks import current_folder, is_stored, superseded_folders, write_extract, write_table
 from hubspread.sources.stored_table import Layout, StoredTable, by_bucket
 from hubspread.sources.tables import check_tables, read_table
 from hubspread.sources.workspace import materialize, shared_folder, staged
-from tests.builders import NAN, at, deliver, frame, on, rows_of
+from tests.builders import NAN, at, deliver, frame, on, published, rows_of
 from tests.stops import Stop, stop_before_publishing
 
 
@@ -62,17 +62,35 @@ def test_an_extract_survives_the_round_trip(spark, tmp_path):
     ]
     extract = frame(spark, "name string, day date, time timestamp_ntz, value double", rows)
     assert rows_of(write_extract(extract, str(tmp_path), "extract")) == rows
-    assert all(file.read_text().startswith("name,day,time,value") for file in tmp_path.glob("extract/*.csv"))
+    headers = {file.read_text().partition("\n")[0] for file in tmp_path.glob("extract/v000001/*.csv")}
+    assert headers == {"name,day,time,value"}
 
 
-def test_rewriting_a_table_replaces_all_of_it_and_nothing_beside_it(spark, tmp_path):
+def test_rewriting_a_table_replaces_all_its_rows_and_removes_no_file(spark, tmp_path):
     (tmp_path / "keep.txt").write_text("not ours")
     session = spark.newSession()
     session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     write_table(frame(session, "market string, value int", [("DAM", 1)]), str(tmp_path), "prices", ["market"])
+    earlier = list(tmp_path.rglob("*"))
     stored = write_table(frame(session, "market string, value int", [("RTM", 2)]), str(tmp_path), "prices", ["market"])
-    assert rows_of(stored) == [("RTM", 2)]
-    assert (tmp_path / "keep.txt").exists()
+    assert rows_of(stored) == rows_of(published(spark, tmp_path, "prices"), "market", "value") == [("RTM", 2)]
+    assert all(path.exists() for path in earlier)
+    assert superseded_folders(spark, str(tmp_path), "prices") == [f"{tmp_path}/prices/v000001"]
+
+
+def test_a_stopped_write_leaves_a_table_as_it_was(spark, tmp_path):
+    def write_and_stop():
+        with pytest.raises(Stop), stop_before_publishing("_FINISHED"):
+            write_table(spark.range(5), str(tmp_path), "numbers")
+
+    write_and_stop()
+    assert not is_stored(spark, str(tmp_path), "numbers")
+    with pytest.raises(FileNotFoundError, match="no finished table numbers"):
+        current_folder(spark, str(tmp_path), "numbers")
+    write_table(spark.range(1), str(tmp_path), "numbers")
+    write_and_stop()
+    assert rows_of(published(spark, tmp_path, "numbers")) == [(0,)]
+    assert superseded_folders(spark, str(tmp_path), "numbers") == [f"{tmp_path}/numbers/v000001"]
 
 
 @pytest.mark.parametrize("name", ["prices", "", "."])

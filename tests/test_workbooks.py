@@ -3,7 +3,7 @@ from datetime import date
 from hubspread.jobs.inventory import inventory_workbook_ingest
 from hubspread.plans.studies.facilities import facility_next_report, facility_reports, facility_storage_vs_normal
 from hubspread.sources.workbooks import accepted_rows, parse_inventories, read_workbook_files
-from tests.builders import on, rows_of, serial, tables, workbook, workbook_from_xml
+from tests.builders import on, published, rows_of, serial, tables, workbook, workbook_from_xml
 
 DAY = on("2021-03-05")
 HEADER = ("Date", "Inventory")
@@ -54,7 +54,7 @@ def test_bad_workbooks_are_listed_and_give_no_rows(spark, tmp_path):
     for _ in range(2):
         stored = inventory_workbook_ingest(spark, source_of(spark, *books), str(tmp_path))
     assert rows_of(stored) == [(0, 2, DAY, 1.0)]
-    rejected = rows_of(spark.read.parquet(str(tmp_path / "rejected_workbooks")), "workbook_id", "reason")
+    rejected = rows_of(published(spark, tmp_path, "rejected_workbooks"), "workbook_id", "reason")
     assert [(book, reason.split(":")[0]) for book, reason in rejected] == [
         (1, "no content"),
         (2, "unreadable"),

@@ -5,6 +5,7 @@ built-in functions: pages are neither joined nor shuffled, however many share a
 """
 
 import json
+import math
 import zlib
 from collections import Counter
 from collections.abc import Sequence
@@ -61,27 +62,30 @@ def mine_rules(
 ) -> list[MinedRule]:
     """Find with FP-growth the token combinations that predict the verdict `block`.
 
-    A rule must hold for `min_support` of all baskets and for `min_urls` of them, reach `min_confidence`, beat the
-    overall share of blocks, and not merely add a token to another rule. A basket is a URL's tokens. A long URL makes
-    several, of `BASKET_TOKENS` each, since combinations double with every token. That also bounds the result at
-    `2 ** BASKET_TOKENS / min_support` rules for any amount of data.
+    A rule must hold for `min_support` of all URLs and for `min_urls` of them, reach `min_confidence`, beat the
+    overall share of blocks, and not merely add a token to another rule. Its figures are counted over whole URLs.
+
+    Tokens too rare to be in a rule, such as ids, are left out of the search, which loses no rule. A URL with more
+    than `BASKET_TOKENS` others is searched in runs of that many, since combinations double with every token; a
+    combination that is frequent only across such runs is not found. The number of rules therefore depends on
+    `min_support` and the length of URLs, but not on the amount of data.
 
     Repeated rows count once. Rows without tokens or without a verdict are ignored, and no rows give no rules.
     """
     known = labelled.select(F.col(url).alias("url"), F.col(verdict).alias("verdict"))
     known = known.where(F.col("verdict").isin(ALLOW, BLOCK)).distinct().withColumn("tokens", url_tokens("url"))
-    starts = F.when(F.size("tokens") > 0, F.sequence(F.lit(1), F.size("tokens"), F.lit(BASKET_TOKENS)))
-    items = F.array_append(F.slice("tokens", F.col("start"), BASKET_TOKENS), F.col("verdict"))
-    with staged(known.withColumn("start", F.explode(starts)).select(items.alias("items")), "url-baskets") as baskets:
-        total = baskets.count()
-        if total < max(min_urls, 1):
+    with staged(known.where(F.size("tokens") > 0).drop("url"), "url-tokens") as urls:
+        total, blocked = urls.agg(F.count("*"), F.count_if(F.col("verdict") == BLOCK)).first()
+        # Rounding first keeps a product like 0.07 * 100 from demanding one URL more.
+        least = max(math.ceil(round(min_support * total, 6)), min_urls, 1)
+        if blocked < least:
             return []
-        # Half a basket less keeps rounding from demanding one more.
-        miner = FPGrowth(minSupport=max(min_support, (min_urls - 0.5) / total), minConfidence=min_confidence)
-        rules = miner.fit(baskets).associationRules.where((F.col("consequent")[0] == BLOCK) & (F.col("lift") > 1))
-        rules = rules.select(F.array_sort("antecedent").alias("tokens"), "confidence", "support")
-        with staged(rules, "url-rules") as stored:
-            return sorted(MinedRule(*row) for row in _shortest(stored).collect())
+        confident = (F.col("confidence") >= min_confidence) & (F.col("confidence") > blocked / total)
+        candidates = _candidates(_baskets(urls, least), least, confident)
+        matched = urls.select(F.explode(_matches(F.col("tokens"), candidates)["tokens"]).alias("rule"), "verdict")
+        hits = F.count_if(F.col("verdict") == BLOCK)
+        rules = matched.groupBy("rule").agg((hits / F.count("*")).alias("confidence"), hits / total)
+        return sorted(MinedRule(*row) for row in rules.where(confident).collect())
 
 
 def judge_urls(
@@ -96,12 +100,37 @@ def judge_urls(
     """
     rows = set_aside(pages, host=url_host(url), path=url_path(url), tokens=url_tokens(url))
     rows = rows.withColumn("listed", _longest_fit(F.col("host"), F.col("path"), listed))
-    rows = rows.withColumn("mined_rule", F.when(F.isnull("listed"), _best_match(F.col("tokens"), mined)))
+    best_match = F.array_max(_matches(F.col("tokens"), mined))["tokens"]
+    rows = rows.withColumn("mined_rule", F.when(F.isnull("listed"), best_match))
     verdict = F.coalesce("listed.verdict", F.when(F.isnull("mined_rule"), ALLOW).otherwise(BLOCK))
     rows = rows.withColumns({"rule": F.col("listed.rule"), "verdict": verdict})
     return restored(rows, "host", "path", "rule", "verdict", "mined_rule")
 
 
+def _baskets(urls: DataFrame, least: int) -> DataFrame:
+    """Return as `items` each run of a URL's tokens that `least` blocked URLs have, followed by its verdict."""
+    uses = urls.where(F.col("verdict") == BLOCK).select(F.explode("tokens").alias("token")).groupBy("token").count()
+    # There are no more of them than the mean number of tokens in a URL, divided by the least support.
+    frequent = [row.token for row in uses.where(F.col("count") >= least).collect()]
+    kept = urls.withColumn("tokens", F.filter("tokens", lambda token: token.isin(frequent)))
+    starts = F.when(F.size("tokens") > 0, F.sequence(F.lit(1), F.size("tokens"), F.lit(BASKET_TOKENS)))
+    items = F.array_append(F.slice("tokens", F.col("start"), BASKET_TOKENS), F.col("verdict"))
+    return kept.withColumn("start", F.explode(starts)).select(items.alias("items"))
+
+
+def _candidates(baskets: DataFrame, least: int, confident: Column) -> list[MinedRule]:
+    """The shortest `confident` rules that FP-growth finds in `least` baskets or more."""
+    with staged(baskets, "url-baskets") as stored_baskets:
+        if not (count := stored_baskets.count()):
+            return []
+        # Half a basket less keeps rounding from demanding one more.
+        rules = FPGrowth(minSupport=(least - 0.5) / count, minConfidence=0).fit(stored_baskets).associationRules
+        rules = rules.where((F.col("consequent")[0] == BLOCK) & confident)
+        rules = rules.select(F.array_sort("antecedent").alias("tokens"), "confidence", "support")
+        with staged(rules, "url-rules") as stored_rules:
+            return [MinedRule(*row) for row in _shortest(stored_rules).collect()]
+
+
 def _shortest(rules: DataFrame) -> DataFrame:
     """Drop the rules that are still rules without one of their tokens."""
     shortened = F.explode(F.transform("tokens", lambda token: F.array_except("tokens", F.array(token))))
@@ -120,13 +149,12 @@ def _longest_fit(host: Column, path: Column, listed: Sequence[ListedRule]) -> Co
     return F.array_max(F.filter(candidates, lambda entry: path.startswith(entry["prefix"])))
 
 
-def _best_match(tokens: Column, mined: Sequence[MinedRule]) -> Column:
+def _matches(tokens: Column, mined: Sequence[MinedRule]) -> Column:
     """Each rule is listed under the token that the fewest rules have, and then checked for its others."""
     uses = Counter(token for rule in mined for token in rule.tokens)
     entries = [{"key": min(rule.tokens, key=uses.get), **rule._asdict()} for rule in mined]
     candidates = _postings(tokens, entries, "confidence double, support double, tokens array<string>")
-    matches = F.filter(candidates, lambda entry: F.forall(entry["tokens"], lambda one: F.array_contains(tokens, one)))
-    return F.array_max(matches)["tokens"]
+    return F.filter(candidates, lambda entry: F.forall(entry["tokens"], lambda one: F.array_contains(tokens, one)))
 
 
 def _postings(keys: Column, entries: Sequence[dict], fields: str) -> Column:

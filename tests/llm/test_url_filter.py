@@ -89,6 +89,28 @@ def test_long_urls_that_share_all_their_tokens_can_be_mined(spark):
     assert [rule.tokens for rule in mined] == sorted([["host:bad"], *([f"path:w{number}"] for number in range(40))])
 
 
+def test_tokens_form_a_rule_however_many_rare_ones_lie_between_them(spark):
+    def lengthened(number, url):
+        return url.replace(".example/", f".example/{'-'.join(f'n{number}w{word}' for word in range(30))}/")
+
+    rows = [(lengthened(number, url), verdict) for number, (url, verdict) in enumerate(labelled_urls(1, 300))]
+    mined = mine_rules(frame(spark, "url string, verdict string", rows))
+    assert [rule.tokens for rule in mined] == [["host:win", "path:bonus"], ["path:pills"]]
+    assert mined[1].support == pytest.approx(sum("/pills/" in url for url, _ in rows) / 300)
+
+
+def test_a_rule_that_whole_urls_disprove_is_dropped(spark):
+    filler = "/".join(f"w{number}" for number in range(8))
+    shapes = {"a/b": BLOCK, f"a/{filler}/b": ALLOW, f"c/{filler}": BLOCK}
+    rows = [(f"x://site/{path}/{number}", verdict) for path, verdict in shapes.items() for number in range(6)]
+    assert mine_rules(frame(spark, "url string, verdict string", rows)) == [(["path:c"], 1.0, pytest.approx(1 / 3))]
+
+
+def test_blocked_urls_with_nothing_in_common_give_no_rules(spark):
+    rows = [(f"x://site{number}", (ALLOW, BLOCK)[number % 2]) for number in range(20)]
+    assert mine_rules(frame(spark, "url string, verdict string", rows)) == []
+
+
 def test_labels_of_one_kind_give_no_rules(spark):
     rows = [(f"x://site/{number}", BLOCK) for number in range(20)]
     assert mine_rules(frame(spark, "url string, verdict string", rows)) == []

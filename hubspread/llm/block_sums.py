@@ -78,20 +78,22 @@ class ShardedSum:
         """Sum rows by key and pack them for their first shuffle, so that a frequent key costs one row per call."""
         return self._divided(rows, self._spans()[0])
 
-    def by_shard(self, blocks: DataFrame, finish: FinishShard) -> DataFrame:
+    def by_shard(self, blocks: DataFrame, finish: FinishShard, together: int = 1) -> DataFrame:
         """Bring each shard's rows together and return the new blocks that `finish(shard, hashes, rows)` yields.
 
-        It is called for every shard, with or without rows.
+        It is called for every shard, with or without rows. One task takes each run of `together` shards, in order.
         """
 
-        def sum_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from finish(key[0].as_py(), *summed(self._gathered(batches), self.key_width))
+        def sum_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard, parts in groupby(self._opened(batches), itemgetter(0)):
+                yield from finish(shard, *summed(self._gathered(map(itemgetter(1), parts)), self.key_width))
 
         for span in self._spans()[1:]:
             by_range = blocks.hint("rebalance", "shard").sortWithinPartitions("shard")
             blocks = by_range.mapInArrow(partial(self._relayed, span), BLOCK_SCHEMA)
         every_shard = blocks.sparkSession.range(0, self.shards, 1, 1).select("id", F.lit(0), F.lit(b""))
-        return blocks.union(every_shard).groupBy("shard").applyInArrow(sum_shard, BLOCK_SCHEMA)
+        by_run = blocks.union(every_shard).repartition(F.expr(f"shard div {together}"))
+        return by_run.sortWithinPartitions("shard").mapInArrow(sum_shards, BLOCK_SCHEMA)
 
     def _spans(self) -> list[int]:
         """The number of shards that a block stands for in each shuffle, down to 1 in the last."""
@@ -118,10 +120,10 @@ class ShardedSum:
             for rows in pooled(map(itemgetter(1), blocks), _ROWS_PER_RELAY):
                 yield self._divided(rows, span)
 
-    def _gathered(self, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        """Unpack blocks into one array, summing on the way so that its size follows the distinct keys."""
+    def _gathered(self, blocks: Iterable[np.ndarray]) -> np.ndarray:
+        """Join blocks into one array, summing on the way so that its size follows the distinct keys."""
         parts, waiting = [np.empty((self.width, 0), np.int64)], 0
-        for _, rows in self._opened(batches):
+        for rows in blocks:
             parts.append(rows)
             waiting += rows.shape[1]
             if waiting > _ROWS_BETWEEN_SUMS:
@@ -129,11 +131,10 @@ class ShardedSum:
         return np.hstack(parts)
 
     def _opened(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-        decompressor = zstandard.ZstdDecompressor()
+        decompressor, empty = zstandard.ZstdDecompressor(), np.empty((self.width, 0), np.int64)
         for batch in batches:
-            for shard, size, block in zip(*(column.to_pylist() for column in batch.columns)):
-                if size:
-                    yield shard, _unpacked(decompressor.decompress(block), self.width, size)
+            for shard, size, block in zip(batch["shard"].to_pylist(), batch["rows"].to_pylist(), batch["block"]):
+                yield shard, _unpacked(decompressor.decompress(block.as_py()), self.width, size) if size else empty
 
 
 def _packed(rows: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:

@@ -2,11 +2,15 @@
 
 The high half of a hash picks a shard and a bucket in it, so only the low half has to be stored. A lookup then takes
 a stranger for a stored hash about four times in a billion. With `whole_hashes` it never does.
+
+A shard is as much as a task can sort at once. A file holds a run of shards end to end and is searched as a whole,
+because every visit to a file has a fixed cost, however few hashes are asked of it.
 """
 
 import functools
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +20,35 @@ from pyspark.sql import SparkSession
 from hubspread.llm.batches import bounds_of, groups, sort_order
 from hubspread.llm.shared_files import is_mounted, publish, resolve
 
+WriteShard = Callable[[int, np.ndarray, np.ndarray], None]
+
 _HASHES_PER_BUCKET = 16
-_MAPPED_SHARDS = 8192
+_MAPPED_FILES = 8192
+
+
+class _Shard(NamedTuple):
+    """Hashes in the order of their buckets, each with the code of its row. Equal rows are stored once."""
+
+    bucket_sizes: np.ndarray
+    hashes: np.ndarray
+    codes: np.ndarray
+    rows: np.ndarray
+
+
+class _File(NamedTuple):
+    """Shards end to end, with where each one's buckets and rows start."""
+
+    first_buckets: np.ndarray
+    first_rows: np.ndarray
+    bucket_bounds: np.ndarray
+    hashes: np.ndarray
+    codes: np.ndarray
+    rows: np.ndarray
 
 
 @dataclass(frozen=True)
 class HashArrays:
-    """A table of `width` columns in `shards` files of a shared folder. Arrays of rows have one line per column.
+    """A table of `width` columns in the files of a shared folder. Arrays of rows have one line per column.
 
     The folder's own name must be unique, because Spark keeps its copies of folders by name.
     """
@@ -31,70 +57,90 @@ class HashArrays:
     shards: int
     width: int
     whole_hashes: bool = False
+    shards_per_file: int = 1
 
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
         """The shard that each hash belongs to."""
         return (_high_half(hashes) % self.shards).astype(np.min_scalar_type(self.shards))
 
-    def write_shard(self, shard: int, hashes: np.ndarray, rows: np.ndarray) -> None:
-        """Store all distinct hashes of a shard with their rows. Equal rows, which are common, are stored once."""
-        bucket_count = len(hashes) // _HASHES_PER_BUCKET + 1
-        buckets, stored = self._buckets(hashes, bucket_count), self._stored_part(hashes)
-        order = sort_order(stored)
-        order = order[np.argsort(buckets[order].astype(np.min_scalar_type(bucket_count)), kind="stable")]
-        values = np.ascontiguousarray(rows.T, np.min_scalar_type(rows.max(initial=0)))
-        row_type = pa.binary(self.width * values.itemsize)
-        coded = pa.Array.from_buffers(row_type, len(hashes), [None, pa.py_buffer(values.ravel())]).dictionary_encode()
-        codes = coded.indices.to_numpy()
-        distinct = np.zeros((len(coded.dictionary), self.width), values.dtype)
-        distinct[codes] = values
-        arrays = {
-            "bucket_bounds": bounds_of(np.bincount(buckets, minlength=bucket_count)).astype(np.int32),
-            "hashes": stored[order],
-            "codes": codes[order].astype(np.min_scalar_type(len(distinct))),
-            "rows": distinct.ravel(),
-        }
-        columns = {name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()}
-        publish(self._path(shard), pa.record_batch(columns))
+    def writer(self) -> WriteShard:
+        """Return a function that takes a shard with all its distinct hashes and their rows.
+
+        It must be given the shards of a file in order, and stores the file with the last of them.
+        """
+        waiting = []
+
+        def write_shard(shard: int, hashes: np.ndarray, rows: np.ndarray) -> None:
+            number, place = divmod(shard, self.shards_per_file)
+            if place != len(waiting):
+                raise ValueError(f"Shard {shard} came out of turn")
+            waiting.append(self._sorted(hashes, rows))
+            if len(waiting) == self.shards_per_file or shard == self.shards - 1:
+                publish(self._path(number), _joined(waiting))
+                waiting.clear()
+
+        return write_shard
 
     def tally(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """Return the distinct rows of a shard and the number of hashes that have each."""
-        _, _, codes, rows = self._mapped(shard)
-        return rows.T, np.bincount(codes)
+        number, place = divmod(shard, self.shards_per_file)
+        file, ends = self._mapped(number), [place, place + 1]
+        rows, entries = slice(*file.first_rows[ends]), slice(*file.bucket_bounds[file.first_buckets[ends]])
+        return file.rows[rows].T, np.bincount(file.codes[entries])
 
     def reader(self) -> Callable[[np.ndarray], np.ndarray]:
         """Return a function from hashes to their rows, which are zeros for a hash that is not stored."""
-        mapped = functools.lru_cache(_MAPPED_SHARDS)(self._mapped)
+        mapped = functools.lru_cache(_MAPPED_FILES)(self._mapped)
 
         def look_up(hashes: np.ndarray) -> np.ndarray:
             result = np.zeros((len(hashes), self.width), np.int64)
-            for shard, asked in groups(self.shard_of(hashes)):
-                bounds, stored, codes, rows = mapped(shard)
-                if len(stored):
-                    bucket = self._buckets(hashes[asked], len(bounds) - 1)
-                    wanted = self._stored_part(hashes[asked])
-                    found, places = _search(stored, wanted, bounds[bucket], bounds[bucket + 1])
-                    result[asked[found]] = rows.take(codes[places], axis=0)
+            shards = self.shard_of(hashes)
+            for number, asked in groups(shards // self.shards_per_file):
+                if len((file := mapped(number)).hashes):
+                    places = shards[asked].astype(np.intp) - number * self.shards_per_file
+                    found, rows = self._find(file, places, hashes[asked])
+                    result[asked[found]] = rows
             return result.T
 
         return look_up
 
-    def _buckets(self, hashes: np.ndarray, count: int) -> np.ndarray:
+    def _sorted(self, hashes: np.ndarray, rows: np.ndarray) -> _Shard:
+        bucket_count = len(hashes) // _HASHES_PER_BUCKET + 1
+        buckets, stored = self._buckets(hashes, bucket_count), self._stored_part(hashes)
+        order = sort_order(stored)
+        order = order[np.argsort(buckets[order].astype(np.min_scalar_type(bucket_count)), kind="stable")]
+        values = np.ascontiguousarray(rows.T, np.min_scalar_type(rows.max(initial=0)))
+        row_type = pa.binary(self.width * values.itemsize)
+        coded = pa.Array.from_buffers(row_type, len(hashes), [None, pa.py_buffer(values.ravel())]).dictionary_encode()
+        codes = coded.indices.to_numpy()
+        distinct = np.zeros((len(coded.dictionary), self.width), values.dtype)
+        distinct[codes] = values
+        codes = codes[order].astype(np.min_scalar_type(len(distinct)))
+        return _Shard(np.bincount(buckets, minlength=bucket_count), stored[order], codes, distinct)
+
+    def _find(self, file: _File, places: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return which hashes a file has, and the rows of those. `places` are those of their shards in the file."""
+        buckets = file.first_buckets[places] + self._buckets(hashes, np.diff(file.first_buckets)[places])
+        starts, stops = file.bucket_bounds[buckets], file.bucket_bounds[buckets + 1]
+        found, entries = _search(file.hashes, self._stored_part(hashes), starts, stops)
+        return found, file.rows.take(file.first_rows[places[found]] + file.codes[entries], axis=0)
+
+    def _buckets(self, hashes: np.ndarray, count: int | np.ndarray) -> np.ndarray:
         return (_high_half(hashes) // self.shards % count).astype(np.int64)
 
     def _stored_part(self, hashes: np.ndarray) -> np.ndarray:
         return hashes if self.whole_hashes else hashes.astype(np.uint32)
 
-    def _path(self, shard: int) -> str:
-        return f"{self.folder}/{shard:06d}.arrow"
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/{number:06d}.arrow"
 
-    def _mapped(self, shard: int) -> tuple[np.ndarray, ...]:
-        """Map a shard from a mounted folder, or else from the copy of it that `make_mappable` ordered."""
-        path = self._path(shard)
+    def _mapped(self, number: int) -> _File:
+        """Map a file from a mounted folder, or else from the copy of it that `make_mappable` ordered."""
+        path = self._path(number)
         local = resolve(path)[1] if is_mounted(path) else SparkFiles.get("/".join(path.split("/")[-2:]))
         with pa.memory_map(local) as source:
             *arrays, rows = (column.values.to_numpy() for column in pa.ipc.open_file(source).get_batch(0).columns)
-        return *arrays, rows.reshape(-1, self.width)
+        return _File(*arrays, rows.reshape(-1, self.width))
 
 
 def make_mappable(spark: SparkSession, table: HashArrays) -> None:
@@ -103,6 +149,16 @@ def make_mappable(spark: SparkSession, table: HashArrays) -> None:
         spark.sparkContext.addFile(table.folder, recursive=True)
 
 
+def _joined(shards: Sequence[_Shard]) -> pa.RecordBatch:
+    """The arrays of a `_File`, as the lists of a single row."""
+    bucket_sizes, *entries = map(np.concatenate, zip(*shards))
+    first_buckets = bounds_of([len(shard.bucket_sizes) for shard in shards]).astype(np.uint32)
+    first_rows = bounds_of([len(shard.rows) for shard in shards])
+    bucket_bounds = bounds_of(bucket_sizes)
+    file = _File(first_buckets, first_rows, bucket_bounds.astype(np.min_scalar_type(-1 - bucket_bounds[-1])), *entries)
+    return pa.record_batch([pa.LargeListArray.from_arrays([0, each.size], each.ravel()) for each in file], file._fields)
+
+
 def _high_half(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(32)).astype(np.uint32)
 

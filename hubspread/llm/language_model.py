@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from hubspread.llm.batches import Words, bounds_of, extend_hash, owners, split_words, text_slices, utf8
 from hubspread.llm.block_sums import BLOCK_SCHEMA, FAN_OUT, ShardedSum, key_hashes, pooled
 from hubspread.llm.columns import with_fields
-from hubspread.llm.hash_arrays import HashArrays, make_mappable
+from hubspread.llm.hash_arrays import HashArrays, WriteShard, make_mappable
 from hubspread.llm.shared_files import qualified
 from hubspread.sources import files
 from hubspread.sources.workspace import new_folder
@@ -35,6 +35,8 @@ TEXT_BYTES_PER_SHARD = 4 << 20
 # What the unigram baseline adds to the count of every token.
 PSEUDO_COUNT = 0.5
 
+# Shards share files to keep a table at about this many, until a file is as large as a task should hold.
+_FILES_PER_TABLE, _MAX_SHARDS_PER_FILE = 64, 64
 # Token ids; an unknown word is 0. Words are numbered roughly by falling frequency, so blocks of ids compress well.
 _START, _END, _FIRST_WORD = 1, 2, 3
 # The discounts of counts 0, 1, 2 and more, where a corpus is too small to estimate them.
@@ -51,6 +53,7 @@ class LanguageModel:
     order: int
     text_bytes_per_shard: int
     shards: int
+    shards_per_file: int
     texts: int
     words: int = 0
     distinct_words: int = 0
@@ -79,7 +82,7 @@ class LanguageModel:
     @property
     def vocabulary(self) -> HashArrays:
         """The id and the count of every word."""
-        return HashArrays(f"{self.folder}/words-{self.version}", self.shards, 2, whole_hashes=True)
+        return self._table("words", 2, whole_hashes=True)
 
     def ngrams(self, length: int) -> HashArrays:
         """The count of every n-gram of this length. Below the model's order it is the continuation count.
@@ -87,13 +90,17 @@ class LanguageModel:
         Those shorter n-grams are also contexts, and have four more columns: the sum of the counts of their
         extensions, and how many of these have a count of one, two and more.
         """
-        return HashArrays(f"{self.folder}/{length}-grams-{self.version}", self.shards, 1 if length == self.order else 5)
+        return self._table(f"{length}-grams", 1 if length == self.order else 5)
 
     @property
     def tables(self) -> list[HashArrays]:
         """The vocabulary, followed by the n-grams of each length."""
         return [self.vocabulary, *map(self.ngrams, range(1, self.order + 1))]
 
+    def _table(self, name: str, width: int, whole_hashes: bool = False) -> HashArrays:
+        folder = f"{self.folder}/{name}-{self.version}"
+        return HashArrays(folder, self.shards, width, whole_hashes, self.shards_per_file)
+
 
 def fit_language_model(
     docs: DataFrame,
@@ -110,7 +117,8 @@ def fit_language_model(
 
     A task works on `text_bytes_per_shard` of text at a time, in some fifty times that much memory, and divides its
     n-grams at most `fan_out` ways. Each further factor of `fan_out` in the number of shards costs one more shuffle
-    and gives the same model. Scoring visits every shard, so for a large corpus make them as large as memory allows.
+    and gives the same model. Scoring visits every file, which holds up to 64 shards, so for a corpus of hundreds of
+    gigabytes make the shards as large as memory allows.
     """
     if order < 1 or fan_out < 2:
         raise ValueError("order must be at least 1, and fan_out at least 2")
@@ -122,7 +130,8 @@ def fit_language_model(
     texts = docs.select(utf8(text).alias("text"))
     count, size = texts.agg(F.count("*"), F.sum(F.length("text") + 1)).first()
     shards = math.ceil((size or 1) / text_bytes_per_shard)
-    model = LanguageModel(folder, uuid4().hex, order, text_bytes_per_shard, shards, count)
+    shards_per_file = min(math.ceil(shards / _FILES_PER_TABLE), _MAX_SHARDS_PER_FILE)
+    model = LanguageModel(folder, uuid4().hex, order, text_bytes_per_shard, shards, shards_per_file, count)
     _store_vocabulary(texts, model, fan_out)
     make_mappable(spark, model.vocabulary)
     _store_ngrams(texts, model, fan_out)
@@ -212,7 +221,7 @@ def _padded(ids: np.ndarray, words: Words, order: int) -> np.ndarray:
 
 def _store_vocabulary(texts: DataFrame, model: LanguageModel, fan_out: int) -> None:
     table = model.vocabulary
-    word_sum = ShardedSum(1, 2, table.shards, table.shard_of, fan_out)
+    word_sum, write_shard = ShardedSum(1, 2, table.shards, table.shard_of, fan_out), table.writer()
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = (np.vstack([_word_keys(words), np.bincount(words.codes)]) for words in _word_slices(batches, model))
@@ -221,10 +230,10 @@ def _store_vocabulary(texts: DataFrame, model: LanguageModel, fan_out: int) -> N
 
     def number_words(shard: int, hashes: np.ndarray, rows: np.ndarray) -> list[pa.RecordBatch]:
         ranks = np.argsort(np.argsort(-rows[1], kind="stable"))
-        table.write_shard(shard, hashes, np.stack([_FIRST_WORD + ranks * table.shards + shard, rows[1]]))
+        write_shard(shard, hashes, np.stack([_FIRST_WORD + ranks * table.shards + shard, rows[1]]))
         return []
 
-    _run(word_sum.by_shard(texts.mapInArrow(count_words, BLOCK_SCHEMA), number_words))
+    _run(word_sum.by_shard(texts.mapInArrow(count_words, BLOCK_SCHEMA), number_words, model.shards_per_file))
 
 
 def _store_ngrams(texts: DataFrame, model: LanguageModel, fan_out: int) -> None:
@@ -243,15 +252,16 @@ def _store_ngrams(texts: DataFrame, model: LanguageModel, fan_out: int) -> None:
 
     blocks = texts.mapInArrow(count_longest, BLOCK_SCHEMA)
     for length in range(model.order, 0, -1):
-        blocks = sums[length].by_shard(blocks, partial(_store_and_shorten, model, length, sums.get(length - 1)))
+        finish = partial(_store_and_shorten, model.ngrams(length).writer(), length, sums.get(length - 1))
+        blocks = sums[length].by_shard(blocks, finish, model.shards_per_file)
     _run(blocks)
 
 
 def _store_and_shorten(
-    model: LanguageModel, length: int, next_sum: ShardedSum | None, shard: int, hashes: np.ndarray, rows: np.ndarray
+    write_shard: WriteShard, length: int, next_sum: ShardedSum | None, shard: int, hashes: np.ndarray, rows: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """Store one shard of distinct n-grams, and yield what they add to the table of the next shorter ones."""
-    model.ngrams(length).write_shard(shard, hashes, rows[length:])
+    write_shard(shard, hashes, rows[length:])
     if next_sum:
         counts = rows[length]
         shorter = np.zeros((length + 4, 2 * len(counts)), np.int64)

@@ -135,15 +135,30 @@ def test_no_training_rows_repeated_rows_null_keys_and_clashing_names(spark, copi
     ] * copies
 
 
+def test_the_many_shards_of_a_large_corpus_share_files_and_score_the_same(spark, tmp_path):
+    training, texts = list(map(prose, range(40))), [*ODD_TEXTS[:-3], prose(1), prose(99)]
+    model = fit_language_model(documents(spark, training), str(tmp_path / "model"), text_bytes_per_shard=70)
+    assert model.shards > 128 and len(list(tmp_path.glob("model/3-grams-*/*.arrow"))) <= 64
+    assert_textbook_scores(score_texts(documents(spark, texts), model), TextbookModel(training, 3), texts)
+
+
+def test_a_shard_out_of_turn_is_refused(tmp_path):
+    write_shard = HashArrays(f"file:{tmp_path}/rows", 4, 1, shards_per_file=2).writer()
+    with pytest.raises(ValueError, match="out of turn"):
+        write_shard(1, np.empty(0, np.uint64), np.empty((1, 0), np.int64))
+
+
+@pytest.mark.parametrize("shards_per_file", [1, 2, 3])
 @pytest.mark.parametrize("whole_hashes", [False, True])
 @pytest.mark.parametrize("size", [0, 1, 20_000])
-def test_hash_arrays_return_stored_rows_and_zeros_for_others(tmp_path, size, whole_hashes):
+def test_hash_arrays_return_stored_rows_and_zeros_for_others(tmp_path, size, whole_hashes, shards_per_file):
     rng = np.random.default_rng(size)
-    table = HashArrays(f"file:{tmp_path}/rows", 3, 2, whole_hashes)
+    table = HashArrays(f"file:{tmp_path}/rows", 3, 2, whole_hashes, shards_per_file)
+    write_shard = table.writer()
     hashes, strangers = rng.integers(0, 2**64, size, np.uint64), rng.integers(0, 2**64, 5_000, np.uint64)
     rows = np.stack([rng.integers(1, 4, size), rng.integers(0, 2**40, size)])
     for shard in range(table.shards):
         members = table.shard_of(hashes) == shard
-        table.write_shard(shard, hashes[members], rows[:, members])
+        write_shard(shard, hashes[members], rows[:, members])
     found = table.reader()(np.concatenate([hashes, strangers]))
     assert np.array_equal(found[:, :size], rows) and not found[:, size:].any()

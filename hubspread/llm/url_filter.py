@@ -9,10 +9,12 @@ import math
 import zlib
 from collections import Counter
 from collections.abc import Sequence
+from contextlib import ExitStack
+from itertools import combinations, product
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hubspread.llm.columns import lower_ascii, restored, set_aside, url_host, url_path
@@ -22,7 +24,8 @@ ALLOW, BLOCK = "allow", "block"
 MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.95
 MIN_URLS = 5
-BASKET_TOKENS = 10
+# Where FP-growth might list more combinations than this, the same rules are found length by length.
+MAX_LISTED_COMBINATIONS = 1_000_000
 
 
 class ListedRule(NamedTuple):
@@ -63,12 +66,12 @@ def mine_rules(
     """Find with FP-growth the token combinations that predict the verdict `block`.
 
     A rule must hold for `min_support` of all URLs and for `min_urls` of them, reach `min_confidence`, beat the
-    overall share of blocks, and not merely add a token to another rule. Its figures are counted over whole URLs.
+    overall share of blocks, and not merely add tokens to another rule. Every such rule is found, however long the URLs.
 
-    Tokens too rare to be in a rule, such as ids, are left out of the search, which loses no rule. A URL with more
-    than `BASKET_TOKENS` others is searched in runs of that many, since combinations double with every token; a
-    combination that is frequent only across such runs is not found. The number of rules therefore depends on
-    `min_support` and the length of URLs, but not on the amount of data.
+    Combinations double with every token, so the search is narrowed in ways that lose no rule. It leaves out the tokens
+    that are too rare, that are a rule by themselves, or that all allowed URLs have. Tokens that occur in exactly the
+    same URLs are searched as one. Time can still grow exponentially where many URLs have most of a long list of tokens,
+    each lacking different ones.
 
     Repeated rows count once. Rows without tokens or without a verdict are ignored, and no rows give no rules.
     """
@@ -80,12 +83,14 @@ def mine_rules(
         least = max(math.ceil(round(min_support * total, 6)), min_urls, 1)
         if blocked < least:
             return []
-        confident = (F.col("confidence") >= min_confidence) & (F.col("confidence") > blocked / total)
-        candidates = _candidates(_baskets(urls, least), least, confident)
-        matched = urls.select(F.explode(_matches(F.col("tokens"), candidates)["tokens"]).alias("rule"), "verdict")
-        hits = F.count_if(F.col("verdict") == BLOCK)
-        rules = matched.groupBy("rule").agg((hits / F.count("*")).alias("confidence"), hits / total)
-        return sorted(MinedRule(*row) for row in rules.where(confident).collect())
+        confident = (_confidence() >= min_confidence) & (_confidence() > blocked / total)
+        uses = _tally(urls.withColumn("token", F.explode("tokens")), "token").where(F.col("hits") >= least)
+        # There are no more of them than the mean number of tokens in a URL, divided by the least support.
+        frequent = uses.withColumn("is_rule", confident).collect()
+        rules = [([row.token], row.hits, row.misses) for row in frequent if row.is_rule]
+        searched = [row.token for row in frequent if not row.is_rule and row.misses < total - blocked]
+        rules += _combined_rules(urls, searched, least, confident)
+        return sorted(MinedRule(tokens, hits / (hits + misses), hits / total) for tokens, hits, misses in rules)
 
 
 def judge_urls(
@@ -107,35 +112,107 @@ def judge_urls(
     return restored(rows, "host", "path", "rule", "verdict", "mined_rule")
 
 
-def _baskets(urls: DataFrame, least: int) -> DataFrame:
-    """Return as `items` each run of a URL's tokens that `least` blocked URLs have, followed by its verdict."""
-    uses = urls.where(F.col("verdict") == BLOCK).select(F.explode("tokens").alias("token")).groupBy("token").count()
-    # There are no more of them than the mean number of tokens in a URL, divided by the least support.
-    frequent = [row.token for row in uses.where(F.col("count") >= least).collect()]
-    kept = urls.withColumn("tokens", F.filter("tokens", lambda token: token.isin(frequent)))
-    starts = F.when(F.size("tokens") > 0, F.sequence(F.lit(1), F.size("tokens"), F.lit(BASKET_TOKENS)))
-    items = F.array_append(F.slice("tokens", F.col("start"), BASKET_TOKENS), F.col("verdict"))
-    return kept.withColumn("start", F.explode(starts)).select(items.alias("items"))
+def _tally(urls: DataFrame, key: str) -> DataFrame:
+    """Count for each `key` the blocked URLs as `hits` and the allowed ones as `misses`."""
+    blocked = F.col("verdict") == BLOCK
+    return urls.groupBy(key).agg(F.count_if(blocked).alias("hits"), F.count_if(~blocked).alias("misses"))
 
 
-def _candidates(baskets: DataFrame, least: int, confident: Column) -> list[MinedRule]:
-    """The shortest `confident` rules that FP-growth finds in `least` baskets or more."""
-    with staged(baskets, "url-baskets") as stored_baskets:
-        if not (count := stored_baskets.count()):
-            return []
-        # Half a basket less keeps rounding from demanding one more.
-        rules = FPGrowth(minSupport=(least - 0.5) / count, minConfidence=0).fit(stored_baskets).associationRules
-        rules = rules.where((F.col("consequent")[0] == BLOCK) & confident)
-        rules = rules.select(F.array_sort("antecedent").alias("tokens"), "confidence", "support")
-        with staged(rules, "url-rules") as stored_rules:
-            return [MinedRule(*row) for row in _shortest(stored_rules).collect()]
-
-
-def _shortest(rules: DataFrame) -> DataFrame:
-    """Drop the rules that are still rules without one of their tokens."""
-    shortened = F.explode(F.transform("tokens", lambda token: F.array_except("tokens", F.array(token))))
-    extended = rules.select(F.col("tokens").alias("longer"), shortened.alias("tokens")).join(rules, "tokens", "semi")
-    return rules.join(extended.select(F.col("longer").alias("tokens")), "tokens", "anti")
+def _confidence() -> Column:
+    return F.col("hits") / (F.col("hits") + F.col("misses"))
+
+
+def _combined_rules(urls: DataFrame, searched: list[str], least: int, confident: Column) -> list[tuple]:
+    """The tokens, hits and misses of the shortest rules among the `searched` tokens, none of which is a rule alone."""
+    twins = _twins(_baskets(urls, searched))
+    if len(twins) < 2:
+        return []
+    with staged(_baskets(urls, list(twins)), "url-baskets") as baskets:
+        # A basket has 2 ** size combinations, and a frequent one lies in `least` baskets or more.
+        at_most = baskets.agg(F.sum(F.pow(2, F.size("items")))).first()[0] / least
+        search = _search_at_once if at_most <= MAX_LISTED_COMBINATIONS else _search_by_length
+        return [
+            (sorted(tokens), hits, misses)
+            for items, hits, misses in search(baskets, least, confident)
+            for tokens in product(*(twins[item] for item in items))
+        ]
+
+
+def _baskets(urls: DataFrame, wanted: list[str]) -> DataFrame:
+    """One row for each URL that has any `wanted` tokens: all of those as sorted `items`, and its verdict."""
+    items = F.sort_array(F.filter("tokens", lambda token: token.isin(wanted)))
+    return urls.select(items.alias("items"), "verdict").where(F.size("items") > 0)
+
+
+def _twins(baskets: DataFrame) -> dict[str, list[str]]:
+    """Group the items that lie in exactly the same baskets, each group under its first item."""
+    singles = baskets.select("items").distinct().withColumn("item", F.explode("items"))
+    pairs = singles.select("item", F.explode("items").alias("other")).groupBy("item", "other").count()
+    # An item is also paired with itself, so its greatest count is its own.
+    own, others = (F.max("count").over(Window.partitionBy(side)) for side in ("item", "other"))
+    pairs = pairs.withColumn("inseparable", F.col("count") == F.greatest(own, others)).where("inseparable")
+    groups = pairs.groupBy("item").agg(F.sort_array(F.collect_list("other")).alias("twins"))
+    return dict(groups.where(F.col("item") == F.col("twins")[0]).collect())
+
+
+def _search_at_once(baskets: DataFrame, least: int, confident: Column) -> list[tuple]:
+    """The shortest `confident` rules with `least` hits or more, from all combinations that FP-growth finds frequent."""
+    marked = F.when(F.col("verdict") == BLOCK, F.array_append("items", BLOCK)).otherwise(F.col("items"))
+    # Half a basket less keeps rounding from demanding one more.
+    model = FPGrowth(minSupport=(least - 0.5) / baskets.count()).fit(baskets.select(marked.alias("items")))
+    tokens = F.sort_array(F.array_remove("items", BLOCK)).alias("tokens")
+    hits = F.max(F.when(F.array_contains("items", BLOCK), F.col("freq")))
+    counts = model.freqItemsets.groupBy(tokens).agg(hits.alias("hits"), (F.max("freq") - hits).alias("misses"))
+    with staged(counts.where((F.size("tokens") > 1) & confident), "url-rules") as rules:
+        return _shortest(rules)
+
+
+def _search_by_length(baskets: DataFrame, least: int, confident: Column) -> list[tuple]:
+    """The same rules as `_search_at_once`, by adding one token at a time to the stems of possible rules.
+
+    Every part of a shortest rule is a stem: it is frequent, is no rule, and needs each of its tokens to keep out some
+    allowed URL. Few combinations of a long template's tokens are, though all of them are frequent.
+    """
+    sums = [F.sum(name).alias(name) for name in ("hits", "misses")]
+    with ExitStack() as stack:
+        shapes = stack.enter_context(staged(_tally(baskets, "items"), "url-shapes"))
+        held = shapes.withColumn("last", F.explode("items")).withColumn("tokens", F.array("last"))
+        stems = held.groupBy("tokens").agg(*sums)
+        rules = stems.limit(0)
+        while not stems.isEmpty():
+            held = held.withColumn("last", F.explode(F.filter("items", lambda item: item > F.col("last"))))
+            held = held.withColumn("tokens", F.array_append("tokens", F.col("last")))
+            counts = held.groupBy("tokens").agg(*sums).where(F.col("hits") >= least)
+            counts = stack.enter_context(staged(counts, "url-combinations"))
+            rules = rules.unionByName(counts.where(confident))
+            stems = stack.enter_context(staged(_longer_stems(counts.where(~confident), stems), "url-stems"))
+            held = held.join(stems.select("tokens"), "tokens", "semi")
+        return _shortest(rules)
+
+
+def _longer_stems(counts: DataFrame, stems: DataFrame) -> DataFrame:
+    """Keep the combinations that, without any one of their tokens, are one of `stems` and have more misses."""
+    shorter = stems.select(F.col("tokens").alias("shorter"), F.col("misses").alias("shorter_misses"))
+    parts = _with_shorter(counts).join(shorter, "shorter").where(F.col("misses") < F.col("shorter_misses"))
+    return parts.groupBy(*counts.columns).count().where(F.col("count") == F.size("tokens")).drop("count")
+
+
+def _with_shorter(counts: DataFrame) -> DataFrame:
+    """Repeat each row for each of its tokens, with the others as `shorter`."""
+    return counts.withColumn("shorter", F.explode(F.transform("tokens", lambda one: F.array_remove("tokens", one))))
+
+
+def _shortest(rules: DataFrame) -> list[tuple]:
+    """Collect the tokens, hits and misses of the rules that contain no other."""
+    extended = _with_shorter(rules).join(rules.select(F.col("tokens").alias("shorter")), "shorter", "semi")
+    left = rules.join(extended.select("tokens"), "tokens", "anti").select("tokens", "hits", "misses")
+    found = {tuple(rule.tokens): rule for rule in left.collect()}
+    # Confidence can fall and rise again as tokens are added, so a rule may still contain a much shorter one.
+    return [
+        rule
+        for tokens, rule in found.items()
+        if not any(part in found for size in range(2, len(tokens) - 1) for part in combinations(tokens, size))
+    ]
 
 
 def _longest_fit(host: Column, path: Column, listed: Sequence[ListedRule]) -> Column:

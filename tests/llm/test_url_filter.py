@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from hubspread.llm import url_filter
 from hubspread.llm.queries import LISTED_RULES, url_verdicts
 from hubspread.llm.url_filter import ALLOW, BLOCK, ListedRule, MinedRule, judge_urls, mine_rules
 from tests.builders import frame, rows_of
@@ -26,6 +27,29 @@ def labelled_urls(seed, count):
         yield f"https://{site}.example/{section}/{seed}x{number}", BLOCK if bad else ALLOW
 
 
+def brute_force_rules(rows, least=5, min_confidence=0.95):
+    seen, blocked = Counter(), Counter()
+    for url, verdict in rows:
+        parts = re.fullmatch(r"\w+://(?P<host>[^/]*)(?P<path>[^?]*)(?P<query>.*)", url).groupdict()
+        tokens = sorted({f"{part}:{word}" for part, text in parts.items() for word in re.findall("[a-z0-9]+", text)})
+        subsets = [subset for size in range(len(tokens)) for subset in itertools.combinations(tokens, size + 1)]
+        seen.update(subsets)
+        blocked.update(subsets if verdict == BLOCK else [])
+    share = sum(verdict == BLOCK for _, verdict in rows) / len(rows)
+    rules = []
+    for tokens in sorted((tokens for tokens in blocked if blocked[tokens] >= least), key=len):
+        confidence = blocked[tokens] / seen[tokens]
+        if confidence >= min_confidence and confidence > share and not any({*r.tokens} < {*tokens} for r in rules):
+            rules.append(MinedRule(list(tokens), confidence, blocked[tokens] / len(rows)))
+    return sorted(rules)
+
+
+@pytest.fixture(params=["at once", "by length"])
+def either_search(request, monkeypatch):
+    if request.param == "by length":
+        monkeypatch.setattr(url_filter, "MAX_LISTED_COMBINATIONS", 0)
+
+
 def test_listed_rules_fit_subdomains_and_the_longest_wins(spark):
     cases = {
         "https://A.Example.NET/en/x?q=/de/#f": ("a.example.net", "/en/x", "example.net/en/", ALLOW),
@@ -99,6 +123,49 @@ def test_tokens_form_a_rule_however_many_rare_ones_lie_between_them(spark):
     assert mined[1].support == pytest.approx(sum("/pills/" in url for url, _ in rows) / 300)
 
 
+def test_tokens_form_a_rule_however_many_frequent_ones_lie_between_them(spark, either_search):
+    template = "https://www.{}.example.com/en/news/world/article/view/full/{}?utm_source=feed&offer={}"
+    rows = [
+        (template.format(site, number, offer), BLOCK if (site, offer) == ("win", "bonus") else ALLOW)
+        for number, (site, offer, _) in enumerate(itertools.product(["win", "shop"], ["bonus", "help"], range(5)))
+    ]
+    mined = mine_rules(frame(spark, "url string, verdict string", rows))
+    assert mined == brute_force_rules(rows) == [(["host:win", "query:bonus"], 1.0, 0.25)]
+    assert rows_of(judge_urls(pages(spark, dict(rows)), [], mined), "url", "verdict") == sorted(rows)
+
+
+@pytest.mark.parametrize(("seed", "min_confidence"), [(1, 0.95), (2, 0.7)])
+def test_noisy_labels_and_inseparable_tokens_give_the_rules_of_brute_force(spark, either_search, seed, min_confidence):
+    rng = random.Random(seed)
+    rows = []
+    for number in range(200):
+        words = [word for word in ["a/twin", "b/second/third", *"cdefgh"] if rng.random() < 0.55]
+        chance = 0.9 if {"a/twin", "b/second/third"} <= set(words) or "h" in words else 0.4
+        rows.append((f"x://site/{'/'.join(words)}/{number}", BLOCK if rng.random() < chance else ALLOW))
+    mined = mine_rules(frame(spark, "url string, verdict string", rows), min_confidence=min_confidence)
+    assert mined == brute_force_rules(rows, min_confidence=min_confidence)
+    assert any({"path:twin", "path:third"} & set(rule.tokens) for rule in mined)
+
+
+def test_a_rule_within_a_much_longer_one_displaces_it(spark, either_search):
+    shapes = [("a/b", BLOCK, 30), ("a/b/c/d", BLOCK, 5), ("a/b/c", ALLOW, 1), ("a/b/d", ALLOW, 1)]
+    shapes += [("a/c/d", ALLOW, 20), ("b/c/d", ALLOW, 20)]
+    rows = [(path, verdict) for path, verdict, copies in shapes for _ in range(copies)]
+    rows = [(f"x://site/{path}/{number}", verdict) for number, (path, verdict) in enumerate(rows)]
+    mined = mine_rules(frame(spark, "url string, verdict string", rows), min_confidence=0.9)
+    assert mined == brute_force_rules(rows, min_confidence=0.9) == [(["path:a", "path:b"], 35 / 37, 35 / 77)]
+
+
+def test_a_long_template_whose_words_also_occur_elsewhere_can_be_mined(spark):
+    words = [f"w{number}" for number in range(40)]
+    rows = [
+        (f"x://{site}/{'/'.join(words)}/{number}?{offer}", BLOCK if (site, offer) == ("win", "bonus") else ALLOW)
+        for number, (site, offer, _) in enumerate(itertools.product(["win", "shop"], ["bonus", "help"], range(10)))
+    ]
+    rows += [(f"x://other/{word}", (ALLOW, BLOCK)[number % 2]) for number, word in enumerate(words)]
+    assert mine_rules(frame(spark, "url string, verdict string", rows)) == [(["host:win", "query:bonus"], 1.0, 0.125)]
+
+
 def test_a_rule_that_whole_urls_disprove_is_dropped(spark):
     filler = "/".join(f"w{number}" for number in range(8))
     shapes = {"a/b": BLOCK, f"a/{filler}/b": ALLOW, f"c/{filler}": BLOCK}

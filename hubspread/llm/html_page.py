@@ -35,6 +35,8 @@ _DESCRIPTION = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*|[
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _UNFINISHED = re.compile(r"<[A-Za-z!/?]")
+# Browsers see no markup within these elements, so nothing that looks like a comment outlasts them.
+_PLAIN_TEXT_TAGS = ("iframe", "textarea", "title")
 # Numeric references too long for `int`, which stand for no character anyway.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 
@@ -147,6 +149,23 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         self._pieces.append((self._open[-1], data))
 
+    def parse_comment(self, start: int, report: int = 1) -> int:
+        """Skip a comment as browsers do: `<!-->` and `<!--->` are whole, and any other ends at `-->` or `--!>`."""
+        ends = "|".join(["--!?>", *(rf"(?=</{tag}[\s/>])" for tag in _PLAIN_TEXT_TAGS if self._depths[tag])])
+        comment = re.compile(f"<!--(?:-?>|.*?(?:{ends}))", re.DOTALL | re.IGNORECASE).match(self.rawdata, start)
+        return comment.end() if comment else -1
+
+    def set_cdata_mode(self, tag: str, **options: bool) -> None:
+        """Also end a script or style at an end tag with attributes or a slash, which the base class reads past."""
+        super().set_cdata_mode(tag, **options)
+        self.interesting = re.compile(rf"</(?:{tag}[\s/]|\s*{tag}\s*>)", re.IGNORECASE)
+
+    def parse_endtag(self, start: int) -> int:
+        """Within a script or style only its own end tag gets here, and ends it however it is written."""
+        if self.cdata_elem:
+            self.clear_cdata_mode()
+        return super().parse_endtag(start)
+
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Skip `<![...]>` as browsers do; the base class raises on keywords that it does not know."""
         return self.parse_bogus_comment(start, report)

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubspread.functions.market_time import day_of
+from hubspread.sources.footers import check_files
 from hubspread.sources.schemas import SCHEMAS, conform
-from hubspread.sources.tables import Source, check_files, read_table, table_path
+from hubspread.sources.tables import Source, read_table, table_path
 
 
 def checksum(rows: DataFrame) -> Column:

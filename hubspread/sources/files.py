@@ -1,25 +1,27 @@
 """Bookkeeping files and file metadata on any file system that Spark can reach."""
 
-import json
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from itertools import islice
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
+import pyarrow.fs
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-_FOOTER_READERS = 16
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return the Hadoop file system of `path` and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def resolve(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Like `locate` in a Python worker: the PyArrow file system of a path with a scheme, and the path in its terms."""
+    if path.startswith("file:"):
+        return pyarrow.fs.LocalFileSystem(), path.removeprefix("file:")
+    return pyarrow.fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@="))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, location = locate(spark, path)
@@ -39,24 +41,22 @@ def input_files(frame: DataFrame, limit: int | None = None) -> list[str]:
     return sorted(map(unquote, islice(frame._jdf.inputFiles(), limit)))
 
 
-def parquet_types(spark: SparkSession, paths: Sequence[str]) -> list[dict[str, str]]:
-    """Return the column types of each Parquet file by lower-case name. Only footers are read, and no job is run.
-
-    Spark itself reports one file's columns or the union of all, and neither shows that some file lacks a column.
-    """
-    state = spark._jsparkSession.sessionState()
-    hadoop, jvm = state.newHadoopConf(), spark._jvm
-    reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    converter = getattr(jvm, "org.apache.spark.sql.execution.datasources.parquet.ParquetToSparkSchemaConverter")
-    convert, location = converter(state.conf()).convert, getattr(jvm, "org.apache.hadoop.fs.Path")
+def stamp(spark: SparkSession, path: str) -> tuple[str, int, int]:
+    """The path, size and time of a file, by which a change to it shows without opening it."""
+    file_system, location = locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return path, status.getLen(), status.getModificationTime()
 
-    def types_in(path: str) -> dict[str, str]:
-        schema = convert(reader.readFooter(hadoop, location(path)).getFileMetaData().getSchema())
-        fields = StructType.fromJson(json.loads(schema.json()))
-        return {field.name.lower(): field.dataType.simpleString() for field in fields}
 
-    with ThreadPoolExecutor(_FOOTER_READERS) as pool:
-        return list((pool.map if len(paths) > _FOOTER_READERS else map)(types_in, paths))
+def read_tail(spark: SparkSession, path: str, count: int) -> bytes:
+    """Return the last `count` bytes of a file, or all of a shorter one."""
+    file_system, location = locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        stream.seek(max(file_system.getFileStatus(location).getLen() - count, 0))
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

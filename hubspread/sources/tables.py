@@ -1,36 +1,35 @@
 """Reading the market's input tables."""
 
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubspread.functions.columns import label_of
-from hubspread.sources import files
-from hubspread.sources.schemas import SCHEMAS, SchemaError, conform, decimals_to_double, nans_to_null
+from hubspread.sources import files, footers
+from hubspread.sources.schemas import SCHEMAS, conform, decimals_to_double, nans_to_null
 
 # A folder that holds `<table>.parquet` for each table, or DataFrames of any origin by table name.
 Source = str | os.PathLike | Mapping[str, DataFrame]
 
-# Stored types that the Parquet reader turns into a declared type without loss.
-_ALSO_READABLE = {"bigint": ("int",), "double": ("float",), "timestamp_ntz": ("timestamp",)}
-_SPOT_CHECKED_FILES = 8
+# For each table folder that has passed its check, what its files looked like then.
+_PASSED: dict[str, Hashable] = {}
 
 
 def read_table(spark: SparkSession, source: Source, table: str, where: Column | None = None) -> DataFrame:
     """Return one input table under its declared schema, with NaN as null.
 
-    Parquet reads a missing column as nulls, so a few of the table's files are checked on every read, and a
-    `SchemaError` is raised if one departs from the schema. `check_tables` looks at every file.
+    A `SchemaError` is raised if any file of the table departs from that schema. Their footers are read once, and
+    again only after a file has been added, removed or changed.
 
     Cleaning hides a double from Parquet's statistics. Pass a comparison of one as `where`, and it reaches the scan.
     """
     if isinstance(source, Mapping):
         rows = conform(source[table], table)
     else:
-        stored = spark.read.schema(SCHEMAS[table]).parquet(table_path(source, table))
-        check_files(spark, files.input_files(stored, _SPOT_CHECKED_FILES), table)
+        stored = _checked_scan(spark, table_path(source, table), table)
         stored = stored if where is None else stored.where(where)
         # Spark appends a table's partition folders as columns, declared or not.
         rows = nans_to_null(stored.selectExpr(*SCHEMAS[table].names))
@@ -55,22 +54,20 @@ def table_path(folder: str | os.PathLike, table: str) -> str:
 def check_tables(spark: SparkSession, source: Source, tables: Iterable[str]) -> None:
     """Raise a `SchemaError` if any file of `tables` lacks a declared column or has it under another type."""
     for table in tables:
-        rows = read_table(spark, source, table)
-        if not isinstance(source, Mapping):
-            check_files(spark, files.input_files(rows), table)
-
-
-def check_files(spark: SparkSession, paths: Sequence[str], table: str) -> None:
-    """Raise a `SchemaError` that lists the missing and mistyped columns of the first faulty file of `table`."""
-    for path, stored in zip(paths, files.parquet_types(spark, paths)):
-        problems = []
-        for field in SCHEMAS[table]:
-            declared = field.dataType.simpleString()
-            if f"/{field.name}=" in path:
-                continue
-            if field.name not in stored:
-                problems.append(f"{table} lacks the column {field.name}")
-            elif stored[field.name] not in (declared, *_ALSO_READABLE.get(declared, ())):
-                problems.append(f"{table}.{field.name} is {stored[field.name]}, not {declared}")
-        if problems:
-            raise SchemaError(f"{'; '.join(problems)} (in {path})")
+        read_table(spark, source, table)
+
+
+def _checked_scan(spark: SparkSession, path: str, table: str) -> DataFrame:
+    scan = spark.read.schema(SCHEMAS[table]).parquet(path)
+    some_files = files.input_files(scan, footers.FILES_WITHOUT_A_JOB + 1)
+    if len(some_files) <= footers.FILES_WITHOUT_A_JOB:
+        state = tuple(files.stamp(spark, file) for file in some_files)
+        check = partial(footers.check_files, spark, some_files)
+    else:
+        listed = footers.listing(spark, path)
+        state = listed.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+        check = partial(footers.check_listing, listed)
+    if _PASSED.get(path) != state:
+        check(table)
+        _PASSED[path] = state
+    return scan

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hubspread.sources import files
+from hubspread.sources.footers import check_files
 from hubspread.sources.schemas import SCHEMAS, SchemaError, conform
 from hubspread.sources.stored_table import StoredTable
-from hubspread.sources.tables import check_files
 
 FILES_PER_BATCH = 1000
 

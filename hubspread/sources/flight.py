@@ -1,20 +1,25 @@
-"""Reading a query's result from a lake's Arrow Flight service, one task per endpoint.
+"""A Spark data source for a lake's Arrow Flight service: filters go to the store, and each endpoint to one task.
 
 The caller supplies `connect`, which opens an authenticated client. It is called with None for the service
 itself and, in the tasks, with an endpoint's own address if it has one. It must be picklable, and should fetch
 secrets when it runs, so that they are never part of a plan.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
-from functools import partial
+from dataclasses import dataclass, field
+from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import flight
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, Filter, InputPartition
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hubspread.sources.sql_filters import as_sql, identifier
+
 Connect = Callable[[str | None], tuple[flight.FlightClient, flight.FlightCallOptions | None]]
 
 
@@ -25,23 +30,90 @@ def probe_schema(connect: Connect, query: str) -> pa.Schema:
         return client.get_schema(flight.FlightDescriptor.for_command(query), options).schema
 
 
-def read_endpoints(spark: SparkSession, connect: Connect, query: str) -> DataFrame:
-    """Return the query's whole result, with every decimal column as double.
+def read_endpoints(
+    spark: SparkSession,
+    connect: Connect,
+    query: str,
+    *,
+    columns: Sequence[str] | None = None,
+    where: Column | str | None = None,
+) -> DataFrame:
+    """Return the query's result, with every decimal column as double.
+
+    Only `columns` are fetched. `where` is a condition on them, of which the store evaluates the parts that `as_sql`
+    can write. This turns on `spark.sql.python.filterPushdown.enabled` in the session.
 
     Batches go from each endpoint straight to the task that owns it. A retried task presents its ticket again,
-    and so does every action on the result: store it before using it twice.
+    and so may every action on the result: store it before using it twice.
     """
     schema = _spark_schema(probe_schema(connect, query))
-    client, options = connect(None)
-    with closing(client):
-        endpoints = client.get_flight_info(flight.FlightDescriptor.for_command(query), options).endpoints
-    tickets = [(_address(endpoint), endpoint.ticket.ticket) for endpoint in endpoints]
-    fetch = partial(_fetch, connect=connect, tickets=tickets, schema=to_arrow_schema(schema))
-    return spark.range(len(tickets), numPartitions=max(len(tickets), 1)).mapInArrow(fetch, schema)
+    schema = schema if columns is None else StructType([schema[name] for name in columns])
+    source = _source_with(connect)
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    spark.dataSource.register(source)
+    rows = spark.read.load(format=source.name(), schema=schema, query=query)
+    # Spark 4.1 keeps the filters last pushed into a Python source for later scans of the same DataFrame, which then
+    # lose rows. No filter can move past a nondeterministic one, so `where` is all that the source ever sees.
+    return (rows if where is None else rows.where(where)).where(F.spark_partition_id() >= 0)
+
+
+class FlightSource(DataSource):
+    """The result of the option `query`. Options are only texts, so a subclass brings the connection."""
+
+    connect: Connect
+
+    def schema(self) -> StructType:
+        return _spark_schema(probe_schema(self.connect, self.options["query"]))
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        return _Reader(self.connect, self.options["query"], schema)
+
+
+@dataclass
+class _Endpoint(InputPartition):
+    address: str | None
+    ticket: bytes
+
+
+@dataclass
+class _Reader(DataSourceReader):
+    connect: Connect
+    query: str
+    schema: StructType
+    conditions: list[str] = field(default_factory=list)
+
+    def pushFilters(self, filters: list[Filter]) -> list[Filter]:
+        """Hand the store what it can evaluate. All filters also stay with Spark, as a store may compare loosely."""
+        self.conditions = [sql for each in filters if (sql := as_sql(each, self.schema))]
+        return filters
+
+    def partitions(self) -> list[_Endpoint]:
+        statement = f"SELECT {', '.join(map(identifier, self.schema.names))} FROM ({self.query}\n) AS fetched"
+        if self.conditions:
+            statement += f" WHERE {' AND '.join(self.conditions)}"
+        client, options = self.connect(None)
+        with closing(client):
+            endpoints = client.get_flight_info(flight.FlightDescriptor.for_command(statement), options).endpoints
+        return [_Endpoint(_address(endpoint), endpoint.ticket.ticket) for endpoint in endpoints]
+
+    def read(self, partition: _Endpoint | None) -> Iterator[pa.RecordBatch]:
+        # Spark runs one task even for a result without endpoints.
+        if partition is None:
+            return
+        schema = to_arrow_schema(self.schema)
+        client, options = self.connect(partition.address)
+        with closing(client):
+            for batch in client.do_get(flight.Ticket(partition.ticket), options).to_reader():
+                yield batch.select(schema.names).cast(schema, safe=False)
+
+
+def _source_with(connect: Connect) -> type[FlightSource]:
+    """A source of its own name, so that connections in one session do not replace each other."""
+    return type(f"flight_{uuid4().hex}", (FlightSource,), {"connect": staticmethod(connect)})
 
 
 def _spark_schema(schema: pa.Schema) -> StructType:
-    fields = [field.with_type(pa.float64()) if pa.types.is_decimal(field.type) else field for field in schema]
+    fields = [each.with_type(pa.float64()) if pa.types.is_decimal(each.type) else each for each in schema]
     return from_arrow_schema(pa.schema(fields), prefer_timestamp_ntz=True)
 
 
@@ -49,18 +121,3 @@ def _address(endpoint: flight.FlightEndpoint) -> str | None:
     """The first of an endpoint's equivalent locations, or None where the service itself holds the rows."""
     address = endpoint.locations[0].uri.decode() if endpoint.locations else None
     return None if address is None or address.startswith("arrow-flight-reuse-connection:") else address
-
-
-def _fetch(
-    assigned: Iterator[pa.RecordBatch],
-    connect: Connect,
-    tickets: list[tuple[str | None, bytes]],
-    schema: pa.Schema,
-) -> Iterator[pa.RecordBatch]:
-    for numbers in assigned:
-        for number in numbers["id"].to_pylist():
-            address, ticket = tickets[number]
-            client, options = connect(address)
-            with closing(client):
-                for batch in client.do_get(flight.Ticket(ticket), options).to_reader():
-                    yield batch.cast(schema, safe=False)

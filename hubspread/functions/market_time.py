@@ -4,7 +4,7 @@ Times are `timestamp_ntz` on the market's wall clock. Nothing here passes throug
 `date_trunc` would, so the hours around a clock change stay where the feed put them.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +14,9 @@ from hubspread.functions.columns import ColumnOrName, as_column
 # Hours ending 7 to 22 are on-peak, on every day of the week.
 ON_PEAK_HOURS = range(7, 23)
 
+EPOCH = date(1970, 1, 1)
+MICROSECOND = timedelta(microseconds=1)
+
 
 def wall_clock(moment: date | str) -> Column:
     """A literal wall-clock time; a date means its midnight."""
@@ -91,3 +94,19 @@ def calendar_days(first: ColumnOrName, last: ColumnOrName) -> Column:
 def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """Wall-clock distance in whole seconds."""
     return (as_column(later) - as_column(earlier)).cast("long")
+
+
+def epoch_micros(time: ColumnOrName) -> Column:
+    """Wall-clock microseconds from the start of 1970 to a time, or to a date's midnight."""
+    seconds = (as_column(time).cast("timestamp_ntz") - wall_clock(EPOCH)).cast("decimal(18, 6)")
+    return (seconds * 1_000_000).cast("long")
+
+
+def from_epoch_micros(micros: ColumnOrName) -> Column:
+    """The wall-clock time that `epoch_micros` gives this number."""
+    return wall_clock(EPOCH) + F.lit(MICROSECOND) * as_column(micros)
+
+
+def floor_to(ticks: ColumnOrName, width: Column | int) -> Column:
+    """The greatest multiple of `width` at or below a whole number, negative ones included."""
+    return as_column(ticks) - F.pmod(ticks, F.lit(width))

@@ -26,9 +26,14 @@ def episodes(events: DataFrame, keys: Sequence[str], time: str, value: str, max_
         F.col(value).alias("peak"),
         F.col(value).alias("total"),
     )
+    return merge_episodes(singles, keys, max_gap)
+
+
+def merge_episodes(runs: DataFrame, keys: Sequence[str], max_gap: timedelta) -> DataFrame:
+    """Join up runs with the columns of `episodes` that do not overlap and are at most `max_gap` apart."""
     month = month_start("first_time")
     interior = month_start(F.col("first_time") - max_gap) == month_start(F.col("last_time") + max_gap)
-    within_months = _join_runs(singles, keys, month, max_gap)
+    within_months = _join_runs(runs, keys, month, max_gap)
     return _join_runs(within_months, keys, F.when(interior, month), max_gap)
 
 

@@ -72,6 +72,12 @@ def align(
     return left.join(right.withColumnsRenamed(twins), same).select(*on, *values)
 
 
+def require_distinct_names(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Raise a `ValueError` if two tables that are to be joined share any column name but the `keys`."""
+    if clashing := sorted((set(left.columns) & set(right.columns)) - set(keys)):
+        raise ValueError(f"Rename the columns that both sides have: {', '.join(clashing)}")
+
+
 def _estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's estimate, which comes from file sizes and costs no job; huge if the size is unknown."""
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -1,15 +1,21 @@
 """Generating capacity that is out of service."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubspread.functions.columns import total_of
 from hubspread.functions.market_time import start_of_hour_ending
 from hubspread.market import OUTAGE_CATEGORIES, OUTAGE_ZONES
+from hubspread.operators.episodes import episodes
 from hubspread.sources.tables import Source, read_table
 
 TOTAL_COLUMNS = tuple(f"{category}_total" for category in OUTAGE_CATEGORIES)
 
+# An hour is not high for exceeding its limit by no more than rounding can.
+_MW_NOISE = 1e-6
+
 
 def outage_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Every outage posting with its start time and the total of each category beside the zones' values."""
@@ -27,6 +33,25 @@ def hourly_outages(spark: SparkSession, source: Source) -> DataFrame:
     return hours.agg(*[F.avg(name).alias(name) for name in TOTAL_COLUMNS])
 
 
+def outage_spells(spark: SparkSession, source: Source, *, factor: float = 1.25) -> DataFrame:
+    """The unbroken runs of hours in which a zone's resource outages exceed `factor` times their mean over all hours.
+
+    An hour's outage is the mean of its postings. A missing hour ends a spell, which lasts to the end of its last hour.
+    """
+    hours = outage_totals(spark, source).groupBy("start_time")
+    hours = hours.agg(*[F.avg(f"resource_mw_{zone}").alias(zone) for zone in OUTAGE_ZONES])
+    hours = hours.unpivot("start_time", list(OUTAGE_ZONES), "zone", "outage_mw")
+    limits = hours.groupBy("zone").agg((factor * F.avg("outage_mw")).alias("limit_mw"))
+    # There is one limit for each of the four zones.
+    high = hours.join(F.broadcast(limits), "zone").where(F.col("outage_mw") - F.col("limit_mw") > _MW_NOISE)
+    return episodes(high, ["zone"], "start_time", "outage_mw", timedelta(hours=1)).select(
+        "zone",
+        F.col("first_time").alias("spell_start"),
+        (F.col("last_time") + timedelta(hours=1)).alias("spell_end"),
+        F.col("peak").alias("peak_outage_mw"),
+    )
+
+
 def category_totals() -> list[Column]:
     """`<category>_total` over the four zones; null if a zone is missing, rather than silently too low."""
     return [

@@ -15,6 +15,10 @@ from hubspread.sources.tables import Source, read_table
 
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
+# A spike is a real-time price of at least this; spikes up to one interval apart are one episode.
+SPIKE_PRICE = 200.0
+SPIKE_GAP = timedelta(minutes=REAL_TIME.interval_minutes)
+
 
 def curve_hourly_resample(spark: SparkSession, source: Source) -> DataFrame:
     """Every real-time curve by the hour, with the number of intervals priced; empty hours are shown."""
@@ -23,11 +27,15 @@ def curve_hourly_resample(spark: SparkSession, source: Source) -> DataFrame:
     return fill_hours(hours, ["curve_id"]).fillna({"time_count": 0})
 
 
-def price_spike_episodes(spark: SparkSession, source: Source, *, threshold: float = 200.0) -> DataFrame:
+def price_spike_episodes(spark: SparkSession, source: Source, *, threshold: float = SPIKE_PRICE) -> DataFrame:
     """Unbroken runs of real-time intervals priced at `threshold` or more, with their length and peak."""
     high = curve_prices(spark, source, in_market(REAL_TIME), F.col("value") >= threshold)
     spikes = high.groupBy("curve_id", "start_time").agg(F.max("value").alias("price"))
-    runs = episodes(spikes, ["curve_id"], "start_time", "price", timedelta(minutes=REAL_TIME.interval_minutes))
+    return spike_report(episodes(spikes, ["curve_id"], "start_time", "price", SPIKE_GAP))
+
+
+def spike_report(runs: DataFrame) -> DataFrame:
+    """Give the `episodes` of spikes their public columns."""
     return runs.select(
         "curve_id",
         "first_time",

@@ -2,7 +2,7 @@
 
 import io
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from pathlib import Path
 from xml.sax.saxutils import escape
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hubspread.market import BENCHMARK_GAS
 from hubspread.sources.schemas import SCHEMAS
 from hubspread.sources.sinks import current_folder
 
@@ -39,6 +40,17 @@ def tables(spark: SparkSession, **rows: Iterable[Sequence]) -> dict[str, DataFra
     return {name: frame(spark, schema, rows.get(name, [])) for name, schema in SCHEMAS.items()}
 
 
+def gas_quotes(prices: Mapping[date, float]) -> dict[str, list[tuple]]:
+    """The rows of the futures tables that quote the three nearby months of benchmark gas at one price a day."""
+    curves, quotes = [], []
+    for day, price in prices.items():
+        for month in range(12 * day.year + day.month, 12 * day.year + day.month + 3):
+            curves.append((len(curves), date(month // 12, month % 12 + 1, 1), None, 1, None, None, None, None, 2))
+            quotes.append((curves[-1][0], day, price, at(str(day))))
+    lookups = [(1, "hub", BENCHMARK_GAS["hub"]), (2, "product", BENCHMARK_GAS["product"])]
+    return {"forward_lookups": lookups, "forward_curves": curves, "forward_prices": quotes}
+
+
 def deliver(folder: Path, table: str, name: str, rows: Iterable[Sequence], **renamed: str) -> Path:
     """Add a Parquet file to a table of a source folder, optionally with some columns under wrong names."""
     path = folder / f"{table}.parquet" / f"{name}.parquet"

@@ -31,6 +31,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             # A zone with clock changes exposes any wall-clock time that passes through the session's zone.
             "spark.sql.session.timeZone": "America/Chicago",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -38,6 +39,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="module")
+def cautious(spark) -> SparkSession:
+    """A session that broadcasts only what the library marks, as it would if the facts were large."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     if not os.environ.get("TEST_DATA_DIR"):

@@ -14,6 +14,7 @@ from hubspread.operators import joins
 from hubspread.sources.sinks import write_table
 from hubspread.sources.tables import read_table
 from tests.comparison import assert_same_rows, run_sql
+from tests.execution import executed_plan
 
 QUERIES = catalog.queries()
 
@@ -25,31 +26,6 @@ FACT_COLUMNS = {
 }
 
 
-@pytest.fixture(scope="module")
-def cautious(spark) -> SparkSession:
-    """A session that broadcasts only what the library marks, as it would if the facts were large."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
-    return session
-
-
-def executed_plan(result: DataFrame) -> str:
-    """The final adaptive plan, without the initial plans that Spark prints beside it."""
-    result.toArrow()
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    kept, skipped_depth = [], None
-    for line in plan.splitlines():
-        depth = len(re.match(r"[ :+-]*", line).group())
-        if skipped_depth is not None and depth < skipped_depth:
-            skipped_depth = None
-        if skipped_depth is None and "== Initial Plan ==" in line:
-            skipped_depth = depth
-        if skipped_depth is None:
-            kept.append(line)
-    return "\n".join(kept)
-
-
 @pytest.mark.parametrize(
     ("name", "facts"),
     [

@@ -1,7 +1,8 @@
 """Row-counting windows over time series.
 
 The column functions take a series as one window partition. They are meant for tables already reduced to one
-row per day or coarser, which the calendar bounds. `with_trailing_stats` serves series of any density.
+row per day or coarser, which the calendar bounds. `with_previous` and `with_trailing_stats` serve series of any
+density.
 """
 
 from collections.abc import Sequence
@@ -45,6 +46,22 @@ def seasonal_normal(value: str, month: str, years: int, keys: Sequence[str] = ()
     return F.when(F.count(value).over(same_month) == years, F.avg(value).over(same_month))
 
 
+def with_previous(frame: DataFrame, keys: Sequence[str], block: str, time: str, value: str) -> DataFrame:
+    """Add `previous`, the `value` of the row before in series with one row per time, however far back that is.
+
+    `block` is a column that never falls as time rises, such as the month. Each block is walked on its own and is
+    handed the last value of the one before. Rows with a null key, block or time are left out.
+    """
+    part = [*keys, block]
+    rows = frame.where(all_of(map(F.isnotnull, [*part, time])))
+    closing = rows.groupBy(*part).agg(F.max_by(value, time).alias("_before"))
+    opening = closing.withColumn("_before", F.lag("_before").over(Window.partitionBy(*keys).orderBy(block)))
+    in_block = Window.partitionBy(*part).orderBy(time)
+    local = rows.withColumns({"_opens": F.isnull(F.lag(time).over(in_block)), "_lag": F.lag(value).over(in_block)})
+    previous = F.when(F.col("_opens"), F.col("_before")).otherwise(F.col("_lag"))
+    return local.join(opening, part).select(*frame.columns, previous.alias("previous"))
+
+
 def with_trailing_stats(frame: DataFrame, keys: Sequence[str], time: str, value: str, rows: int) -> DataFrame:
     """Add `trailing_mean` over the last `rows` rows and `running_total` to series with one row per time.
 

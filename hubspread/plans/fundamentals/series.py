@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from hubspread.functions.market_time import day_of
 from hubspread.market import NORMAL_YEARS
+from hubspread.operators.decay import half_life_of_span, with_weighted_means
 from hubspread.operators.joins import join_catalogue
 from hubspread.operators.resample import GRAINS, MONTH, Grain, fill_periods, period_means
 from hubspread.operators.windows import seasonal_normal, with_trailing_stats
 from hubspread.sources.tables import Source, read_table
+from hubspread.sources.warehouse import read_by_month
 
 
 def catalogued_series(spark: SparkSession, source: Source) -> DataFrame:
@@ -61,6 +63,17 @@ def series_rolling_mean(spark: SparkSession, source: Source, *, rows: int = 15)
     return stats.withColumnRenamed("trailing_mean", f"mean_{rows}")
 
 
+def series_ewm_mean(spark: SparkSession, source: Source, *, span: int = 15) -> DataFrame:
+    """Every reading with its series' exponentially weighted mean, which smooths as much as a mean of `span` rows.
+
+    Unlike that of `series_rolling_mean`, it exists from the first row on and follows a change without delay.
+    """
+    values = read_by_month(spark, source, "series").where(F.isnotnull("value"))
+    values = values.groupBy("series_id", "month", "start_time").agg(F.avg("value").alias("reading"))
+    means = {"ewm_mean": "reading"}
+    return with_weighted_means(values, ["series_id"], "month", "start_time", means, half_life_of_span(span)).drop("month")
+
+
 def series_seasonal_normal(spark: SparkSession, source: Source) -> DataFrame:
     """Each series' monthly mean against its five-year mean for the same calendar month."""
     values = readings(spark, source).withColumnRenamed("reading", "monthly_mean")

@@ -30,14 +30,14 @@ _MARKER = "_FINISHED"
 
 def write_table(frame: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store `frame` as a Parquet table, optionally in one folder per value of the `partition_by` columns."""
-    with _new_version(frame.sparkSession, output_dir, name) as folder:
+    with new_version(frame.sparkSession, output_dir, name) as folder:
         by_folder(frame, partition_by).write.partitionBy(*partition_by).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder).select(*frame.columns)
 
 
 def write_extract(frame: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store `frame` as CSV files with a header, for readers who work in spreadsheets."""
-    with _new_version(frame.sparkSession, output_dir, name) as folder:
+    with new_version(frame.sparkSession, output_dir, name) as folder:
         writer = by_folder(frame, partition_by).write.partitionBy(*partition_by)
         writer.options(maxRecordsPerFile=_SHEET_ROWS, **CSV_OPTIONS).csv(folder)
     # A bare empty field is always read as null; another `nullValue` keeps a quoted empty text apart from it.
@@ -69,7 +69,7 @@ def by_folder(frame: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 @contextmanager
-def _new_version(spark: SparkSession, output_dir: str, name: str) -> Iterator[str]:
+def new_version(spark: SparkSession, output_dir: str, name: str) -> Iterator[str]:
     """Name the folder of a table's next version, and publish it if the `with` block succeeds."""
     table = f"{output_dir}/{name}"
     taken = [entry for entry in files.list_names(spark, table) if not entry.startswith(".")]

@@ -1,10 +1,11 @@
 """Gas inventory of single storage facilities, straight from their spreadsheets. A workbook is a facility."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubspread.market import NORMAL_YEARS
 from hubspread.operators.resample import DAY, MONTH, fill_periods, period_means
+from hubspread.operators.reshape import latest
 from hubspread.operators.windows import backfill, seasonal_normal
 from hubspread.sources.tables import Source, read_table
 from hubspread.sources.workbooks import accepted_rows, parse_inventories
@@ -37,6 +38,24 @@ def facility_storage_vs_normal(spark: SparkSession, source: Source) -> DataFrame
     )
 
 
+def national_reports(reports: DataFrame) -> DataFrame:
+    """Add `facility_reports` up to one `inventory` for each Friday, with the number of `facilities` in it.
+
+    A week runs from Saturday to Friday, and a facility's figure for it is that of its last day with one. In a week
+    without any it keeps its previous figure, but it has none before its first reported week or after its last.
+    """
+    days = period_means(reports.dropna(subset="inventory"), "report_date", DAY, ["inventory"], _FACILITY)
+    days = days.withColumn("friday", F.next_day(F.date_sub("day", 1), "Fri"))
+    weeks = latest(days, [*_FACILITY, "friday"], ["day", "inventory"])
+    replaced = F.lead("friday").over(Window.partitionBy(*_FACILITY).orderBy("friday"))
+    return (
+        weeks.withColumn("last_friday", F.coalesce(F.date_sub(replaced, 7), "friday"))
+        .withColumn("report_date", F.explode(F.sequence("friday", "last_friday", F.expr("INTERVAL 7 DAYS"))))
+        .groupBy("report_date")
+        .agg(F.sum("inventory").alias("inventory"), F.count("*").alias("facilities"))
+    )
+
+
 def _reported_days(spark: SparkSession, source: Source) -> DataFrame:
     reports = facility_reports(spark, source).dropna(subset="inventory")
     return period_means(reports, "report_date", DAY, ["inventory"], _FACILITY)

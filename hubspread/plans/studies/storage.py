@@ -14,9 +14,12 @@ from hubspread.plans.studies.seasons import SEASONS_BEFORE, seasonal_table
 from hubspread.sources.tables import Source, read_table
 
 
-def daily_inventory(spark: SparkSession, source: Source) -> DataFrame:
-    """National inventory on every day from the first report to the last; null between reports."""
-    return resample_mean(read_table(spark, source, "gas_inventory"), "report_date", DAY, ["inventory"])
+def daily_inventory(spark: SparkSession, source: Source, *, reports: DataFrame | None = None) -> DataFrame:
+    """National inventory on every day from the first report to the last; null between reports.
+
+    `reports` is any table of `report_date` and `inventory`, by default `gas_inventory`.
+    """
+    return resample_mean(reports or read_table(spark, source, "gas_inventory"), "report_date", DAY, ["inventory"])
 
 
 def storage_vs_normal(
@@ -26,6 +29,7 @@ def storage_vs_normal(
     start: date = date(2018, 1, 1),
     end: date = date(2025, 1, 31),
     gas: DataFrame | None = None,
+    reports: DataFrame | None = None,
 ) -> DataFrame:
     """National inventory against its five-year mean for the month, on each `trade_date` of `gas`.
 
@@ -33,7 +37,7 @@ def storage_vs_normal(
     includes its own month. The table therefore looks ahead: it describes history and is no trading signal.
     """
     gas = gas or gas_nearby_months(spark, source)
-    days = daily_inventory(spark, source)
+    days = daily_inventory(spark, source, reports=reports)
     month_ends = (
         period_means(days, "day", MONTH, ["inventory"])
         .select(

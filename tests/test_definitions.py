@@ -55,6 +55,7 @@ def test_only_queries_that_sql_cannot_state_lack_a_definition():
         "facility_next_report",
         "facility_reports",
         "facility_storage_vs_normal",
+        "forward_curve_factors",
         "inventory_workbook_ingest",
         "load_temperature_model",
         "node_nearest_neighbours",
@@ -63,4 +64,5 @@ def test_only_queries_that_sql_cannot_state_lack_a_definition():
         "price_quantiles_approx",
         "quoted_curves_approx",
         "spread_driver_regression",
+        "workbook_storage_study",
     ]

@@ -16,13 +16,18 @@ from hubspread.session import build_session
 from hubspread.sources.schemas import SchemaError
 from hubspread.sources.sinks import write_extract, write_table
 from hubspread.sources.tables import read_table
+from hubspread.sources.warehouse import open_warehouse
 from hubspread.streaming.base import FILES_PER_BATCH, read_stream
+from hubspread.streaming.gaps import PriceGaps
 from hubspread.streaming.prices import HourlyPrices, LatestMarks, NodeDart
 from hubspread.streaming.series import LoadErrorAlerts, SeriesObservations
+from hubspread.streaming.spikes import SpikeEpisodes
 
 STREAMS = {
     "hourly_prices": HourlyPrices,
     "node_dart": NodeDart,
+    "price_gaps": PriceGaps,
+    "spike_episodes": SpikeEpisodes,
     "latest_marks": LatestMarks,
     "series_observations": SeriesObservations,
     "load_error_alerts": LoadErrorAlerts,
@@ -64,7 +69,7 @@ def _parser() -> argparse.ArgumentParser:
         ending.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
         ending.add_argument("--snapshot", metavar="NAME", help="once caught up, store the result as this plain table")
         options.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="default: %(default)s")
-        if options.get_default("target") is NodeDart:
+        if _needs_catalogue(options.get_default("target")):
             options.add_argument("--source", required=True, help="folder that holds the price catalogue")
     return parser
 
@@ -91,6 +96,7 @@ def _subcommands(
 
 def _add_batch_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("source", help="folder that holds the input")
+    options.add_argument("--warehouse", action="store_true", help="the source is the output of warehouse_publish")
     options.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: %(default)s)")
 
 
@@ -125,11 +131,16 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _call(spark: SparkSession, arguments: argparse.Namespace, *output_dir: str) -> DataFrame:
-    return arguments.target(spark, arguments.source, *output_dir, **_keywords(arguments))
+    source = open_warehouse(spark, arguments.source) if arguments.warehouse else arguments.source
+    return arguments.target(spark, source, *output_dir, **_keywords(arguments))
+
+
+def _needs_catalogue(stream: Callable) -> bool:
+    return "curves" in inspect.signature(stream).parameters
 
 
 def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    static = [read_table(spark, arguments.source, "price_curves")] if arguments.target is NodeDart else []
+    static = [read_table(spark, arguments.source, "price_curves")] if _needs_catalogue(arguments.target) else []
     job = arguments.target(spark, arguments.output, *static, **_keywords(arguments))
     stream = read_stream(spark, arguments.landing, job.input_table, arguments.files_per_batch)
     if arguments.every:

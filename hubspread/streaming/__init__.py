@@ -3,4 +3,6 @@
 Market feeds correct themselves up to a year late, so no watermark could ever release a state store's keys.
 State lives in partitioned tables instead. A batch appends its own partial results, which are combined on reading,
 and commits them together with its batch number, which makes a replay after a stop harmless.
+
+Spike episodes are the exception. They take only timely prices, and so can live in Spark's state store until they close.
 """

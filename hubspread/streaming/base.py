@@ -1,27 +1,30 @@
 """What every streaming job has in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import timedelta
 from urllib.parse import unquote
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hubspread.operators.resample import Grain
 from hubspread.sources import files
 from hubspread.sources.footers import check_files
 from hubspread.sources.schemas import SCHEMAS, SchemaError, conform
-from hubspread.sources.stored_table import StoredTable
+from hubspread.sources.stored_table import StoredTable, by_period
 
 FILES_PER_BATCH = 1000
-
-_LANDED_FILE = "landed_file"
+LANDED_FILE = "landed_file"
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files that land in `folder`, under the declared schema of `table` and with their names."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder).withColumn(_LANDED_FILE, F.col("_metadata.file_path"))
+    return reader.parquet(folder).withColumn(LANDED_FILE, F.col("_metadata.file_path"))
 
 
 def is_applied(table: StoredTable, batch_id: int) -> bool:
@@ -29,6 +32,16 @@ def is_applied(table: StoredTable, batch_id: int) -> bool:
     return table.progress().get("batch", -1) >= batch_id
 
 
+def side_output(spark: SparkSession, path: str, grain: Grain, more_columns: str = "") -> StoredTable:
+    """A table for the prices that a stream turns away, divided by their load time."""
+    return StoredTable(spark, path, SCHEMAS["prices"].toDDL() + more_columns, by_period("loaded_at", grain))
+
+
+def is_overdue(max_delay: timedelta) -> Column:
+    """Whether a row was loaded more than `max_delay` after its start, which does not depend on its batch."""
+    return F.col("loaded_at") > F.col("start_time") + max_delay
+
+
 class StreamJob(ABC):
     """Keeps `table` current from a stream of `input_table`.
 
@@ -40,6 +53,11 @@ class StreamJob(ABC):
     table: StoredTable
     _refusal: SchemaError | None = None
 
+    @property
+    def checkpoint(self) -> str:
+        """Where Spark keeps the stream's progress and state."""
+        return f"{self.table.path}/checkpoint"
+
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch. `table` comes last and records the batch; earlier steps may be repeated."""
@@ -50,13 +68,12 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job on any stream of its input table, e.g. with `processingTime="5 minutes"`."""
-        checkpoint = f"{self.table.path}/checkpoint"
-        if self.table.progress() and not files.exists(stream.sparkSession, checkpoint):
-            raise FileNotFoundError(f"The checkpoint {checkpoint} is gone; replay the stream into a new folder")
+        if self.table.progress() and not files.exists(stream.sparkSession, self.checkpoint):
+            raise FileNotFoundError(f"The checkpoint {self.checkpoint} is gone; replay the stream into a new folder")
         self._refusal = None
-        writer = stream.writeStream.foreachBatch(self._apply_once)
+        writer = self._writer(stream)
         writer = writer.trigger(**trigger) if trigger else writer
-        return writer.start(checkpointLocation=checkpoint)
+        return writer.start(checkpointLocation=self.checkpoint)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
@@ -69,16 +86,27 @@ class StreamJob(ABC):
             raise
         return self.result()
 
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self._apply_once)
+
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         if is_applied(self.table, batch_id):
             return
-        try:
+        with self._noting_refusal():
             rows = conform(batch, self.input_table)
-            if _LANDED_FILE in batch.columns:
-                landed = [unquote(uri) for (uri,) in batch.select(_LANDED_FILE).distinct().collect()]
-                check_files(batch.sparkSession, landed, self.input_table)
+            self._check_landed_files(batch)
+        self.apply(rows, batch_id)
+
+    def _check_landed_files(self, batch: DataFrame) -> None:
+        if LANDED_FILE in batch.columns:
+            landed = [unquote(uri) for (uri,) in batch.select(LANDED_FILE).dropna().distinct().collect()]
+            check_files(batch.sparkSession, landed, self.input_table)
+
+    @contextmanager
+    def _noting_refusal(self) -> Iterator[None]:
+        try:
+            yield
         except SchemaError as error:
             # Spark hands the caller only the text of an error, so `catch_up` takes it from here.
             self._refusal = error
             raise
-        self.apply(rows, batch_id)

@@ -11,9 +11,8 @@ from hubspread.operators.resample import MONTH, Grain
 from hubspread.operators.reshape import latest
 from hubspread.plans.forwards.curves import MARK_ORDER
 from hubspread.plans.spot.price_sums import price_sums, price_sums_table, spreads_of_sums
-from hubspread.sources.schemas import SCHEMAS
 from hubspread.sources.stored_table import StoredTable, by_bucket, by_period
-from hubspread.streaming.base import StreamJob, is_applied
+from hubspread.streaming.base import StreamJob, is_applied, is_overdue, side_output
 
 
 class HourlyPrices(StreamJob):
@@ -34,13 +33,11 @@ class HourlyPrices(StreamJob):
         )
         layout = by_period("hour_start", grain)
         self.table = StoredTable(spark, f"{output_dir}/hourly_prices", schema, layout, self._combine)
-        self.late_prices = StoredTable(
-            spark, f"{output_dir}/late_prices", SCHEMAS["prices"].toDDL(), by_period("loaded_at", grain)
-        )
+        self.late_prices = side_output(spark, f"{output_dir}/late_prices", grain)
         self.max_delay = max_delay
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        too_late = F.col("loaded_at") > F.col("start_time") + self.max_delay
+        too_late = is_overdue(self.max_delay)
         if not is_applied(self.late_prices, batch_id):
             self.late_prices.append(batch.where(too_late), {"batch": batch_id})
         singles = batch.where(~too_late & F.col("value").isNotNull()).select(

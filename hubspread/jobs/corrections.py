@@ -1,5 +1,6 @@
 """A table of current prices, in which corrections replace what was loaded before."""
 
+from contextlib import nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,10 @@ from hubspread.sources.workspace import new_folder, staged
 
 
 class _Batch(NamedTuple):
-    """One year of loads, with the checksum of its rows and the partitions that they touch."""
+    """One year of loads, with the checksum of its rows."""
 
     year: int
     checksum: str
-    partitions: list[str]
 
     @property
     def name(self) -> str:
@@ -37,36 +37,31 @@ def price_corrections_upsert(
     """Merge new deliveries of prices into `current_prices`, one batch per year of loading, and return that table.
 
     Deliveries that an earlier run completed are not read again. Each batch is recorded by its checksum, so a
-    stopped run resumes at the first unapplied one. The batches are split off in one pass; each merge then reads
-    its own batch and the stored partitions that it touches.
+    stopped run resumes at the first unapplied one. A batch writes just its own newest rows: they replace older ones
+    when the table is read, and for good when their partition is next folded together.
     """
     table = current_prices(spark, output_dir or new_folder(spark, "current-prices"), grain)
-    deliveries, applied = Deliveries(spark, source, "prices"), table.progress()
-    if not (unread := deliveries.ids - set(applied.get("deliveries", []))):
+    deliveries, applied = Deliveries(spark, source, "prices", f"{table.path}/ledgers"), table.progress()
+    if applied.get("ledger") == deliveries.digest:
         return table.read()
 
-    prices = deliveries.read(unread).withColumn("year", F.year("loaded_at"))
-    pending = [batch for batch in _batches(prices, table) if applied.get(batch.name) != batch.checksum]
-    completed = {"deliveries": sorted(deliveries.ids)}
+    prices = deliveries.read_since(applied.get("ledger")).withColumn("year", F.year("loaded_at"))
+    batches = sorted(_Batch(*year) for year in prices.groupBy("year").agg(checksum(prices)).collect())
+    pending = [batch for batch in batches if applied.get(batch.name) != batch.checksum]
+    deliveries.record()
+    completed = {"ledger": deliveries.digest}
     if not pending:
         table.record(completed)
         return table.read()
 
     unapplied = prices.where(F.col("year").isin([batch.year for batch in pending]))
-    with staged(unapplied, "loads", partition_by=["year"]) as loads:
+    with staged(unapplied, "loads", partition_by=["year"]) if len(pending) > 1 else nullcontext(unapplied) as loads:
         for batch in pending:
-            rows = loads.where(F.col("year") == batch.year).drop("year")
             progress = {batch.name: batch.checksum} | (completed if batch is pending[-1] else {})
-            table.merge(rows, batch.partitions, progress)
+            table.append(last_loaded(loads.where(F.col("year") == batch.year)), progress)
     return table.read()
 
 
 def last_loaded(prices: DataFrame) -> DataFrame:
     """Keep the last loaded price of each curve and time, even a null one; the greater value breaks a tie."""
     return latest(prices, ["curve_id", "start_time"], ["loaded_at", "value"])
-
-
-def _batches(prices: DataFrame, table: StoredTable) -> list[_Batch]:
-    touched = prices.groupBy("year", table.layout.partition.alias("part")).agg(checksum(prices).alias("checksum"))
-    years = touched.groupBy("year").agg(checksum(touched), F.collect_list(F.col("part").cast("string")))
-    return sorted(_Batch(*year) for year in years.collect())

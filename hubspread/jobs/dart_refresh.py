@@ -14,7 +14,7 @@ from hubspread.plans.spot.price_sums import price_sums, price_sums_table, spread
 from hubspread.plans.spot.prices import point_curves
 from hubspread.sources.deliveries import Deliveries, checksum
 from hubspread.sources.stored_table import StoredTable, by_bucket
-from hubspread.sources.tables import Source, check_tables, read_table
+from hubspread.sources.tables import Source, read_table
 from hubspread.sources.workspace import new_folder, staged
 
 # The table has one row per point and month, so a few buckets keep its files a sensible size.
@@ -23,7 +23,7 @@ _POINT_MONTH = ["settlement_point", "month_end"]
 
 
 def monthly_dart_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The stored result. Its progress names the `deliveries` read, and any load time up to which (`until`)."""
+    """The stored result. Its progress names the `ledger` of what was read, and any load time `until` which."""
     schema = "settlement_point string, month_end date, hours bigint, mean_dart double, cumulative_dart double"
     return StoredTable(spark, f"{output_dir}/monthly_dart", schema, by_bucket("settlement_point", _BUCKETS))
 
@@ -44,28 +44,28 @@ def dart_incremental_refresh(
     """
     output_dir = output_dir or new_folder(spark, "monthly-dart")
     months, sums = monthly_dart_table(spark, output_dir), price_sums_table(spark, f"{output_dir}/monthly_dart_sums")
-    check_tables(spark, source, ["price_curves"])
     curves = point_curves(read_table(spark, source, "price_curves"))
-    deliveries = Deliveries(spark, source, "prices")
-    goal = {"catalogue": curves.agg(checksum(curves)).first()[0], "deliveries": sorted(deliveries.ids), "until": None}
+    deliveries = Deliveries(spark, source, "prices", f"{months.path}/ledgers")
+    goal = {"catalogue": curves.agg(checksum(curves)).first()[0], "ledger": deliveries.digest, "until": None}
 
-    if not all(_leads_to(table.progress(), goal) for table in (months, sums)):
-        early = deliveries.read(deliveries.ids).where(F.col("loaded_at") < wall_clock(backfill_before))
+    def needs_only_new_prices(progress: dict) -> bool:
+        same_catalogue = progress.get("catalogue") == goal["catalogue"]
+        return same_catalogue and "ledger" in progress and deliveries.include(progress["ledger"])
+
+    if not all(needs_only_new_prices(table.progress()) for table in (months, sums)):
+        early = deliveries.read().where(F.col("loaded_at") < wall_clock(backfill_before))
+        deliveries.record()
         _build(months, sums, price_sums(early, curves), goal | {"until": str(backfill_before)})
-    if (done := sums.progress()) != goal:
-        arrivals = deliveries.read(deliveries.ids - set(done["deliveries"]))
+    if (done := {name: sums.progress()[name] for name in goal}) != goal:
+        arrivals = deliveries.read_since(done["ledger"])
         if done["until"]:
-            rest = deliveries.read(done["deliveries"]).where(F.col("loaded_at") >= wall_clock(done["until"]))
+            rest = deliveries.read(done["ledger"]).where(F.col("loaded_at") >= wall_clock(done["until"]))
             arrivals = arrivals.unionByName(rest)
+        deliveries.record()
         _refresh(months, sums, price_sums(arrivals, curves), goal)
     return months.read()
 
 
-def _leads_to(progress: dict, goal: dict) -> bool:
-    """Whether adding prices is all that a table needs to reach the goal."""
-    return progress.get("catalogue") == goal["catalogue"] and set(progress["deliveries"]) <= set(goal["deliveries"])
-
-
 def _build(months: StoredTable, sums: StoredTable, summed: DataFrame, progress: dict) -> None:
     """Replace both tables. The sums count for nothing until the last step, so a stopped build starts again."""
     sums.replace(summed, None, {"catalogue": None})

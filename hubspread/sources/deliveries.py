@@ -1,15 +1,25 @@
-"""An input table as a set of deliveries, so that a job can tell which of them it has yet to read."""
+"""An input table as a set of deliveries, so that a job can tell which of them it has yet to read.
 
-from collections.abc import Iterable, Mapping
+The deliveries of a run are stored as a Parquet ledger under a digest of their ids. A job's progress holds only that
+digest, and the next run finds what is new by an anti-join, so neither grows with the number of files.
+"""
+
+import hashlib
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubspread.functions.market_time import day_of
-from hubspread.sources.footers import check_files
+from hubspread.operators.joins import broadcast_if_few
+from hubspread.sources import footers
 from hubspread.sources.schemas import SCHEMAS, conform
+from hubspread.sources.sinks import current_folder, is_stored, write_table
 from hubspread.sources.tables import Source, read_table, table_path
 
+# Up to this many parts are named to the scan. More are picked out of a scan of the table by a join.
+MAX_NAMED_PARTS = 10_000
+
 
 def checksum(rows: DataFrame) -> Column:
     """An aggregate that tells groups of `rows` apart by their content, whatever its order."""
@@ -21,27 +31,66 @@ class Deliveries:
     """The parts in which a table with a `loaded_at` column has arrived. A part that changes gets a new id.
 
     In a folder each file is a part, known by its path, size and time without being opened. A DataFrame has no such
-    marks, so it is scanned: its parts are the days of loading, known by their checksums.
+    marks, so it is scanned: its parts are the days of loading, known by their checksums. `digest` names the present
+    parts, and `ledgers` is the folder in which `record` keeps them.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, table: str) -> None:
-        self._spark, self._source, self._table = spark, source, table
+    def __init__(self, spark: SparkSession, source: Source, table: str, ledgers: str) -> None:
+        self._spark, self._source, self._table, self._ledgers = spark, source, table, ledgers
         if isinstance(source, Mapping):
             rows = read_table(spark, source, table)
-            parts = rows.groupBy(day_of("loaded_at")).agg(checksum(rows))
+            days = rows.groupBy(day_of("loaded_at").alias("day")).agg(checksum(rows).alias("id"))
+            # The calendar bounds these rows, and holding them saves a scan for each use.
+            self._parts = spark.createDataFrame(days.toArrow(), days.schema)
         else:
-            listing = spark.read.format("binaryFile").load(table_path(source, table), recursiveFileLookup=True)
-            parts = listing.select("path", F.hex(F.xxhash64("path", "length", "modificationTime")))
-        self._places = {part_id: place for place, part_id in parts.collect()}
-        self.ids = set(self._places)
-
-    def read(self, ids: Iterable[str]) -> DataFrame:
-        """Return the rows of these parts. Raise a `SchemaError` if any of them departs from the declared schema."""
-        places = sorted(self._places[part_id] for part_id in ids)
+            listed = spark.read.load(table_path(source, table), "binaryFile", recursiveFileLookup=True)
+            part_id = F.hex(F.xxhash64("path", "length", "modificationTime"))
+            self._parts = listed.withColumns({"id": part_id, "file": _file_of_row()})
+        ids = self._parts.select("id")
+        self.digest = hashlib.sha256(ids.agg(checksum(ids)).first()[0].encode()).hexdigest()
+
+    def record(self) -> None:
+        """Store the ledger of the present parts. Call this before their `digest` enters any progress."""
+        if not is_stored(self._spark, self._ledgers, self.digest):
+            write_table(self._parts.select("id").hint("rebalance"), self._ledgers, self.digest)
+
+    def include(self, digest: str) -> bool:
+        """Whether all parts of an earlier ledger are still there, unchanged."""
+        return digest == self.digest or self._ledger(digest).join(self._parts, "id", "left_anti").isEmpty()
+
+    def read(self, digest: str | None = None) -> DataFrame:
+        """Return the rows of an earlier ledger's parts, by default of all. A faulty file raises a `SchemaError`."""
+        return self._rows_of(self._parts if digest in (None, self.digest) else self._against(digest, "left_semi"))
+
+    def read_since(self, digest: str | None) -> DataFrame:
+        """Like `read`, for the parts that an earlier ledger lacks; for all if there is none."""
+        return self._rows_of(self._parts if digest is None else self._against(digest, "left_anti"))
+
+    def _ledger(self, digest: str) -> DataFrame:
+        return self._spark.read.schema("id string").parquet(current_folder(self._spark, self._ledgers, digest))
+
+    def _against(self, digest: str, how: str) -> DataFrame:
+        return self._parts.join(broadcast_if_few(self._ledger(digest)), "id", how)
+
+    def _rows_of(self, parts: DataFrame) -> DataFrame:
         if isinstance(self._source, Mapping):
-            return read_table(self._spark, self._source, self._table).where(day_of("loaded_at").isin(places))
-        check_files(self._spark, places, self._table)
-        reader = self._spark.read.schema(SCHEMAS[self._table])
-        if any("=" in path for path in places):
-            reader = reader.option("basePath", table_path(self._source, self._table))
-        return conform(reader.parquet(*places), self._table)
+            days = [day for (day,) in parts.select("day").collect()]
+            return read_table(self._spark, self._source, self._table).where(day_of("loaded_at").isin(days))
+        folder, reader = table_path(self._source, self._table), self._spark.read.schema(SCHEMAS[self._table])
+        paths = [path for (path,) in parts.select("path").take(MAX_NAMED_PARTS + 1)]
+        partitioned = any("=" in path for path in paths)
+        reader = reader.option("basePath", folder) if partitioned else reader.option("recursiveFileLookup", True)
+        if len(paths) <= MAX_NAMED_PARTS:
+            footers.check_files(self._spark, paths, self._table)
+            return conform(reader.parquet(*paths), self._table)
+
+        footers.check_listing(parts, self._table)
+        # Spark skips the files that are older than all wanted ones without opening them.
+        oldest = F.timestamp_micros(F.lit(parts.agg(F.unix_micros(F.min("modificationTime"))).first()[0]))
+        rows = reader.parquet(folder).where(F.col("_metadata.file_modification_time") >= oldest)
+        wanted = broadcast_if_few(parts.select("file"))
+        return conform(rows.withColumn("file", _file_of_row()).join(wanted, "file", "left_semi"), self._table)
+
+
+def _file_of_row() -> Column:
+    return F.xxhash64("_metadata.file_path")

@@ -3,6 +3,7 @@
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from hubspread.definitions import definition
@@ -14,6 +15,7 @@ from hubspread.jobs.outage_reports import ingest_outage_reports
 from hubspread.jobs.price_history import price_history_publish
 from hubspread.jobs.price_versions import price_version_history, prices_as_of
 from hubspread.jobs.research import STUDIES, research_run
+from hubspread.sources import deliveries
 from hubspread.sources.schemas import SCHEMAS, SchemaError
 from tests.builders import NAN, at, deliver, make_unreadable, on, published, rows_of, tables
 from tests.comparison import assert_same_rows, run_sql
@@ -128,8 +130,10 @@ INCREMENTAL_JOBS = {
 }
 
 
+@pytest.mark.parametrize("named", [0, deliveries.MAX_NAMED_PARTS])
 @pytest.mark.parametrize("job", INCREMENTAL_JOBS)
-def test_an_incremental_job_reads_only_new_files_and_refuses_faulty_ones(spark, tmp_path, job):
+def test_an_incremental_job_reads_only_new_files_and_refuses_faulty_ones(spark, tmp_path, monkeypatch, job, named):
+    monkeypatch.setattr(deliveries, "MAX_NAMED_PARTS", named)
     source, output = tmp_path / "the input", tmp_path / "output"
     deliver(source, "price_curves", "all", CURVES)
     old_files = [deliver(source, "prices", "a", HISTORY[:2]), deliver(source, "prices", "z", HISTORY[2:])]
@@ -147,6 +151,18 @@ def test_an_incremental_job_reads_only_new_files_and_refuses_faulty_ones(spark,
     assert rows_of(job(spark, source, str(output))) == INCREMENTAL_JOBS[job]
 
 
+def test_one_correction_writes_one_row_and_a_manifest_that_lists_no_input_files(spark, tmp_path):
+    table = tmp_path / "output/current_prices"
+    for curve in range(100):
+        deliver(tmp_path, "prices", str(curve), [(curve, JUNE, 1.0, JUNE)])
+    price_corrections_upsert(spark, tmp_path, str(table.parent))
+    deliver(tmp_path, "prices", "new", CORRECTION)
+    current = rows_of(price_corrections_upsert(spark, tmp_path, str(table.parent)))
+    assert len(current) == 100 and current[2] == CORRECTION[0]
+    assert [pq.read_metadata(file).num_rows for file in sorted(table.glob("data/*/*/*.parquet"))] == [100, 1]
+    assert all(manifest.stat().st_size < 500 for manifest in table.glob("manifests/*.json"))
+
+
 def test_a_refresh_counts_nothing_twice_after_a_stop_or_a_rewrite_of_its_input(spark, tmp_path):
     def mean_dart() -> float:
         return dart_incremental_refresh(spark, tmp_path, str(tmp_path / "output")).first().mean_dart

@@ -1,6 +1,7 @@
 """Made-up texts for the corpus tests."""
 
 import random
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,16 @@ ODD_TEXTS = [
 ]
 
 
+def lowered(text: str | None) -> str:
+    """A text with just A to Z in lower case; null is empty."""
+    return (text or "").encode().lower().decode()
+
+
+def terms_of(text: str | None) -> list[str]:
+    """The lower-cased runs of ASCII letters, digits and other than ASCII characters."""
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(text))
+
+
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """The texts, numbered from 0."""
     return frame(spark, "doc_id long, text string", enumerate(texts))

@@ -110,7 +110,7 @@ class ShardedSum:
         for shard, members in groups(self.shard_of(hashes[order]) // span):
             shards.append(shard)
             sizes.append(len(members))
-            blocks.append(_packed(rows.take(order[members], axis=1), compressor))
+            blocks.append(packed(rows.take(order[members], axis=1), compressor))
         columns = [pa.array(shards, pa.int64()), pa.array(sizes, pa.int64()), pa.array(blocks, pa.binary())]
         return pa.record_batch(columns, names=["shard", "rows", "block"])
 
@@ -134,10 +134,10 @@ class ShardedSum:
         decompressor, empty = zstandard.ZstdDecompressor(), np.empty((self.width, 0), np.int64)
         for batch in batches:
             for shard, size, block in zip(batch["shard"].to_pylist(), batch["rows"].to_pylist(), batch["block"]):
-                yield shard, _unpacked(decompressor.decompress(block.as_py()), self.width, size) if size else empty
+                yield shard, unpacked(decompressor.decompress(block.as_py()), self.width, size) if size else empty
 
 
-def _packed(rows: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
+def packed(rows: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     """Store the sorted first column as differences, and compress each byte position of each column by itself."""
     rows[0] = np.diff(rows[0], prepend=0)
     planes = rows.view(np.uint8).reshape(len(rows), -1, 8).transpose(0, 2, 1)
@@ -148,7 +148,8 @@ def _packed(rows: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     return b"".join([*pieces, stream.flush()])
 
 
-def _unpacked(content: bytes, width: int, size: int) -> np.ndarray:
+def unpacked(content: bytes, width: int, size: int) -> np.ndarray:
+    """The `size` rows of a `packed` block, once it has been decompressed."""
     used = np.frombuffer(content, bool, 8 * width).reshape(-1, 8)
     rows = np.zeros((width, size), np.int64)
     planes = rows.view(np.uint8).reshape(width, size, 8).transpose(0, 2, 1)

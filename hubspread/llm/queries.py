@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from hubspread.llm import byte_bpe
 from hubspread.llm.batches import utf8
+from hubspread.llm.collocations import find_collocations, top_collocations
 from hubspread.llm.corpus import is_held_out, read_corpus, tokenizer_file
 from hubspread.llm.decontamination import find_contamination
 from hubspread.llm.html_extraction import extract_main_text
 from hubspread.llm.language_model import fit_language_model, score_texts
+from hubspread.llm.lexical_search import search
+from hubspread.llm.license_texts import BASE_PHRASES
+from hubspread.llm.licenses import find_licenses, labels_of
 from hubspread.llm.quality import THRESHOLD, fit_quality_model, score_quality
 from hubspread.llm.sharding import assign_shards
 from hubspread.llm.simhash import near_duplicate_groups
@@ -146,3 +150,34 @@ def benchmark_overlap(spark: SparkSession, source: Source) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def document_licenses(spark: SparkSession, source: Source) -> DataFrame:
+    """The places and labels of the base phrases in every document, and the labels of all its license notices.
+
+    `score` is the greatest share of a template that a notice holds, and 0 without any.
+    """
+    notices = F.col("notices")
+    base = F.filter(notices, lambda notice: notice["template"] < len(BASE_PHRASES))
+    return find_licenses(read_corpus(spark, source, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        F.array_join(labels_of(base), ",").alias("base_labels"),
+        F.array_join(labels_of(notices), ",").alias("labels"),
+        F.coalesce(F.array_max(notices["containment"]), F.lit(0.0)).alias("score"),
+    )
+
+
+def language_collocations(spark: SparkSession, source: Source, limit: int = 2000) -> DataFrame:
+    """The `limit` strongest phrases of two to four words in each language."""
+    best = top_collocations(find_collocations(read_corpus(spark, source, "documents")), limit)
+    return best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def benchmark_search(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
+    """The `k` documents that match each benchmark item best by their words, such as reworded copies of it."""
+    found = search(read_corpus(spark, source, "benchmark"), read_corpus(spark, source, "documents"), k)
+    return found.withColumnRenamed("query_id", "item_id")

@@ -4,15 +4,23 @@ import duckdb
 import pytest
 
 from hubspread.definitions import definition
-from hubspread.llm.queries import benchmark_overlap, embedding_top_k
+from hubspread.llm import queries
 from tests.comparison import assert_same_rows
 
+DEFINITIONS = {
+    "benchmark_overlap": queries.benchmark_overlap,
+    "benchmark_search": queries.benchmark_search,
+    "embedding_top_k": queries.embedding_top_k,
+    "language_collocations": queries.language_collocations,
+    "license_base_places": lambda spark, source: queries.document_licenses(spark, source).drop("labels", "score"),
+}
 
-@pytest.mark.parametrize("query", [benchmark_overlap, embedding_top_k])
-def test_query_matches_its_definition(spark, sample_tables, query):
+
+@pytest.mark.parametrize("name", DEFINITIONS)
+def test_query_matches_its_definition(spark, sample_tables, name):
     with duckdb.connect() as connection:
         for table in ("benchmark", "documents", "embeddings"):
             connection.read_parquet(f"{sample_tables}/{table}.parquet").create_view(table)
-        expected = connection.sql(definition(query.__name__)).to_arrow_table()
+        expected = connection.sql(definition(name)).to_arrow_table()
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, sample_tables), expected)
+    assert_same_rows(DEFINITIONS[name](spark, sample_tables), expected)

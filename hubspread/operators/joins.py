@@ -26,9 +26,13 @@ def broadcast_if_few(frame: DataFrame) -> DataFrame:
     Use it for a selection from a table that grows, where a count saves shuffling a still larger one. File sizes
     cannot stand in for the count: a few hundred kilobytes of Parquet can hold millions of rows.
     """
+    return F.broadcast(frame) if are_few(frame) else frame
+
+
+def are_few(frame: DataFrame) -> bool:
+    """Whether `frame` has no more rows than may be broadcast."""
     # Asking for the first row beyond the limit needs no shuffle, and stops reading as soon as there is one.
-    too_many = frame.select().offset(MAX_BROADCAST_ROWS).take(1)
-    return frame if too_many else F.broadcast(frame)
+    return not frame.select().offset(MAX_BROADCAST_ROWS).take(1)
 
 
 def join_catalogue(facts: DataFrame, catalogue: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:

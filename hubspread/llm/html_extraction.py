@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 from hubspread.llm.batches import utf8
 from hubspread.llm.columns import restored, set_aside, url_host
 from hubspread.llm.html_page import Page
-from hubspread.operators.joins import broadcast_if_few
+from hubspread.operators.joins import are_few
 from hubspread.sources.workspace import materialize, staged
 
 MIN_SHARE = 0.1
 MIN_VOTES = 2
 
-_ELECTION = ["host", "generalised"]
+# A suspect block is the host's and not the article's if this share of its pages has it, and more than `MIN_VOTES`.
+REPEATED_SHARE = 0.5
+
+_EXACT, _GENERALISED, _BLOCK = "exact", "generalised", "repeated block"
 
 
 def winning_paths(
@@ -30,11 +33,11 @@ def winning_paths(
 ) -> DataFrame:
     """Return the paths that have `min_votes` and `min_share` of their host's votes.
 
-    The columns are `host`, `generalised`, `path`, `path_hash` and `votes`. A page votes for both the exact and the
+    The columns are `host`, `kind`, `path`, `path_hash` and `votes`. A page votes for both the exact and the
     generalised path of its best container, so a name with digits counts only where many pages share it. A host may
     have several templates, and so up to `1 / min_share` winners of each kind. Pages whose best containers hold the
     same text have one vote between them, so neither copies nor a site-wide notice can win. Pages without a host or
-    without text do not vote.
+    without text do not vote. Rows of a third kind have no path, but the hash of a suspect block that the host repeats.
     """
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,13 +47,16 @@ def winning_paths(
                 yield pa.RecordBatch.from_pylist(ballots)
 
     hosted = pages.select(F.make_valid_utf8(url_host(url)).alias("host"), utf8(html).alias("html"))
-    schema = "host string, generalised boolean, path string, path_hash long, text binary"
+    schema = "host string, kind string, path string, path_hash long, text binary"
     ballots = hosted.where("host != ''").mapInArrow(vote, schema).distinct()
-    counted = ballots.groupBy(*_ELECTION, "path", "path_hash").agg(F.count("*").alias("votes"))
+    counted = ballots.groupBy("host", "kind", "path", "path_hash").agg(F.count("*").alias("votes"))
+    share = F.col("votes") / F.col("turnout")
+    is_repeated = (share >= REPEATED_SHARE) & (F.col("votes") > min_votes)
+    wins = F.when(F.col("kind") == _BLOCK, is_repeated).otherwise(share >= min_share)
     with staged(counted, "path-votes") as votes:
-        turnout = materialize(votes.groupBy(_ELECTION).agg(F.sum("votes").alias("turnout")), "host-turnout")
-        contenders = votes.where(F.col("votes") >= min_votes).join(turnout, _ELECTION)
-        return materialize(contenders.where(F.col("votes") / F.col("turnout") >= min_share).drop("turnout"), "winners")
+        turnout = votes.where(F.col("kind") == _EXACT).groupBy("host").agg(F.sum("votes").alias("turnout"))
+        contenders = votes.where(F.col("votes") >= min_votes).join(materialize(turnout, "host-turnout"), "host")
+        return materialize(contenders.where(wins).drop("turnout"), "winners")
 
 
 def extract_main_text(
@@ -61,7 +67,8 @@ def extract_main_text(
     `winners` is a result of `winning_paths`, by default over these pages. A page is extracted from its container
     with the most votes. Its own scores break a tie, and so decide alone if it has no winning path or no host. Null,
     empty and textless pages give an empty text, and broken markup is read as far as it goes. Every row is kept,
-    repeated or not, an empty table stays empty, and a column of the same name is replaced.
+    repeated or not, an empty table stays empty, and a column of the same name is replaced. A page is parsed whole, in
+    a few times its size plus half a kilobyte for each element.
     """
     winners = winning_paths(pages, url, html) if winners is None else winners
     tally = F.map_from_entries(F.collect_list(F.struct("path_hash", "votes")))
@@ -72,7 +79,9 @@ def extract_main_text(
         return pa.array((_main_text(html.as_py(), votes.as_py()) for html, votes in zip(contents, tallies)), "string")
 
     rows = set_aside(pages, host_hash=F.md5(url_host(url)), html=utf8(html))
-    rows = rows.join(broadcast_if_few(materialize(by_host, "host-winners")), "host_hash", "left")
+    by_host = materialize(by_host, "host-winners")
+    # A host's row has no fixed width, so it is the winners that are counted.
+    rows = rows.join(F.broadcast(by_host) if are_few(winners) else by_host, "host_hash", "left")
     return restored(rows.withColumn("text", main_texts("html", "votes")), "text")
 
 
@@ -81,10 +90,11 @@ def _ballots(host: str, html: bytes) -> Iterator[dict]:
     best = page.main_container({})
     if best.score:
         text = xxhash.xxh3_64_digest(page.text_of(best))
-        for generalised, path, path_hash in zip((False, True), best.spelled_paths(), best.paths):
-            yield {"host": host, "generalised": generalised, "path": path, "path_hash": path_hash, "text": text}
+        blocks = [(_BLOCK, "", digest) for digest in page.suspect_blocks(best).values()]
+        for kind, path, path_hash in (*zip((_EXACT, _GENERALISED), best.spelled_paths(), best.paths), *blocks):
+            yield {"host": host, "kind": kind, "path": path, "path_hash": path_hash, "text": text}
 
 
-def _main_text(html: bytes, votes: list[tuple[int, int]] | None) -> str:
-    page = Page(html.decode(errors="replace"))
-    return page.text_of(page.main_container(dict(votes or [])))
+def _main_text(html: bytes, winners: list[tuple[int, int]] | None) -> str:
+    page, votes = Page(html.decode(errors="replace")), dict(winners or [])
+    return page.text_of(page.main_container(votes), votes)

@@ -2,12 +2,14 @@
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Mapping
+from collections.abc import Container, Mapping
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import xxhash
 
+from hubspread.llm.html_hints import TEXTLESS_TAGS, Hint, own_classes, read_hints
+
 # Elements without content, those that hold one block of text, and those that hold other blocks.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _PARAGRAPHS = set("address caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend li p pre summary th".split())
@@ -17,22 +19,10 @@ _BLOCKS = _PARAGRAPHS | _GROUPINGS | _CONTAINERS | {"br", "hr"}
 # Elements whose end tag may be left out, under the start tags that imply it. Any block also ends a `p`.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 
-# Tags, and words in a class, id or role, that mark what surrounds an article; then words that mark the article.
-_FURNITURE_TAGS = set(
-    "aside button canvas dialog footer form header iframe menu nav noscript object script select style svg "
-    "template textarea title".split()
-)
-_FURNITURE_WORDS = set(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog discussion footer header masthead menu modal "
-    "nav navbar navigation newsletter notice pagination popup promo related replies reply search share sharing "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-_ARTICLE_WORDS = set("article content entry main post story".split())
-# Class names that describe the page, like `has-sidebar` or `tag-cookies`, and not their element.
-_DESCRIPTION = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*|[-_]with[-_]\S*")
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# What each hint leaves of the score of the containers within its element.
+_WEIGHTS = {Hint.NONE: 1, Hint.SUSPECT: 1, Hint.LAYOUT: 0.1, Hint.FURNITURE: 0.0001}
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _UNFINISHED = re.compile(r"<[A-Za-z!/?]")
 # Browsers see no markup within these elements, so nothing that looks like a comment outlasts them.
@@ -50,10 +40,16 @@ class Element:
     # The hashes of both paths to the element, or to the container around it.
     paths: tuple[int, int]
     steps: tuple[str, ...] = ()
-    furniture: bool = False
+    hint: Hint = Hint.NONE
     names_article: bool = False
+    in_article: bool = False
     in_link: bool = False
+    textless: bool = False
+    # The tag of the highest heading within it, if any.
+    heading: str = ""
     score: float = 0
+    # What the hints of the element and of all around it leave of its score.
+    weight: float = 1
 
     def spelled_paths(self) -> list[str]:
         """Both paths in readable form, like `body > div.page > article`."""
@@ -84,34 +80,52 @@ class Page(HTMLParser):
         if not _UNFINISHED.match(self.rawdata):
             self.close()
         self._mark_menus()
-        self._spread_furniture()
         self._score()
+        if self._clear_wrappers():
+            self._score()
+
+    def containers(self) -> list[Element]:
+        """All containers in the order of the page, whatever their hints."""
+        return [element for element in self._elements if element.steps and not element.textless]
 
     def main_container(self, votes: Mapping[int, int]) -> Element:
-        """The container whose paths have the most `votes`; among equals the one that scores best, then the deepest."""
+        """The container whose paths have the most `votes`; among equals the one that scores best, then the deepest.
+
+        If none has a vote or the score of one character, it is the whole page.
+        """
 
         def merit(element: Element) -> tuple[int, float]:
-            return sum(votes.get(path, 0) for path in element.paths), element.score
+            return sum(votes.get(path, 0) for path in element.paths), element.score * element.weight
 
-        containers = (element for element in reversed(self._elements) if element.steps and not element.furniture)
-        return max(containers, key=merit, default=self._elements[0])
+        best = max(reversed(self.containers()), key=merit)
+        return best if merit(best) >= (0, 1) else self._elements[0]
 
-    def text_of(self, container: Element) -> str:
-        """The blocks of a container, and of its siblings that have the same names, in order and without furniture."""
-        inside = {container}
-        named = container.steps[0] != container.tag
-        for element in self._elements:
-            twin = named and element.parent is container.parent and element.steps == container.steps
-            if twin or element.parent in inside:
-                inside.add(element)
+    def text_of(self, container: Element, repeated: Container[int] = ()) -> str:
+        """The blocks of a container, and of its siblings that have the same names, in order.
+
+        What lies around the container plays no part. Furniture within it is left out, but a suspect element only if
+        it is mostly links, or if `repeated` has its hash from `suspect_blocks`.
+        """
+        inside = self._inside(container)
+        unwanted = {element for element, digest in self.suspect_blocks(container).items() if digest in repeated}
         blocks = [[]]
         for element, text in self._pieces:
             if text is None:
                 blocks.append([])
-            elif element in inside and not element.furniture:
+            elif element in inside and inside[element] not in unwanted:
                 blocks[-1].append(text)
         return "\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))
 
+    def suspect_blocks(self, container: Element) -> dict[Element, int]:
+        """The suspect elements that hold the lesser part of a container's text, each with a hash of that part."""
+        inside, texts = self._inside(container), defaultdict(list)
+        for element, text in self._pieces if any(inside.values()) else ():
+            if text and element in inside:
+                texts[inside[element]] += text.split()
+        words = sum(map(len, texts.values()))
+        lesser = {element: own for element, own in texts.items() if element and 0 < 2 * len(own) < words}
+        return {element: xxhash.xxh64_intdigest(" ".join(own)) >> 1 for element, own in lesser.items()}
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             while (innermost := self._open[self._block_depths[-1]].tag) == "p" or innermost in _ENDS.get(tag, ()):
@@ -120,11 +134,13 @@ class Page(HTMLParser):
         if tag in _VOID or tag in ("html", "head", "body"):
             return
         parent = self._open[-1]
-        element = Element(tag, parent, parent.paths, (), tag in _FURNITURE_TAGS, tag in _ARTICLE_WORDS)
+        element = Element(tag, parent, parent.paths)
+        element.in_article = parent.in_article or tag == "article"
         element.in_link = parent.in_link or tag == "a"
+        element.textless = parent.textless or tag in TEXTLESS_TAGS
         attributes = {name: value or "" for name, value in attrs}
         # Within source code, `comment` names a kind of token.
-        if attributes and not self._depths["pre"] and not self._depths["code"]:
+        if not self._depths["pre"] and not self._depths["code"]:
             _read_hints(element, attributes)
         if tag in _CONTAINERS:
             element.steps = _steps(tag, attributes)
@@ -140,14 +156,15 @@ class Page(HTMLParser):
         depths = self._depths[tag]
         if tag in _BLOCKS:
             self._pieces.append((self._open[-1], None))
-        if depths and (tag in _BLOCKS or tag in _FURNITURE_TAGS or depths[-1] > self._block_depths[-1]):
+        if depths and (tag in _BLOCKS or tag in TEXTLESS_TAGS or depths[-1] > self._block_depths[-1]):
             for _ in range(len(self._open) - depths[-1]):
                 self._depths[self._open.pop().tag].pop()
             while self._block_depths[-1] >= len(self._open):
                 self._block_depths.pop()
 
     def handle_data(self, data: str) -> None:
-        self._pieces.append((self._open[-1], data))
+        if not self._open[-1].textless:
+            self._pieces.append((self._open[-1], data))
 
     def parse_comment(self, start: int, report: int = 1) -> int:
         """Skip a comment as browsers do: `<!-->` and `<!--->` are whole, and any other ends at `-->` or `--!>`."""
@@ -170,58 +187,100 @@ class Page(HTMLParser):
         """Skip `<![...]>` as browsers do; the base class raises on keywords that it does not know."""
         return self.parse_bogus_comment(start, report)
 
+    def _inside(self, container: Element) -> dict[Element, Element | None]:
+        """The elements whose text belongs to a container, each with the innermost suspect element that it lies in."""
+        inside = {container: None}
+        named = container.steps[0] != container.tag
+        for element in self._elements:
+            if named and element.parent is container.parent and element.steps == container.steps:
+                if element.hint <= container.hint:
+                    inside[element] = None
+            elif element.parent in inside and element.hint < Hint.LAYOUT:
+                inside[element] = element if element.hint else inside[element.parent]
+        return inside
+
     def _mark_menus(self) -> None:
-        """Mark the containers that have several links and no letter or digit outside them."""
-        links, worded = Counter(), set()
+        """Make furniture of containers with several links and no other words, and of suspects that are mostly links."""
+        links, linked, plain = Counter(), Counter(), Counter()
         for element, text in self._pieces:
-            if text and not element.in_link and any(map(str.isalnum, text)):
-                worded.add(element)
-        for element in reversed(self._elements):
-            element.furniture |= bool(element.steps) and links[element] > 1 and element not in worded
-            if not element.furniture:
+            if text and any(map(str.isalnum, text)):
+                (linked if element.in_link else plain)[element] += len(text.strip())
+        for element in reversed(self._elements[1:]):
+            only_links = element.steps and links[element] > 1 and not plain[element]
+            # An article's header often links its own title.
+            is_suspect = element.hint == Hint.SUSPECT and element.tag in _BLOCKS and element.tag != "header"
+            if only_links or is_suspect and linked[element] > plain[element]:
+                element.hint = Hint.FURNITURE
+            if element.hint < Hint.FURNITURE:
                 links[element.parent] += links[element] + (element.tag == "a")
-                if element in worded:
-                    worded.add(element.parent)
-
-    def _spread_furniture(self) -> None:
-        """Mark everything within furniture, after clearing the mark of whatever wraps the page's main part."""
-        titled, wrappers = set(), set()
-        for element in reversed(self._elements):
-            if element.tag == "h1" or element in titled:
-                titled.add(element.parent)
-            may_wrap = element.tag in ("article", "form") or element.names_article and not element.furniture
-            if element in wrappers or element.tag == "main" or may_wrap and element in titled:
-                element.furniture = False
-                wrappers.add(element.parent)
-        for element in self._elements[1:]:
-            element.furniture |= element.parent.furniture
+                linked[element.parent] += linked[element]
+                plain[element.parent] += plain[element]
 
     def _score(self) -> None:
-        """Score containers by how much text outside links they hold, and how closely.
+        """Score containers by how much text outside links they hold, and how closely, and weigh them by the hints.
 
-        A container passes half of its score to its parent. It passes all of it to an `article`, and to a parent that
-        is named like an article if it is not so named itself.
+        A container passes half of its score to its parent. It passes all of it within an `article`, and to a parent
+        that is named like an article if it is not so named itself. What the parent's text would lack passes nothing.
         """
+        for element in self._elements:
+            element.score, element.heading = 0, element.tag if element.tag in _HEADINGS else ""
         for element, text in self._pieces:
-            if text and not element.furniture and not element.in_link:
+            if text and not element.in_link:
                 element.score += len(text.strip())
         for element in reversed(self._elements[1:]):
-            parent = element.parent
-            whole = not element.steps or parent.tag == "article" or parent.names_article > element.names_article
-            parent.score += element.score if whole else element.score / 2
+            if element.hint < Hint.LAYOUT:
+                parent = element.parent
+                whole = not element.steps or parent.in_article or parent.names_article > element.names_article
+                parent.score += element.score if whole else element.score / 2
+                if element.heading:
+                    parent.heading = min(parent.heading or element.heading, element.heading)
+        for element in self._elements[1:]:
+            element.weight = element.parent.weight * _WEIGHTS[element.hint]
+
+    def _clear_wrappers(self) -> bool:
+        """Find the likeliest article and clear the hints around it, which describe the page. Say if any changed.
+
+        It is named like an article, or is titled text in a layout. Only `main` or an `h1` outweighs furniture.
+        """
+
+        def may_lead(element: Element) -> bool:
+            if element.parent.in_article and element.weight < 1:
+                return False
+            if element.weight > _WEIGHTS[Hint.FURNITURE]:
+                return element.names_article or element.weight < 1 and bool(element.heading)
+            return element.tag == "main" or element.names_article and element.heading == "h1"
+
+        def merit(element: Element) -> tuple[bool, float]:
+            return element.names_article, element.score * element.weight
+
+        scored = [element for element in self.containers()[1:] if element.score]
+        lead = max(filter(may_lead, scored), key=merit, default=None)
+        if lead and not lead.names_article and any(each.score * each.weight > merit(lead)[1] for each in scored):
+            lead = None
+        changed = False
+        # With the article known, no other layout can be a wrapper. Without it, a layout's own text is still no article.
+        for element in self._elements:
+            if element.hint == Hint.LAYOUT and lead:
+                element.hint, changed = Hint.FURNITURE, True
+            elif element.hint == Hint.LAYOUT:
+                element.weight *= _WEIGHTS[Hint.FURNITURE]
+        while lead:
+            changed |= lead.hint >= Hint.LAYOUT
+            lead.hint, lead = Hint.NONE, lead.parent
+        return changed
 
 
 def _steps(tag: str, attributes: dict[str, str]) -> tuple[str, str]:
-    names = sorted({f".{name}" for name in _DESCRIPTION.sub("", attributes.get("class", "")).split()})
+    names = sorted({f".{name}" for name in own_classes(attributes.get("class", ""))})
     names += [f"#{name}" for name in attributes.get("id", "").split()]
     return tag + "".join(names), tag + "".join(name for name in names if not any(map(str.isdigit, name)))
 
 
 def _read_hints(element: Element, attributes: dict[str, str]) -> None:
+    classes = f"{attributes.get('class', '')} {attributes.get('role', '')}"
     # The id of a heading is made from its own words.
-    named_by = ("class", "role") if element.tag in _PARAGRAPHS - {"p"} else ("class", "id", "role")
-    names = " ".join(attributes[name] for name in named_by if name in attributes)
-    words = {word.lower() for word in _WORD.findall(_DESCRIPTION.sub("", names))}
-    hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
-    element.furniture |= hidden or not words.isdisjoint(_FURNITURE_WORDS)
-    element.names_article |= not words.isdisjoint(_ARTICLE_WORDS)
+    identifier = "" if element.tag != "p" and element.tag in _PARAGRAPHS else attributes.get("id", "")
+    titles_article = element.parent.in_article or element.parent.tag == "main" and element.tag == "header"
+    element.hint, element.names_article = read_hints(element.tag, classes, identifier, titles_article)
+    if "hidden" in attributes or "style" in attributes and _INVISIBLE.search(attributes["style"]):
+        element.hint = Hint.FURNITURE

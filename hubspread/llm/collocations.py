@@ -7,12 +7,14 @@ counts that a score needs are among those found.
 
 from contextlib import ExitStack
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubspread.llm.batches import utf8
+from hubspread.llm.numbering import with_rank
 from hubspread.llm.pair_tiles import BLOCK_SCHEMA, FAN_OUT, WINDOWS_PER_TASK, Tiling
 from hubspread.llm.word_ranks import map_ranks, rank_words
+from hubspread.operators.joins import broadcast_if_few
 from hubspread.sources.workspace import materialize, staged
 
 UNKNOWN_LANGUAGE = "und"
@@ -20,7 +22,6 @@ UNKNOWN_LANGUAGE = "und"
 PERFECT_SCORE = 1_000_000
 
 _COLUMNS = "lang string, phrase string, a long, l long, r long, n long, score long"
-_HEATS = 1024
 
 
 def find_collocations(
@@ -56,20 +57,20 @@ def find_collocations(
         blocks = map_ranks(texts, words, tiling.to_blocks, BLOCK_SCHEMA, scratch)
         phrases = scratch.enter_context(staged(tiling.count(blocks, scratch), "phrases"))
         scored = _scored(_unabsorbed(phrases, absorbed_percent), phrases, words, max_words)
-        scored = scratch.enter_context(staged(scored, "scored-phrases")).join(totals, "lang")
+        scored = scored.join(broadcast_if_few(totals), "lang")
         return materialize(scored.select("lang", "phrase", "a", "l", "r", "n", "score"), "collocations")
 
 
 def top_collocations(collocations: DataFrame, limit: int) -> DataFrame:
     """Keep each language's first `limit` by falling `score`, falling `a` and rising `phrase`, with their `rank`.
 
-    The phrases first compete in many heats, so the task that ranks a language sees only the best of each.
+    All languages are sorted together across tasks, so a language that holds most phrases is spread like any other.
     """
-    order = [F.desc("score"), F.desc("a"), "phrase"]
-    for group in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(_HEATS))], ["lang"]):
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("long")
-        collocations = collocations.withColumn("rank", rank).where(F.col("rank") <= limit)
-    return collocations
+    with ExitStack() as scratch:
+        ranked = with_rank(collocations, ["lang", F.desc("score"), F.desc("a"), "phrase"], scratch)
+        before = ranked.groupBy("lang").agg((F.min("rank") - 1).alias("before"))
+        ranked = ranked.join(broadcast_if_few(before), "lang").withColumn("rank", F.col("rank") - F.col("before"))
+        return materialize(ranked.where(F.col("rank") <= limit).drop("before"), "top-collocations")
 
 
 def _unabsorbed(phrases: DataFrame, percent: int) -> DataFrame:

@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hubspread.llm.batches import bounds_of, groups, text_slices
+from hubspread.llm.batches import groups, text_slices
+from hubspread.llm.numbering import with_rank
 from hubspread.llm.shared_files import SideTable
 from hubspread.llm.words import CodedWords, coded_words
 from hubspread.sources.workspace import staged
@@ -27,8 +28,6 @@ _CLAUSE_ENDS = b".,;:!?\n\v\f\r"
 # Every end of a clause becomes this word, which no text can otherwise have.
 _BREAK = b"."
 _MARK_BREAKS = bytes.maketrans(_CLAUSE_ENDS, _BREAK * len(_CLAUSE_ENDS))
-# `monotonically_increasing_id` numbers a partition's rows in this many low bits, and the partition in the others.
-_ROW_BITS = 33
 
 UseRanks = Callable[[Iterator[np.ndarray]], Iterator[pa.RecordBatch]]
 
@@ -50,16 +49,8 @@ def rank_words(texts: DataFrame, min_count: int, scratch: ExitStack) -> Vocabula
 
     counts = texts.mapInArrow(count, "lang string, word binary, uses long").where(F.col("word") != F.lit(_BREAK))
     counts = scratch.enter_context(staged(counts.groupBy("lang", "word").agg(F.sum("uses").alias("uses")), "words"))
-    in_order = counts.where(F.col("uses") >= min_count).orderBy(F.desc("uses"), "lang", "word")
-    placed = scratch.enter_context(staged(in_order.withColumn("place", F.monotonically_increasing_id()), "word-order"))
-
-    # The sorted partitions are numbered on from each other, which takes one count for each and no single task.
-    part = F.shiftright("place", _ROW_BITS).cast("int")
-    sizes = dict(placed.groupBy(part).count().collect())
-    firsts = bounds_of([sizes.get(number, 0) for number in range(max(sizes, default=0))]) + 1
-    rank = F.get(F.lit(firsts), part) + F.col("place") % (1 << _ROW_BITS)
-    totals = counts.groupBy("lang").agg(F.sum("uses").alias("n"))
-    return Vocabulary(placed.select(rank.alias("rank"), "lang", "word", "uses"), totals)
+    words = with_rank(counts.where(F.col("uses") >= min_count), [F.desc("uses"), "lang", "word"], scratch)
+    return Vocabulary(words, counts.groupBy("lang").agg(F.sum("uses").alias("n")))
 
 
 def map_ranks(texts: DataFrame, words: DataFrame, use: UseRanks, schema: str, scratch: ExitStack) -> DataFrame:

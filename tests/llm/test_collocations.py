@@ -66,7 +66,8 @@ def rows() -> list[tuple]:
 )
 def test_collocations_equal_brute_force(spark, monkeypatch, rows, max_words, options, lookup_bytes):
     monkeypatch.setattr(word_ranks, "MAX_LOOKUP_BYTES", lookup_bytes)
-    found = find_collocations(frame(spark, "lang string, text string", rows), min_count=3, max_words=max_words, **options)
+    docs = frame(spark, "lang string, text string", rows)
+    found = find_collocations(docs, min_count=3, max_words=max_words, **options)
     expected = brute_force(rows, 3, max_words)
     assert len(expected) > 100 and rows_of(found) == expected
 
@@ -96,7 +97,8 @@ def test_the_windows_of_one_hot_pair_are_spread_over_all_parts():
 def test_scores_are_exact_where_products_pass_64_bits(spark):
     a, left, right = 2**60 - 1, 2**60, 2**60
     phrases = frame(spark, "ranks array<long>, uses long", [([1, 2], a)])
-    words = frame(spark, "rank long, lang string, word binary, uses long", [(1, "x", b"p", left), (2, "x", b"q", right)])
+    ranked = [(1, "x", b"p", left), (2, "x", b"q", right)]
+    words = frame(spark, "rank long, lang string, word binary, uses long", ranked)
     scored = _scored(phrases.withColumnRenamed("uses", "a"), phrases, words, 4)
     assert rows_of(scored) == [("x", "p q", a, left, right, 999_999)]
 
@@ -112,4 +114,5 @@ def test_nulls_repeated_rows_clashing_names_and_no_rows(spark, copies, text):
 def test_a_text_longer_than_a_slice_is_counted_across_all_its_steps(spark):
     count = 1_500_000
     docs = spark.sql(f"SELECT 'en' AS lang, repeat('again ', {count}) AS text")
-    assert rows_of(find_collocations(docs)) == [("en", "again again again again", count - 3, count, count - 2, count, 999_998)]
+    expected = ("en", "again again again again", count - 3, count, count - 2, count, 999_998)
+    assert rows_of(find_collocations(docs)) == [expected]

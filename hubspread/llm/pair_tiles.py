@@ -27,7 +27,7 @@ from hubspread.llm.block_sums import key_hashes, packed, pooled, unpacked
 from hubspread.operators.joins import broadcast_if_few
 from hubspread.sources.workspace import staged
 
-WINDOWS_PER_TASK = 2_000_000
+WINDOWS_PER_TASK = 1_000_000
 FAN_OUT = 512
 BLOCK_SCHEMA = "tile long, part long, rows long, block binary"
 
@@ -62,7 +62,7 @@ def frequent_pairs(
 
 
 def phrases_of(windows: np.ndarray, min_count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length from 2, yield the frequent phrases that the windows start with, one to a row, and their counts."""
+    """For each length from 2, yield the frequent phrases that windows start with, one to a row, and their counts."""
     places, stems = np.arange(windows.shape[1]), windows[0]
     for length in range(2, len(windows)):
         goes_on = (stems >= 0) & (windows[length - 1, places] > 0)

@@ -1,11 +1,13 @@
 """Finding and removing passages of benchmarks in training texts.
 
-Each task cuts its documents into shards and builds an FM-index of each shard's words. All windows of the benchmark
+Each task cuts its documents into shards and builds an FM-index of each shard's words. The windows of the benchmark
 are searched in it, their occurrences located, and overlapping ones merged into spans. The corpus is read once and
-never shuffled. The benchmark is read in blocks from the shared folder, so its size is not limited by memory.
+never shuffled.
+
+The benchmark is split and hashed once, and read in blocks from the shared folder, so its size is not limited by
+memory. A shard searches only the windows whose word pairs it may all have; the others cost one lookup for each word.
 """
 
-import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,17 +16,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hubspread.llm.batches import SLICE_BYTES, Words, bounds_of, owners, ranges, split_words, text_slices, utf8
+from hubspread.llm.batches import Words, bounds_of, extend_hash, owners, ranges, runs, split_words, text_slices, utf8
 from hubspread.llm.columns import restored, set_aside, with_fields
 from hubspread.llm.fm_index import FMIndex
 from hubspread.llm.shared_files import SideTable
+from hubspread.llm.words import ASCII_SIGNS
 
 WINDOW_WORDS = 10
+SHARD_BYTES = 4 << 20
 
-_SEPARATORS = bytes(byte for byte in range(128) if chr(byte) not in string.ascii_letters + string.digits)
 # Symbols of the index: one for words that the shard lacks, one that ends each document, then the shard's words.
 _ABSENT, _DOCUMENT_END, _FIRST_WORD = 0, 1, 2
-_ITEMS_PER_BLOCK = 4096
+_ITEM_BYTES_PER_BLOCK = 2 << 20
+_NUMBERS = ("codes", "bounds", "pair_slots")
+_ITEM_BLOCK = "ids array<string>, vocabulary binary, " + ", ".join(f"{name} binary" for name in _NUMBERS)
+_PAIR_SLOT_BITS = 22
 _FINDINGS = {
     "n_words": "bigint",
     "n_hit": "bigint",
@@ -40,7 +46,7 @@ def find_contamination(
     item_id: str = "item_id",
     item_text: str = "text",
     window_words: int = WINDOW_WORDS,
-    shard_bytes: int = SLICE_BYTES,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Add to each document what it shares with the benchmark.
 
@@ -53,15 +59,16 @@ def find_contamination(
 
     Null and empty texts have no words, on either side. Items with the same id count as one, and an item with a
     null id marks words without being listed. Every row is kept, repeated or not, and columns of the same names are
-    replaced. An empty benchmark hits nothing. A document larger than `shard_bytes` is a shard of its own.
+    replaced. An empty table stays empty, and an empty benchmark hits nothing. A document larger than `shard_bytes`
+    is a shard of its own, and needs some fifteen times its size in memory.
     """
     listed = benchmark.select(F.col(item_id).cast("string").alias("id"), utf8(item_text).alias("text"))
-    items = SideTable.store(listed, "benchmark")
+    items = SideTable.store(listed.mapInArrow(_item_blocks, _ITEM_BLOCK), "benchmark")
 
     @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in _FINDINGS.items()))
     def search_shards(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_slices(batches, shard_bytes):
-            yield _search_shard(split_words(texts, _SEPARATORS), items, window_words)
+            yield _search_shard(split_words(texts, ASCII_SIGNS), items, window_words)
 
     return with_fields(docs, search_shards(utf8(text)), list(_FINDINGS))
 
@@ -69,7 +76,10 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, text: str = "text", window_words: int = WINDOW_WORDS
 ) -> DataFrame:
-    """Keep the rows in which `find_contamination` hits no word, with all their columns unchanged."""
+    """Keep the rows in which `find_contamination` hits no word, with all their columns unchanged.
+
+    Null and empty texts stay, repeated rows stay or go together, and an empty table stays empty.
+    """
     found = find_contamination(set_aside(docs, text=F.col(text)), benchmark, window_words=window_words)
     return restored(found.where(F.col("n_hit") == 0))
 
@@ -83,6 +93,24 @@ def without_spans(text: str = "text", spans: str = "spans") -> Column:
     return F.when(content.isNotNull(), F.array_join(kept, ""))
 
 
+def _item_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn items into rows of a block each, with their words as numbers."""
+    for batch in batches:
+        for run in runs(pc.binary_length(batch["text"]).to_numpy() + 1, _ITEM_BYTES_PER_BLOCK):
+            words = split_words(batch["text"][run].to_pylist(), ASCII_SIGNS)
+            numbers = zip(_NUMBERS, (words.codes, words.bounds, _pair_slots(words)))
+            ids = pa.ListArray.from_arrays([0, run.stop - run.start], batch["id"][run])
+            block = {"ids": ids, "vocabulary": [b" ".join(words.vocabulary.to_pylist())]}
+            yield pa.record_batch(block | {name: [values.astype(np.int32).tobytes()] for name, values in numbers})
+
+
+def _pair_slots(words: Words) -> np.ndarray:
+    """A hash of each word with the next. Pairs that share one only cause a search that finds nothing."""
+    hashes = words.vocabulary_hashes()
+    firsts, seconds = (each >> np.uint64(64 - _PAIR_SLOT_BITS) for each in (hashes, extend_hash(np.uint64(0), hashes)))
+    return firsts.astype(np.int32)[words.codes[:-1]] ^ seconds.astype(np.int32)[words.codes[1:]]
+
+
 def _search_shard(words: Words, items: SideTable, window_words: int) -> pa.StructArray:
     """Index the documents of one shard, search it for every item, and return each document's findings."""
     n_words = np.diff(words.bounds)
@@ -90,12 +118,17 @@ def _search_shard(words: Words, items: SideTable, window_words: int) -> pa.Struc
     document_at = owners(bounds_of(n_words + 1))
     reach = np.zeros(len(document_at), np.int64)
     found = [set() for _ in n_words]
-    for block in items.blocks(_ITEMS_PER_BLOCK):
-        item_words = split_words(block["text"].to_pylist(), _SEPARATORS)
-        known = pc.index_in(item_words.vocabulary, words.vocabulary)
-        symbols = pc.add(known, _FIRST_WORD).fill_null(_ABSENT).to_numpy()[item_words.codes]
-        item_of_window, starts, lengths = _windows(item_words.bounds, window_words)
-        first_rows, counts = index.search(symbols, starts, lengths)
+    has_pair = np.zeros(1 << _PAIR_SLOT_BITS, bool)
+    has_pair[_pair_slots(words)] = True
+    for block in items.blocks(1):
+        codes, bounds, slots = (np.frombuffer(block[name][0].as_buffer(), np.int32) for name in _NUMBERS)
+        item_of_window, starts, lengths = _possible_windows(bounds, has_pair[slots], window_words)
+        if not len(starts):
+            continue
+        used, places = np.unique(codes[ranges(starts, lengths)], return_inverse=True)
+        spelled = pc.split_pattern(block["vocabulary"], b" ").flatten().take(used).cast(words.vocabulary.type)
+        symbols = pc.add(pc.index_in(spelled, words.vocabulary), _FIRST_WORD).fill_null(_ABSENT).to_numpy()[places]
+        first_rows, counts = index.search(symbols, bounds_of(lengths)[:-1], lengths)
 
         # A phrase that several windows spell is located once.
         occurs = counts > 0
@@ -105,7 +138,8 @@ def _search_shard(words: Words, items: SideTable, window_words: int) -> pa.Struc
         np.maximum.at(reach, positions, positions + lengths[phrase_at])
 
         holders = _distinct(phrase=phrase_at, document=document_at[positions])
-        sources = _distinct(phrase=phrase_of_window, item=block["id"].take(item_of_window[occurs])).drop_null()
+        item_ids = block["ids"][0].values.take(item_of_window[occurs])
+        sources = _distinct(phrase=phrase_of_window, item=item_ids).drop_null()
         pairs = holders.join(sources, "phrase", join_type="inner", use_threads=False)
         for pair in _distinct(document=pairs["document"], item=pairs["item"]).to_pylist():
             found[pair["document"]].add(pair["item"])
@@ -116,12 +150,20 @@ def _search_shard(words: Words, items: SideTable, window_words: int) -> pa.Struc
     return pa.StructArray.from_arrays([n_words, n_hit, item_ids, _spans(hit, document_at, words)], list(_FINDINGS))
 
 
-def _windows(bounds: np.ndarray, window_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the item, the first word and the length of every window."""
+def _possible_windows(bounds: np.ndarray, has_pair: np.ndarray, window_words: int) -> tuple[np.ndarray, ...]:
+    """Return the item, the first word and the length of every window in which each word `has_pair` with the next."""
+    is_edge = np.concatenate([[True], ~has_pair, [True]])[: bounds[-1] + 1]
+    is_edge[bounds] = True
+    edges = np.flatnonzero(is_edge)
+    roomy = np.flatnonzero(np.diff(edges) >= window_words)
+    starts = ranges(edges[roomy], edges[roomy + 1] - edges[roomy] - window_words + 1)
+
     n_words = np.diff(bounds)
-    lengths = np.minimum(n_words, window_words)
-    counts = np.where(n_words > 0, n_words - lengths + 1, 0)
-    return owners(bounds_of(counts)), ranges(bounds[:-1], counts), np.repeat(lengths, counts)
+    short = np.flatnonzero((0 < n_words) & (n_words < window_words))
+    unbroken = short[edges[np.searchsorted(edges, bounds[short]) + 1] == bounds[short + 1]]
+    starts = np.concatenate([starts, bounds[unbroken]])
+    items = np.searchsorted(bounds, starts, "right") - 1
+    return items, starts, np.minimum(n_words[items], window_words)
 
 
 def _spans(hit: np.ndarray, document_at: np.ndarray, words: Words) -> pa.ListArray:

@@ -55,7 +55,7 @@ def test_the_index_locates_every_occurrence(symbols, phrase, sample_rate):
 
 @pytest.mark.parametrize(("window", "shard_bytes"), [(10, 1 << 20), (3, 700)])
 def test_findings_equal_brute_force(spark, monkeypatch, window, shard_bytes):
-    monkeypatch.setattr(decontamination, "_ITEMS_PER_BLOCK", 7)
+    monkeypatch.setattr(decontamination, "_ITEM_BYTES_PER_BLOCK", 400)
     rng = random.Random(window)
     items = [(number, prose(100 + number, rng.randint(2, 30))) for number in range(20)]
     items += [(2, items[3][1]), items[4], (None, "two, words"), (30, None), (31, "?!")]

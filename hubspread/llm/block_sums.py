@@ -5,6 +5,7 @@ would take several times the space of the text. In a sorted, compressed block on
 have one line per column: first the keys, then the values.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -81,7 +82,7 @@ class ShardedSum:
     def by_shard(self, blocks: DataFrame, finish: FinishShard, together: int = 1) -> DataFrame:
         """Bring each shard's rows together and return the new blocks that `finish(shard, hashes, rows)` yields.
 
-        It is called for every shard, with or without rows. One task takes each run of `together` shards, in order.
+        It is called for every shard, with or without rows. Each run of `together` shards is one task, in order.
         """
 
         def sum_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +93,8 @@ class ShardedSum:
             by_range = blocks.hint("rebalance", "shard").sortWithinPartitions("shard")
             blocks = by_range.mapInArrow(partial(self._relayed, span), BLOCK_SCHEMA)
         every_shard = blocks.sparkSession.range(0, self.shards, 1, 1).select("id", F.lit(0), F.lit(b""))
-        by_run = blocks.union(every_shard).repartition(F.expr(f"shard div {together}"))
+        run = F.expr(f"int(shard div {together})")
+        by_run = blocks.union(every_shard).repartitionById(math.ceil(self.shards / together), run)
         return by_run.sortWithinPartitions("shard").mapInArrow(sum_shards, BLOCK_SCHEMA)
 
     def _spans(self) -> list[int]:

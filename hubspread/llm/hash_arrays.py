@@ -14,16 +14,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
-from pyspark.sql import SparkSession
 
 from hubspread.llm.batches import bounds_of, groups, sort_order
-from hubspread.llm.shared_files import is_mounted, publish, resolve
+from hubspread.llm.shared_files import open_whole, publish
 
 WriteShard = Callable[[int, np.ndarray, np.ndarray], None]
 
 _HASHES_PER_BUCKET = 16
 _MAPPED_FILES = 8192
+_MAX_READ_BYTES = 512 << 20
 
 
 class _Shard(NamedTuple):
@@ -50,7 +49,7 @@ class _File(NamedTuple):
 class HashArrays:
     """A table of `width` columns in the files of a shared folder. Arrays of rows have one line per column.
 
-    The folder's own name must be unique, because Spark keeps its copies of folders by name.
+    A folder must never be written twice, because executors keep their copies of its files by path.
     """
 
     folder: str
@@ -90,7 +89,13 @@ class HashArrays:
 
     def reader(self) -> Callable[[np.ndarray], np.ndarray]:
         """Return a function from hashes to their rows, which are zeros for a hash that is not stored."""
-        mapped = functools.lru_cache(_MAPPED_FILES)(self._mapped)
+        kept = functools.lru_cache(_MAPPED_FILES)(self._mapped)
+
+        def mapped(number: int) -> _File:
+            # Mapped files cost no memory, but those that had to be read into it do.
+            if pa.total_allocated_bytes() > _MAX_READ_BYTES:
+                kept.cache_clear()
+            return kept(number)
 
         def look_up(hashes: np.ndarray) -> np.ndarray:
             result = np.zeros((len(hashes), self.width), np.int64)
@@ -135,20 +140,11 @@ class HashArrays:
         return f"{self.folder}/{number:06d}.arrow"
 
     def _mapped(self, number: int) -> _File:
-        """Map a file from a mounted folder, or else from the copy of it that `make_mappable` ordered."""
-        path = self._path(number)
-        local = resolve(path)[1] if is_mounted(path) else SparkFiles.get("/".join(path.split("/")[-2:]))
-        with pa.memory_map(local) as source:
+        with open_whole(self._path(number)) as source:
             *arrays, rows = (column.values.to_numpy() for column in pa.ipc.open_file(source).get_batch(0).columns)
         return _File(*arrays, rows.reshape(-1, self.width))
 
 
-def make_mappable(spark: SparkSession, table: HashArrays) -> None:
-    """Let tasks read a complete table. Unless its folder is mounted, Spark has to copy it to every executor."""
-    if not is_mounted(table.folder):
-        spark.sparkContext.addFile(table.folder, recursive=True)
-
-
 def _joined(shards: Sequence[_Shard]) -> pa.RecordBatch:
     """The arrays of a `_File`, as the lists of a single row."""
     bucket_sizes, *entries = map(np.concatenate, zip(*shards))

@@ -7,7 +7,7 @@ statistics of its first words as a context. Tables are sharded by the hash of th
 makes a large group, and tasks write the shards straight to the shared folder.
 
 Scoring interpolates from these counts and does not shuffle. It reads the model where it lies if the shared folder is
-mounted on the executors; from any other store, Spark first copies it to each of them.
+mounted on the executors; from any other store, each fetches the files that it needs by itself.
 """
 
 import json
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from hubspread.llm.batches import Words, bounds_of, extend_hash, owners, split_words, text_slices, utf8
 from hubspread.llm.block_sums import BLOCK_SCHEMA, FAN_OUT, ShardedSum, key_hashes, pooled
 from hubspread.llm.columns import with_fields
-from hubspread.llm.hash_arrays import HashArrays, WriteShard, make_mappable
+from hubspread.llm.hash_arrays import HashArrays, WriteShard
 from hubspread.llm.shared_files import qualified
 from hubspread.sources import files
 from hubspread.sources.workspace import new_folder
@@ -64,10 +64,7 @@ class LanguageModel:
     def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
         """Return the model that `fit_language_model` completed in `folder`."""
         stored = json.loads(files.read_text(spark, f"{folder}/model.json"))
-        model = cls(**stored | {"folder": qualified(spark, folder)})
-        for table in model.tables:
-            make_mappable(spark, table)
-        return model
+        return cls(**stored | {"folder": qualified(spark, folder)})
 
     @property
     def tokens(self) -> int:
@@ -133,10 +130,7 @@ def fit_language_model(
     shards_per_file = min(math.ceil(shards / _FILES_PER_TABLE), _MAX_SHARDS_PER_FILE)
     model = LanguageModel(folder, uuid4().hex, order, text_bytes_per_shard, shards, shards_per_file, count)
     _store_vocabulary(texts, model, fan_out)
-    make_mappable(spark, model.vocabulary)
     _store_ngrams(texts, model, fan_out)
-    for table in model.tables[1:]:
-        make_mappable(spark, table)
     model = _with_statistics(spark, model)
     files.publish_text(spark, f"{folder}/model.json", json.dumps(asdict(model)))
     return model
@@ -150,7 +144,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text") -> Da
     - `score`, its log10 probability under the Kneser-Ney model, and the `perplexity` per token.
 
     All unknown words share one class. A null or empty text is just an end. Every row is kept, repeated or not, an
-    empty table stays empty, and columns of the same names are replaced.
+    empty table stays empty, and columns of the same names are replaced. A text larger than a shard is scored by
+    itself, in some fifty times its size.
     """
 
     @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in _SCORES.items()))

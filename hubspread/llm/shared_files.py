@@ -3,18 +3,25 @@
 The folder may be mounted on every machine, or lie in any store that PyArrow opens: HDFS, S3, GCS or Azure.
 """
 
+import hashlib
+import shutil
 from collections.abc import Iterator
 from dataclasses import dataclass
+from pathlib import Path
 from uuid import uuid4
 
 import pyarrow as pa
-import pyarrow.fs
 import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from hubspread.sources import files
+from hubspread.sources.files import resolve
 from hubspread.sources.workspace import new_folder
 
+# The share of an executor's disk that cached files leave to shuffles.
+_DISK_KEPT_FREE = 0.25
+
 
 def qualified(spark: SparkSession, path: str) -> str:
     """Add the session's default file system to `path`, so that it means the same in a Python worker."""
@@ -27,11 +34,26 @@ def is_mounted(path: str) -> bool:
     return path.startswith("file:")
 
 
-def resolve(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Return the PyArrow file system of a qualified path, and the path in its terms."""
+def open_whole(path: str) -> pa.NativeFile:
+    """Open a file that never changes for reading without copies, in a task.
+
+    A mounted file is mapped where it lies. Any other is fetched by the first task that needs it, into the folder
+    that Spark keeps for its executor, and mapped there. That is only a cache: without room, it is read into memory.
+    """
+    file_system, location = resolve(path)
     if is_mounted(path):
-        return pyarrow.fs.LocalFileSystem(), path.removeprefix("file:")
-    return pyarrow.fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+        return pa.memory_map(location)
+    cached = Path(SparkFiles.getRootDirectory()) / hashlib.sha256(path.encode()).hexdigest()
+    if not cached.exists():
+        with file_system.open_input_file(location) as file:
+            content = file.read_buffer()
+        disk = shutil.disk_usage(cached.parent)
+        if disk.free - content.size < _DISK_KEPT_FREE * disk.total:
+            return pa.BufferReader(content)
+        draft = cached.with_suffix(f".{uuid4().hex}")
+        draft.write_bytes(content)
+        draft.replace(cached)
+    return pa.memory_map(str(cached))
 
 
 def publish(path: str, batch: pa.RecordBatch) -> None:

@@ -7,7 +7,7 @@ from hubspread.llm.batches import sort_order
 from hubspread.llm.block_sums import FAN_OUT, ShardedSum, summed
 from hubspread.llm.hash_arrays import HashArrays
 from hubspread.llm.language_model import fit_language_model
-from hubspread.llm.shared_files import resolve
+from hubspread.sources.files import resolve
 from tests.llm.texts import documents, prose
 
 

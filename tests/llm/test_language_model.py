@@ -1,11 +1,13 @@
 import math
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkFiles
 
-from hubspread.llm import hash_arrays, shared_files
+from hubspread.llm import shared_files
 from hubspread.llm.corpus import read_corpus
 from hubspread.llm.hash_arrays import HashArrays
 from hubspread.llm.language_model import LanguageModel, fit_language_model, score_texts
@@ -103,12 +105,15 @@ def test_a_stored_model_prefers_the_learnt_word_order_and_is_never_overwritten(s
         fit_language_model(docs, folder)
 
 
-def test_a_model_in_a_store_that_is_not_mounted_is_copied_to_the_executors(spark, monkeypatch):
-    for module in (hash_arrays, shared_files):
-        monkeypatch.setattr(module, "is_mounted", lambda path: False)
-    texts = [prose(1), prose(2)]
+@pytest.mark.parametrize("has_room", [False, True])
+def test_a_model_in_a_store_that_is_not_mounted_is_fetched_by_the_executors(spark, monkeypatch, has_room):
+    monkeypatch.setattr(shared_files, "is_mounted", lambda path: False)
+    monkeypatch.setattr(shared_files, "_DISK_KEPT_FREE", 0 if has_room else 1)
+    cache = Path(SparkFiles.getRootDirectory())
+    before, texts = len(list(cache.iterdir())), [prose(1), prose(2)]
     model = fit_language_model(documents(spark, texts[:1]))
     assert_textbook_scores(score_texts(documents(spark, texts), model), TextbookModel(texts[:1], 3), texts)
+    assert len(list(cache.iterdir())) - before == has_room * len(model.tables)
 
 
 def test_shards_do_not_depend_on_the_order_of_their_input_so_retries_agree(spark, tmp_path):

@@ -14,8 +14,8 @@ openings AS (
 places AS (
     SELECT doc_id, start, label
     FROM openings
-    JOIN (VALUES ('under the mit license ', 'mit'), ('apache license version 2 ', 'apache-2'), ('cc by nc ', 'cc-by-nc'))
-        AS phrases (phrase, label) ON starts_with(opening, phrase)
+    JOIN (VALUES ('under the mit license ', 'mit'), ('apache license version 2 ', 'apache-2'),
+                 ('cc by nc ', 'cc-by-nc')) AS phrases (phrase, label) ON starts_with(opening, phrase)
 )
 SELECT doc_id, len(words) AS n_words, count(start) AS n_base, min(start) AS first_word, max(start) AS last_word,
        coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels

@@ -27,7 +27,8 @@ def assign_shards(
 
     A dimension may have any type that sorts, and null comes first. Rows in the same cell are ordered by `key`,
     null first; rows that agree in that too, such as repeated ones, follow each other in no particular order. With
-    fewer rows than shards some shards stay empty. Columns of the three names are replaced.
+    fewer rows than shards some shards stay empty, and an empty table stays empty. Columns of the three names are
+    replaced.
     """
     if shards < 1 or not 0 < len(dimensions) * bits < 64:
         raise ValueError("There must be a shard, and the dimensions must have 1 to 63 bits in all")

@@ -80,6 +80,7 @@ def count_tokens(
 
     A null text is empty and has no tokens. Null keys and repeated rows each get a result row, and no other column
     is read. If nothing is missing, as for an empty table, the texts are read once and the cache is not written.
+    A very long text is counted whole, in some twenty times its size.
     """
     spark = docs.sparkSession
     folder = f"{cache_dir}/{tokenizer.digest.hex()}"

@@ -33,7 +33,7 @@ def brute_force(text: str | None, templates: list[Template]) -> list[tuple]:
         tokens = set(pairwise(wording)) or set(wording)
         for start in range(0, len(words), 1 if verbatim else stride):
             block = words[start : start + (len(wording) if verbatim else 2 * stride)]
-            share = Fraction(len(tokens & {*block, *pairwise(block)}), len(tokens)) if not verbatim else block == wording
+            share = block == wording if verbatim else Fraction(len(tokens & {*block, *pairwise(block)}), len(tokens))
             if share >= Fraction(str(containment)):
                 notices.append((number, label, start, start + len(block), float(share)))
     return sorted(notices, key=lambda notice: (notice[2], notice[0]))

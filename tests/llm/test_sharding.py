@@ -32,6 +32,35 @@ def test_the_curve_visits_every_cell_once_in_single_steps(spark, dimensions, bit
         assert sum(abs(a - b) for a, b in zip(here, there)) == 1
 
 
+def test_cells_curve_shards_and_slots_equal_a_plain_computation(spark):
+    def curve(bits):
+        """The cells of a square in the curve's order: four copies of the smaller curve, the outer two mirrored."""
+        if bits == 0:
+            return [(0, 0)]
+        half, smaller = 2 ** (bits - 1), curve(bits - 1)
+        return [
+            *((y, x) for x, y in smaller),
+            *((x, y + half) for x, y in smaller),
+            *((x + half, y + half) for x, y in smaller),
+            *((2 * half - 1 - y, half - 1 - x) for x, y in smaller),
+        ]
+
+    def cell(row, column):
+        values = [other[column] for other in rows]
+        if row[column] is None:
+            return 0
+        before = sum(value is None or value < row[column] for value in values)
+        return int((before + values.count(row[column]) / 2) * 16 / len(rows))
+
+    rng = random.Random(2)
+    rows = [(key, rng.choice([None, *"aaaabcdefgh"]), int(rng.expovariate(0.1))) for key in rng.sample(range(999), 203)]
+    places = sorted((curve(4).index((cell(row, 1), cell(row, 2))), row[0]) for row in rows)
+    shards = [position * 8 // len(rows) for position in range(len(rows))]
+    expected = [(*place, shard, n - shards.index(shard)) for n, (place, shard) in enumerate(zip(places, shards))]
+    assigned = assign_shards(frame(spark, "doc_id long, site string, size int", rows), ["site", "size"], 8, bits=4)
+    assert rows_of(assigned, "curve_index", "doc_id", "shard", "slot") == expected
+
+
 def test_files_are_narrow_in_every_dimension_however_skewed_the_values(spark, tmp_path):
     cells = list(itertools.product(range(32), repeat=2))
     random.Random(1).shuffle(cells)

@@ -22,6 +22,6 @@ def workbook_storage_study(spark: SparkSession, source: Source, output_dir: str
     inventory = inventory_workbook_ingest(spark, source, output_dir)
     reports = write_table(national_reports(inventory), output_dir, "national_reports")
     counts = reports.select(F.col("report_date").alias("trade_date"), "facilities")
-    study = storage_vs_normal(spark, source, reports=reports).join(counts, "trade_date", "left").fillna({"facilities": 0})
+    study = storage_vs_normal(spark, source, reports=reports).join(counts, "trade_date", "left")
     columns = ["trade_date", "facilities", "inventory", "five_year_mean", "storage_delta"]
-    return write_table(study.select(*columns), output_dir, "storage_study")
+    return write_table(study.fillna({"facilities": 0}).select(*columns), output_dir, "storage_study")

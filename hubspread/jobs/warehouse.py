@@ -11,7 +11,12 @@ from hubspread.sources.workspace import new_folder
 
 
 def warehouse_publish(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, database: str = "", whole_curves: bool = False
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    database: str = "",
+    whole_curves: bool = False,
 ) -> DataFrame:
     """Store all input tables in the catalog, the facts bucketed by curve and month, and count the rows read back.
 

@@ -70,8 +70,8 @@ def series_ewm_mean(spark: SparkSession, source: Source, *, span: int = 15) -> D
     """
     values = read_by_month(spark, source, "series").where(F.isnotnull("value"))
     values = values.groupBy("series_id", "month", "start_time").agg(F.avg("value").alias("reading"))
-    means = {"ewm_mean": "reading"}
-    return with_weighted_means(values, ["series_id"], "month", "start_time", means, half_life_of_span(span)).drop("month")
+    means, half_life = {"ewm_mean": "reading"}, half_life_of_span(span)
+    return with_weighted_means(values, ["series_id"], "month", "start_time", means, half_life).drop("month")
 
 
 def series_seasonal_normal(spark: SparkSession, source: Source) -> DataFrame:

@@ -114,7 +114,7 @@ def open_warehouse(spark: SparkSession, folder: str, database: str | None = None
 
 
 def read_by_month(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    """A fact table with the first day of each row's `month`. Work by curve and this column to use a warehouse's buckets."""
+    """A fact table with the first day of each row's `month`. Group by curve and this to use a warehouse's buckets."""
     return source[table] if isinstance(source, Warehouse) else _with_month(read_table(spark, source, table), table)
 
 

@@ -80,7 +80,7 @@ class PriceGaps(StreamJob):
                 "is_first": F.row_number().over(in_curve) == 1,
             }
         )
-        before = F.when(F.col("is_first"), F.struct(F.lit(None).cast("long").alias("start"), F.col("tick").alias("end")))
+        before = F.when(F.col("is_first"), F.struct(F.lit(None).alias("start"), F.col("tick").alias("end")))
         after = F.when(F.col("depth") == 1, F.struct(F.col("tick").alias("start"), F.col("next_tick").alias("end")))
         spans = swept.select("curve_id", F.inline(F.array_compact(F.array(before, after))))
         return join_catalogue(spans, self.slots, "curve_id", "left").select(

@@ -38,10 +38,9 @@ def test_no_schedule_beats_the_best_profit(spark, capacity, efficiency):
 
 
 def test_a_battery_keeps_its_charge_over_gaps_but_not_over_a_month_end(spark):
-    prices = [(at("2021-06-01"), 17.0), (at("2021-06-20"), 50.0), (at("2021-06-30 23:00"), -9.0), (at("2021-07-01"), 99.0)]
-    source = tables(
-        spark, prices=[(1, time, price, time) for time, price in prices], price_curves=[(1, "NODE", "RTM", 15)]
-    )
+    hours = {"2021-06-01": 17.0, "2021-06-20": 50.0, "2021-06-30 23:00": -9.0, "2021-07-01": 99.0}
+    prices = [(1, at(time), price, at(time)) for time, price in hours.items()]
+    source = tables(spark, prices=prices, price_curves=[(1, "NODE", "RTM", 15)])
     assert rows_of(node_battery_arbitrage(spark, source)) == [
         ("NODE", "RTM", on("2021-06-01"), 3, 30.0),
         ("NODE", "RTM", on("2021-07-01"), 1, 0.0),

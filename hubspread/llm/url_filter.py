@@ -1,16 +1,14 @@
 """Judging URLs by a curated list first, and by association rules mined from labelled URLs second.
 
-Both kinds of rule are looked up in small inverted indexes that are part of the plan, so judging is one pass of
-built-in functions: pages are neither joined nor shuffled, however many share a host.
+Both kinds of rule are looked up in inverted indexes. While those are small they are part of the plan, and judging is
+one pass of built-in functions that shuffles no page, however many share a host. A larger mined index is joined.
 """
 
 import json
 import math
 import zlib
-from collections import Counter
 from collections.abc import Sequence
 from contextlib import ExitStack
-from itertools import combinations, product
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -18,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hubspread.llm.columns import lower_ascii, restored, set_aside, url_host, url_path
-from hubspread.sources.workspace import staged
+from hubspread.sources.workspace import materialize, staged
 
 ALLOW, BLOCK = "allow", "block"
 MIN_SUPPORT = 0.01
@@ -26,6 +24,11 @@ MIN_CONFIDENCE = 0.95
 MIN_URLS = 5
 # Where FP-growth might list more combinations than this, the same rules are found length by length.
 MAX_LISTED_COMBINATIONS = 1_000_000
+# An index of mined rules with more tokens than this is joined instead of becoming part of the plan.
+MAX_PLANNED_TOKENS = 20_000
+
+# A mined rule blocks the URLs that hold some token of each of its groups.
+RULE_SCHEMA = "confidence double, support double, groups array<array<string>>"
 
 
 class ListedRule(NamedTuple):
@@ -36,14 +39,6 @@ class ListedRule(NamedTuple):
     verdict: str
 
 
-class MinedRule(NamedTuple):
-    """URLs that hold all these tokens are blocked."""
-
-    tokens: list[str]
-    confidence: float
-    support: float
-
-
 def url_tokens(url: str | Column) -> Column:
     """The distinct words of a URL's host, path and query in order, like `host:example`; none for a null URL."""
     query = F.regexp_extract(F.coalesce(url, F.lit("")), "://[^?#]*([^#]*)", 1)
@@ -62,51 +57,55 @@ def mine_rules(
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
     min_urls: int = MIN_URLS,
-) -> list[MinedRule]:
-    """Find with FP-growth the token combinations that predict the verdict `block`.
+) -> DataFrame:
+    """Find with FP-growth the token combinations that predict the verdict `block`, as rows of `RULE_SCHEMA`.
 
     A rule must hold for `min_support` of all URLs and for `min_urls` of them, reach `min_confidence`, beat the
     overall share of blocks, and not merely add tokens to another rule. Every such rule is found, however long the URLs.
 
     Combinations double with every token, so the search is narrowed in ways that lose no rule. It leaves out the tokens
     that are too rare, that are a rule by themselves, or that all allowed URLs have. Tokens that occur in exactly the
-    same URLs are searched as one. Time can still grow exponentially where many URLs have most of a long list of tokens,
-    each lacking different ones.
+    same URLs are one group, in the search and in the rule. Time can still grow exponentially where many URLs have most
+    of a long list of tokens, each lacking different ones.
 
     Repeated rows count once. Rows without tokens or without a verdict are ignored, and no rows give no rules.
     """
     known = labelled.select(F.col(url).alias("url"), F.col(verdict).alias("verdict"))
     known = known.where(F.col("verdict").isin(ALLOW, BLOCK)).distinct().withColumn("tokens", url_tokens("url"))
-    with staged(known.where(F.size("tokens") > 0).drop("url"), "url-tokens") as urls:
+    with ExitStack() as scratch:
+        urls = scratch.enter_context(staged(known.where(F.size("tokens") > 0).drop("url"), "url-tokens"))
         total, blocked = urls.agg(F.count("*"), F.count_if(F.col("verdict") == BLOCK)).first()
         # Rounding first keeps a product like 0.07 * 100 from demanding one URL more.
         least = max(math.ceil(round(min_support * total, 6)), min_urls, 1)
         if blocked < least:
-            return []
+            return urls.limit(0).select(F.from_json(F.lit("{}"), RULE_SCHEMA).alias("rule")).select("rule.*")
         confident = (_confidence() >= min_confidence) & (_confidence() > blocked / total)
         uses = _tally(urls.withColumn("token", F.explode("tokens")), "token").where(F.col("hits") >= least)
-        # There are no more of them than the mean number of tokens in a URL, divided by the least support.
-        frequent = uses.withColumn("is_rule", confident).collect()
-        rules = [([row.token], row.hits, row.misses) for row in frequent if row.is_rule]
-        searched = [row.token for row in frequent if not row.is_rule and row.misses < total - blocked]
-        rules += _combined_rules(urls, searched, least, confident)
-        return sorted(MinedRule(tokens, hits / (hits + misses), hits / total) for tokens, hits, misses in rules)
+        uses = scratch.enter_context(staged(uses, "url-token-uses"))
+        rules = uses.where(confident).select(F.array(F.array("token")).alias("groups"), "hits", "misses")
+        # There are no more of these than the mean number of tokens in a URL, divided by the least support.
+        searched = [row.token for row in uses.where(~confident & (F.col("misses") < total - blocked)).collect()]
+        if len(twins := _twins(_baskets(urls, searched))) > 1:
+            rules = rules.union(_combined_rules(urls, twins, least, confident, scratch))
+        support = (F.col("hits") / total).alias("support")
+        return materialize(rules.select(_confidence().alias("confidence"), support, "groups"), "mined-rules")
 
 
 def judge_urls(
-    pages: DataFrame, listed: Sequence[ListedRule], mined: Sequence[MinedRule] = (), url: str = "url"
+    pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame | None = None, url: str = "url"
 ) -> DataFrame:
     """Add `host`, `path`, `rule`, `verdict` and `mined_rule` to every row.
 
     `rule` is the longest listed rule that fits, as host and path, and it decides; at equal length block wins.
-    Otherwise the URL is blocked if a mined rule matches, and `mined_rule` holds the tokens of the most confident
+    Otherwise the URL is blocked if a mined rule matches, and `mined_rule` holds its tokens in the most confident
     one. Any other URL is allowed, including a null one or one without `://`, whose host and path are empty.
     Repeated rows stay, an empty table stays empty, and columns of the same names are replaced.
     """
     rows = set_aside(pages, host=url_host(url), path=url_path(url), tokens=url_tokens(url))
     rows = rows.withColumn("listed", _longest_fit(F.col("host"), F.col("path"), listed))
-    best_match = F.array_max(_matches(F.col("tokens"), mined))["tokens"]
-    rows = rows.withColumn("mined_rule", F.when(F.isnull("listed"), best_match))
+    rows = _with_planned_match(rows, []) if mined is None else _with_best_match(rows, mined)
+    matched = F.transform("best.groups", lambda group: F.array_min(F.array_intersect(group, "tokens")))
+    rows = rows.withColumn("mined_rule", F.when(F.isnull("listed"), F.sort_array(matched)))
     verdict = F.coalesce("listed.verdict", F.when(F.isnull("mined_rule"), ALLOW).otherwise(BLOCK))
     rows = rows.withColumns({"rule": F.col("listed.rule"), "verdict": verdict})
     return restored(rows, "host", "path", "rule", "verdict", "mined_rule")
@@ -122,20 +121,17 @@ def _confidence() -> Column:
     return F.col("hits") / (F.col("hits") + F.col("misses"))
 
 
-def _combined_rules(urls: DataFrame, searched: list[str], least: int, confident: Column) -> list[tuple]:
-    """The tokens, hits and misses of the shortest rules among the `searched` tokens, none of which is a rule alone."""
-    twins = _twins(_baskets(urls, searched))
-    if len(twins) < 2:
-        return []
-    with staged(_baskets(urls, list(twins)), "url-baskets") as baskets:
-        # A basket has 2 ** size combinations, and a frequent one lies in `least` baskets or more.
-        at_most = baskets.agg(F.sum(F.pow(2, F.size("items")))).first()[0] / least
-        search = _search_at_once if at_most <= MAX_LISTED_COMBINATIONS else _search_by_length
-        return [
-            (sorted(tokens), hits, misses)
-            for items, hits, misses in search(baskets, least, confident)
-            for tokens in product(*(twins[item] for item in items))
-        ]
+def _combined_rules(
+    urls: DataFrame, twins: dict[str, list[str]], least: int, confident: Column, scratch: ExitStack
+) -> DataFrame:
+    """The `groups`, `hits` and `misses` of the shortest rules among groups of tokens that are no rule alone."""
+    baskets = scratch.enter_context(staged(_baskets(urls, list(twins)), "url-baskets"))
+    # A basket has 2 ** size combinations, and a frequent one lies in `least` baskets or more.
+    at_most = baskets.agg(F.sum(F.pow(2, F.size("items")))).first()[0] / least
+    search = _search_at_once if at_most <= MAX_LISTED_COMBINATIONS else _search_by_length
+    entries = [{"key": first, "group": group} for first, group in twins.items()]
+    groups = _postings(F.col("tokens"), entries, "group array<string>")["group"]
+    return _shortest(search(baskets, least, confident, scratch)).select(groups.alias("groups"), "hits", "misses")
 
 
 def _baskets(urls: DataFrame, wanted: list[str]) -> DataFrame:
@@ -155,39 +151,37 @@ def _twins(baskets: DataFrame) -> dict[str, list[str]]:
     return dict(groups.where(F.col("item") == F.col("twins")[0]).collect())
 
 
-def _search_at_once(baskets: DataFrame, least: int, confident: Column) -> list[tuple]:
-    """The shortest `confident` rules with `least` hits or more, from all combinations that FP-growth finds frequent."""
+def _search_at_once(baskets: DataFrame, least: int, confident: Column, scratch: ExitStack) -> DataFrame:
+    """The `confident` rules with `least` hits or more, from all combinations that FP-growth finds frequent."""
     marked = F.when(F.col("verdict") == BLOCK, F.array_append("items", BLOCK)).otherwise(F.col("items"))
     # Half a basket less keeps rounding from demanding one more.
     model = FPGrowth(minSupport=(least - 0.5) / baskets.count()).fit(baskets.select(marked.alias("items")))
     tokens = F.sort_array(F.array_remove("items", BLOCK)).alias("tokens")
     hits = F.max(F.when(F.array_contains("items", BLOCK), F.col("freq")))
     counts = model.freqItemsets.groupBy(tokens).agg(hits.alias("hits"), (F.max("freq") - hits).alias("misses"))
-    with staged(counts.where((F.size("tokens") > 1) & confident), "url-rules") as rules:
-        return _shortest(rules)
+    return scratch.enter_context(staged(counts.where((F.size("tokens") > 1) & confident), "url-rules"))
 
 
-def _search_by_length(baskets: DataFrame, least: int, confident: Column) -> list[tuple]:
-    """The same rules as `_search_at_once`, by adding one token at a time to the stems of possible rules.
+def _search_by_length(baskets: DataFrame, least: int, confident: Column, scratch: ExitStack) -> DataFrame:
+    """The shortest rules of `_search_at_once`, by adding one token at a time to the stems of possible rules.
 
     Every part of a shortest rule is a stem: it is frequent, is no rule, and needs each of its tokens to keep out some
     allowed URL. Few combinations of a long template's tokens are, though all of them are frequent.
     """
     sums = [F.sum(name).alias(name) for name in ("hits", "misses")]
-    with ExitStack() as stack:
-        shapes = stack.enter_context(staged(_tally(baskets, "items"), "url-shapes"))
-        held = shapes.withColumn("last", F.explode("items")).withColumn("tokens", F.array("last"))
-        stems = held.groupBy("tokens").agg(*sums)
-        rules = stems.limit(0)
-        while not stems.isEmpty():
-            held = held.withColumn("last", F.explode(F.filter("items", lambda item: item > F.col("last"))))
-            held = held.withColumn("tokens", F.array_append("tokens", F.col("last")))
-            counts = held.groupBy("tokens").agg(*sums).where(F.col("hits") >= least)
-            counts = stack.enter_context(staged(counts, "url-combinations"))
-            rules = rules.unionByName(counts.where(confident))
-            stems = stack.enter_context(staged(_longer_stems(counts.where(~confident), stems), "url-stems"))
-            held = held.join(stems.select("tokens"), "tokens", "semi")
-        return _shortest(rules)
+    shapes = scratch.enter_context(staged(_tally(baskets, "items"), "url-shapes"))
+    held = shapes.withColumn("last", F.explode("items")).withColumn("tokens", F.array("last"))
+    stems = held.groupBy("tokens").agg(*sums)
+    rules = stems.limit(0)
+    while not stems.isEmpty():
+        held = held.withColumn("last", F.explode(F.filter("items", lambda item: item > F.col("last"))))
+        held = held.withColumn("tokens", F.array_append("tokens", F.col("last")))
+        counts = held.groupBy("tokens").agg(*sums).where(F.col("hits") >= least)
+        counts = scratch.enter_context(staged(counts, "url-combinations"))
+        rules = rules.unionByName(counts.where(confident))
+        stems = scratch.enter_context(staged(_longer_stems(counts.where(~confident), stems), "url-stems"))
+        held = held.join(stems.select("tokens"), "tokens", "semi")
+    return rules
 
 
 def _longer_stems(counts: DataFrame, stems: DataFrame) -> DataFrame:
@@ -202,17 +196,18 @@ def _with_shorter(counts: DataFrame) -> DataFrame:
     return counts.withColumn("shorter", F.explode(F.transform("tokens", lambda one: F.array_remove("tokens", one))))
 
 
-def _shortest(rules: DataFrame) -> list[tuple]:
-    """Collect the tokens, hits and misses of the rules that contain no other."""
-    extended = _with_shorter(rules).join(rules.select(F.col("tokens").alias("shorter")), "shorter", "semi")
-    left = rules.join(extended.select("tokens"), "tokens", "anti").select("tokens", "hits", "misses")
-    found = {tuple(rule.tokens): rule for rule in left.collect()}
-    # Confidence can fall and rise again as tokens are added, so a rule may still contain a much shorter one.
-    return [
-        rule
-        for tokens, rule in found.items()
-        if not any(part in found for size in range(2, len(tokens) - 1) for part in combinations(tokens, size))
-    ]
+def _shortest(rules: DataFrame) -> DataFrame:
+    """The rules that contain no other."""
+
+    def without_holders(candidates: DataFrame, parts: DataFrame) -> DataFrame:
+        holders = parts.join(rules.select(F.col("tokens").alias("shorter")), "shorter", "semi")
+        return candidates.join(holders.select("tokens"), "tokens", "anti")
+
+    left = without_holders(rules, _with_shorter(rules))
+    # Confidence can fall and rise again as tokens are added, so the few that are left may contain a much shorter rule.
+    choices = left.withColumn("choice", F.explode(F.sequence(F.lit(1), F.expr("shiftleft(1L, size(tokens)) - 2"))))
+    part = F.filter("tokens", lambda _, place: F.bit_get("choice", place) == 1)
+    return without_holders(left, choices.withColumn("shorter", part))
 
 
 def _longest_fit(host: Column, path: Column, listed: Sequence[ListedRule]) -> Column:
@@ -226,12 +221,29 @@ def _longest_fit(host: Column, path: Column, listed: Sequence[ListedRule]) -> Co
     return F.array_max(F.filter(candidates, lambda entry: path.startswith(entry["prefix"])))
 
 
-def _matches(tokens: Column, mined: Sequence[MinedRule]) -> Column:
-    """Each rule is listed under the token that the fewest rules have, and then checked for its others."""
-    uses = Counter(token for rule in mined for token in rule.tokens)
-    entries = [{"key": min(rule.tokens, key=uses.get), **rule._asdict()} for rule in mined]
-    candidates = _postings(tokens, entries, "confidence double, support double, tokens array<string>")
-    return F.filter(candidates, lambda entry: F.forall(entry["tokens"], lambda one: F.array_contains(tokens, one)))
+def _with_best_match(rows: DataFrame, mined: DataFrame) -> DataFrame:
+    """Add `best`, the most confident rule that a row's `tokens` meet.
+
+    A rule is listed under the tokens of the group that the fewest rules have, and is then checked for its others.
+    """
+    members = mined.withColumn("group", F.explode("groups"))
+    members = members.join(members.groupBy("group").count(), "group")
+    anchored = members.groupBy("confidence", "support", "groups").agg(F.min(F.struct("count", "group")).alias("anchor"))
+    index = materialize(anchored.withColumn("key", F.explode("anchor.group")).drop("anchor"), "rule-index")
+    if (index.agg(F.sum(F.size(F.flatten("groups")))).first()[0] or 0) <= MAX_PLANNED_TOKENS:
+        return _with_planned_match(rows, [entry.asDict() for entry in index.collect()])
+    listed = index.select("key", F.struct("confidence", "support", "groups").alias("best"))
+    met = rows.select("tokens").distinct().withColumn("key", F.explode("tokens")).join(listed, "key")
+    best = met.where(_is_met(F.col("best"))).groupBy("tokens").agg(F.max("best").alias("best"))
+    return rows.join(materialize(best, "rule-matches"), "tokens", "left")
+
+
+def _with_planned_match(rows: DataFrame, index: Sequence[dict]) -> DataFrame:
+    return rows.withColumn("best", F.array_max(F.filter(_postings(F.col("tokens"), index, RULE_SCHEMA), _is_met)))
+
+
+def _is_met(rule: Column) -> Column:
+    return F.forall(rule["groups"], lambda group: F.arrays_overlap(group, "tokens"))
 
 
 def _postings(keys: Column, entries: Sequence[dict], fields: str) -> Column:

@@ -3,15 +3,30 @@
 import itertools
 import random
 import re
-from collections import Counter
+from collections import Counter, namedtuple
 
 import pytest
 
 from hubspread.llm import url_filter
 from hubspread.llm.queries import LISTED_RULES, url_verdicts
-from hubspread.llm.url_filter import ALLOW, BLOCK, ListedRule, MinedRule, judge_urls, mine_rules
+from hubspread.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, ListedRule, judge_urls, mine_rules
 from tests.builders import frame, rows_of
-from tests.llm.texts import plan_of, with_clashes
+from tests.llm.texts import lowered, plan_of, with_clashes
+
+Rule = namedtuple("Rule", "tokens confidence support")
+
+
+def spelled(mined):
+    """Mined rules with one for each choice of a token from every group."""
+    return sorted(
+        Rule(sorted(tokens), rule.confidence, rule.support)
+        for rule in mined.collect()
+        for tokens in itertools.product(*rule.groups)
+    )
+
+
+def labelled(spark, rows):
+    return frame(spark, "url string, verdict string", rows)
 
 
 def pages(spark, urls):
@@ -40,7 +55,7 @@ def brute_force_rules(rows, least=5, min_confidence=0.95):
     for tokens in sorted((tokens for tokens in blocked if blocked[tokens] >= least), key=len):
         confidence = blocked[tokens] / seen[tokens]
         if confidence >= min_confidence and confidence > share and not any({*r.tokens} < {*tokens} for r in rules):
-            rules.append(MinedRule(list(tokens), confidence, blocked[tokens] / len(rows)))
+            rules.append(Rule(list(tokens), confidence, blocked[tokens] / len(rows)))
     return sorted(rules)
 
 
@@ -50,6 +65,39 @@ def either_search(request, monkeypatch):
         monkeypatch.setattr(url_filter, "MAX_LISTED_COMBINATIONS", 0)
 
 
+@pytest.fixture(params=["planned", "joined"])
+def either_index(request, monkeypatch):
+    if request.param == "joined":
+        monkeypatch.setattr(url_filter, "MAX_PLANNED_TOKENS", 0)
+
+
+def test_hosts_paths_and_listed_rules_equal_brute_force(spark):
+    def judged(url):
+        rest = re.split("[?#]", url.partition("://")[2])[0]
+        host, slash, path = rest.partition("/")
+        host, path = lowered(host), slash + path
+        fits = [rule for rule in LISTED_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        rule = max(fits, key=lambda rule: len(rule.host + rule.path), default=None)
+        return url, host, path, rule and rule.host + rule.path, rule.verdict if rule else ALLOW
+
+    parts = [["", "x://"], ["", "a.", "É", "."], ["", "Example."], ["NET", "com", "org", "net."], ["", "?", "#", "://"]]
+    urls = ["".join(url) for url in itertools.product(*parts, ["", "/", "/en/", "/de/x", "/fr", "/fr/", "/EN/"])]
+    result = judge_urls(pages(spark, urls), LISTED_RULES)
+    assert rows_of(result, "url", "host", "path", "rule", "verdict") == sorted(map(judged, urls))
+
+
+def test_groups_of_inseparable_tokens_make_one_rule_that_any_of_them_meets(spark, either_index):
+    def url(groups, words, number):
+        return f"x://site/{'/'.join(f'{group}{word}' for group in groups for word in words)}/{number}"
+
+    shapes = {"abcd": BLOCK, **dict.fromkeys(itertools.combinations("abcd", 3), ALLOW)}
+    rows = [(url(groups, range(20), number), verdict) for groups, verdict in shapes.items() for number in range(8)]
+    mined = mine_rules(labelled(spark, rows))
+    assert [list(map(len, rule.groups)) for rule in mined.collect()] == [[20] * 4]
+    unseen = sorted((url(groups, [7], 99), verdict) for groups, verdict in shapes.items())
+    assert rows_of(judge_urls(pages(spark, dict(unseen)), [], mined), "url", "verdict") == unseen
+
+
 def test_listed_rules_fit_subdomains_and_the_longest_wins(spark):
     cases = {
         "https://A.Example.NET/en/x?q=/de/#f": ("a.example.net", "/en/x", "example.net/en/", ALLOW),
@@ -73,9 +121,9 @@ def test_listed_rules_fit_subdomains_and_the_longest_wins(spark):
     assert [row[1:] for row in judged] == list(cases.values())
 
 
-def test_block_wins_a_tie_and_a_listed_rule_beats_a_mined_one(spark):
+def test_block_wins_a_tie_and_a_listed_rule_beats_a_mined_one(spark, either_index):
     listed = [ListedRule("a.b", "/", ALLOW), ListedRule("b", "/xy", BLOCK)]
-    mined = [MinedRule(["path:bad"], 0.96, 0.5), MinedRule(["host:c", "path:bad"], 0.99, 0.1)]
+    mined = frame(spark, RULE_SCHEMA, [(0.96, 0.5, [["path:bad"]]), (0.99, 0.1, [["host:c"], ["path:bad"]])])
     judged = judge_urls(pages(spark, ["x://a.b/xy", "x://a.b/bad", "x://c/BAD", "x://c/good"]), listed, mined)
     assert rows_of(judged, "page_id", "rule", "verdict", "mined_rule") == [
         (0, "b/xy", BLOCK, None),
@@ -99,7 +147,7 @@ def test_mined_rules_equal_a_brute_force_count_and_judge_unseen_urls(spark):
 
     noise = [(None, BLOCK), ("no scheme", BLOCK), ("https://news.example/blog", None), *[training[0]] * 500]
     mined = mine_rules(with_clashes(frame(spark, "url string, verdict string", training + noise), ["items", "tokens"]))
-    assert mined == [(list(tokens), 1.0, pytest.approx(blocked[tokens] / 300)) for tokens in expected]
+    assert spelled(mined) == [(list(tokens), 1.0, pytest.approx(blocked[tokens] / 300)) for tokens in expected]
     assert expected == [("host:win", "path:bonus"), ("path:pills",)]
     unseen = sorted(labelled_urls(2, 100))
     assert rows_of(judge_urls(pages(spark, dict(unseen)), [], mined), "url", "verdict") == unseen
@@ -109,8 +157,9 @@ def test_long_urls_that_share_all_their_tokens_can_be_mined(spark):
     path = "/".join(f"w{number}" for number in range(40))
     rows = [(f"x://bad/{path}/{number}", BLOCK) for number in range(6)]
     rows += [(f"x://good/{number}", ALLOW) for number in range(6)]
-    mined = mine_rules(frame(spark, "url string, verdict string", rows))
-    assert [rule.tokens for rule in mined] == sorted([["host:bad"], *([f"path:w{number}"] for number in range(40))])
+    mined = mine_rules(labelled(spark, rows))
+    expected = sorted([["host:bad"], *([f"path:w{number}"] for number in range(40))])
+    assert [rule.tokens for rule in spelled(mined)] == expected
 
 
 def test_tokens_form_a_rule_however_many_rare_ones_lie_between_them(spark):
@@ -118,9 +167,9 @@ def test_tokens_form_a_rule_however_many_rare_ones_lie_between_them(spark):
         return url.replace(".example/", f".example/{'-'.join(f'n{number}w{word}' for word in range(30))}/")
 
     rows = [(lengthened(number, url), verdict) for number, (url, verdict) in enumerate(labelled_urls(1, 300))]
-    mined = mine_rules(frame(spark, "url string, verdict string", rows))
-    assert [rule.tokens for rule in mined] == [["host:win", "path:bonus"], ["path:pills"]]
-    assert mined[1].support == pytest.approx(sum("/pills/" in url for url, _ in rows) / 300)
+    mined = mine_rules(labelled(spark, rows))
+    assert [rule.tokens for rule in spelled(mined)] == [["host:win", "path:bonus"], ["path:pills"]]
+    assert spelled(mined)[1].support == pytest.approx(sum("/pills/" in url for url, _ in rows) / 300)
 
 
 def test_tokens_form_a_rule_however_many_frequent_ones_lie_between_them(spark, either_search):
@@ -129,8 +178,8 @@ def test_tokens_form_a_rule_however_many_frequent_ones_lie_between_them(spark, e
         (template.format(site, number, offer), BLOCK if (site, offer) == ("win", "bonus") else ALLOW)
         for number, (site, offer, _) in enumerate(itertools.product(["win", "shop"], ["bonus", "help"], range(5)))
     ]
-    mined = mine_rules(frame(spark, "url string, verdict string", rows))
-    assert mined == brute_force_rules(rows) == [(["host:win", "query:bonus"], 1.0, 0.25)]
+    mined = mine_rules(labelled(spark, rows))
+    assert spelled(mined) == brute_force_rules(rows) == [(["host:win", "query:bonus"], 1.0, 0.25)]
     assert rows_of(judge_urls(pages(spark, dict(rows)), [], mined), "url", "verdict") == sorted(rows)
 
 
@@ -142,9 +191,9 @@ def test_noisy_labels_and_inseparable_tokens_give_the_rules_of_brute_force(spark
         words = [word for word in ["a/twin", "b/second/third", *"cdefgh"] if rng.random() < 0.55]
         chance = 0.9 if {"a/twin", "b/second/third"} <= set(words) or "h" in words else 0.4
         rows.append((f"x://site/{'/'.join(words)}/{number}", BLOCK if rng.random() < chance else ALLOW))
-    mined = mine_rules(frame(spark, "url string, verdict string", rows), min_confidence=min_confidence)
-    assert mined == brute_force_rules(rows, min_confidence=min_confidence)
-    assert any({"path:twin", "path:third"} & set(rule.tokens) for rule in mined)
+    mined = mine_rules(labelled(spark, rows), min_confidence=min_confidence)
+    assert spelled(mined) == brute_force_rules(rows, min_confidence=min_confidence)
+    assert any({"path:twin", "path:third"} & set(rule.tokens) for rule in spelled(mined))
 
 
 def test_a_rule_within_a_much_longer_one_displaces_it(spark, either_search):
@@ -152,8 +201,8 @@ def test_a_rule_within_a_much_longer_one_displaces_it(spark, either_search):
     shapes += [("a/c/d", ALLOW, 20), ("b/c/d", ALLOW, 20)]
     rows = [(path, verdict) for path, verdict, copies in shapes for _ in range(copies)]
     rows = [(f"x://site/{path}/{number}", verdict) for number, (path, verdict) in enumerate(rows)]
-    mined = mine_rules(frame(spark, "url string, verdict string", rows), min_confidence=0.9)
-    assert mined == brute_force_rules(rows, min_confidence=0.9) == [(["path:a", "path:b"], 35 / 37, 35 / 77)]
+    mined = mine_rules(labelled(spark, rows), min_confidence=0.9)
+    assert spelled(mined) == brute_force_rules(rows, min_confidence=0.9) == [(["path:a", "path:b"], 35 / 37, 35 / 77)]
 
 
 def test_a_long_template_whose_words_also_occur_elsewhere_can_be_mined(spark):
@@ -163,24 +212,24 @@ def test_a_long_template_whose_words_also_occur_elsewhere_can_be_mined(spark):
         for number, (site, offer, _) in enumerate(itertools.product(["win", "shop"], ["bonus", "help"], range(10)))
     ]
     rows += [(f"x://other/{word}", (ALLOW, BLOCK)[number % 2]) for number, word in enumerate(words)]
-    assert mine_rules(frame(spark, "url string, verdict string", rows)) == [(["host:win", "query:bonus"], 1.0, 0.125)]
+    assert spelled(mine_rules(labelled(spark, rows))) == [(["host:win", "query:bonus"], 1.0, 0.125)]
 
 
 def test_a_rule_that_whole_urls_disprove_is_dropped(spark):
     filler = "/".join(f"w{number}" for number in range(8))
     shapes = {"a/b": BLOCK, f"a/{filler}/b": ALLOW, f"c/{filler}": BLOCK}
     rows = [(f"x://site/{path}/{number}", verdict) for path, verdict in shapes.items() for number in range(6)]
-    assert mine_rules(frame(spark, "url string, verdict string", rows)) == [(["path:c"], 1.0, pytest.approx(1 / 3))]
+    assert spelled(mine_rules(labelled(spark, rows))) == [(["path:c"], 1.0, pytest.approx(1 / 3))]
 
 
 def test_blocked_urls_with_nothing_in_common_give_no_rules(spark):
     rows = [(f"x://site{number}", (ALLOW, BLOCK)[number % 2]) for number in range(20)]
-    assert mine_rules(frame(spark, "url string, verdict string", rows)) == []
+    assert spelled(mine_rules(labelled(spark, rows))) == []
 
 
 def test_labels_of_one_kind_give_no_rules(spark):
     rows = [(f"x://site/{number}", BLOCK) for number in range(20)]
-    assert mine_rules(frame(spark, "url string, verdict string", rows)) == []
+    assert spelled(mine_rules(labelled(spark, rows))) == []
 
 
 @pytest.mark.parametrize("copies", [0, 3])

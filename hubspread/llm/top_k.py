@@ -1,9 +1,9 @@
 """Exact top-k search by inner product over sparse integer vectors.
 
-Each task inverts a block of its candidates into posting lists. A tile of queries then goes through its terms one at
-a time and scatters the weighted postings into a dense array of scores, from which partial selection keeps the best
-of the block. Spark merges the blocks' winners. Candidates never shuffle, and the queries are read in tiles from the
-shared folder, so neither side has to fit in memory.
+Each task inverts its candidates into blocks of posting lists. A tile of queries then goes through its terms one at a
+time and scatters a block's weighted postings into a dense array of scores, from which partial selection keeps the
+best. Those are merged over the task's blocks and emitted once, and Spark merges the tasks' winners. Candidates never
+shuffle, and the queries are read in tiles from the shared folder, so neither side has to fit in memory.
 """
 
 from collections.abc import Iterator
@@ -14,12 +14,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hubspread.llm.batches import bounds_of, owners, runs
+from hubspread.llm.batches import bounds_of, owners
 from hubspread.llm.shared_files import SideTable
 
 CANDIDATES_PER_BLOCK = 4096
 QUERIES_PER_TILE = 128
 
+_HELD_BYTES = 256 << 20
 _LONG_MAX = 2**63 - 1
 
 
@@ -68,11 +69,12 @@ def top_k(
     asked = SideTable.store(_vectors(queries, key, vector).distinct(), "queries")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in runs(np.ones(len(batch), np.int64), block_rows):
-                block = _inverted(batch[run])
-                for tile in map(_inverted, asked.blocks(QUERIES_PER_TILE)):
-                    yield _best(_accumulate(block, tile), block.ids, tile.ids, k)
+        for blocks in _held_blocks(batches, block_rows):
+            for tile in map(_inverted, asked.blocks(QUERIES_PER_TILE)):
+                best = np.empty((3, 0), np.int64)
+                for block in blocks:
+                    best = _first(np.hstack([best, _contenders(_accumulate(block, tile), block.ids, tile.ids, k)]), k)
+                yield pa.record_batch({"query_id": tile.ids[best[0]], "id": best[1], "score": best[2]})
 
     winners = _vectors(candidates, key, vector).mapInArrow(search, "query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
@@ -88,13 +90,29 @@ def _vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
     )
 
 
+def _held_blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[list[_Postings]]:
+    """Yield a task's inverted blocks all together, or if they exceed `_HELD_BYTES`, in sets of that size."""
+    blocks, size = [], 0
+    for batch in batches:
+        for start in range(0, len(batch), block_rows):
+            blocks.append(block := _inverted(batch[start : start + block_rows]))
+            if (size := size + sum(part.nbytes for part in block)) >= _HELD_BYTES:
+                yield blocks
+                blocks.clear()
+                size = 0
+    if blocks:
+        yield blocks
+
+
 def _inverted(vectors: pa.RecordBatch) -> _Postings:
     rows = owners(bounds_of(vectors["terms"].value_lengths().to_numpy()))
     terms, weights = (vectors[name].flatten().fill_null(0).to_numpy() for name in ("terms", "weights"))
     order = np.argsort(terms, kind="stable")
     distinct, counts = np.unique(terms, return_counts=True)
     norm = np.sqrt(np.bincount(rows, weights.astype(float) ** 2).max(initial=0))
-    return _Postings(vectors["id"].to_numpy(), distinct, bounds_of(counts), rows[order], weights[order], norm)
+    rows = rows.astype(np.min_scalar_type(len(vectors)))
+    weights = weights.astype(np.min_scalar_type(min(weights.min(initial=0), -1 - weights.max(initial=0))))
+    return _Postings(np.array(vectors["id"]), distinct, bounds_of(counts), rows[order], weights[order], norm)
 
 
 def _accumulate(block: _Postings, tile: _Postings) -> np.ndarray:
@@ -119,13 +137,16 @@ def _accumulate(block: _Postings, tile: _Postings) -> np.ndarray:
     return scores.T.astype(np.int64, order="C")
 
 
-def _best(scores: np.ndarray, ids: np.ndarray, query_ids: np.ndarray, k: int) -> pa.RecordBatch:
-    """Select each query's `k` best by partitioning, and sort only those and their ties."""
+def _contenders(scores: np.ndarray, ids: np.ndarray, query_ids: np.ndarray, k: int) -> np.ndarray:
+    """Select each query's `k` best and their ties by partitioning, as lines of the query's place, id and score."""
     eligible = query_ids[:, None] != ids
     scores[~eligible] = -_LONG_MAX - 1
     cut = max(len(ids) - k, 0)
     queries, rows = np.nonzero(eligible & (scores >= np.partition(scores, cut, axis=1)[:, cut, None]))
-    rows = rows[np.lexsort((ids[rows], -scores[queries, rows], queries))]
-    kept = np.arange(len(queries)) - np.searchsorted(queries, queries) < k
-    queries, rows = queries[kept], rows[kept]
-    return pa.record_batch([query_ids[queries], ids[rows], scores[queries, rows]], names=["query_id", "id", "score"])
+    return np.stack([queries, ids[rows], scores[queries, rows]])
+
+
+def _first(contenders: np.ndarray, k: int) -> np.ndarray:
+    queries, ids, scores = contenders
+    ordered = contenders[:, np.lexsort((ids, -scores, queries))]
+    return ordered[:, np.arange(len(queries)) - np.searchsorted(ordered[0], ordered[0]) < k]

@@ -39,6 +39,21 @@ def test_results_equal_brute_force_over_many_blocks_and_tiles(spark, terms, per_
     assert rows_of(result) == brute_force(rows[:150], rows, 7)
 
 
+@pytest.mark.parametrize(("held_bytes", "emitted"), [(1 << 20, 3), (1, 30)])
+def test_a_task_emits_only_the_winners_of_all_the_blocks_that_it_can_hold(spark, monkeypatch, held_bytes, emitted):
+    rows = [(vec_id, {0: vec_id % 7, 1: -128, 2: 128}) for vec_id in range(100)]
+    winners, map_in_arrow = [], type(spark.range(1)).mapInArrow
+
+    def noting(*arguments):
+        winners.append(map_in_arrow(*arguments))
+        return winners[-1]
+
+    monkeypatch.setattr(type(spark.range(1)), "mapInArrow", noting)
+    monkeypatch.setattr("hubspread.llm.top_k._HELD_BYTES", held_bytes)
+    result = top_k(vectors(spark, rows[5:6]), vectors(spark, rows).coalesce(1), 3, block_rows=10)
+    assert (rows_of(result), winners[0].count()) == (brute_force(rows[5:6], rows, 3), emitted)
+
+
 def test_unusable_vectors_take_no_part_and_short_ones_are_padded_with_zeros(spark):
     rows = [(0, [0.5, -0.001]), (1, [1.0]), (2, []), (3, [-1.0, 1.0, 9.0]), (4, [0.0, 0.01]), (None, [1.0, 1.0])]
     rows += [(20, None), (40, [1.0, None]), (60, [NAN, 1.0]), (80, [float("inf"), 0.0]), (5, [float("-inf")])]

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hubspread.llm.batches import extend_hash, owners, split_words, text_slices, utf8
+from hubspread.llm.batches import SLICE_BYTES, WHITE_SPACE, extend_hash, owners, split_words, text_slices, utf8
 from hubspread.llm.columns import restored, set_aside
+from hubspread.llm.words import cut_between_words
 
 THRESHOLD = 0.5
 
@@ -103,7 +104,8 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
     """Add `score`, the probability of label 1 for each whole text.
 
     A null text, or one without words, gets the probability that the biases alone give. Every row is kept,
-    repeated or not, an empty table stays empty, and a column of the same name is replaced.
+    repeated or not, an empty table stays empty, and a column of the same name is replaced. A very long text is
+    read in steps, in about its own size again.
     """
     training = model.training
     # The mean and the output layer are both linear, so one number per bucket decides a softmax of two classes.
@@ -112,17 +114,24 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
 
     @F.arrow_udf("double")
     def probabilities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_slices(batches):
-            found = _features(texts, training)
-            by_term = np.bincount(found.term_of_bucket, margins[found.buckets]), np.bincount(found.term_of_bucket)
-            total, count = (np.bincount(found.text_of_term, sums[found.terms], len(texts)) for sums in by_term)
+        for texts in text_slices(batches, SLICE_BYTES):
+            if len(texts[0]) > SLICE_BYTES:
+                buckets, uses = _bucket_uses(texts[0], training)
+                total, count = np.array([uses @ margins[buckets]]), uses.sum()
+            else:
+                found = _features(texts, training)
+                by_term = np.bincount(found.term_of_bucket, margins[found.buckets]), np.bincount(found.term_of_bucket)
+                total, count = (np.bincount(found.text_of_term, sums[found.terms], len(texts)) for sums in by_term)
             yield pa.array(0.5 + 0.5 * np.tanh((total / np.maximum(count, 1) + bias) / 2))
 
     return docs.withColumn("score", probabilities(utf8(text)))
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
-    """Keep the rows that score `THRESHOLD` or more, with all their columns unchanged."""
+    """Keep the rows that score `THRESHOLD` or more, with all their columns unchanged.
+
+    A null text scores as an empty one, repeated rows stay or go together, and an empty table stays empty.
+    """
     return restored(score_quality(set_aside(docs, text=F.col(text)), model).where(F.col("score") >= THRESHOLD))
 
 
@@ -155,6 +164,28 @@ def _features(texts: list[bytes], training: Training) -> _Features:
     )
 
 
+def _bucket_uses(text: bytes, training: Training) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct buckets of one text and how often it has each. A long text is read in steps."""
+    if len(text) <= SLICE_BYTES:
+        return _counted_buckets(text, training)
+    totals, last_word = np.zeros(training.buckets), b""
+    for part in cut_between_words(text, WHITE_SPACE, SLICE_BYTES):
+        # A step starts with the word before it, which may be repeated, and then takes that word's own uses back.
+        part = b" ".join([last_word, part])
+        for sign, counted in ((1, part), (-1, last_word)):
+            buckets, uses = _counted_buckets(counted, training)
+            totals[buckets] += sign * uses
+        last_word = b"".join(part.rsplit(maxsplit=1)[-1:])
+    return np.flatnonzero(totals).astype(np.int32), totals[totals > 0]
+
+
+def _counted_buckets(text: bytes, training: Training) -> tuple[np.ndarray, np.ndarray]:
+    found = _features([text], training)
+    uses = np.bincount(found.terms, minlength=found.term_of_bucket.max() + 1)[found.term_of_bucket]
+    buckets, places = np.unique(found.buckets, return_inverse=True)
+    return buckets, np.bincount(places, uses)
+
+
 def _examples(batches: Iterable[pa.RecordBatch], training: Training) -> Iterator[_Example]:
     """Yield the distinct buckets of each sampled text with their shares in its mean."""
     bytes_left, rows_left = training.max_sample_bytes, training.max_examples
@@ -162,10 +193,8 @@ def _examples(batches: Iterable[pa.RecordBatch], training: Training) -> Iterator
         for text, label in zip(batch["text"], batch["label"].to_pylist()):
             if bytes_left <= 0 or rows_left <= 0:
                 break
-            found = _features([text.as_py()], training)
-            uses = np.bincount(found.terms, minlength=found.term_of_bucket.max() + 1)[found.term_of_bucket]
-            buckets, places = np.unique(found.buckets, return_inverse=True)
-            shares = (np.bincount(places, uses) / max(uses.sum(), 1)).astype(np.float32)
+            buckets, uses = _bucket_uses(text.as_py(), training)
+            shares = (uses / max(uses.sum(), 1)).astype(np.float32)
             bytes_left, rows_left = bytes_left - buckets.nbytes - shares.nbytes, rows_left - 1
             yield _Example(buckets, shares, label)
 

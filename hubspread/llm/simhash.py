@@ -9,7 +9,7 @@ travel in blocks of bounded size, which spreads a crowded signature over many ta
 spanning forest of the links that it finds, not the pairs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise, repeat
 
 import numpy as np
@@ -18,9 +18,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hubspread.llm.batches import runs, text_slices, utf8
+from hubspread.llm.batches import WHITE_SPACE, runs, text_slices, utf8
 from hubspread.llm.columns import restored, set_aside
+from hubspread.llm.words import cut_between_words
 from hubspread.operators.components import connected_components
+from hubspread.operators.joins import broadcast_if_few
 from hubspread.sources.workspace import materialize, staged
 
 SHINGLE_WORDS = 4
@@ -28,7 +30,8 @@ MAX_DISTANCE = 4
 BLOCK_SIZE = 1024
 
 _SEED = 42
-_SHINGLES_PER_STEP = np.iinfo(np.uint16).max
+# A step has at most half as many shingles as bytes, so its votes fit 16 bits.
+_STEP_BYTES = 120_000
 _PAIRS_IN_JOIN = 256
 _PAIRS_PER_STEP = 1 << 20
 
@@ -38,7 +41,7 @@ def fingerprint(text: str | Column, shingle_words: int = SHINGLE_WORDS) -> Colum
 
     A to Z are lower-cased and words end at ASCII white space. A bit is 1 if it is set in over half of the XXH64
     hashes of the shingles, repeats included, so a tie gives 0. A text of too few words is one shingle. A null
-    text, or one without words, has fingerprint 0.
+    text, or one without words, has fingerprint 0. A very long text is read in steps, in about its own size again.
     """
 
     @F.arrow_udf("long")
@@ -76,15 +79,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of every group, with all its columns: that of the least key, null keys last.
 
-    Rows that share a key, or have none, are told apart by their texts. An empty table stays empty.
+    Rows that share a key, or have none, are told apart by their texts. An empty table stays empty. While the rows
+    to drop are few enough to broadcast, no text shuffles but those of repeated rows.
     """
     identity = F.struct(F.isnull(key).alias("unnamed"), F.col(key).alias("name"), F.xxhash64(text).alias("content"))
-    # Stored fields may all be null. Saying so here spares the join a cast, for which the rows would shuffle again.
-    stored_type = docs.select(identity).schema[0].dataType.toNullable()
-    rows = set_aside(docs, key=identity.cast(stored_type), text=F.col(text))
+    rows = set_aside(docs, key=identity, text=F.col(text))
     groups = near_duplicate_groups(rows, "key", "text", shingle_words, max_distance)
-    firsts = groups.select(F.col("component_id").alias("key")).distinct()
-    return restored(rows.drop("text").dropDuplicates(["key"]).join(firsts, "key", "left_semi"))
+    identities = groups.groupBy("key", (F.col("key") == F.col("component_id")).alias("first")).count()
+    exceptions = materialize(identities.where("NOT first OR count > 1").drop("count"), "duplicates")
+
+    def rows_by(listed: DataFrame, how: str) -> DataFrame:
+        return rows.drop("text").join(broadcast_if_few(listed.select("key")), "key", how)
+
+    kept, repeated = rows_by(exceptions, "left_anti"), exceptions.where("first")
+    return restored(kept if repeated.isEmpty() else kept.union(rows_by(repeated, "left_semi").dropDuplicates(["key"])))
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -103,14 +111,23 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, bloc
 
 
 def _majority_bits(text: bytes, shingle_words: int) -> np.ndarray:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[shift:] for shift in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
-    votes = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), _SHINGLES_PER_STEP):
-        bits = np.unpackbits(hashes[start : start + _SHINGLES_PER_STEP].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return 2 * votes > len(hashes)
+    votes, count = np.zeros(64, np.int64), 0
+    for shingles in _shingle_steps(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        count += len(hashes)
+    return 2 * votes > count
+
+
+def _shingle_steps(text: bytes, size: int) -> Iterator[Iterable[bytes]]:
+    """Yield all shingles of a text, a step at a time. Each step starts with the last words of the one before."""
+    words, too_short = [], True
+    for part in cut_between_words(text, WHITE_SPACE, _STEP_BYTES) if len(text) > _STEP_BYTES else [text]:
+        words = words[max(len(words) - size + 1, 0) :] + part.lower().split()
+        too_short &= len(words) < size
+        yield map(b" ".join, zip(*(words[shift:] for shift in range(size))))
+    if too_short and words:
+        yield [b" ".join(words)]
 
 
 def _blocks(nodes: DataFrame, max_distance: int, block_size: int) -> DataFrame:

@@ -1,10 +1,14 @@
 import zlib
 from dataclasses import replace
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
+from hubspread.llm.batches import extend_hash
 from hubspread.llm.corpus import is_held_out, read_corpus
 from hubspread.llm.quality import Training, drop_low_quality, fit_quality_model, score_quality
 from hubspread.llm.queries import quality_scores
@@ -87,3 +91,46 @@ def test_without_examples_everything_ties_and_stays(spark):
 def test_filtering_keeps_repeated_rows_and_the_callers_columns(spark, model):
     docs = with_clashes(frame(spark, "doc_id long, text string", [(None, prose(7)), (1, junk(7))] * 2), ["score"])
     assert rows_of(drop_low_quality(docs, model)) == rows_of(docs.where("doc_id IS NULL"))
+
+
+def plain_buckets(text, training):
+    words, hashes = (text or "").encode().split(), []
+    for word in words:
+        hashes.append(xxhash.xxh3_64_intdigest(word))
+        codes = np.array([[ord(character)] for character in f" {word.decode()} "], np.uint64)
+        for length in training.ngram_lengths:
+            ngrams = (codes[start : start + length] for start in range(len(codes) - length + 1))
+            hashes += [int(reduce(extend_hash, ngram, np.uint64(0))[0]) for ngram in ngrams]
+    return [each % training.buckets for each in hashes] + [0 for first, second in pairwise(words) if first == second]
+
+
+@pytest.mark.parametrize("step", [1, 20, 1 << 20])
+def test_features_descent_and_scores_equal_a_plain_computation(spark, monkeypatch, step):
+    monkeypatch.setattr("hubspread.llm.quality.SLICE_BYTES", step)
+    training = Training(buckets=97, dimensions=3, epochs=5, min_steps=0)
+    texts = [prose(1, 8), junk(2, 8), "ke ke ke", None, "ÄÖÜ 🙂 a"]
+    docs, labels = documents(spark, texts), [1, 0, 0, 0, 1]
+    model = fit_quality_model(docs, frame(spark, "doc_id long, quality int", enumerate(labels)), training=training)
+
+    random = np.random.default_rng(training.seed)
+    embeddings, weights, biases = random.uniform(-1, 1, (97, 3)) / 3, np.zeros((3, 2)), np.zeros(2)
+
+    def forward(text):
+        buckets = plain_buckets(text, training)
+        hidden = embeddings[buckets].sum(axis=0) / max(len(buckets), 1)
+        odds = np.exp(hidden @ weights + biases)
+        return buckets, hidden, odds / odds.sum()
+
+    sample = [row.doc_id for row in docs.orderBy(F.xxhash64("doc_id", F.lit(training.seed))).collect()]
+    schedule = [sample[index] for _ in range(training.epochs) for index in random.permutation(len(sample))]
+    for step, number in enumerate(schedule):
+        buckets, hidden, chances = forward(texts[number])
+        error = (chances - np.eye(2)[labels[number]]) * training.learning_rate * (1 - step / len(schedule))
+        for bucket in buckets:
+            embeddings[bucket] -= weights @ error / len(buckets)
+        weights -= np.outer(hidden, error)
+        biases -= error
+    for fitted, plain in zip(model[1:], (embeddings, weights, biases)):
+        np.testing.assert_allclose(fitted, plain, atol=1e-5)
+    for text, score in rows_of(score_quality(documents(spark, texts + ODD_TEXTS[:8]), model), "text", "score"):
+        assert score == pytest.approx(forward(text)[2][1], abs=1e-5)

@@ -8,6 +8,7 @@ import xxhash
 from hubspread.llm.corpus import read_corpus
 from hubspread.llm.queries import simhash_components
 from hubspread.llm.simhash import drop_near_duplicates, group_fingerprints, near_duplicate_groups
+from hubspread.operators import joins
 from tests.builders import frame, rows_of
 from tests.llm.texts import ODD_TEXTS, documents, plan_of, prose, with_clashes
 
@@ -79,12 +80,13 @@ def test_repeated_rows_null_keys_and_clashing_names(spark):
     assert sorted(rows_of(kept, "doc_id", "text"), key=rows.index) == [*rows[3:6], *rows[7:]]
 
 
-def test_dropping_shuffles_the_texts_once(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    plan = plan_of(drop_near_duplicates(documents(session, ["a", "a", "b"])))
-    rows_side = plan[: plan.index("LocalTableScan")]
-    assert rows_side.count("Exchange") == 1, plan
+@pytest.mark.parametrize(("limit", "shuffles"), [(joins.MAX_BROADCAST_ROWS, 0), (0, 1)])
+def test_dropping_shuffles_the_texts_only_if_many_go_and_then_once(cautious, monkeypatch, limit, shuffles):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
+    kept = drop_near_duplicates(documents(cautious, ["a", "a", "b"]))
+    plan = plan_of(kept)
+    assert plan[: plan.index("LocalTableScan")].count("Exchange") == shuffles, plan
+    assert rows_of(kept) == [(0, "a"), (2, "b")]
 
 
 def test_an_empty_table_gives_no_groups(spark):

@@ -1,9 +1,12 @@
 """From raw documents to training tokens: drop poor texts, near duplicates and benchmark leaks, then encode.
 
 A stage takes the documents that the one before it kept, and every stage but the last returns them with their
-columns unchanged. A null text counts as empty throughout, and an empty table stays empty.
+columns unchanged. A null text counts as empty throughout, and an empty table stays empty. No text is cut: a task
+needs up to fifteen times the size of its longest one, in the search for benchmark passages.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from hubspread.llm.quality import drop_low_quality, fit_quality_model
 from hubspread.llm.queries import QUALITY_FOLDS, RANK_FILE
 from hubspread.llm.simhash import drop_near_duplicates
 from hubspread.sources.tables import Source
-from hubspread.sources.workspace import materialize
+from hubspread.sources.workspace import materialize, staged
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: Source) -> DataFrame:
@@ -44,7 +47,10 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: Source) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: Source) -> DataFrame:
-    """Return each row's `doc_id`, `token_ids` and `n_tokens`, and in `round_trip` whether they decode to its text."""
+    """Return each row's `doc_id`, `token_ids` and `n_tokens`, and in `round_trip` whether they decode to its text.
+
+    Repeated rows each get a result row. No other column is read or returned, whatever its name.
+    """
     tokens = byte_bpe.read_ranks(tokenizer_file(RANK_FILE))
     return byte_bpe.round_trip(docs, tokens).select(
         "doc_id",
@@ -63,8 +69,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: Source) -> DataFrame:
-    """Apply the stages to `documents`, writing each result to the shared folder and reading it back for the next."""
+    """Apply the stages to `documents`, writing each result to the shared folder and reading it back for the next.
+
+    The copy that a stage wrote is removed once the next stage has written its own, so at most two exist at a time.
+    """
     docs = read_corpus(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    *filters, (last_name, last_stage) = STAGES
+    with ExitStack() as previous:
+        for name, stage in filters:
+            with previous.pop_all():
+                docs = previous.enter_context(staged(stage(spark, docs, sf_dir), name))
+        return materialize(last_stage(spark, docs, sf_dir), last_name)

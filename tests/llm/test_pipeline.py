@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
@@ -37,3 +39,5 @@ def test_a_run_encodes_what_is_left(spark, texts):
     # The first three texts have no words, and so are copies of each other.
     expected = [(number, True) for number in range(len(texts)) if number not in (1, 2)]
     assert rows_of(result, "doc_id", "round_trip") == expected
+    left = {folder.name.partition("-")[0] for folder in Path(spark.conf.get("spark.checkpoint.dir")).iterdir()}
+    assert [name for name, _ in corpus_pipeline.STAGES if name in left] == ["byte_bpe_encoding"]

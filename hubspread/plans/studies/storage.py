@@ -35,6 +35,7 @@ def storage_vs_normal(
 
     A day takes the first normal known at or after it among the month ends from `start` to `end`, and a normal
     includes its own month. The table therefore looks ahead: it describes history and is no trading signal.
+    `reports` replaces `gas_inventory`, as in `daily_inventory`.
     """
     gas = gas or gas_nearby_months(spark, source)
     days = daily_inventory(spark, source, reports=reports)

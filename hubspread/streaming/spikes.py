@@ -41,7 +41,8 @@ class SpikeEpisodes(StreamJob):
 
     - `overdue`, if it was loaded more than `max_delay` after its time;
     - `premature`, if more than `max_lead` before it, as one wrong date would otherwise close everything up to it;
-    - `behind_watermark`, if its time was closed when it came. That never happens while rows come in load order.
+    - `behind_watermark`, if its time was closed when it came. Times since 1970 never are, as long as rows
+      come in the order of their loading.
 
     `curves` is the static price catalogue.
     """
@@ -107,7 +108,8 @@ class SpikeEpisodes(StreamJob):
     def _episodes(self, prices: DataFrame) -> DataFrame:
         # A watermark needs a zoned time, so the wall clock is read as if it were UTC.
         timed = prices.withColumn("event_time", F.timestamp_micros(epoch_micros("start_time")))
-        timed = timed.withWatermark("event_time", _interval(self.max_delay + self.max_lead))
+        # A row right at the watermark is dropped, so it stays a millisecond further back.
+        timed = timed.withWatermark("event_time", _interval(self.max_delay + self.max_lead + 1000 * MICROSECOND))
         # A filter that names the event time stays after the watermark, which ordinary prices must advance too.
         is_spike = (F.col("value") >= self.threshold) | F.isnull("event_time")
         versions = timed.where(is_spike).groupBy("curve_id", "start_time", "event_time")

@@ -3,6 +3,7 @@
 import math
 from dataclasses import replace
 from datetime import date, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,9 +13,11 @@ from hubspread.plans.forwards.contracts import contract_value_at_risk, contract_
 from hubspread.plans.forwards.gas import gas_forward_curve
 from hubspread.plans.forwards.power import forward_at_lead, term_structure
 from hubspread.plans.forwards.views import expiry_calendar, heat_rate_curves, power_settlements, quote_listing
+from hubspread.plans.fundamentals.benchmarks import lake_benchmark_comparison
 from hubspread.plans.fundamentals.views import series_by_month_and_year
 from hubspread.plans.nodes.backtest import node_walk_forward_backtest
 from hubspread.plans.nodes.capture import node_capture_prices
+from hubspread.plans.nodes.spreads import node_cumulative_dart
 from hubspread.plans.spot.curves import price_spike_episodes
 from hubspread.plans.spot.hubs import dart_spread
 from hubspread.plans.studies.basis import forward_ladder
@@ -217,3 +220,37 @@ def test_allocation_follows_only_the_days_that_had_settled_when_the_forward_was_
 def test_allocation_takes_the_callers_rule(run_strategy):
     mondays_only = F.when(F.weekday("delivery_date") == 0, 1).otherwise(0)
     assert list(run_strategy(custom_allocation_pnl, futures_share=mondays_only).total_pnl) == [9600, -12800, 3200]
+
+
+def test_lake_curves_meet_their_benchmark_where_nulls_match_only_nulls(spark):
+    day, noon = on("2021-06-01"), at("2021-06-01 12:00")
+    values = {
+        ("settlement", "p2nor", None, noon): ["10", "30"],
+        ("settlement", "p1hou", None, noon): ["25", "25", None],
+        ("settlement", "p1hou", day, noon): ["99"],
+        ("settlement", None, None, noon): ["99"],
+        ("wind_actual", "w4tot", day, None): ["0.1", "0.2", "-0.3"],
+        ("wind_actual", "p2nor", day, None): ["4"],
+        ("wind_forecast", "site", day, None): ["99"],
+    }
+    rows = [(*key, value and Decimal(value)) for key, listed in values.items() for value in listed]
+    assert rows_of(lake_benchmark_comparison(spark, tables(spark, lake_curves=rows))) == [
+        ("settlement", "p1hou", None, noon, 25.0, 20.0, 5.0, 1.25),
+        ("wind_actual", "p2nor", day, None, 4.0, 0.0, 4.0, None),
+    ]
+
+
+def test_cumulative_dart_pools_curves_and_carries_on_across_missing_days(spark):
+    prices = {
+        "2021-06-01 00:00": [(1, 30.0), (3, 50.0), (2, 10.0), (2, 30.0)],
+        "2021-06-01 00:15": [(2, 50.0), (2, NAN)],
+        "2021-06-01 23:00": [(1, 9.0), (2, 7.0)],
+        "2021-06-02 12:00": [(1, 99.0)],
+        "2021-06-04 12:00": [(1, 10.0), (2, 20.0)],
+    }
+    rows = [(curve, at(time), value, at(time)) for time, listed in prices.items() for curve, value in listed]
+    curves = [(1, "NODE", "DAM", 60), (2, "NODE", "RTM", 15), (3, "NODE", "DAM", 60)]
+    assert rows_of(node_cumulative_dart(spark, tables(spark, prices=rows, price_curves=curves))) == [
+        ("NODE", on("2021-06-01"), 2, (40 - 35) + (9 - 7), 7.0),
+        ("NODE", on("2021-06-04"), 1, -10.0, -3.0),
+    ]

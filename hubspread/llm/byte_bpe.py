@@ -16,13 +16,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubspread.llm.batches import Memo, bounds_of, runs, text_slices, utf8
 from hubspread.llm.columns import with_fields
+from hubspread.llm.pre_tokens import PreTokenizer
 
 # Pre-tokens: English contractions, runs of letters, digits or signs with one leading space, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -63,12 +63,13 @@ def encode(docs: DataFrame, tokens: Sequence[bytes], text: str = "text", pattern
 
     There are no special tokens. A null or empty text gets an empty list. Every row is kept, repeated or not, an
     empty table stays empty, and a column of the same name is replaced. Equal merges are applied leftmost first.
+    A very long text is encoded in steps, in some nine times its size; only a single pre-token is merged whole.
     """
-    model = serialise_model(tokens)
+    model, splitter = serialise_model(tokens), PreTokenizer(pattern)
 
     @F.arrow_udf("array<int>")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return _Codec(model).encode(batches, pattern)
+        return _Codec(model).encode(batches, splitter)
 
     # The mark stops the optimizer from encoding again for each expression that uses the ids.
     return docs.withColumn("token_ids", encode_texts.asNondeterministic()(utf8(text)))
@@ -78,7 +79,7 @@ def decode(docs: DataFrame, tokens: Sequence[bytes], ids: str = "token_ids") ->
     """Add `decoded`: the bytes that each list of ids stands for, which need not be valid UTF-8.
 
     An empty list gives no bytes. A null list gives null, and so does one with a null or unknown id. Every row is
-    kept, and a column of the same name is replaced.
+    kept, repeated or not, an empty table stays empty, and a column of the same name is replaced.
     """
     model = serialise_model(tokens)
 
@@ -93,13 +94,17 @@ def decode(docs: DataFrame, tokens: Sequence[bytes], ids: str = "token_ids") ->
 
 
 def round_trip(docs: DataFrame, tokens: Sequence[bytes], text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """`encode` and then `decode` in one Python worker, which spares each task a second one and the ids a trip."""
-    model = serialise_model(tokens)
+    """`encode` and then `decode` in one Python worker, which spares each task a second one and the ids a trip.
+
+    A null or empty text gets no ids and no bytes. Every row is kept, repeated or not, an empty table stays empty, and
+    columns of the same names are replaced.
+    """
+    model, splitter = serialise_model(tokens), PreTokenizer(pattern)
 
     @F.arrow_udf("token_ids array<int>, decoded binary")
     def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _Codec(model)
-        for ids in codec.encode(batches, pattern):
+        for ids in codec.encode(batches, splitter):
             yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["token_ids", "decoded"])
 
     return with_fields(docs, there_and_back(utf8(text)), ["token_ids", "decoded"])
@@ -114,16 +119,24 @@ class _Codec:
         self._whole = {piece: (rank,) for rank, piece in enumerate(pieces)}
         self._spellings = pa.array(map(_bytes_of, pieces))
 
-    def encode(self, batches: Iterator[pa.Array], pattern: str) -> Iterator[pa.ListArray]:
-        pre_tokens, memo = regex.compile(pattern).findall, Memo(self._packed_ids)
+    def encode(self, batches: Iterator[pa.Array], splitter: PreTokenizer) -> Iterator[pa.ListArray]:
+        memo = Memo(self._packed_ids)
         for texts in text_slices(batches, _SLICE_SIZE):
-            split = [pre_tokens(text.decode(errors="replace"), concurrent=False) for text in texts]
-            packed = [b"".join(parts) for parts in memo.look_up(split)]
+            if len(texts[0]) > _SLICE_SIZE:
+                steps = splitter.split_in_steps(texts[0].decode(errors="replace"), _SLICE_SIZE // 4)
+                packed = [b"".join(b"".join(*memo.look_up([step])) for step in steps)]
+            else:
+                split = [splitter.split(text.decode(errors="replace")) for text in texts]
+                packed = [b"".join(parts) for parts in memo.look_up(split)]
             ids = np.frombuffer(b"".join(packed), np.int32)
             yield pa.ListArray.from_arrays(bounds_of([len(part) // ids.itemsize for part in packed]), ids)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
+        if len(lists) == 1 and len(ids) > _SLICE_SIZE:
+            steps = np.split(ids, range(_SLICE_SIZE, len(ids), _SLICE_SIZE))
+            parts = pa.concat_arrays([self.decode(pa.array([step])) for step in steps])
+            return pc.binary_join(pa.ListArray.from_arrays([0, len(parts)], parts), b"")
         parts = self._spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._spellings))))
         return pc.binary_join(pa.ListArray.from_arrays(bounds_of(_lengths(lists)), parts, mask=lists.is_null()), b"")
 

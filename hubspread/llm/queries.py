@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubspread.llm import byte_bpe
@@ -63,7 +63,7 @@ def byte_bpe_round_trip(spark: SparkSession, source: Source, tokenizer_dir: str
     return byte_bpe.round_trip(read_corpus(spark, source, "documents"), tokens).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(_spaced(F.col("token_ids")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -181,3 +181,14 @@ def benchmark_search(spark: SparkSession, source: Source, k: int = 10) -> DataFr
     """The `k` documents that match each benchmark item best by their words, such as reworded copies of it."""
     found = search(read_corpus(spark, source, "benchmark"), read_corpus(spark, source, "documents"), k)
     return found.withColumnRenamed("query_id", "item_id")
+
+
+def _spaced(numbers: Column, step: int = 1 << 16) -> Column:
+    """Numbers joined by spaces. Each becomes an object on the way, so a long list is joined in steps."""
+
+    def joined(part: Column) -> Column:
+        return F.array_join(part.cast("array<string>"), " ")
+
+    starts = F.sequence(F.lit(1), F.size(numbers), F.lit(step))
+    in_steps = joined(F.transform(starts, lambda start: joined(F.slice(numbers, start, step))))
+    return F.when(F.size(numbers) > step, in_steps).otherwise(joined(numbers))

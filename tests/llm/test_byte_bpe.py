@@ -1,8 +1,8 @@
 import base64
 import hashlib
 import random
-import unicodedata
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -23,7 +23,7 @@ def library_encoder(tokens):
 
 @pytest.mark.parametrize("rank_file", [RANK_FILE, "byte_bpe_multi_50k.tiktoken"])
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, rank_file):
-    characters = [chr(code) for code in range(0x3100) if unicodedata.category(chr(code)) != "Cn"]
+    characters = [chr(code) for code in range(0x3100)]
     rng = random.Random(2)
     scrambled = ["".join(rng.choices(characters + list(" \n'ast1") * 1500, k=400)) for _ in range(200)]
     texts = [*ODD_TEXTS, *scrambled, " ".join(f"a{character}  {character}!" for character in characters)]
@@ -35,6 +35,17 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, rank_file):
     assert rows_of(result, "doc_id", "token_ids", "decoded") == expected
 
 
+def test_every_code_point_splits_as_in_tiktoken_and_long_texts_survive_their_steps(spark):
+    characters = [chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    texts = ["".join(f"a{each}'s 1{each}1 " for each in characters[start::24]) for start in range(24)]
+    tokens = byte_bpe.read_ranks(tokenizer_file(RANK_FILE))
+    encode = library_encoder(tokens)
+    result = byte_bpe.round_trip(documents(spark, texts), tokens).toArrow()
+    assert result.num_rows == len(texts)
+    for text, ids, decoded in zip(result["text"].to_pylist(), result["token_ids"], result["decoded"].to_pylist()):
+        assert np.array_equal(ids.values, encode(text)) and decoded == text.encode()
+
+
 def test_digests_of_the_sample_documents(spark, sample_tables):
     encode = library_encoder(byte_bpe.read_ranks(tokenizer_file(RANK_FILE)))
     expected = []

@@ -1,9 +1,10 @@
 """Ranked lexical search of a set of queries over all documents, with BM25 scores in exact integers.
 
 A first pass counts documents, terms and the queried terms' frequencies over the whole corpus. In the second, each
-task inverts its documents shard by shard, runs all queries against a shard through `best_documents`, and hands Spark
-only the winners to merge. The index is divided by document and not by term, so nothing shuffles but those winners,
-and a common term makes no hot key. Queries are read in blocks from the shared folder.
+task inverts its documents shard by shard and runs all queries against a shard through `best_documents`. A query's
+leaders so far set the score to reach in the next shard, so ever more is skipped, and Spark merges only each task's
+winners. The index is divided by document and not by term, so nothing shuffles but those winners, and a common term
+makes no hot key. Queries are read in blocks from the shared folder.
 """
 
 from collections.abc import Iterator
@@ -26,6 +27,8 @@ from hubspread.sources.workspace import staged
 SHARD_BYTES = 16 << 20
 # A posting list is long if it holds more than this share of a shard's documents.
 LONG_LIST_SHARE = 0.1
+# The leaders that a task carries from shard to shard, at 24 bytes each. Further queries start afresh in every shard.
+MAX_CARRIED_LEADERS = 4_000_000
 
 # BM25 with k1 = 0.8 and b = 0.9, scaled to whole numbers.
 _K1_TENTHS, _B_PERCENT, _SCORE_SCALE = 8, 90, 1_000_000_000
@@ -62,11 +65,19 @@ def search(
     terms = queries.select(F.col(query_key).alias("query_id"), found.alias("term"))
     terms = terms.withColumn("term", F.col("term").cast("binary")).distinct()
     weighted, n_documents, n_terms = _weighted_queries(terms, corpus, shard_bytes)
+    block_size, carried_blocks = _QUERIES_PER_BLOCK, MAX_CARRIED_LEADERS // (k * _QUERIES_PER_BLOCK)
 
     def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried: dict[int, _Leaders] = {}
         for shard in _shards(batches, shard_bytes):
-            for block in weighted.blocks(_QUERIES_PER_BLOCK):
-                yield shard.search(block, k, n_documents, n_terms, long_list_share)
+            for number, block in enumerate(weighted.blocks(block_size)):
+                leaders = carried.get(number) or _Leaders(block["query_id"], k)
+                leaders.admit(shard.search(block["terms"], leaders.floors, k, n_documents, n_terms, long_list_share))
+                if number < carried_blocks:
+                    carried[number] = leaders
+                else:
+                    yield leaders.rows()
+        yield from (leaders.rows() for leaders in carried.values())
 
     schema = StructType([terms.schema["query_id"], *StructType.fromDDL("id long, score long")])
     winners = corpus.where(F.isnotnull("id")).mapInArrow(search_shards, schema)
@@ -97,6 +108,28 @@ def _weighted_queries(terms: DataFrame, corpus: DataFrame, shard_bytes: int) ->
         return SideTable.store(lists, "weighted-queries"), n_documents, n_terms
 
 
+class _Leaders:
+    """The `k` best documents so far for each query of a block, and in `floors` the least score that can join them."""
+
+    def __init__(self, query_ids: pa.Array, k: int) -> None:
+        self._query_ids, self._k = query_ids, k
+        self._held = np.empty((3, 0), np.int64)
+        self.floors = np.ones(len(query_ids), np.int64)
+
+    def admit(self, found: np.ndarray) -> None:
+        """Merge in a result of `_Shard.search`."""
+        askers, scores, ids = merged = np.hstack([self._held, found])
+        askers, scores, _ = merged = merged[:, np.lexsort([ids, -scores, askers])]
+        ranks = np.arange(1, len(askers) + 1) - np.searchsorted(askers, askers)
+        self._held = merged[:, ranks <= self._k]
+        # Equalling the last leader is enough, as a later shard may hold smaller keys.
+        self.floors[askers[ranks == self._k]] = scores[ranks == self._k]
+
+    def rows(self) -> pa.RecordBatch:
+        askers, scores, ids = np.ascontiguousarray(self._held)
+        return pa.record_batch({"query_id": self._query_ids.take(askers), "id": ids, "score": scores})
+
+
 class _Shard:
     """An inverted index of some documents, which are numbered in the order of their keys."""
 
@@ -116,8 +149,10 @@ class _Shard:
         places = pc.index_in(terms.cast(self._vocabulary.type), self._vocabulary)
         return places.fill_null(len(self._vocabulary)).to_numpy()
 
-    def search(self, queries: pa.RecordBatch, k: int, n_documents: int, n_terms: int, share: float) -> pa.RecordBatch:
-        """Return the `k` best documents of the shard for each query of a block."""
+    def search(
+        self, queries: pa.ListArray, floors: np.ndarray, k: int, n_documents: int, n_terms: int, share: float
+    ) -> np.ndarray:
+        """Return three lines: the query's place, the score and the key of each query's `k` best from its floor up."""
         # Python's integers, because the product can pass 64 bits in a large corpus.
         relative_lengths = self.lengths.astype(object) * (_B_PERCENT * n_documents) // n_terms
         damping = _K1_TENTHS * (100 - _B_PERCENT + relative_lengths.astype(np.int64))
@@ -133,17 +168,17 @@ class _Shard:
             documents, scores = scored(np.array([number]), np.array([weight]))
             return Postings(documents, scores, int(scores.max()))
 
-        terms, weights = queries["terms"].flatten().flatten()
+        terms, weights = queries.flatten().flatten()
         asked = np.stack([self.lists_of(terms), weights.to_numpy()])
-        ends = np.cumsum(queries["terms"].value_lengths())
+        ends = np.cumsum(queries.value_lengths())
         winners = []
         for query, own in enumerate(np.split(asked, ends[:-1], axis=1)):
             is_long = self.list_sizes[own[0]] > share * len(self._ids)
             long_lists = list(map(long_list, *own[:, is_long].tolist()))
-            winners += [(query, *each) for each in best_documents(*scored(*own[:, ~is_long]), long_lists, k)]
+            best = best_documents(*scored(*own[:, ~is_long]), long_lists, k, int(floors[query]))
+            winners += [(query, *each) for each in best]
         askers, scores, documents = np.array(winners, np.int64).reshape(-1, 3).T
-        columns = {"query_id": queries["query_id"].take(askers), "id": self._ids.take(documents), "score": scores}
-        return pa.record_batch(columns)
+        return np.stack([askers, scores, self._ids.to_numpy()[documents]])
 
 
 def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[_Shard]:

@@ -52,16 +52,17 @@ class Cursor:
 
 
 def best_documents(
-    short_documents: np.ndarray, short_scores: np.ndarray, long_lists: Sequence[Postings], k: int
+    short_documents: np.ndarray, short_scores: np.ndarray, long_lists: Sequence[Postings], k: int, floor: int = 1
 ) -> list[tuple[int, int]]:
-    """Return the `k` highest positive scores with their documents, in any order; a tie goes to the lesser document.
+    """Return the `k` highest scores with their documents, in any order; a tie goes to the lesser document.
 
-    The first two arguments are the postings of all short lists, end to end.
+    The first two arguments are the postings of all short lists, end to end. Scores below `floor`, which is
+    positive, are not wanted.
     """
     sums = np.zeros(short_documents.max(initial=-1) + 1, np.int64)
     np.add.at(sums, short_documents, short_scores)
     # Sums only grow, so their k-th greatest is a floor for the result before any long list is opened.
-    floor = max(int(np.partition(sums, -k)[-k]) if len(sums) >= k else 0, 1)
+    floor = max(int(np.partition(sums, -k)[-k]) if len(sums) >= k else 0, floor)
     hopeful = np.flatnonzero(sums >= max(floor - sum(each.bound for each in long_lists), 1))
     return _max_score([Postings(hopeful, sums[hopeful], int(sums.max(initial=0))), *long_lists], k, floor)
 

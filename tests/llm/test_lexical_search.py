@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hubspread.llm import lexical_search
 from hubspread.llm.lexical_search import search
 from hubspread.llm.posting_walk import Cursor, Postings, best_documents
 from hubspread.llm.queries import benchmark_search
@@ -47,6 +48,15 @@ def test_skipping_loses_no_winner_and_breaks_ties_by_document(short, long, k):
     assert sorted((-score, document) for score, document in found) == sorted((-v, d) for d, v in totals.items())[:k]
 
 
+@settings(max_examples=500)
+@given(LISTS, LISTS, st.integers(1, 6), st.integers(1, 12))
+def test_a_floor_hides_only_the_scores_below_it(short, long, k, floor):
+    flat = np.array([entry for scores in short for entry in scores.items()], int).reshape(-1, 2).T
+    lists = list(map(postings, long))
+    expected = [each for each in best_documents(*flat, lists, k) if each[0] >= floor]
+    assert sorted(best_documents(*flat, lists, k, floor)) == sorted(expected)
+
+
 def test_a_long_list_is_only_asked_about_the_documents_that_the_short_ones_favour():
     common = postings(dict.fromkeys(range(100_000), 1))
     with patch.object(Cursor, "take", autospec=True, side_effect=Cursor.take) as take:
@@ -72,6 +82,16 @@ def test_search_equals_brute_force(spark, shard_bytes, long_list_share):
     assert rows_of(found) == brute_force(queries, docs, 5)
 
 
+@pytest.mark.parametrize("carried_leaders", [0, 12, 1000])
+def test_a_tie_in_a_later_shard_still_goes_to_the_smaller_key(spark, monkeypatch, carried_leaders):
+    monkeypatch.setattr(lexical_search, "_QUERIES_PER_BLOCK", 4)
+    monkeypatch.setattr(lexical_search, "MAX_CARRIED_LEADERS", carried_leaders)
+    docs = [(-number, prose(number % 7, 20)) for number in range(100)]
+    queries = [(f"q{seed}", prose(seed, 5)) for seed in range(10)]
+    items, corpus = frame(spark, "item_id string, text string", queries), frame(spark, "doc_id long, text string", docs)
+    assert rows_of(search(items, corpus.coalesce(1), k=3, shard_bytes=1000)) == brute_force(queries, docs, 3)
+
+
 @pytest.mark.parametrize(("n_items", "n_docs"), [(0, 3), (4, 0), (4, 1), (4, 3)])
 def test_nulls_repeated_rows_clashing_names_and_no_rows(spark, n_items, n_docs):
     items = frame(spark, "item_id long, text string", [(None, "a"), (None, "a"), (None, "b"), (1, None)][:n_items])

@@ -6,6 +6,7 @@ handful of files is not worth a job, and their footers are fetched directly.
 """
 
 import json
+import re
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache, partial
@@ -17,13 +18,17 @@ from pyspark.sql import functions as F
 
 from hubspread.sources import files
 from hubspread.sources.schemas import SCHEMAS, SchemaError
+from hubspread.sources.workspace import materialize
 
 FILES_WITHOUT_A_JOB = 16
+# If the workers fail to open more files than this, the store is taken to be closed to them.
+MAX_RETRIED_FILES = 1000
 
 # A file ends with the length of its footer in four bytes, and four more that mark the format.
 _TRAILER_BYTES = 8
 _READS_IN_FLIGHT = 16
 _FAULTS = pa.schema({"path": pa.string(), "problem": pa.string()})
+_WILDCARD = re.compile(r"[\\*?\[\]{}]")
 
 # Stored types that the Parquet reader turns into a declared type without loss.
 _ALSO_READABLE = {"bigint": ("int",), "double": ("float",), "timestamp_ntz": ("timestamp",)}
@@ -60,15 +65,26 @@ def check_listing(listed: DataFrame, table: str) -> None:
     """Like `check_files`, for any selection from a `listing`. One row reaches the caller, however many files fail."""
     count, unreached, first = _summary(_direct_faults(listed, table))
     if unreached:
-        count, _, first = _summary(_relayed_faults(listed, table))
+        count, _, first = _summary(file_faults(listed, table))
     if count:
         raise _error(first.path, first.problem, count)
 
 
 def file_faults(listed: DataFrame, table: str) -> DataFrame:
-    """The `path` and the `problem` of every file of a `listing` that is no valid part of `table`."""
-    faults = _direct_faults(listed, table)
-    return faults if faults.where(F.isnull("problem")).isEmpty() else _relayed_faults(listed, table)
+    """The `path` and the `problem` of every file of a `listing` that is no valid part of `table`.
+
+    Spark fetches the files that the workers could not open. While those are few it reads no others, so a request
+    that times out costs one file and not a pass over the table.
+    """
+    # Stored, because another attempt might fail on other files.
+    faults = materialize(_direct_faults(listed, table), "file-faults")
+    unreached = [path for (path,) in faults.where(F.isnull("problem")).select("path").take(MAX_RETRIED_FILES + 1)]
+    if not unreached:
+        return faults
+    if len(unreached) > MAX_RETRIED_FILES or len(unreached) == listed.count():
+        return _relayed_faults(listed, table)
+    retried = listing(listed.sparkSession, [_WILDCARD.sub(r"\\\g<0>", path) for path in unreached])
+    return faults.dropna().union(_relayed_faults(retried, table))
 
 
 def _summary(faults: DataFrame) -> tuple:

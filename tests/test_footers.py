@@ -1,10 +1,12 @@
 """No file that departs from its table's schema is ever read as nulls, however many files there are."""
 
+from types import SimpleNamespace
 from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyarrow.fs import LocalFileSystem
 from pyspark.sql import functions as F
 
 from hubspread.sources import files, footers
@@ -69,6 +71,23 @@ def test_all_faults_are_listed_even_in_a_store_that_workers_cannot_open(spark, m
         footers.check_listing(listed, "prices")
 
 
+def test_only_the_files_that_workers_failed_to_open_are_fetched_whole(spark, market):
+    deliver_prices(market, 5, value="price")
+    deliver(market, "prices", "year=9/sound", [(1, HOUR, 1.0, HOUR)])
+    deliver(market, "prices", "year=9/faulty [1]", [(1, HOUR, 1.0, HOUR)], loaded_at="seen_at")
+
+    def resolve(folder: str):
+        if folder.endswith("year=9"):
+            raise TimeoutError
+        return LocalFileSystem(), folder.removeprefix("file:")
+
+    relay = patch.object(footers, "_relayed_faults", wraps=footers._relayed_faults)
+    with patch.object(footers, "files", SimpleNamespace(resolve=resolve)), relay as relayed:
+        faults = footers.file_faults(footers.listing(spark, f"{market}/prices.parquet"), "prices")
+    assert rows_of(faults, "problem") == [("prices lacks the column loaded_at",), ("prices lacks the column value",)]
+    assert len(relayed.call_args.args[0].inputFiles()) == 2
+
+
 @pytest.mark.parametrize(
     "stored",
     [

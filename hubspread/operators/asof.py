@@ -30,6 +30,7 @@ class _Walk(NamedTuple):
     width: int
     reach: int | None
     exact_matches: bool
+    crowded: bool
 
 
 def asof_join(
@@ -43,6 +44,7 @@ def asof_join(
     tolerance: timedelta | None = None,
     exact_matches: bool = True,
     bucket: timedelta = timedelta(days=28),
+    crowded_times: bool = False,
 ) -> DataFrame:
     """Add to every left row the columns of the last right row at or before its `time` that has the same `by`.
 
@@ -53,6 +55,10 @@ def asof_join(
 
     Every left row stays, once. It gets nulls if nothing matches, as does one with a null key or time. `bucket`
     changes no result: choose it so that one series' rows of that span suit a task.
+
+    No bucket can divide rows that share both key and time. If either side has very many, pass `crowded_times`: each
+    time is then matched once, and handed back to its rows by a join that adaptive execution splits. That gives the
+    same result for a second read of `left`.
     """
     if direction not in _CLOCKS:
         raise ValueError(f"direction must be one of {', '.join(_CLOCKS)}, got {direction!r}")
@@ -64,17 +70,19 @@ def asof_join(
     offers = right.dropna(subset=[*by, right_time]).select(*by, offer.alias("_offer"))
     reach = None if tolerance is None else tolerance // MICROSECOND
 
-    rows, matches = left, []
+    asked = left.select(*by, time).distinct() if crowded_times else left
+    rows, matches = asked, []
     for sign in _CLOCKS[direction]:
-        rows = rows.withColumn("_tick", sign * epoch_micros(time))
-        rows = _with_last_offer(rows, offers, _Walk(by, sign, bucket // MICROSECOND, reach, exact_matches))
+        walk = _Walk(by, sign, bucket // MICROSECOND, reach, exact_matches, crowded_times)
+        rows = _with_last_offer(rows.withColumn("_tick", sign * epoch_micros(time)), offers, walk)
         distance = F.col("_tick") - sign * F.col("_offer.at")
         match = F.struct(distance.alias("distance"), F.lit(-sign).alias("turn"), "_offer.row")
         matches.append(f"_match_{len(matches)}")
         rows = rows.withColumn(matches[-1], F.when(distance.isNotNull() if reach is None else distance <= reach, match))
         rows = rows.drop("_tick", "_offer")
     nearest = F.array_min(F.array(*matches))["row"]
-    return rows.select(*left.columns, *[nearest[name].alias(name) for name in added])
+    matched = rows.select(*asked.columns, *[nearest[name].alias(name) for name in added])
+    return left.join(matched, [*by, time], "left").select(*left.columns, *added) if crowded_times else matched
 
 
 def _with_last_offer(rows: DataFrame, offers: DataFrame, walk: _Walk) -> DataFrame:
@@ -82,6 +90,8 @@ def _with_last_offer(rows: DataFrame, offers: DataFrame, walk: _Walk) -> DataFra
     tick = F.col("_tick")
     asks = rows.withColumn("_bucket", F.coalesce(floor_to(tick, walk.width), _scatter(rows)))
     offers = offers.withColumn("_tick", walk.sign * F.col("_offer.at"))
+    if walk.crowded:
+        offers = offers.groupBy(*walk.by, "_tick").agg(_last_offer(walk))
     if walk.reach is not None and walk.reach <= walk.width:
         # Offers near a bucket's end also go to the next one, so each side is read only once.
         buckets = F.array_distinct(F.array(floor_to(tick, walk.width), floor_to(tick + walk.reach, walk.width)))
@@ -101,12 +111,17 @@ def _with_last_offer(rows: DataFrame, offers: DataFrame, walk: _Walk) -> DataFra
 def _carried_offers(asks: DataFrame, offers: DataFrame, walk: _Walk) -> DataFrame:
     """For every bucket in use, the last offer of the buckets before it. A series has one row per bucket here."""
     used = asks.select(*walk.by, "_bucket").unionByName(offers, allowMissingColumns=True)
-    closing = used.groupBy(*walk.by, "_bucket").agg((F.max if walk.sign > 0 else F.min)("_offer").alias("_offer"))
+    closing = used.groupBy(*walk.by, "_bucket").agg(_last_offer(walk))
     before = Window.partitionBy(*walk.by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = closing.withColumn("_offer", F.last("_offer", ignorenulls=True).over(before))
     return carried.where(F.isnotnull("_offer")).withColumn("_tick", walk.sign * F.col("_offer.at"))
 
 
+def _last_offer(walk: _Walk) -> Column:
+    """Of a group's offers, the one that the walk passes last."""
+    return (F.max if walk.sign > 0 else F.min)("_offer").alias("_offer")
+
+
 def _scatter(rows: DataFrame) -> Column:
     """Any bucket for a row without a time, which sorts before all offers there and so matches none."""
     return F.xxhash64(*[field.name for field in rows.schema if isinstance(field.dataType, AtomicType)])

@@ -3,12 +3,16 @@
 A join on two inequalities compares every span with every other. Here each span is listed under the bins of time
 that it touches, and only spans in the same bin meet, in an equality join whose crowded bins adaptive execution
 splits. A pair that shares many bins is kept in just the first of them, so no step has to remove repeats.
+
+Spans of very different lengths can use bins of several widths. A pair then meets in the bins of its longer span,
+which is called its host, so a span of centuries costs a few rows and two short ones never meet in a wide bin.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hubspread.functions.market_time import MICROSECOND, epoch_micros, floor_to
@@ -26,6 +30,7 @@ def overlap_join(
     by: Sequence[str] = (),
     *,
     bin_width: timedelta = timedelta(days=1),
+    wider_bins: Sequence[timedelta] = (),
 ) -> DataFrame:
     """Return one row for each left and right row that have the same `by` and share some time.
 
@@ -33,14 +38,16 @@ def overlap_join(
     reversed spans, or rows with a null key or bound. Bounds are wall-clock times or dates. Repeated rows each give
     their pairs.
 
-    `bin_width` changes no result. A span costs one row for each bin that it touches, so choose about the usual
-    length of the longer side's spans.
+    The widths change no result. A span costs one row for each bin that it touches, so choose for `bin_width` about
+    the usual length of the longer side's spans. If some are far longer, such as those left open until the year 9999,
+    name `wider_bins`. A span takes the widest that it can fill, and costs a row or two more for each that it cannot.
     """
-    if bin_width <= timedelta(0):
-        raise ValueError("bin_width must be positive")
+    widths = [width // MICROSECOND for width in (bin_width, *wider_bins)]
+    if any(narrow >= wide for narrow, wide in pairwise([0, *widths])):
+        raise ValueError("bin_width must be positive, and wider_bins must rise from it")
     require_distinct_names(left, right, by)
-    width = bin_width // MICROSECOND
-    pairs = _binned(left, left_span, width, "_left").join(_binned(right, right_span, width, "_right"), [*by, "_bin"])
+    lefts, rights = _binned(left, left_span, widths, "_left"), _binned(right, right_span, widths, "_right")
+    pairs = lefts.join(rights, [*by, "_grid", "_bin"])
     starts, ends = zip(left_span, right_span)
     start, end = F.greatest(*starts), F.least(*ends)
     return pairs.where((F.least("_left", "_right") == 0) & (start < end)).select(
@@ -51,8 +58,18 @@ def overlap_join(
     )
 
 
-def _binned(spans: DataFrame, span: Span, width: int, place: str) -> DataFrame:
-    """Repeat each span for every `_bin` that it touches, numbering them from 0 in `place`."""
-    start, end = map(F.col, span)
-    bins = F.sequence(floor_to(epoch_micros(start), width), epoch_micros(end) - 1, F.lit(width).cast("long"))
-    return spans.select("*", F.posexplode(F.when(start < end, bins)).alias(place, "_bin"))
+def _binned(spans: DataFrame, span: Span, widths: Sequence[int], side: str) -> DataFrame:
+    """Repeat each span for every `_bin` that it touches in each of its grids, numbering those from 0 in `side`."""
+    start, end = map(epoch_micros, span)
+    level = sum(((end - start >= width).cast("int") for width in widths[1:]), F.lit(0))
+    gridded = spans.withColumn("_grid", F.explode(F.when(start < end, _grids(level, len(widths), side))))
+    width = F.array(*[F.lit(width).cast("long") for width in widths])[F.shiftright(F.col("_grid") + 1, 1)]
+    return gridded.select("*", F.posexplode(F.sequence(floor_to(start, width), end - 1, width)).alias(side, "_bin"))
+
+
+def _grids(level: Column, levels: int, side: str) -> Column:
+    """Grid `2n` is for the left hosts of the `n`-th width, and `2n - 1` for the right. Of equals, the left hosts."""
+    hosted, visited = (0, 1) if side == "_left" else (1, 0)
+    own = F.when(level >= hosted, 2 * level - hosted)
+    others = [F.when(level + visited <= wider, 2 * wider - visited) for wider in range(levels)]
+    return F.array_compact(F.array(own, *others))

@@ -2,6 +2,7 @@
 
 import re
 from datetime import timedelta
+from functools import partial
 from itertools import product
 from random import Random
 
@@ -14,6 +15,7 @@ from hubspread.operators.intervals import overlap_join
 from hubspread.plans.nodes.alignment import node_asof_alignment
 from hubspread.plans.studies.scarcity import spike_outage_overlap
 from tests.builders import NAN, at, frame, gas_quotes, on, rows_of, tables
+from tests.comparison import assert_same_rows
 from tests.execution import executed_plan
 
 MINUTE, HOUR, MICRO = timedelta(minutes=1), timedelta(hours=1), timedelta(microseconds=1)
@@ -81,6 +83,30 @@ def test_asof_join_splits_one_hot_series_over_many_tasks(spark):
     assert sum(tasks) == 40_000 and max(tasks) < 12_000
 
 
+@pytest.mark.parametrize(("direction", "tolerance"), [("backward", MINUTE), ("forward", None), ("nearest", HOUR)])
+def test_crowded_times_change_no_match(spark, direction, tolerance):
+    random = Random(5)
+    rows = [(random.choice([1, 2, None]), random.choice([some_time(random)] * 9 + [None]), n % 5) for n in range(900)]
+    left = frame(spark, "key int, time timestamp_ntz, lot int", rows[:600] * 2)
+    right = frame(spark, "key int, quoted timestamp_ntz, quote int", rows[500:])
+    join = partial(asof_join, left, right, "time", "quoted", ["key"], direction=direction, tolerance=tolerance)
+    assert_same_rows(join(bucket=7 * MINUTE, crowded_times=True), join())
+
+
+def test_asof_join_splits_even_the_rows_of_one_key_and_time(cautious):
+    session = cautious.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Small limits let a small table stand for a large one.
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    trades = session.range(0, 80_000, 1, 8).selectExpr("id", "id DIV 80000 AS key")
+    trades = trades.selectExpr("*", "TIMESTAMP_NTZ '2017-01-02' + key * INTERVAL 1 HOUR AS time")
+    quotes = frame(session, "key long, day date", [(0, on("2017-01-01"))] * 100)
+    joined = asof_join(trades, quotes, "time", "day", ["key"], crowded_times=True)
+    tasks = joined.withColumn("task", F.spark_partition_id()).toArrow().to_pandas().groupby("task")["day"].count()
+    assert tasks.sum() == 80_000 and tasks.max() <= 20_000
+
+
 def test_joins_refuse_clashing_names_and_senseless_arguments(spark):
     rows = frame(spark, "key int, time date, until date", [])
     with pytest.raises(ValueError, match="both sides have: time, until"):
@@ -88,10 +114,22 @@ def test_joins_refuse_clashing_names_and_senseless_arguments(spark):
     for arguments in ({"direction": "sideways"}, {"bucket": timedelta(0)}, {"tolerance": -MICRO}):
         with pytest.raises(ValueError, match=next(iter(arguments))):
             asof_join(rows, rows.toDF("a", "b", "c"), "time", "b", **arguments)
-
-
-@pytest.mark.parametrize(("by", "bin_width"), [([], MINUTE), (["key"], 13 * MINUTE), (["key"], timedelta(days=9000))])
-def test_overlap_join_equals_brute_force_without_a_nested_loop(cautious, by, bin_width):
+    for arguments in ({"bin_width": timedelta(0)}, {"wider_bins": [HOUR]}):
+        with pytest.raises(ValueError, match=next(iter(arguments))):
+            overlap_join(rows, rows.toDF("a", "b", "c"), ("time", "until"), ("b", "c"), **arguments)
+
+
+@pytest.mark.parametrize(
+    ("by", "bin_width", "wider_bins"),
+    [
+        ([], MINUTE, []),
+        (["key"], 13 * MINUTE, []),
+        (["key"], timedelta(days=9000), []),
+        ([], MINUTE / 2, [MINUTE, 13 * MINUTE, HOUR]),
+        (["key"], MINUTE, [7 * MINUTE, timedelta(days=9000)]),
+    ],
+)
+def test_overlap_join_equals_brute_force_without_a_nested_loop(cautious, by, bin_width, wider_bins):
     random = Random(2)
 
     def spans() -> list[tuple]:
@@ -108,11 +146,19 @@ def test_overlap_join_equals_brute_force_without_a_nested_loop(cautious, by, bin
     ]
     left_rows = frame(cautious, "key int, a timestamp_ntz, b timestamp_ntz", left)
     right_rows = frame(cautious, "key int, c timestamp_ntz, d timestamp_ntz", right).select(*by, "c", "d")
-    joined = overlap_join(left_rows, right_rows, ("a", "b"), ("c", "d"), by, bin_width=bin_width)
+    joined = overlap_join(left_rows, right_rows, ("a", "b"), ("c", "d"), by, bin_width=bin_width, wider_bins=wider_bins)
     assert len(expected) > 50 and rows_of(joined.drop("key")) == sorted(expected)
     assert not re.search("NestedLoop|Cartesian", executed_plan(joined))
 
 
+def test_spans_left_open_need_not_be_listed_under_billions_of_bins(spark):
+    spans = [(EPOCH, at("9999-12-31")), (SPRING, SPRING + MINUTE)]
+    left = frame(spark, "a timestamp_ntz, b timestamp_ntz", spans)
+    wider = [MINUTE * 100**step for step in range(1, 5)]
+    joined = overlap_join(left, left.toDF("c", "d"), ("a", "b"), ("c", "d"), bin_width=MINUTE, wider_bins=wider)
+    assert rows_of(joined, "overlap_start", "overlap_end") == [spans[0], *[spans[1]] * 3]
+
+
 def test_prices_align_up_to_and_including_their_limits(spark):
     times = [SPRING - MICRO, SPRING + 3 * HOUR, SPRING + 3 * HOUR + MICRO, at("2021-03-15"), at("2021-03-16")]
     prices = [(1, SPRING, 30.0), (1, SPRING, 50.0), (1, SPRING + HOUR, NAN), *[(2, time, 10.0) for time in times]]

@@ -2,15 +2,19 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubspread.functions.market_time import MICROSECOND, epoch_micros
 from hubspread.market import REAL_TIME
+from hubspread.operators.coverage import coverage
 from hubspread.operators.intervals import overlap_join
 from hubspread.plans.fundamentals.outages import outage_spells
 from hubspread.plans.spot.curves import price_spike_episodes
 from hubspread.sources.tables import Source
+from hubspread.sources.workspace import materialize
+
+_SPIKE, _SPELL = ("first_time", "end_time"), ("spell_start", "spell_end")
 
 
 def spike_outage_overlap(
@@ -20,17 +24,59 @@ def spike_outage_overlap(
 
     An episode lasts to the end of its last interval. `overlap_minutes` is the time that the two share.
     """
-    spikes = spikes or price_spike_episodes(spark, source)
-    spikes = spikes.withColumn("end_time", F.col("last_time") + timedelta(minutes=REAL_TIME.interval_minutes))
+    spikes = _with_end_time(spikes or price_spike_episodes(spark, source))
     spells = spells or outage_spells(spark, source)
-    minutes = (epoch_micros("overlap_end") - epoch_micros("overlap_start")) / (timedelta(minutes=1) / MICROSECOND)
-    return overlap_join(spikes, spells, ("first_time", "end_time"), ("spell_start", "spell_end")).select(
+    return overlap_join(spikes, spells, _SPIKE, _SPELL).select(
         "curve_id",
         "first_time",
         "zone",
         "spell_start",
         "spell_end",
-        minutes.alias("overlap_minutes"),
+        _minutes("overlap_start", "overlap_end").alias("overlap_minutes"),
         "peak_price",
         "peak_outage_mw",
     )
+
+
+def spike_outage_share(
+    spark: SparkSession, source: Source, *, spikes: DataFrame | None = None, spells: DataFrame | None = None
+) -> DataFrame:
+    """How much of every spike episode fell into high outages, including the episodes that they do not explain.
+
+    `outage_minutes` counts a time once, however many zones were in one of their `outage_spells`. `most_zones` is
+    the greatest number of such zones at any time of the episode.
+    """
+    spikes = materialize(_with_end_time(spikes or price_spike_episodes(spark, source)), "spike-episodes")
+    stretches = coverage(spells or outage_spells(spark, source), _SPELL)
+    episode = ["curve_id", "first_time"]
+    shared = (
+        overlap_join(spikes, stretches, _SPIKE, _SPELL)
+        .groupBy(*episode)
+        .agg(
+            F.sum(_minutes("overlap_start", "overlap_end")).alias("outage_minutes"),
+            F.max("open_spans").alias("most_zones"),
+        )
+    )
+    return (
+        spikes.select(*episode, "peak_price", _minutes(*_SPIKE).alias("minutes"))
+        .join(shared, episode, "left")
+        .fillna(0, ["outage_minutes", "most_zones"])
+        .withColumn("outage_share", F.col("outage_minutes") / F.col("minutes"))
+    )
+
+
+def spike_breadth(spark: SparkSession, source: Source, *, spikes: DataFrame | None = None) -> DataFrame:
+    """The stretches of time in which the same number of `curves` were in one of their `price_spike_episodes`.
+
+    A spike on a few curves points to local congestion, and one on nearly all to a shortage of the whole system.
+    """
+    stretches = coverage(_with_end_time(spikes or price_spike_episodes(spark, source)), _SPIKE)
+    return stretches.toDF("start_time", "end_time", "curves")
+
+
+def _with_end_time(spikes: DataFrame) -> DataFrame:
+    return spikes.withColumn("end_time", F.col("last_time") + timedelta(minutes=REAL_TIME.interval_minutes))
+
+
+def _minutes(start: str, end: str) -> Column:
+    return (epoch_micros(end) - epoch_micros(start)) / (timedelta(minutes=1) / MICROSECOND)

@@ -2,13 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubspread.functions.market_time import MICROSECOND, epoch_micros, floor_to, from_epoch_micros
+from hubspread.operators.coverage import edges, netted, sweep
 from hubspread.operators.joins import join_catalogue
 from hubspread.operators.resample import MONTH, Grain
-from hubspread.operators.windows import so_far
 from hubspread.sources.stored_table import Layout, StoredTable
 from hubspread.sources.workspace import staged
 from hubspread.streaming.base import StreamJob, is_applied, is_overdue, side_output
@@ -66,22 +66,15 @@ class PriceGaps(StreamJob):
         start = floor_to(epoch_micros("start_time"), F.col("slot_ticks"))
         slots = join_catalogue(prices, self.slots, "curve_id").select("curve_id", "slot_ticks", start.alias("start"))
         period = self.grain.end_of(from_epoch_micros("start")).alias("period")
-        edges = _edges(F.col("start"), F.col("start") + F.col("slot_ticks"), -1)
-        return _netted(slots.distinct().select("curve_id", period, edges), "period")
+        filling = edges(F.col("start"), F.col("start") + F.col("slot_ticks"), -1)
+        return netted(slots.distinct().select("curve_id", period, filling), ["curve_id", "period"])
 
     def _remaining(self, gaps: DataFrame, filled: DataFrame) -> DataFrame:
-        """Sweep over each curve's edges. The depth is 1 where a time lies in a gap and in no filled slot."""
-        stored = gaps.select("curve_id", _edges(epoch_micros("gap_start"), epoch_micros("gap_end"), 1)).dropna()
-        in_curve = Window.partitionBy("curve_id").orderBy("tick")
-        swept = _netted(stored.unionByName(filled)).withColumns(
-            {
-                "depth": 1 + F.sum("change").over(so_far("tick", ["curve_id"])),
-                "next_tick": F.lead("tick").over(in_curve),
-                "is_first": F.row_number().over(in_curve) == 1,
-            }
-        )
+        """Sweep over each curve's edges. The depth is 0 where a time lies in a gap and in no filled slot."""
+        stored = gaps.select("curve_id", edges(epoch_micros("gap_start"), epoch_micros("gap_end"), 1))
+        swept = sweep(stored.unionByName(filled), ["curve_id"])
         before = F.when(F.col("is_first"), F.struct(F.lit(None).alias("start"), F.col("tick").alias("end")))
-        after = F.when(F.col("depth") == 1, F.struct(F.col("tick").alias("start"), F.col("next_tick").alias("end")))
+        after = F.when(F.col("depth") == 0, F.struct(F.col("tick").alias("start"), F.col("next_tick").alias("end")))
         spans = swept.select("curve_id", F.inline(F.array_compact(F.array(before, after))))
         return join_catalogue(spans, self.slots, "curve_id", "left").select(
             "curve_id",
@@ -89,13 +82,3 @@ class PriceGaps(StreamJob):
             from_epoch_micros("end").alias("gap_end"),
             F.expr("(`end` - start) div slot_ticks").alias("missing_slots"),
         )
-
-
-def _edges(start: Column, end: Column, change: int) -> Column:
-    """Generate the two ticks at which a span changes the depth, and changes it back."""
-    ends = ((start, change), (end, -change))
-    return F.inline(F.array(*[F.struct(tick.alias("tick"), F.lit(step).alias("change")) for tick, step in ends]))
-
-
-def _netted(edges: DataFrame, *keys: str) -> DataFrame:
-    return edges.groupBy("curve_id", *keys, "tick").agg(F.sum("change").alias("change")).where("change != 0")

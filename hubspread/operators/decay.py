@@ -27,6 +27,9 @@ _HALF_LIVES_PER_RUN = 128
 _HALF_LIVES_IN_REACH = 1100 + _HALF_LIVES_PER_RUN
 _ALL_TICKS = 2**60
 
+# A variance is a difference of two means. Below this share of the mean square, a series counts as standing still.
+LEAST_RELATIVE_VARIANCE = 1e-4
+
 
 def half_life_of_span(span: float) -> float:
     """The half-life in rows that gives a mean the same centre of mass as a plain mean of `span` rows."""
@@ -35,6 +38,39 @@ def half_life_of_span(span: float) -> float:
     return -1 / math.log2(1 - 2 / (span + 1))
 
 
+def with_weighted_line(
+    frame: DataFrame,
+    keys: Sequence[str],
+    block: str,
+    time: str,
+    x: str,
+    y: str,
+    half_life: HalfLife,
+    least_variance: float = LEAST_RELATIVE_VARIANCE,
+) -> DataFrame:
+    """Add the `slope`, `intercept` and `correlation` of `y` on `x` up to this row, with weights that decay.
+
+    Only rows with both values have weight. All three are null while the variance of `x` is at most `least_variance`
+    times its mean square, and the correlation also while that of `y` is. See `with_decayed_sums` for the rest.
+    """
+    xs, ys = (F.when(F.isnotnull(x) & F.isnotnull(y), F.col(name).cast("double")) for name in (x, y))
+    moments = {"_x": xs, "_y": ys, "_xx": xs * xs, "_yy": ys * ys, "_xy": xs * ys}
+
+    def covariance(first: str, second: str) -> Column:
+        return F.col(f"_{first}{second}") - F.col(f"_{first}") * F.col(f"_{second}")
+
+    def variance(name: str) -> Column:
+        return F.when(covariance(name, name) > least_variance * F.col(f"_{name}{name}"), covariance(name, name))
+
+    slope = covariance("x", "y") / variance("x")
+    return with_weighted_means(frame, keys, block, time, moments, half_life).select(
+        *frame.columns,
+        slope.alias("slope"),
+        (F.col("_y") - slope * F.col("_x")).alias("intercept"),
+        (covariance("x", "y") / F.sqrt(variance("x")) / F.sqrt(variance("y"))).alias("correlation"),
+    )
+
+
 def with_weighted_means(
     frame: DataFrame, keys: Sequence[str], block: str, time: str, means: Mapping[str, ColumnOrName], half_life: HalfLife
 ) -> DataFrame:

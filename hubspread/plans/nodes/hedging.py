@@ -1,12 +1,15 @@
 """How well the hubs hedge the real-time price of each settlement point."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hubspread.functions.market_time import day_of, month_start
 from hubspread.functions.statistics import pearson
 from hubspread.market import HUBS, NORTH_HUB, REAL_TIME
+from hubspread.operators.decay import with_weighted_line
 from hubspread.operators.regression import robust_lines
 from hubspread.plans.spot.prices import hub_hours, point_hours, price_tables
 from hubspread.sources.tables import Source
@@ -47,6 +50,23 @@ def node_robust_hedge_ratio(
     return lines.withColumnRenamed("rows", "hours")
 
 
+def node_ewm_hedge_ratio(
+    spark: SparkSession, source: Source, *, hub: str = NORTH_HUB, half_life_days: float = 30.0
+) -> DataFrame:
+    """Each point's hedge ratio against the hub at the end of every day, for hedges that follow changing congestion.
+
+    It is the slope of a line through all hours so far that both have priced, whose weights halve with every
+    `half_life_days` of age. Later hours never change a row. See `with_weighted_line` for when a figure is null.
+    """
+    hours = _beside_hubs(spark, source, {hub: "hub_price"}).where(F.col("settlement_point") != hub)
+    hours = hours.withColumn("month", month_start("hour_start"))
+    half_life = timedelta(half_life_days)
+    lines = with_weighted_line(hours, ["settlement_point"], "month", "hour_start", "hub_price", "rt_price", half_life)
+    line = F.struct(F.col("slope").alias("hedge_ratio"), "intercept", "correlation")
+    days = lines.groupBy("settlement_point", "month", day_of("hour_start").alias("day"))
+    return days.agg(F.max_by(line, "hour_start").alias("line")).select("settlement_point", "day", "line.*")
+
+
 def _beside_hubs(spark: SparkSession, source: Source, columns: dict[str, str]) -> DataFrame:
     points = point_hours(*price_tables(spark, source), [REAL_TIME])
     return points.join(hub_hours(spark, source, REAL_TIME, columns), "hour_start")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from hubspread.functions.market_time import month_start
-from hubspread.operators.decay import half_life_of_span, with_decayed_sums, with_weighted_means
+from hubspread.operators.decay import half_life_of_span, with_decayed_sums, with_weighted_line, with_weighted_means
 from hubspread.operators.windows import with_previous
 from hubspread.plans.spot.dynamics import price_ewm_volatility
 from tests.builders import NAN, at, frame, rows_of, tables
@@ -49,6 +49,29 @@ def test_weighted_means_equal_pandas(irregular, half_life):
         np.testing.assert_allclose(rows["mean"], rows["value"].ewm(halflife=half_life, **times).mean(), rtol=1e-7)
 
 
+def test_a_weighted_line_equals_pandas(spark):
+    random = np.random.default_rng(4)
+    xs = pd.Series(random.normal(5, 20, 300))
+    ys = (xs * np.linspace(2, -1, 300) + random.normal(0, 5, 300)).mask(xs.index % 7 == 6)
+    rows = [(1, START + timedelta(day), None if np.isnan(y) else y, x) for day, (x, y) in enumerate(zip(xs, ys))]
+    pairs = frame(spark, "key int, time timestamp_ntz, y double, x double", rows)
+    lines = with_weighted_line(pairs.withColumn("month", month_start("time")), ["key"], "month", "time", "x", "y", 20)
+    lines = lines.toArrow().to_pandas().sort_values("time")
+    paired = xs.mask(ys.isna()).ewm(halflife=20)
+    slopes = paired.cov(ys) / paired.var()
+    np.testing.assert_allclose(lines["slope"], slopes)
+    np.testing.assert_allclose(lines["intercept"], ys.ewm(halflife=20).mean() - slopes * paired.mean())
+    np.testing.assert_allclose(lines["correlation"], paired.corr(ys))
+
+
+def test_a_series_that_stands_still_gives_no_line_or_no_correlation(spark):
+    rows = series(spark, [(1, START + weeks * WEEK, float(weeks)) for weeks in range(3)]).selectExpr("*", "0.1 AS flat")
+    on_flat = with_weighted_line(rows, ["key"], "month", "time", "flat", "value", WEEK)
+    assert rows_of(on_flat, "slope", "intercept", "correlation") == [(None, None, None)] * 3
+    of_flat = with_weighted_line(rows, ["key"], "month", "time", "value", "flat", WEEK)
+    assert rows_of(of_flat, "slope", "intercept", "correlation")[1:] == [pytest.approx((0, 0.1, None))] * 2
+
+
 def test_a_span_means_what_it_does_in_pandas():
     values = pd.Series([1.0, 5.0, 2.0, 9.0])
     np.testing.assert_allclose(values.ewm(halflife=half_life_of_span(15)).mean(), values.ewm(span=15).mean())

@@ -38,14 +38,12 @@ def principal_factors(
     """
     if factors < 1 or min_variance <= 0:
         raise ValueError("factors and min_variance must be positive")
-    cells = frame.dropna(subset=[*keys, observation, feature, value])
-    means = cells.groupBy(*keys, feature).agg(F.avg(value).alias("_mean"))
-    centred = cells.join(means, [*keys, feature]).select(
+    centred = _centred(frame, keys, observation, feature, value).select(
         *keys,
         block.alias("_block"),
         F.col(observation).alias("_observation"),
         F.col(feature).cast("long").alias("_feature"),
-        (F.col(value) - F.col("_mean")).cast("double").alias("_value"),
+        "_value",
     )
 
     def keyed(key: tuple[pa.Scalar, ...], columns: dict) -> pa.RecordBatch:
@@ -69,6 +67,37 @@ def principal_factors(
     return found.withColumnRenamed("feature", feature)
 
 
+def factor_scores(
+    frame: DataFrame, factors: DataFrame, keys: Sequence[str], observation: str, feature: str, value: str
+) -> DataFrame:
+    """Return how far each observation lies along each of the `factors` that `principal_factors` found in `frame`.
+
+    The columns are `keys`, `observation`, `factor`, the `score` in the values' unit, the `z_score` in the factor's
+    standard deviations, and the `explained_share` of the observation's squared distance from the mean, null if that
+    is 0. Groups without factors give no rows.
+    """
+    loadings = factors.select(*keys, feature, "factor", "variance", "loading")
+    score = F.sum(F.col("_value") * F.col("loading"))
+    return (
+        _centred(frame.select(*keys, observation, feature, value), keys, observation, feature, value)
+        .drop(value)
+        .join(loadings, [*keys, feature])
+        .groupBy(*keys, observation, "factor")
+        .agg(
+            score.alias("score"),
+            (score / F.sqrt(F.max("variance"))).alias("z_score"),
+            F.try_divide(score * score, F.sum(F.pow("_value", 2))).alias("explained_share"),
+        )
+    )
+
+
+def _centred(frame: DataFrame, keys: Sequence[str], observation: str, feature: str, value: str) -> DataFrame:
+    """The complete rows, with their distance from their feature's mean as `_value`."""
+    cells = frame.dropna(subset=[*keys, observation, feature, value])
+    means = cells.groupBy(*keys, feature).agg(F.avg(value).alias("_mean"))
+    return cells.join(means, [*keys, feature]).withColumn("_value", (F.col(value) - F.col("_mean")).cast("double"))
+
+
 def _products(cells: pa.Table) -> dict:
     """One row with the summed products of every two features of a block."""
     rows = cells["_observation"].combine_chunks().dictionary_encode().indices.to_numpy()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubspread.functions.market_time import month_start
-from hubspread.operators.factors import principal_factors
+from hubspread.operators.factors import factor_scores, principal_factors
 from hubspread.plans.forwards.quotes import named_quotes
 from hubspread.sources.tables import Source
 from hubspread.sources.workspace import materialize
@@ -48,6 +48,18 @@ def forward_curve_factors(spark: SparkSession, source: Source, *, factors: int =
     dates with changes; a tenor without a change on one of them is taken to have moved by its mean.
     """
     changes = materialize(tenor_price_changes(spark, source), "tenor-changes")
-    year = F.year("trade_date")
-    found = principal_factors(changes, _CONTRACT, "trade_date", "tenor", "change", year, factors, _NOISE)
-    return found.withColumnRenamed("observations", "days")
+    return _factors_of(changes, factors).withColumnRenamed("observations", "days")
+
+
+def forward_factor_moves(spark: SparkSession, source: Source, *, factors: int = 3) -> DataFrame:
+    """Every contract's daily move along each of its `forward_curve_factors`, to find days of unusual shifts or twists.
+
+    See `factor_scores` for the columns. The factors come from the whole history, so this describes and does not
+    forecast.
+    """
+    changes = materialize(tenor_price_changes(spark, source), "tenor-changes")
+    return factor_scores(changes, _factors_of(changes, factors), _CONTRACT, "trade_date", "tenor", "change")
+
+
+def _factors_of(changes: DataFrame, factors: int) -> DataFrame:
+    return principal_factors(changes, _CONTRACT, "trade_date", "tenor", "change", F.year("trade_date"), factors, _NOISE)

@@ -56,6 +56,7 @@ def test_only_queries_that_sql_cannot_state_lack_a_definition():
         "facility_reports",
         "facility_storage_vs_normal",
         "forward_curve_factors",
+        "forward_factor_moves",
         "inventory_workbook_ingest",
         "load_temperature_model",
         "node_nearest_neighbours",

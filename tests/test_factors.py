@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hubspread.definitions import definition
-from hubspread.operators.factors import principal_factors
-from hubspread.plans.forwards.factors import forward_curve_factors
+from hubspread.operators.factors import factor_scores, principal_factors
+from hubspread.plans.forwards.factors import forward_curve_factors, forward_factor_moves
 from tests.builders import frame, rows_of
 from tests.comparison import run_sql
 
@@ -57,3 +57,30 @@ def test_groups_that_cannot_vary_give_no_factors(spark):
     rows += [("infinite", 1, 1, float("inf")), ("infinite", 2, 1, 1.0), (None, 1, 1, 1.0), (None, 2, 1, 2.0)]
     rows += [("one tenor", 1, -7, 1.0), ("one tenor", 2, -7, 3.0), ("one tenor", 3, -7, None)]
     assert rows_of(factors_of(spark, rows)) == [("one tenor", 1, -7, 2, 2.0, 1.0, 1.0)]
+
+
+def test_daily_moves_are_those_of_a_singular_value_decomposition(spark, sample_tables):
+    found = forward_factor_moves(spark, sample_tables).toArrow().to_pandas().groupby(CONTRACT)
+    all_changes = run_sql(definition("tenor_price_changes"), sample_tables).to_pandas().groupby(CONTRACT)
+    assert len(found) > 3
+    for contract, rows in found:
+        changes = all_changes.get_group(contract).pivot(index="trade_date", columns="tenor", values="change")
+        days, sizes, _ = np.linalg.svd((changes - changes.mean()).fillna(0), full_matrices=False)
+        moves, count = rows.pivot(index="trade_date", columns="factor"), rows["factor"].max()
+        assert list(moves.index) == list(changes.index)
+        np.testing.assert_allclose(abs(moves["score"]), abs(days * sizes)[:, :count], atol=1e-6)
+        np.testing.assert_allclose(moves["z_score"].std(), 1)
+
+
+def test_scores_by_hand(spark):
+    moves = [(3.0, 1.0), (3.0, -1.0), (-3.0, 1.0), (-3.0, -1.0), (0.0, None)]
+    rows = [("a", day, tenor, change) for day, move in enumerate(moves) for tenor, change in enumerate(move)]
+    cells = frame(spark, "curve string, day int, tenor int, change double", [*rows, ("without factors", 0, 0, 1.0)])
+    scores = factor_scores(cells, factors_of(spark, rows), ["curve"], "day", "tenor", "change").drop("curve")
+    assert scores.count() == 10
+    assert rows_of(scores.where("day IN (1, 4)")) == [
+        pytest.approx((1, 1, 3.0, 1.0, 0.9)),
+        pytest.approx((1, 2, -1.0, -1.0, 0.1)),
+        (4, 1, 0.0, 0.0, None),
+        (4, 2, 0.0, 0.0, None),
+    ]

@@ -1,5 +1,6 @@
 """The notices that a license scan looks for by default."""
 
+from pathlib import Path
 from typing import NamedTuple
 
 
@@ -21,6 +22,14 @@ def phrase(label: str, text: str) -> Template:
     return Template(label, text, 1.0, verbatim=True)
 
 
+def read_templates(folder: str | Path, containment: float = 0.8) -> list[Template]:
+    """One template for each `<label>.txt` of a local folder, such as the texts of the SPDX license list."""
+    paths = sorted(Path(folder).glob("*.txt"))
+    if not paths:
+        raise FileNotFoundError(f"{folder} holds no license texts")
+    return [Template(path.stem, path.read_text(encoding="utf-8"), containment) for path in paths]
+
+
 # The phrases whose every place is reported.
 BASE_PHRASES = (
     phrase("mit", "under the MIT license"),

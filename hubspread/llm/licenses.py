@@ -1,7 +1,8 @@
 """Finding license notices by an exact set-similarity join of text blocks with templates.
 
-A token is a pair of neighbouring words. Texts are cut into blocks of twice the longest template's length that
-overlap by half, so every notice lies whole in some block, wherever its lines break. A first pass counts the
+A token is a pair of neighbouring words. Templates of like length form a class, for which texts are cut into blocks
+of twice its longest template. They overlap by half, so every notice lies whole in some block, wherever its lines
+break, and a whole license among the templates does not widen the blocks of a short notice. A first pass counts the
 templates' tokens over all documents, which orders them by frequency. The second joins each task's blocks to the
 templates through `PrefixIndex`. Documents never shuffle, so neither copies nor a common notice make a hot key.
 """
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hubspread.llm.batches import bounds_of, owners, text_slices, utf8
+from hubspread.llm.batches import bounds_of, groups, owners, text_slices, utf8
 from hubspread.llm.columns import with_fields
 from hubspread.llm.license_texts import TEMPLATES, Template
 from hubspread.llm.set_join import PrefixIndex, TokenSets
@@ -21,6 +22,8 @@ from hubspread.llm.words import CodedWords, coded_words
 
 # The templates travel with every task. This many words are several times the texts of all common licenses.
 MAX_TEMPLATE_WORDS = 1_000_000
+# Templates of up to this many words are the first class. Each further class reaches twice as far.
+FIRST_CLASS_WORDS = 64
 
 _NOTICE = {"template": "int", "label": "string", "start": "bigint", "end": "bigint", "containment": "double"}
 
@@ -109,40 +112,61 @@ class _Scanner:
         thresholds = np.array([template.containment for template in templates])
         if not ((0 < thresholds) & (thresholds <= 1)).all():
             raise ValueError("A template's containment must be above 0 and at most 1")
-        self._lexicon, self._stride = lexicon, int(lexicon.lengths.max())
+        self._lexicon = lexicon
         self._labels = pa.array([template.label for template in templates], pa.string())
-        self._verbatim = np.array([template.verbatim for template in templates])
         self._ranks = np.argsort(np.argsort(token_counts, kind="stable"))
         sets = TokenSets.of(lexicon.template_of_token, self._ranks[lexicon.tokens], len(templates), len(self._ranks))
+        self._sizes = sets.sizes
         # Rounding first keeps a product like 0.7 * 10 from demanding one token more.
-        self._index = PrefixIndex(sets, np.ceil(np.round(thresholds * sets.sizes, 9)).clip(1).astype(np.int64))
+        needed = np.ceil(np.round(thresholds * sets.sizes, 9)).clip(1).astype(np.int64)
+        verbatim = np.array([template.verbatim for template in templates])
+        doublings = np.ceil(np.log2(lexicon.lengths / FIRST_CLASS_WORDS)).clip(0).astype(np.int64)
+        self._classes = [
+            _LengthClass(lexicon, members, PrefixIndex(sets.take(members), needed[members]), verbatim)
+            for _, members in groups(doublings)
+        ]
 
     def scan(self, words: CodedWords) -> pa.StructArray:
-        codes, n_words = words.places_in(self._lexicon.words.vocabulary), np.diff(words.bounds)
-        first_blocks = bounds_of(-(-n_words // self._stride))
-        blocks, templates, shared = self._index.join(self._blocks(codes, words.bounds, first_blocks))
-        texts = np.searchsorted(first_blocks, blocks, "right") - 1
-        starts = (blocks - first_blocks[texts]) * self._stride
-        matches = np.stack([texts, starts, templates, np.minimum(starts + 2 * self._stride, n_words[texts]), shared])
-        verbatim = self._verbatim[templates]
-        matches = np.hstack([matches[:, ~verbatim], *self._places(matches[:, verbatim], codes, words.bounds)])
+        codes = words.places_in(self._lexicon.words.vocabulary)
+        tokens, firsts, lasts = self._lexicon.occurrences(codes, words.bounds)
+        occurrences = np.stack([self._ranks[tokens], firsts, lasts])
+        matches = np.hstack([each.matches(occurrences, codes, words.bounds) for each in self._classes])
 
         texts, starts, templates, ends, shared = matches[:, np.lexsort(matches[2::-1])]
-        containment = shared / self._index.patterns.sizes[templates]
+        containment = shared / self._sizes[templates]
         fields = [templates.astype(np.int32), self._labels.take(templates), starts, ends, containment]
         bounds = np.searchsorted(texts, np.arange(len(words.bounds)))
         notices = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, list(_NOTICE)))
-        return pa.StructArray.from_arrays([n_words, notices], ["n_words", "notices"])
+        return pa.StructArray.from_arrays([np.diff(words.bounds), notices], ["n_words", "notices"])
+
+
+class _LengthClass:
+    """The templates numbered `members`, which share their blocks and an `index`."""
+
+    def __init__(self, lexicon: _Lexicon, members: np.ndarray, index: PrefixIndex, verbatim: np.ndarray) -> None:
+        self._lexicon, self._members, self._index, self._verbatim = lexicon, members, index, verbatim
+        self._stride = int(lexicon.lengths[members].max())
+
+    def matches(self, occurrences: np.ndarray, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Return five lines: the text, start, template, end and shared tokens of every match."""
+        n_words = np.diff(bounds)
+        first_blocks = bounds_of(-(-n_words // self._stride))
+        blocks, patterns, shared = self._index.join(self._blocks(occurrences, bounds, first_blocks))
+        texts, templates = np.searchsorted(first_blocks, blocks, "right") - 1, self._members[patterns]
+        starts = (blocks - first_blocks[texts]) * self._stride
+        matches = np.stack([texts, starts, templates, np.minimum(starts + 2 * self._stride, n_words[texts]), shared])
+        verbatim = self._verbatim[templates]
+        return np.hstack([matches[:, ~verbatim], *self._places(matches[:, verbatim], codes, bounds)])
 
-    def _blocks(self, codes: np.ndarray, bounds: np.ndarray, first_blocks: np.ndarray) -> TokenSets:
+    def _blocks(self, occurrences: np.ndarray, bounds: np.ndarray, first_blocks: np.ndarray) -> TokenSets:
         """A token lies in the block in whose first half it starts, and in the one before if it ends there too."""
-        tokens, firsts, lasts = self._lexicon.occurrences(codes, bounds)
+        tokens, firsts, lasts = occurrences
         texts = np.searchsorted(bounds, firsts, "right") - 1
         halves = (firsts - bounds[texts]) // self._stride
         blocks = first_blocks[texts] + halves
         earlier = (halves > 0) & ((lasts - bounds[texts]) // self._stride == halves)
-        members, tokens = np.append(blocks, blocks[earlier] - 1), np.append(tokens, tokens[earlier])
-        return TokenSets.of(members, self._ranks[tokens], first_blocks[-1], len(self._ranks))
+        holders, tokens = np.append(blocks, blocks[earlier] - 1), np.append(tokens, tokens[earlier])
+        return TokenSets.of(holders, tokens, first_blocks[-1], self._index.patterns.universe)
 
     def _places(self, matches: np.ndarray, codes: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
         """Narrow matching blocks to the places in their first half at which the template's words stand in a row."""

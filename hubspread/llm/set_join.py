@@ -32,6 +32,11 @@ class TokenSets(NamedTuple):
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    def take(self, numbers: np.ndarray) -> "TokenSets":
+        """Any of the sets, numbered from 0 again."""
+        sizes = self.sizes[numbers]
+        return TokenSets(self.tokens[ranges(self.bounds[numbers], sizes)], bounds_of(sizes), self.universe)
+
     def part(self, run: slice) -> "TokenSets":
         """Some consecutive sets, numbered from 0 again."""
         bounds = self.bounds[run.start : run.stop + 1]

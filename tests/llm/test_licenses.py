@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hubspread.llm import set_join
-from hubspread.llm.license_texts import NOTICES, TEMPLATES, Template, phrase
+from hubspread.llm.license_texts import NOTICES, TEMPLATES, Template, phrase, read_templates
 from hubspread.llm.licenses import find_licenses
 from hubspread.llm.queries import document_licenses
 from hubspread.llm.set_join import PrefixIndex, TokenSets
@@ -93,6 +93,22 @@ def test_reworded_and_rewrapped_notices_are_labelled_but_scattered_words_are_not
     assert all(0.8 <= score < 1 if labels else score == 0 for _, labels, score in found)
 
 
+def test_whole_licenses_are_found_without_widening_the_blocks_of_shorter_templates(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_templates(tmp_path)
+    for length in (10, 64, 65, 128, 129, 900):
+        (tmp_path / f"{length:03d}.txt").write_text(" ".join(f"w{length}x{place}" for place in range(length)))
+    templates = read_templates(tmp_path)
+    scattered = f" {'filler ' * 50}".join(map(" ".join, pairwise(templates[0].text.split())))
+    texts = [f"{prose(n, 70 * n)} {each.text.replace('7 ', ' ', n)} {prose(n)}" for n, each in enumerate(templates)]
+    found = find_licenses(documents(spark, [*texts, scattered]), templates).orderBy("doc_id").collect()
+    assert [{notice.label for notice in row.notices} for row in found] == [*({each.label} for each in templates), set()]
+    for row in found:
+        classes = (templates[:2], templates[2:4], templates[4:5], templates[5:])
+        expected = [notice[1:] for members in classes for notice in brute_force(row.text, members)]
+        assert sorted(notice[1:] for notice in row.notices) == sorted(expected)
+
+
 @pytest.mark.parametrize("copies", [0, 2])
 def test_nulls_repeated_rows_clashing_names_and_no_rows(spark, copies):
     text = "Cc-By_nc, under the\nMIT license. All rights reserved, CC BY NC"

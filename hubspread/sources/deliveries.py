@@ -43,7 +43,7 @@ class Deliveries:
             # The calendar bounds these rows, and holding them saves a scan for each use.
             self._parts = spark.createDataFrame(days.toArrow(), days.schema)
         else:
-            listed = spark.read.load(table_path(source, table), "binaryFile", recursiveFileLookup=True)
+            listed = footers.listing(spark, table_path(source, table))
             part_id = F.hex(F.xxhash64("path", "length", "modificationTime"))
             self._parts = listed.withColumns({"id": part_id, "file": _file_of_row()})
         ids = self._parts.select("id")
@@ -78,7 +78,7 @@ class Deliveries:
             return read_table(self._spark, self._source, self._table).where(day_of("loaded_at").isin(days))
         folder, reader = table_path(self._source, self._table), self._spark.read.schema(SCHEMAS[self._table])
         paths = [path for (path,) in parts.select("path").take(MAX_NAMED_PARTS + 1)]
-        partitioned = any("=" in path for path in paths)
+        partitioned = paths and footers.folder_columns(paths[0], self._table)
         reader = reader.option("basePath", folder) if partitioned else reader.option("recursiveFileLookup", True)
         if len(paths) <= MAX_NAMED_PARTS:
             footers.check_files(self._spark, paths, self._table)

@@ -47,8 +47,13 @@ _INTEGERS = {8: "tinyint", 16: "smallint", 32: "int", 64: "bigint", 128: "decima
 
 
 def listing(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The `path`, `length` and `modificationTime` of files, or of a folder's. `content` is read only if selected."""
-    return spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths))
+    """The `path`, `length` and `modificationTime` of files, or of all below a folder. `content` is read if selected."""
+    return spark.read.load(paths if isinstance(paths, str) else list(paths), "binaryFile", recursiveFileLookup=True)
+
+
+def folder_columns(path: str, table: str) -> list[str]:
+    """The declared columns that a file's partition folders stand for. Folders above the table's own do not count."""
+    return re.findall(_partition_folder(table), re.sub(_up_to_table(table), "", path))
 
 
 def check_files(spark: SparkSession, paths: Sequence[str], table: str) -> None:
@@ -56,6 +61,8 @@ def check_files(spark: SparkSession, paths: Sequence[str], table: str) -> None:
     if len(paths) > FILES_WITHOUT_A_JOB:
         check_listing(listing(spark, paths), table)
         return
+    if layouts := sorted((folder_columns(path, table), path) for path in paths):
+        _require_one_layout(layouts[0], layouts[-1], table)
     problems = {path: _problem(path, _footer(partial(files.read_tail, spark, path)), table) for path in paths}
     if faulty := sorted(path for path in problems if problems[path]):
         raise _error(faulty[0], problems[faulty[0]], len(faulty))
@@ -63,6 +70,10 @@ def check_files(spark: SparkSession, paths: Sequence[str], table: str) -> None:
 
 def check_listing(listed: DataFrame, table: str) -> None:
     """Like `check_files`, for any selection from a `listing`. One row reaches the caller, however many files fail."""
+    within = F.regexp_replace("path", _up_to_table(table), "")
+    layout = F.struct(F.regexp_extract_all(within, F.lit(_partition_folder(table))), "path")
+    if all(extremes := listed.agg(F.min(layout), F.max(layout)).first()):
+        _require_one_layout(*extremes, table)
     count, unreached, first = _summary(_direct_faults(listed, table))
     if unreached:
         count, _, first = _summary(file_faults(listed, table))
@@ -87,6 +98,20 @@ def file_faults(listed: DataFrame, table: str) -> DataFrame:
     return faults.dropna().union(_relayed_faults(retried, table))
 
 
+def _up_to_table(table: str) -> str:
+    return rf"^.*?/{table}\.parquet(?=/|$)"
+
+
+def _partition_folder(table: str) -> str:
+    return f"/({'|'.join(SCHEMAS[table].names)})=[^/]*(?=/)"
+
+
+def _require_one_layout(least: tuple[list[str], str], greatest: tuple[list[str], str], table: str) -> None:
+    """Once Spark has found partition folders, it skips the files outside them without a word."""
+    if least[0] != greatest[0]:
+        raise SchemaError(f"{table} has files under different partition folders, such as {least[1]} and {greatest[1]}")
+
+
 def _summary(faults: DataFrame) -> tuple:
     return faults.agg(F.count("*"), F.count_if(F.isnull("problem")), F.min(F.struct("path", "problem"))).first()
 
@@ -154,10 +179,10 @@ def _problem(path: str, footer: bytes, table: str) -> str:
         return f"{table} has a file that is not Parquet"
     stored = {column.path.partition(".")[0].lower(): "nested" for column in columns if column.path != column.name}
     stored |= {column.name.lower(): _type_of(column) for column in columns if column.path == column.name}
-    problems = []
+    problems, in_folders = [], folder_columns(path, table)
     for field in SCHEMAS[table]:
         declared = field.dataType.simpleString()
-        if f"/{field.name}=" in path:
+        if field.name in in_folders:
             continue
         if field.name not in stored:
             problems.append(f"{table} lacks the column {field.name}")

@@ -21,8 +21,8 @@ _PASSED: dict[str, Hashable] = {}
 def read_table(spark: SparkSession, source: Source, table: str, where: Column | None = None) -> DataFrame:
     """Return one input table under its declared schema, with NaN as null.
 
-    A `SchemaError` is raised if any file of the table departs from that schema. Their footers are read once, and
-    again only after a file has been added, removed or changed.
+    Every file below the table's folder counts, at any depth, and a `SchemaError` is raised if any departs from that
+    schema. Their footers are read once, and again only after a file has been added, removed or changed.
 
     Cleaning hides a double from Parquet's statistics. Pass a comparison of one as `where`, and it reaches the scan.
     """
@@ -58,7 +58,7 @@ def check_tables(spark: SparkSession, source: Source, tables: Iterable[str]) ->
 
 
 def _checked_scan(spark: SparkSession, path: str, table: str) -> DataFrame:
-    scan = spark.read.schema(SCHEMAS[table]).parquet(path)
+    scan = spark.read.schema(SCHEMAS[table]).parquet(path, recursiveFileLookup=True)
     some_files = files.input_files(scan, footers.FILES_WITHOUT_A_JOB + 1)
     if len(some_files) <= footers.FILES_WITHOUT_A_JOB:
         state = tuple(files.stamp(spark, file) for file in some_files)
@@ -70,4 +70,6 @@ def _checked_scan(spark: SparkSession, path: str, table: str) -> DataFrame:
     if _PASSED.get(path) != state:
         check(table)
         _PASSED[path] = state
+    if some_files and footers.folder_columns(some_files[0], table):
+        return spark.read.schema(SCHEMAS[table]).parquet(path)
     return scan

@@ -10,6 +10,7 @@ from pyarrow.fs import LocalFileSystem
 from pyspark.sql import functions as F
 
 from hubspread.sources import files, footers
+from hubspread.sources.deliveries import Deliveries
 from hubspread.sources.schemas import SchemaError
 from hubspread.sources.tables import read_table
 from tests.builders import at, deliver, rows_of
@@ -118,3 +119,35 @@ def test_a_field_of_a_nested_column_does_not_stand_in_for_a_column(spark, tmp_pa
     pq.write_table(schema.empty_table(), tmp_path / "gas_inventory.parquet")
     with pytest.raises(SchemaError, match="report_date is nested, not date; gas_inventory lacks the column inventory"):
         read_table(spark, tmp_path, "gas_inventory")
+
+
+def readers(spark, folder) -> list:
+    """Both ways into a table: as a whole, and by its deliveries."""
+    return [lambda: read_table(spark, folder, "prices"), Deliveries(spark, folder, "prices", f"{folder}/ledgers").read]
+
+
+@pytest.mark.parametrize("count", [4, footers.FILES_WITHOUT_A_JOB + 1])
+def test_no_file_is_skipped_for_the_folder_that_it_lies_in(spark, tmp_path, count):
+    folders = ["", "2021/06/", "year=2021/", "year=2021/late/"]
+    for number in range(count):
+        deliver(tmp_path, "prices", f"{folders[number % 4]}{number}", [(number, HOUR, 1.0, HOUR)])
+    for read in readers(spark, tmp_path):
+        assert rows_of(read(), "curve_id") == [(number,) for number in range(count)]
+
+
+@pytest.mark.parametrize("count", [2, footers.FILES_WITHOUT_A_JOB + 1])
+def test_partition_folders_stand_for_a_column_only_if_all_files_lie_in_them(spark, tmp_path, count):
+    for number in range(count):
+        deliver(tmp_path, "prices", f"curve_id={number}/part", [(-1, HOUR, 1.0, HOUR)], curve_id="other")
+    for read in readers(spark, tmp_path):
+        assert rows_of(read(), "curve_id") == [(number,) for number in range(count)]
+    deliver(tmp_path, "prices", "loose", [(99, HOUR, 1.0, HOUR)])
+    for read in readers(spark, tmp_path):
+        with pytest.raises(SchemaError, match="different partition folders, such as .*loose.parquet"):
+            read()
+
+
+def test_a_folder_above_the_table_stands_for_no_column(spark, tmp_path):
+    deliver_prices(tmp_path / "value=final", 1, value="price")
+    with pytest.raises(SchemaError, match="lacks the column value"):
+        read_table(spark, tmp_path / "value=final", "prices")

@@ -5,7 +5,7 @@ itself and, in the tasks, with an endpoint's own address if it has one. It must
 secrets when it runs, so that they are never part of a plan.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 from uuid import uuid4
@@ -18,7 +18,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, Filter, InputPa
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hubspread.sources.sql_filters import as_sql, identifier
+from hubspread.sources.sql_filters import CUT_TYPES, Cut, as_sql, identifier, range_conditions
 
 Connect = Callable[[str | None], tuple[flight.FlightClient, flight.FlightCallOptions | None]]
 
@@ -37,6 +37,8 @@ def read_endpoints(
     *,
     columns: Sequence[str] | None = None,
     where: Column | str | None = None,
+    slice_by: str | None = None,
+    slices: int | Sequence[Cut] = 8,
 ) -> DataFrame:
     """Return the query's result, with every decimal column as double.
 
@@ -45,10 +47,19 @@ def read_endpoints(
 
     Batches go from each endpoint straight to the task that owns it. A retried task presents its ticket again,
     and so may every action on the result: store it before using it twice.
+
+    For a service that answers with a single endpoint, or whose tickets serve only once, name an integer, date or
+    wall-clock column as `slice_by`. Each task then submits the query for one range of it, and so does a retried one.
+    `slices` is the number of equally wide ranges or, for unevenly spread values, those at which to cut. Every row
+    lies in exactly one range, but the ranges are separate queries: the store should not change meanwhile.
     """
     schema = _spark_schema(probe_schema(connect, query))
+    if slice_by is not None and not isinstance(schema[slice_by].dataType, CUT_TYPES):
+        raise ValueError(f"slice_by must be an integer, date or wall-clock column, and {slice_by} is not")
+    if isinstance(slices, int) and slices < 1:
+        raise ValueError("slices must be at least 1")
     schema = schema if columns is None else StructType([schema[name] for name in columns])
-    source = _source_with(connect)
+    source = _source_with(connect, slice_by, slices)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(source)
     rows = spark.read.load(format=source.name(), schema=schema, query=query)
@@ -58,15 +69,19 @@ def read_endpoints(
 
 
 class FlightSource(DataSource):
-    """The result of the option `query`. Options are only texts, so a subclass brings the connection."""
+    """The result of the option `query`. Options are only texts, so a subclass brings the connection and slices."""
 
     connect: Connect
+    slice_by: str | None = None
+    slices: int | Sequence[Cut] = 1
 
     def schema(self) -> StructType:
         return _spark_schema(probe_schema(self.connect, self.options["query"]))
 
     def reader(self, schema: StructType) -> DataSourceReader:
-        return _Reader(self.connect, self.options["query"], schema)
+        if self.slice_by is None:
+            return _EndpointReader(self.connect, self.options["query"], schema)
+        return _SliceReader(self.connect, self.options["query"], schema, self.slice_by, self.slices)
 
 
 @dataclass
@@ -80,36 +95,74 @@ class _Reader(DataSourceReader):
     connect: Connect
     query: str
     schema: StructType
-    conditions: list[str] = field(default_factory=list)
+    conditions: list[str] = field(default_factory=list, init=False)
 
     def pushFilters(self, filters: list[Filter]) -> list[Filter]:
         """Hand the store what it can evaluate. All filters also stay with Spark, as a store may compare loosely."""
         self.conditions = [sql for each in filters if (sql := as_sql(each, self.schema))]
         return filters
 
-    def partitions(self) -> list[_Endpoint]:
-        statement = f"SELECT {', '.join(map(identifier, self.schema.names))} FROM ({self.query}\n) AS fetched"
-        if self.conditions:
-            statement += f" WHERE {' AND '.join(self.conditions)}"
+    def _statement(self, *more_conditions: str, selected: str | None = None) -> str:
+        selected = selected or ", ".join(map(identifier, self.schema.names))
+        where = " AND ".join([*self.conditions, *more_conditions])
+        return f"SELECT {selected} FROM ({self.query}\n) AS fetched" + (f" WHERE {where}" if where else "")
+
+    def _submit(self, statement: str) -> list[_Endpoint]:
         client, options = self.connect(None)
         with closing(client):
             endpoints = client.get_flight_info(flight.FlightDescriptor.for_command(statement), options).endpoints
         return [_Endpoint(_address(endpoint), endpoint.ticket.ticket) for endpoint in endpoints]
 
+    def _fetch(self, endpoints: Iterable[_Endpoint]) -> Iterator[pa.RecordBatch]:
+        for endpoint in endpoints:
+            client, options = self.connect(endpoint.address)
+            with closing(client):
+                yield from client.do_get(flight.Ticket(endpoint.ticket), options).to_reader()
+
+    def _rows(self, endpoints: Iterable[_Endpoint]) -> Iterator[pa.RecordBatch]:
+        schema = to_arrow_schema(self.schema)
+        return (batch.select(schema.names).cast(schema, safe=False) for batch in self._fetch(endpoints))
+
+
+class _EndpointReader(_Reader):
+    def partitions(self) -> list[_Endpoint]:
+        return self._submit(self._statement())
+
     def read(self, partition: _Endpoint | None) -> Iterator[pa.RecordBatch]:
         # Spark runs one task even for a result without endpoints.
-        if partition is None:
-            return
-        schema = to_arrow_schema(self.schema)
-        client, options = self.connect(partition.address)
-        with closing(client):
-            for batch in client.do_get(flight.Ticket(partition.ticket), options).to_reader():
-                yield batch.select(schema.names).cast(schema, safe=False)
+        return self._rows([partition] if partition else [])
 
 
-def _source_with(connect: Connect) -> type[FlightSource]:
+@dataclass
+class _SliceReader(_Reader):
+    slice_by: str
+    slices: int | Sequence[Cut]
+
+    def partitions(self) -> list[InputPartition]:
+        cuts = self._even_cuts(self.slices) if isinstance(self.slices, int) else self.slices
+        statements = [self._statement(condition) for condition in range_conditions(identifier(self.slice_by), cuts)]
+        return list(map(InputPartition, statements or [self._statement()]))
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        return self._rows(self._submit(partition.value))
+
+    def _even_cuts(self, slices: int) -> list[Cut]:
+        """Divide the span of the rows that the pushed filters leave."""
+        column = identifier(self.slice_by)
+        endpoints = self._submit(self._statement(selected=f"MIN({column}) AS lowest, MAX({column}) AS highest"))
+        [(lowest, highest)] = (row.values() for batch in self._fetch(endpoints) for row in batch.to_pylist())
+        if lowest == highest:
+            return []
+        # Dividing first keeps a span of centuries within the range of a `timedelta`.
+        step = (highest - lowest) // slices
+        rest = highest - lowest - step * slices
+        return [highest - step * number - rest * number // slices for number in range(1, slices)]
+
+
+def _source_with(connect: Connect, slice_by: str | None, slices: int | Sequence[Cut]) -> type[FlightSource]:
     """A source of its own name, so that connections in one session do not replace each other."""
-    return type(f"flight_{uuid4().hex}", (FlightSource,), {"connect": staticmethod(connect)})
+    settings = {"connect": staticmethod(connect), "slice_by": slice_by, "slices": slices}
+    return type(f"flight_{uuid4().hex}", (FlightSource,), settings)
 
 
 def _spark_schema(schema: pa.Schema) -> StructType:

@@ -94,3 +94,9 @@ def test_the_hub_extract_fetches_only_its_rows_and_columns(spark, lake, tmp_path
     extract = extract_hub_settlements(spark, lake.connect, QUERY, str(tmp_path))
     assert rows_of(extract) == [("HB_North", at("2021-03-14 02:30"), pytest.approx(0.1))]
     assert [fetch[:3] for fetch in lake.fetches()] == [(0, 1, 4), (1, 1, 4), (2, 0, 4)]
+
+
+@pytest.mark.parametrize("arguments", [{"slice_by": "curve_key"}, {"slice_by": "value"}, {"slices": 0}], ids=str)
+def test_slices_that_a_store_might_cut_differently_are_refused(spark, lake, arguments):
+    with pytest.raises(ValueError, match=next(iter(arguments))):
+        read_endpoints(spark, lake.connect, QUERY, **arguments)

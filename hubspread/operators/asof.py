@@ -18,6 +18,10 @@ from hubspread.operators.joins import require_distinct_names
 
 Direction = Literal["backward", "forward", "nearest"]
 
+# A measured bucket is at most this wide, and holds at most this many rows of one series.
+WIDEST_BUCKET = timedelta(days=28)
+ROWS_PER_BUCKET = 2_000_000
+
 # Looking forward is looking backward on a reversed clock.
 _CLOCKS = {"backward": (1,), "forward": (-1,), "nearest": (1, -1)}
 
@@ -43,7 +47,7 @@ def asof_join(
     direction: Direction = "backward",
     tolerance: timedelta | None = None,
     exact_matches: bool = True,
-    bucket: timedelta = timedelta(days=28),
+    bucket: timedelta | None = None,
     crowded_times: bool = False,
 ) -> DataFrame:
     """Add to every left row the columns of the last right row at or before its `time` that has the same `by`.
@@ -53,18 +57,21 @@ def asof_join(
     wall-clock times or dates. Right rows of one time stand in the order of their values, so looking backward finds
     the greatest of them and looking forward the least.
 
-    Every left row stays, once. It gets nulls if nothing matches, as does one with a null key or time. `bucket`
-    changes no result: choose it so that one series' rows of that span suit a task.
+    Every left row stays, once. It gets nulls if nothing matches, as does one with a null key or time.
 
-    No bucket can divide rows that share both key and time. If either side has very many, pass `crowded_times`: each
-    time is then matched once, and handed back to its rows by a join that adaptive execution splits. That gives the
-    same result for a second read of `left`.
+    The last two arguments change no result. One series' rows within a `bucket` go to one task. No bucket can divide
+    rows that share both key and time, so with `crowded_times` each time is matched once, and handed back to its rows
+    by a join that adaptive execution splits. By default both are found by counting the keys and times of both sides
+    at once, in one pass unless a bucket overflows. Name a `bucket` to spare that where the rows' density is known.
     """
     if direction not in _CLOCKS:
         raise ValueError(f"direction must be one of {', '.join(_CLOCKS)}, got {direction!r}")
-    if bucket <= timedelta(0) or tolerance is not None and tolerance < timedelta(0):
+    if bucket is not None and bucket <= timedelta(0) or tolerance is not None and tolerance < timedelta(0):
         raise ValueError("bucket must be positive, and tolerance must not be negative")
     require_distinct_names(left, right, by)
+    if bucket is None:
+        ticks = _ticks(left, by, time).union(_ticks(right, by, right_time))
+        bucket, crowded_times = _fitted_bucket(ticks, by, crowded_times)
     added = [name for name in right.columns if name not in by]
     offer = F.struct(epoch_micros(right_time).alias("at"), F.struct(*added).alias("row"))
     offers = right.dropna(subset=[*by, right_time]).select(*by, offer.alias("_offer"))
@@ -85,6 +92,28 @@ def asof_join(
     return left.join(matched, [*by, time], "left").select(*left.columns, *added) if crowded_times else matched
 
 
+def _ticks(rows: DataFrame, by: Sequence[str], time: str) -> DataFrame:
+    return rows.where(F.isnotnull(time)).select(*by, epoch_micros(time).alias("_tick"))
+
+
+def _fitted_bucket(ticks: DataFrame, by: Sequence[str], crowded: bool) -> tuple[timedelta, bool]:
+    """Narrow the bucket until no series overfills one, and tell whether single times must be matched once for that."""
+
+    def fullest(rows: DataFrame, width: int) -> int:
+        return rows.groupBy(*by, floor_to("_tick", width)).agg(F.count("*").alias("_rows")).agg(most).first()[0]
+
+    most, width = F.coalesce(F.max("_rows"), F.lit(0)), WIDEST_BUCKET // MICROSECOND
+    if (rows := fullest(ticks, width)) <= ROWS_PER_BUCKET:
+        return WIDEST_BUCKET, crowded
+    if crowded := crowded or fullest(ticks, 1) > ROWS_PER_BUCKET // 4:
+        ticks = ticks.distinct()
+        rows = fullest(ticks, width)
+    while rows > ROWS_PER_BUCKET:
+        width = max(width * ROWS_PER_BUCKET // (4 * rows), 1)
+        rows = fullest(ticks, width)
+    return width * MICROSECOND, crowded
+
+
 def _with_last_offer(rows: DataFrame, offers: DataFrame, walk: _Walk) -> DataFrame:
     """Add to `rows` the last `_offer` that the walk passes up to their `_tick`. One out of reach may be missed."""
     tick = F.col("_tick")

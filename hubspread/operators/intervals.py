@@ -10,7 +10,7 @@ which is called its host, so a span of centuries costs a few rows and two short
 
 from collections.abc import Sequence
 from datetime import timedelta
-from itertools import pairwise
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,9 @@ from hubspread.operators.joins import require_distinct_names
 # The names of the columns with a span's start, which belongs to it, and its end, which does not.
 Span = tuple[str, str]
 
+# Measured widths are powers of two, at least this many doublings apart, so a span touches at most 17 bins.
+_DOUBLINGS_PER_WIDTH = 4
+
 
 def overlap_join(
     left: DataFrame,
@@ -29,7 +32,7 @@ def overlap_join(
     right_span: Span,
     by: Sequence[str] = (),
     *,
-    bin_width: timedelta = timedelta(days=1),
+    bin_width: timedelta | None = None,
     wider_bins: Sequence[timedelta] = (),
 ) -> DataFrame:
     """Return one row for each left and right row that have the same `by` and share some time.
@@ -38,14 +41,18 @@ def overlap_join(
     reversed spans, or rows with a null key or bound. Bounds are wall-clock times or dates. Repeated rows each give
     their pairs.
 
-    The widths change no result. A span costs one row for each bin that it touches, so choose for `bin_width` about
-    the usual length of the longer side's spans. If some are far longer, such as those left open until the year 9999,
-    name `wider_bins`. A span takes the widest that it can fill, and costs a row or two more for each that it cannot.
+    The widths change no result. A span takes the widest that it can fill, at one row for each bin that it touches,
+    and costs a row or two more for each that it cannot. By default one pass over both sides measures them at once:
+    `bin_width` suits the shorter spans, and `wider_bins` those that are far longer, such as spans left open until
+    the year 9999. Name them to spare that pass where the lengths are known.
     """
-    widths = [width // MICROSECOND for width in (bin_width, *wider_bins)]
+    require_distinct_names(left, right, by)
+    if bin_width is None and not wider_bins:
+        widths = _fitted_widths(_lengths(left, left_span, "left").union(_lengths(right, right_span, "right")))
+    else:
+        widths = [width // MICROSECOND for width in (bin_width or timedelta(0), *wider_bins)]
     if any(narrow >= wide for narrow, wide in pairwise([0, *widths])):
         raise ValueError("bin_width must be positive, and wider_bins must rise from it")
-    require_distinct_names(left, right, by)
     lefts, rights = _binned(left, left_span, widths, "_left"), _binned(right, right_span, widths, "_right")
     pairs = lefts.join(rights, [*by, "_grid", "_bin"])
     starts, ends = zip(left_span, right_span)
@@ -58,6 +65,26 @@ def overlap_join(
     )
 
 
+def _lengths(spans: DataFrame, span: Span, side: str) -> DataFrame:
+    """How often a microsecond can be doubled within each span that lasts at all."""
+    start, end = map(epoch_micros, span)
+    return spans.where(start < end).select(F.lit(side).alias("side"), (F.length(F.bin(end - start)) - 1).alias("size"))
+
+
+def _fitted_widths(lengths: DataFrame) -> list[int]:
+    """Start from the longer side's shortest spans, as no host is shorter, and add only widths that some span needs.
+
+    A pair that meets then lies within its host's length, so the pairs compared stay in proportion to those found.
+    Each side has at most 63 sizes to collect.
+    """
+    sizes = [held for _, held in lengths.groupBy("side").agg(F.collect_set("size")).collect()]
+    chosen = [max(map(min, sizes), default=0)]
+    for size in sorted(chain(*sizes)):
+        if size >= chosen[-1] + _DOUBLINGS_PER_WIDTH:
+            chosen.append(size)
+    return [1 << size for size in chosen]
+
+
 def _binned(spans: DataFrame, span: Span, widths: Sequence[int], side: str) -> DataFrame:
     """Repeat each span for every `_bin` that it touches in each of its grids, numbering those from 0 in `side`."""
     start, end = map(epoch_micros, span)

@@ -1,19 +1,23 @@
 """Real-time prices beside the day-ahead and gas prices that were current at their time."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubspread.functions.market_time import calendar_days, day_of
 from hubspread.market import DAY_AHEAD, REAL_TIME, SpotMarket
-from hubspread.operators.asof import asof_join
+from hubspread.operators.asof import WIDEST_BUCKET, asof_join
 from hubspread.operators.joins import broadcast_if_few
 from hubspread.plans.forwards.gas import gas_nearby_months
 from hubspread.plans.spot.prices import curve_prices
 from hubspread.sources.tables import Source
 from hubspread.sources.workspace import materialize
 
+# With one row per series and interval, four weeks are a few thousand rows, and there is nothing to measure.
+_latest = partial(asof_join, bucket=WIDEST_BUCKET)
+
 
 def gas_price_calendar(spark: SparkSession, source: Source, *, max_days: int = 7) -> DataFrame:
     """For each `day`, the last prompt gas price that had settled before it, if that is at most `max_days` old."""
@@ -21,7 +25,7 @@ def gas_price_calendar(spark: SparkSession, source: Source, *, max_days: int = 7
     settled = settled.select(F.col("trade_date").alias("gas_date"), F.col("prompt_price").alias("gas_price"))
     settled = materialize(settled, "gas-settlements")
     days = settled.select(calendar_days(F.date_add("gas_date", 1), F.date_add("gas_date", max_days)).alias("day"))
-    return asof_join(days.distinct(), settled, "day", "gas_date", tolerance=timedelta(max_days), exact_matches=False)
+    return _latest(days.distinct(), settled, "day", "gas_date", tolerance=timedelta(max_days), exact_matches=False)
 
 
 def node_asof_alignment(
@@ -35,7 +39,7 @@ def node_asof_alignment(
     real_time = _point_prices(spark, source, REAL_TIME, "start_time")
     day_ahead = _point_prices(spark, source, DAY_AHEAD, "da_time")
     tolerance = timedelta(hours=max_day_ahead_hours)
-    power = asof_join(real_time, day_ahead, "start_time", "da_time", ["settlement_point"], tolerance=tolerance)
+    power = _latest(real_time, day_ahead, "start_time", "da_time", ["settlement_point"], tolerance=tolerance)
     gas = broadcast_if_few(gas_price_calendar(spark, source, max_days=max_gas_days))
     return power.join(gas, day_of("start_time") == F.col("day"), "left").select(
         *power.columns,

@@ -15,6 +15,8 @@ from hubspread.sources.tables import Source
 from hubspread.sources.workspace import materialize
 
 _SPIKE, _SPELL = ("first_time", "end_time"), ("spell_start", "spell_end")
+# Episodes and spells have a row behind every hour of theirs, so listing them by day only shrinks the data.
+_BIN = timedelta(days=1)
 
 
 def spike_outage_overlap(
@@ -26,7 +28,7 @@ def spike_outage_overlap(
     """
     spikes = _with_end_time(spikes or price_spike_episodes(spark, source))
     spells = spells or outage_spells(spark, source)
-    return overlap_join(spikes, spells, _SPIKE, _SPELL).select(
+    return overlap_join(spikes, spells, _SPIKE, _SPELL, bin_width=_BIN).select(
         "curve_id",
         "first_time",
         "zone",
@@ -50,7 +52,7 @@ def spike_outage_share(
     stretches = coverage(spells or outage_spells(spark, source), _SPELL)
     episode = ["curve_id", "first_time"]
     shared = (
-        overlap_join(spikes, stretches, _SPIKE, _SPELL)
+        overlap_join(spikes, stretches, _SPIKE, _SPELL, bin_width=_BIN)
         .groupBy(*episode)
         .agg(
             F.sum(_minutes("overlap_start", "overlap_end")).alias("outage_minutes"),

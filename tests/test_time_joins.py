@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from hubspread.operators import asof, intervals
 from hubspread.operators.asof import asof_join
 from hubspread.operators.intervals import overlap_join
 from hubspread.plans.nodes.alignment import node_asof_alignment
@@ -93,7 +94,9 @@ def test_crowded_times_change_no_match(spark, direction, tolerance):
     assert_same_rows(join(bucket=7 * MINUTE, crowded_times=True), join())
 
 
-def test_asof_join_splits_even_the_rows_of_one_key_and_time(cautious):
+@pytest.mark.parametrize("arguments", [{}, {"bucket": HOUR, "crowded_times": True}], ids=["measured", "named"])
+def test_asof_join_splits_even_the_rows_of_one_key_and_time(cautious, monkeypatch, arguments):
+    monkeypatch.setattr(asof, "ROWS_PER_BUCKET", 1000)
     session = cautious.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     # Small limits let a small table stand for a large one.
@@ -102,11 +105,22 @@ def test_asof_join_splits_even_the_rows_of_one_key_and_time(cautious):
     trades = session.range(0, 80_000, 1, 8).selectExpr("id", "id DIV 80000 AS key")
     trades = trades.selectExpr("*", "TIMESTAMP_NTZ '2017-01-02' + key * INTERVAL 1 HOUR AS time")
     quotes = frame(session, "key long, day date", [(0, on("2017-01-01"))] * 100)
-    joined = asof_join(trades, quotes, "time", "day", ["key"], crowded_times=True)
+    joined = asof_join(trades, quotes, "time", "day", ["key"], **arguments)
     tasks = joined.withColumn("task", F.spark_partition_id()).toArrow().to_pandas().groupby("task")["day"].count()
     assert tasks.sum() == 80_000 and tasks.max() <= 20_000
 
 
+def test_asof_join_narrows_its_buckets_for_a_series_that_is_dense(spark, monkeypatch):
+    monkeypatch.setattr(asof, "ROWS_PER_BUCKET", 1000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    trades = session.range(40_000).selectExpr("id", "TIMESTAMP_NTZ '2017-01-02' + id * INTERVAL 1 SECOND AS time")
+    quotes = trades.where("id % 5000 = 0").toDF("quote", "quoted")
+    joined = asof_join(trades, quotes, "time", "quoted").withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(joined) == 40_000 and joined["task"].value_counts().max() < 12_000
+    assert (joined["quote"] == joined["id"] // 5000 * 5000).all()
+
+
 def test_joins_refuse_clashing_names_and_senseless_arguments(spark):
     rows = frame(spark, "key int, time date, until date", [])
     with pytest.raises(ValueError, match="both sides have: time, until"):
@@ -122,6 +136,7 @@ def test_joins_refuse_clashing_names_and_senseless_arguments(spark):
 @pytest.mark.parametrize(
     ("by", "bin_width", "wider_bins"),
     [
+        (["key"], None, []),
         ([], MINUTE, []),
         (["key"], 13 * MINUTE, []),
         (["key"], timedelta(days=9000), []),
@@ -151,14 +166,22 @@ def test_overlap_join_equals_brute_force_without_a_nested_loop(cautious, by, bin
     assert not re.search("NestedLoop|Cartesian", executed_plan(joined))
 
 
-def test_spans_left_open_need_not_be_listed_under_billions_of_bins(spark):
+@pytest.mark.parametrize("widths", [{}, {"bin_width": MINUTE, "wider_bins": [MINUTE * 100**n for n in range(1, 5)]}])
+def test_spans_left_open_need_not_be_listed_under_billions_of_bins(spark, widths):
     spans = [(EPOCH, at("9999-12-31")), (SPRING, SPRING + MINUTE)]
     left = frame(spark, "a timestamp_ntz, b timestamp_ntz", spans)
-    wider = [MINUTE * 100**step for step in range(1, 5)]
-    joined = overlap_join(left, left.toDF("c", "d"), ("a", "b"), ("c", "d"), bin_width=MINUTE, wider_bins=wider)
+    joined = overlap_join(left, left.toDF("c", "d"), ("a", "b"), ("c", "d"), **widths)
     assert rows_of(joined, "overlap_start", "overlap_end") == [spans[0], *[spans[1]] * 3]
 
 
+def test_measured_bins_suit_spans_of_every_length(spark):
+    lengths = [MICRO * 3**power for power in range(0, 36, 2)]
+    spans = frame(spark, "a timestamp_ntz, b timestamp_ntz", [(SPRING, SPRING + length) for length in lengths])
+    widths = intervals._fitted_widths(intervals._lengths(spans, ("a", "b"), "left"))
+    assert all(any(width <= length // MICRO < 16 * width for width in widths) for length in lengths)
+    assert overlap_join(spans, spans.limit(0).toDF("c", "d"), ("a", "b"), ("c", "d")).isEmpty()
+
+
 def test_prices_align_up_to_and_including_their_limits(spark):
     times = [SPRING - MICRO, SPRING + 3 * HOUR, SPRING + 3 * HOUR + MICRO, at("2021-03-15"), at("2021-03-16")]
     prices = [(1, SPRING, 30.0), (1, SPRING, 50.0), (1, SPRING + HOUR, NAN), *[(2, time, 10.0) for time in times]]

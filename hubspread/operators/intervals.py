@@ -74,8 +74,7 @@ def _lengths(spans: DataFrame, span: Span, side: str) -> DataFrame:
 def _fitted_widths(lengths: DataFrame) -> list[int]:
     """Start from the longer side's shortest spans, as no host is shorter, and add only widths that some span needs.
 
-    A pair that meets then lies within its host's length, so the pairs compared stay in proportion to those found.
-    Each side has at most 63 sizes to collect.
+    Two spans then meet only if they are closer than their host is long. Each side has at most 63 sizes to collect.
     """
     sizes = [held for _, held in lengths.groupBy("side").agg(F.collect_set("size")).collect()]
     chosen = [max(map(min, sizes), default=0)]

@@ -14,6 +14,7 @@ from hubspread.operators import asof, intervals
 from hubspread.operators.asof import asof_join
 from hubspread.operators.intervals import overlap_join
 from hubspread.plans.nodes.alignment import node_asof_alignment
+from hubspread.plans.studies.known_storage import gas_quotes_with_storage
 from hubspread.plans.studies.scarcity import spike_outage_overlap
 from tests.builders import NAN, at, frame, gas_quotes, on, rows_of, tables
 from tests.comparison import assert_same_rows
@@ -200,6 +201,16 @@ def test_prices_align_up_to_and_including_their_limits(spark):
     ]
 
 
+def test_a_quote_sees_a_storage_report_from_its_release_until_it_is_stale(spark):
+    friday = on("2021-03-05")
+    reports = [(friday, 1700.0), (friday, 1900.0), (on("2021-03-12"), NAN), (None, 5.0)]
+    reports += [(on("2020-02-28"), 2000.0), (on("2020-03-13"), 2100.0)]
+    quotes = gas_quotes({friday + timedelta(days): 2.0 for days in (5, 6, 20, 21)})
+    found = gas_quotes_with_storage(spark, tables(spark, gas_inventory=reports, **quotes))
+    unknown, known = [(None, None, None)] * 3, [(friday, 1800.0, -200.0)] * 3
+    assert [row[4:] for row in rows_of(found)] == unknown + known + known + unknown
+
+
 def test_a_spike_must_share_time_with_a_spell_and_not_merely_touch_it(spark):
     south = {1: 10.0, 2: 10.0, 3: 100.0, 4: 90.0, 6: 80.0, 7: 10.0}
     outages = [(SPRING.date(), ending, mw, *[None] * 11, SPRING) for ending, mw in south.items()]

@@ -16,6 +16,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# The lists that are skipped through may add at most this share of the score to reach.
+SKIPPED_SHARE = 0.25
+
 _END = sys.maxsize
 
 
@@ -52,21 +55,39 @@ class Cursor:
 
 
 def best_documents(
-    short_documents: np.ndarray, short_scores: np.ndarray, long_lists: Sequence[Postings], k: int, floor: int = 1
+    short_documents: np.ndarray,
+    short_scores: np.ndarray,
+    long_lists: Sequence[Postings],
+    k: int,
+    floor: int = 1,
+    skipped_share: float = SKIPPED_SHARE,
 ) -> list[tuple[int, int]]:
     """Return the `k` highest scores with their documents, in any order; a tie goes to the lesser document.
 
     The first two arguments are the postings of all short lists, end to end. Scores below `floor`, which is
     positive, are not wanted.
+
+    Long lists that together could lift nearly any document to the floor leave nothing to skip. So the shortest of
+    them count as short too, until the bounds of the others come to no more than `skipped_share` of the floor.
     """
-    sums = np.zeros(short_documents.max(initial=-1) + 1, np.int64)
+    long_lists = sorted(long_lists, key=lambda each: -len(each.documents))
+    sums = np.zeros(max([short_documents.max(initial=-1), *(each.documents[-1] for each in long_lists)]) + 1, np.int64)
     np.add.at(sums, short_documents, short_scores)
-    # Sums only grow, so their k-th greatest is a floor for the result before any long list is opened.
-    floor = max(int(np.partition(sums, -k)[-k]) if len(sums) >= k else 0, floor)
-    hopeful = np.flatnonzero(sums >= max(floor - sum(each.bound for each in long_lists), 1))
+    floor, reach = _raised(floor, sums, k), sum(each.bound for each in long_lists)
+    while reach > skipped_share * floor:
+        shortest = long_lists.pop()
+        sums[shortest.documents] += shortest.scores
+        floor, reach = _raised(floor, sums, k), reach - shortest.bound
+    hopeful = np.flatnonzero(sums >= max(floor - reach, 1))
     return _max_score([Postings(hopeful, sums[hopeful], int(sums.max(initial=0))), *long_lists], k, floor)
 
 
+def _raised(floor: int, sums: np.ndarray, k: int) -> int:
+    """Sums only grow, so their k-th greatest is a floor for the result before any further list is opened."""
+    above = sums[sums > floor]
+    return int(np.partition(above, -k)[-k]) if len(above) >= k else floor
+
+
 def _max_score(lists: Sequence[Postings], k: int, floor: int) -> list[tuple[int, int]]:
     """Lists whose bounds together stay below the `floor` propose no documents, and are only asked about others'."""
     lists = sorted(lists, key=lambda each: each.bound)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from hubspread.llm import lexical_search
 from hubspread.llm.lexical_search import search
-from hubspread.llm.posting_walk import Cursor, Postings, best_documents
+from hubspread.llm.posting_walk import SKIPPED_SHARE, Cursor, Postings, best_documents
 from hubspread.llm.queries import benchmark_search
 from tests.builders import frame, rows_of
 from tests.llm.texts import ODD_TEXTS, documents, plan_of, prose, terms_of, with_clashes
@@ -39,12 +39,13 @@ def brute_force(queries: list[tuple], docs: list[tuple], k: int) -> list[tuple]:
     return sorted(rows)
 
 
+@pytest.mark.parametrize("skipped_share", [0, SKIPPED_SHARE, 1, math.inf])
 @settings(max_examples=500)
 @given(LISTS, LISTS, st.integers(1, 6))
-def test_skipping_loses_no_winner_and_breaks_ties_by_document(short, long, k):
+def test_skipping_loses_no_winner_and_breaks_ties_by_document(skipped_share, short, long, k):
     totals = sum(map(Counter, short + long), Counter())
     flat = np.array([entry for scores in short for entry in scores.items()], int).reshape(-1, 2).T
-    found = best_documents(*flat, list(map(postings, long)), k)
+    found = best_documents(*flat, list(map(postings, long)), k, skipped_share=skipped_share)
     assert sorted((-score, document) for score, document in found) == sorted((-v, d) for d, v in totals.items())[:k]
 
 
@@ -64,6 +65,17 @@ def test_a_long_list_is_only_asked_about_the_documents_that_the_short_ones_favou
     assert sorted(found) == [(51, 5), (61, 70_000)] and take.call_count == 4
 
 
+def test_a_query_of_common_terms_alone_still_skips_nearly_all_documents():
+    random = np.random.default_rng(1)
+    lists = [dict(zip(random.integers(0, 20_000, 5000), random.integers(1, 1000, 5000))) for _ in range(6)]
+    lists.append(dict.fromkeys(range(20_000), 3))
+    with patch.object(Cursor, "take", autospec=True, side_effect=Cursor.take) as take:
+        found = best_documents(*np.empty((2, 0), int), list(map(postings, lists)), 10)
+    totals = sum(map(Counter, lists), Counter())
+    assert sorted((-score, document) for score, document in found) == sorted((-v, d) for d, v in totals.items())[:10]
+    assert 20 <= take.call_count < 40
+
+
 @pytest.mark.parametrize(("shard_bytes", "long_list_share"), [(1 << 24, 0.1), (4000, 0.3), (1 << 24, 0), (1 << 24, 1)])
 def test_search_equals_brute_force(spark, shard_bytes, long_list_share):
     texts = [*(prose(seed, seed % 90) for seed in range(300)), *[prose(7, 40)] * 30, *ODD_TEXTS]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hubspread.functions.market_time import day_of
 from hubspread.operators.joins import broadcast_if_few
-from hubspread.sources import footers
+from hubspread.sources import files, footers
 from hubspread.sources.schemas import SCHEMAS, conform
 from hubspread.sources.sinks import current_folder, is_stored, write_table
 from hubspread.sources.tables import Source, read_table, table_path
@@ -82,7 +82,7 @@ class Deliveries:
         reader = reader.option("basePath", folder) if partitioned else reader.option("recursiveFileLookup", True)
         if len(paths) <= MAX_NAMED_PARTS:
             footers.check_files(self._spark, paths, self._table)
-            return conform(reader.parquet(*paths), self._table)
+            return conform(reader.parquet(*map(files.escaped, paths)), self._table)
 
         footers.check_listing(parts, self._table)
         # Spark skips the files that are older than all wanted ones without opening them.

@@ -1,5 +1,6 @@
 """Bookkeeping files and file metadata on any file system that Spark can reach."""
 
+import re
 from itertools import islice
 from urllib.parse import quote, unquote
 from uuid import uuid4
@@ -8,6 +9,8 @@ import pyarrow.fs
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+_WILDCARD = re.compile(r"[\\*?\[\]{}]")
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return the Hadoop file system of `path` and the path in its terms."""
@@ -22,6 +25,11 @@ def resolve(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@="))
 
 
+def escaped(path: str) -> str:
+    """Spark's readers take every path for a pattern. Return the one that matches `path` and nothing else."""
+    return _WILDCARD.sub(r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, location = locate(spark, path)
@@ -41,6 +49,19 @@ def input_files(frame: DataFrame, limit: int | None = None) -> list[str]:
     return sorted(map(unquote, islice(frame._jdf.inputFiles(), limit)))
 
 
+def input_file_count(frame: DataFrame) -> int:
+    """The number of files behind `frame`, empty ones included."""
+    return len(frame._jdf.inputFiles())
+
+
+def input_file_names(frame: DataFrame) -> DataFrame:
+    """A row for each file behind `frame`, empty ones included, with its `name` as `input_file_name` gives it."""
+    spark, jvm = frame.sparkSession, frame.sparkSession._jvm
+    names = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(frame._jdf.inputFiles())
+    rows = spark._jsparkSession.createDataset(names, getattr(jvm, "org.apache.spark.sql.Encoders").STRING())
+    return DataFrame(rows.toDF(), spark).toDF("name")
+
+
 def stamp(spark: SparkSession, path: str) -> tuple[str, int, int]:
     """The path, size and time of a file, by which a change to it shows without opening it."""
     file_system, location = locate(spark, path)

@@ -10,6 +10,7 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache, partial
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubspread.sources import files
+from hubspread.sources.files import escaped
 from hubspread.sources.schemas import SCHEMAS, SchemaError
 from hubspread.sources.workspace import materialize
 
@@ -28,7 +30,6 @@ MAX_RETRIED_FILES = 1000
 _TRAILER_BYTES = 8
 _READS_IN_FLIGHT = 16
 _FAULTS = pa.schema({"path": pa.string(), "problem": pa.string()})
-_WILDCARD = re.compile(r"[\\*?\[\]{}]")
 
 # Stored types that the Parquet reader turns into a declared type without loss.
 _ALSO_READABLE = {"bigint": ("int",), "double": ("float",), "timestamp_ntz": ("timestamp",)}
@@ -48,7 +49,8 @@ _INTEGERS = {8: "tinyint", 16: "smallint", 32: "int", 64: "bigint", 128: "decima
 
 def listing(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """The `path`, `length` and `modificationTime` of files, or of all below a folder. `content` is read if selected."""
-    return spark.read.load(paths if isinstance(paths, str) else list(paths), "binaryFile", recursiveFileLookup=True)
+    patterns = paths if isinstance(paths, str) else list(map(escaped, paths))
+    return spark.read.load(patterns, "binaryFile", recursiveFileLookup=True)
 
 
 def folder_columns(path: str, table: str) -> list[str]:
@@ -81,6 +83,16 @@ def check_listing(listed: DataFrame, table: str) -> None:
         raise _error(first.path, first.problem, count)
 
 
+def check_folder(listed: DataFrame, table: str) -> None:
+    """Like `check_listing`, for a whole one. An empty file, as a broken upload leaves it, has no row but counts too."""
+    known, with_rows = files.input_file_count(listed), listed.count()
+    if known > with_rows:
+        empty = files.input_file_names(listed).exceptAll(listed.select(F.input_file_name()))
+        path = unquote(empty.agg(F.min("name")).first()[0])
+        raise _error(path, _problem(path, b"", table), known - with_rows)
+    check_listing(listed, table)
+
+
 def file_faults(listed: DataFrame, table: str) -> DataFrame:
     """The `path` and the `problem` of every file of a `listing` that is no valid part of `table`.
 
@@ -94,8 +106,7 @@ def file_faults(listed: DataFrame, table: str) -> DataFrame:
         return faults
     if len(unreached) > MAX_RETRIED_FILES or len(unreached) == listed.count():
         return _relayed_faults(listed, table)
-    retried = listing(listed.sparkSession, [_WILDCARD.sub(r"\\\g<0>", path) for path in unreached])
-    return faults.dropna().union(_relayed_faults(retried, table))
+    return faults.dropna().union(_relayed_faults(listing(listed.sparkSession, unreached), table))
 
 
 def _up_to_table(table: str) -> str:

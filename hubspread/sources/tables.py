@@ -65,8 +65,9 @@ def _checked_scan(spark: SparkSession, path: str, table: str) -> DataFrame:
         check = partial(footers.check_files, spark, some_files)
     else:
         listed = footers.listing(spark, path)
-        state = listed.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-        check = partial(footers.check_listing, listed)
+        digest = listed.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+        state = digest, files.input_file_count(listed)
+        check = partial(footers.check_folder, listed)
     if _PASSED.get(path) != state:
         check(table)
         _PASSED[path] = state

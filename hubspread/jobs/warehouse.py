@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubspread.sources.tables import Source
-from hubspread.sources.warehouse import publish_warehouse
+from hubspread.sources.warehouse import publish_warehouse, refresh_warehouse
 from hubspread.sources.workspace import new_folder
 
 
@@ -17,13 +17,16 @@ def warehouse_publish(
     *,
     database: str = "",
     whole_curves: bool = False,
+    incremental: bool = False,
 ) -> DataFrame:
     """Store all input tables in the catalog, the facts bucketed by curve and month, and count the rows read back.
 
     See `publish_warehouse` for the options. `open_warehouse(spark, output_dir)` is then a source for any query.
+    An `incremental` run reads only the files that are new since the last such run; see `refresh_warehouse`.
     """
     folder = output_dir or new_folder(spark, "warehouse")
-    warehouse = publish_warehouse(spark, source, folder, database=database, whole_curves=whole_curves)
+    publish = refresh_warehouse if incremental else publish_warehouse
+    warehouse = publish(spark, source, folder, database=database, whole_curves=whole_curves)
     counts = (
         rows.agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count")) for table, rows in warehouse.items()
     )

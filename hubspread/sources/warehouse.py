@@ -3,12 +3,16 @@
 Publishing shuffles the facts once. From then on Spark knows that all rows of a curve and month lie in one bucket,
 and groups, windows and joins on those keys run where the rows are. The month is part of the key so that a hot curve
 is spread over many buckets. Within a file, rows are sorted by curve and time, so a filter on either skips row groups.
+
+A refresh shuffles only the files that are new. They become one more partition of the table with the same buckets,
+and Spark reads a bucket's files of all partitions in one task.
 """
 
 import hashlib
 import json
 import math
-from collections.abc import Iterable, Iterator, Mapping
+import os
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -16,11 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hubspread.functions.market_time import month_start
 from hubspread.sources import files
+from hubspread.sources.deliveries import Deliveries
 from hubspread.sources.schemas import SCHEMAS
-from hubspread.sources.sinks import current_folder, is_stored, new_version
+from hubspread.sources.sinks import current_folder, is_stored, new_version, superseded_folders
 from hubspread.sources.tables import Source, read_table
 
 ROWS_PER_BUCKET = 20_000_000
+# Each addition gives every bucket another file, so a table is written anew after this many.
+MAX_ADDITIONS = 64
 
 _ROWS_PER_FILE = 50_000_000
 _LAYOUT_FILE = "_LAYOUT"
@@ -39,12 +46,28 @@ _FACTS = {
 
 
 class _Layout(NamedTuple):
-    """A version of a table: its name in the catalog, and how its files are divided and sorted."""
+    """A version of a table: its name in the catalog, and how its files are divided and sorted.
+
+    A refreshed table also holds the files of the versions that it `builds_on`. Together they have `rows` rows, which
+    are those of the input files with the digest `deliveries`.
+    """
 
     name: str
     buckets: int
     bucket_by: list[str]
     sort_by: list[str]
+    builds_on: Sequence[str] = ()
+    deliveries: str | None = None
+    rows: int = 0
+
+
+class _Change(NamedTuple):
+    """What a table lacks: the `fresh` rows on top of a `base` version, if one is still valid, make `rows` in all."""
+
+    deliveries: Deliveries
+    base: _Layout | None
+    fresh: DataFrame
+    rows: int
 
 
 class Warehouse(Mapping[str, DataFrame]):
@@ -89,12 +112,48 @@ def publish_warehouse(
     inputs = {table: read_table(spark, source, table) for table in tables}
     warehouse = _database(spark, folder, database)
     largest = max((rows.count() for table, rows in inputs.items() if table in _FACTS), default=0)
-    wanted = max(math.ceil(largest / ROWS_PER_BUCKET), spark.sparkContext.defaultParallelism)
-    buckets = min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    buckets = _buckets_for(spark, largest)
     for table, rows in inputs.items():
-        layout = _layout_of(table, buckets, whole_curves)
-        with new_version(spark, folder, table) as version:
-            _write(_with_month(rows, table) if table in _FACTS else rows, warehouse.database, version, layout)
+        _write(rows, warehouse.database, folder, table, _layout_of(table, buckets, whole_curves))
+    return open_warehouse(spark, folder, warehouse.database)
+
+
+def refresh_warehouse(
+    spark: SparkSession,
+    source: str | os.PathLike,
+    folder: str,
+    tables: Iterable[str] = tuple(SCHEMAS),
+    *,
+    database: str | None = None,
+    whole_curves: bool = False,
+) -> Warehouse:
+    """Like `publish_warehouse`, but read only the files that have reached the folder `source` since the last refresh.
+
+    A table is written anew if a file that it holds has changed or gone, if the facts have outgrown their buckets
+    twice over, and after `MAX_ADDITIONS`. A faulty file raises a `SchemaError` before any table changes, and a
+    stopped run is simply repeated. Earlier versions may stay in use: clear only what `unused_folders` lists.
+    """
+    if isinstance(source, Mapping):
+        raise TypeError("A refresh tells deliveries by their files, so its source must be a folder")
+    changes = {table: _change_of(spark, source, folder, table) for table in tables}
+    warehouse = _database(spark, folder, database)
+    largest = max((change.rows for table, change in changes.items() if table in _FACTS), default=0)
+    buckets = max((change.base.buckets for change in changes.values() if change.base), default=0)
+    if not buckets or largest > 2 * buckets * ROWS_PER_BUCKET:
+        buckets = _buckets_for(spark, largest)
+
+    for table, (deliveries, base, fresh, rows) in changes.items():
+        layout = _layout_of(table, buckets, whole_curves)._replace(deliveries=deliveries.digest, rows=rows)
+        fits = base is not None and _bucketing(base) == _bucketing(layout)
+        if fits and base.deliveries == deliveries.digest:
+            continue
+        if fits and len(base.builds_on) < MAX_ADDITIONS:
+            last = current_folder(spark, folder, table).rpartition("/")[2]
+            layout = layout._replace(builds_on=[*base.builds_on, last])
+        elif base:
+            fresh = deliveries.read()
+        deliveries.record()
+        _write(fresh, warehouse.database, folder, table, layout)
     return open_warehouse(spark, folder, warehouse.database)
 
 
@@ -102,17 +161,27 @@ def open_warehouse(spark: SparkSession, folder: str, database: str | None = None
     """Enter the current tables of a published `folder` in the catalog, which forgets them if it has no metastore."""
     warehouse = _database(spark, folder, database)
     for table in (table for table in SCHEMAS if is_stored(spark, folder, table)):
-        version = current_folder(spark, folder, table)
-        layout = _Layout(**json.loads(files.read_text(spark, f"{version}/{_LAYOUT_FILE}")))
-        name = f"{warehouse.database}.{layout.name}"
+        layout, versions = _current(spark, folder, table)
+        name, selected = f"{warehouse.database}.{layout.name}", "*"
         columns = SCHEMAS[table].toDDL() + (", month DATE" if table in _FACTS else "")
-        location = version.replace("\\", "\\\\").replace("'", "\\'")
-        storage = f"USING parquet {_bucketing(layout)} LOCATION '{location}'"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) {storage}")
-        spark.sql(f"CREATE OR REPLACE VIEW {warehouse.database}.{table} AS SELECT * FROM {name}")
+        storage = f"USING parquet {_bucketing(layout)} {_location(versions[-1])}"
+        if layout.builds_on:
+            name, selected = f"{name}_all", "* EXCEPT (part)"
+            parts = " ".join(f"PARTITION (part = {part}) {_location(each)}" for part, each in enumerate(versions))
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}, part INT) {storage} PARTITIONED BY (part)")
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {parts}")
+        else:
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) {storage}")
+        spark.sql(f"CREATE OR REPLACE VIEW {warehouse.database}.{table} AS SELECT {selected} FROM {name}")
     return warehouse
 
 
+def unused_folders(spark: SparkSession, folder: str, table: str) -> list[str]:
+    """List the versions of which a warehouse's table no longer holds any file, for a retention job to remove."""
+    _, versions = _current(spark, folder, table)
+    return [version for version in superseded_folders(spark, folder, table) if version not in versions]
+
+
 def read_by_month(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """A fact table with the first day of each row's `month`. Group by curve and this to use a warehouse's buckets."""
     return source[table] if isinstance(source, Warehouse) else _with_month(read_table(spark, source, table), table)
@@ -128,6 +197,26 @@ def _database(spark: SparkSession, folder: str, database: str | None) -> Warehou
     return warehouse
 
 
+def _current(spark: SparkSession, folder: str, table: str) -> tuple[_Layout, list[str]]:
+    """A table's layout, and the folders of all its files with the newest last."""
+    version = current_folder(spark, folder, table)
+    layout = _Layout(**json.loads(files.read_text(spark, f"{version}/{_LAYOUT_FILE}")))
+    return layout, [*(f"{folder}/{table}/{earlier}" for earlier in layout.builds_on), version]
+
+
+def _change_of(spark: SparkSession, source: str | os.PathLike, folder: str, table: str) -> _Change:
+    deliveries = Deliveries(spark, source, table, f"{folder}/ledgers")
+    held = _current(spark, folder, table)[0] if is_stored(spark, folder, table) else None
+    base = held if held and held.deliveries and deliveries.include(held.deliveries) else None
+    fresh = deliveries.read_since(base.deliveries if base else None)
+    return _Change(deliveries, base, fresh, fresh.count() + (base.rows if base else 0))
+
+
+def _buckets_for(spark: SparkSession, rows: int) -> int:
+    wanted = max(math.ceil(rows / ROWS_PER_BUCKET), spark.sparkContext.defaultParallelism)
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
 def _layout_of(table: str, buckets: int, whole_curves: bool) -> _Layout:
     name = f"{table}_{uuid4().hex}"
     if axes := _FACTS.get(table):
@@ -136,14 +225,20 @@ def _layout_of(table: str, buckets: int, whole_curves: bool) -> _Layout:
     return _Layout(name, buckets, key, key)
 
 
-def _write(rows: DataFrame, database: str, folder: str, layout: _Layout) -> None:
+def _write(rows: DataFrame, database: str, folder: str, table: str, layout: _Layout) -> None:
+    rows = _with_month(rows, table) if table in _FACTS else rows
     writer = rows.write
     if layout.bucket_by:
         # One task per bucket; otherwise every task would write a file into every bucket.
         writer = rows.repartition(layout.buckets, *layout.bucket_by).write
         writer = writer.bucketBy(layout.buckets, *layout.bucket_by).sortBy(*layout.sort_by)
-    writer.saveAsTable(f"{database}.{layout.name}", "parquet", path=folder, maxRecordsPerFile=_ROWS_PER_FILE)
-    files.publish_text(rows.sparkSession, f"{folder}/{_LAYOUT_FILE}", json.dumps(layout._asdict()))
+    with new_version(rows.sparkSession, folder, table) as version:
+        writer.saveAsTable(f"{database}.{layout.name}", "parquet", path=version, maxRecordsPerFile=_ROWS_PER_FILE)
+        files.publish_text(rows.sparkSession, f"{version}/{_LAYOUT_FILE}", json.dumps(layout._asdict()))
+
+
+def _location(folder: str) -> str:
+    return "LOCATION '" + folder.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _bucketing(layout: _Layout) -> str:

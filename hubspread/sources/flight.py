@@ -8,17 +8,18 @@ secrets when it runs, so that they are never part of a plan.
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
+from datetime import date, datetime
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import flight
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, Filter, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, Filter, InputPartition
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
-from hubspread.sources.sql_filters import CUT_TYPES, Cut, as_sql, identifier, range_conditions
+from hubspread.sources.sql_filters import CUT_TYPES, Cut, as_sql, identifier, literal, range_conditions
 
 Connect = Callable[[str | None], tuple[flight.FlightClient, flight.FlightCallOptions | None]]
 
@@ -54,10 +55,7 @@ def read_endpoints(
     lies in exactly one range, but the ranges are separate queries: the store should not change meanwhile.
     """
     schema = _spark_schema(probe_schema(connect, query))
-    if slice_by is not None and not isinstance(schema[slice_by].dataType, CUT_TYPES):
-        raise ValueError(f"slice_by must be an integer, date or wall-clock column, and {slice_by} is not")
-    if isinstance(slices, int) and slices < 1:
-        raise ValueError("slices must be at least 1")
+    _check_slicing(schema, slice_by, slices)
     schema = schema if columns is None else StructType([schema[name] for name in columns])
     source = _source_with(connect, slice_by, slices)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
@@ -68,6 +66,25 @@ def read_endpoints(
     return (rows if where is None else rows.where(where)).where(F.spark_partition_id() >= 0)
 
 
+def follow_query(
+    spark: SparkSession, connect: Connect, query: str, cursor: str, *, slices: int = 8, strict: bool = True
+) -> DataFrame:
+    """Return the rows of a growing result as a stream, with every decimal column as double.
+
+    `cursor` is an integer, date or wall-clock column in which new rows lie above all earlier ones, such as a load
+    number. A batch holds the rows from the last greatest value up to the present one, in `slices` ranges that the
+    tasks submit themselves, so it can be repeated after a stop. The first batch also takes the nulls.
+
+    The stream's position includes the store's row count. If rows appear or vanish behind the cursor, the next batch
+    fails instead of missing them. Pass `strict=False` for a store that expires old rows; late ones are then not read.
+    """
+    schema = _spark_schema(probe_schema(connect, query))
+    _check_slicing(schema, cursor, slices)
+    source = _source_with(connect, cursor, slices)
+    spark.dataSource.register(source)
+    return spark.readStream.load(format=source.name(), schema=schema, query=query, strict=strict)
+
+
 class FlightSource(DataSource):
     """The result of the option `query`. Options are only texts, so a subclass brings the connection and slices."""
 
@@ -83,6 +100,10 @@ class FlightSource(DataSource):
             return _EndpointReader(self.connect, self.options["query"], schema)
         return _SliceReader(self.connect, self.options["query"], schema, self.slice_by, self.slices)
 
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        strict = self.options.get("strict") != "false"
+        return _GrowthReader(self.connect, self.options["query"], schema, self.slice_by, self.slices, strict)
+
 
 @dataclass
 class _Endpoint(InputPartition):
@@ -91,17 +112,14 @@ class _Endpoint(InputPartition):
 
 
 @dataclass
-class _Reader(DataSourceReader):
+class _Fetcher:
+    """Statements about a query's result, and the way to their rows."""
+
     connect: Connect
     query: str
     schema: StructType
     conditions: list[str] = field(default_factory=list, init=False)
 
-    def pushFilters(self, filters: list[Filter]) -> list[Filter]:
-        """Hand the store what it can evaluate. All filters also stay with Spark, as a store may compare loosely."""
-        self.conditions = [sql for each in filters if (sql := as_sql(each, self.schema))]
-        return filters
-
     def _statement(self, *more_conditions: str, selected: str | None = None) -> str:
         selected = selected or ", ".join(map(identifier, self.schema.names))
         where = " AND ".join([*self.conditions, *more_conditions])
@@ -123,6 +141,24 @@ class _Reader(DataSourceReader):
         schema = to_arrow_schema(self.schema)
         return (batch.select(schema.names).cast(schema, safe=False) for batch in self._fetch(endpoints))
 
+    def _span(self, column: str, *conditions: str) -> tuple[Cut | None, Cut | None, int]:
+        """The least and greatest value of a column, and the number of rows."""
+        selected = f"MIN({column}) AS lowest, MAX({column}) AS highest, COUNT(*) AS total"
+        endpoints = self._submit(self._statement(*conditions, selected=selected))
+        [span] = (tuple(row.values()) for batch in self._fetch(endpoints) for row in batch.to_pylist())
+        return span
+
+    def _ranges(self, column: str, cuts: Iterable[Cut], *conditions: str) -> list[InputPartition]:
+        statements = [self._statement(*conditions, condition) for condition in range_conditions(column, cuts)]
+        return list(map(InputPartition, statements or [self._statement(*conditions)]))
+
+
+class _Reader(_Fetcher, DataSourceReader):
+    def pushFilters(self, filters: list[Filter]) -> list[Filter]:
+        """Hand the store what it can evaluate. All filters also stay with Spark, as a store may compare loosely."""
+        self.conditions = [sql for each in filters if (sql := as_sql(each, self.schema))]
+        return filters
+
 
 class _EndpointReader(_Reader):
     def partitions(self) -> list[_Endpoint]:
@@ -139,24 +175,68 @@ class _SliceReader(_Reader):
     slices: int | Sequence[Cut]
 
     def partitions(self) -> list[InputPartition]:
-        cuts = self._even_cuts(self.slices) if isinstance(self.slices, int) else self.slices
-        statements = [self._statement(condition) for condition in range_conditions(identifier(self.slice_by), cuts)]
-        return list(map(InputPartition, statements or [self._statement()]))
+        column = identifier(self.slice_by)
+        cuts = _even_cuts(*self._span(column)[:2], self.slices) if isinstance(self.slices, int) else self.slices
+        return self._ranges(column, cuts)
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         return self._rows(self._submit(partition.value))
 
-    def _even_cuts(self, slices: int) -> list[Cut]:
-        """Divide the span of the rows that the pushed filters leave."""
-        column = identifier(self.slice_by)
-        endpoints = self._submit(self._statement(selected=f"MIN({column}) AS lowest, MAX({column}) AS highest"))
-        [(lowest, highest)] = (row.values() for batch in self._fetch(endpoints) for row in batch.to_pylist())
-        if lowest == highest:
-            return []
-        # Dividing first keeps a span of centuries within the range of a `timedelta`.
-        step = (highest - lowest) // slices
-        rest = highest - lowest - step * slices
-        return [highest - step * number - rest * number // slices for number in range(1, slices)]
+
+@dataclass
+class _GrowthReader(_Fetcher, DataSourceStreamReader):
+    """An offset says that the store had so many `rows` when its cursor reached `through`."""
+
+    cursor: str
+    slices: int
+    strict: bool
+
+    def initialOffset(self) -> dict:
+        return {"through": None, "rows": 0}
+
+    def latestOffset(self) -> dict:
+        _, highest, rows = self._span(identifier(self.cursor))
+        return {"through": highest.isoformat() if isinstance(highest, date) else highest, "rows": rows}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        column, conditions = identifier(self.cursor), self._between(start, end)
+        lowest, highest, rows = self._span(column, *conditions)
+        if self.strict and rows != (growth := end["rows"] - start["rows"]):
+            raise RuntimeError(
+                f"The store changed behind the cursor: it grew by {growth} rows, but has {rows}"
+                f" with a {self.cursor} after {start['through']} and up to {end['through']}"
+            )
+        return self._ranges(column, _even_cuts(lowest, highest, self.slices), *conditions)
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        return self._rows(self._submit(partition.value))
+
+    def _between(self, start: dict, end: dict) -> list[str]:
+        """Conditions for the rows of a batch, with nulls taken to come before all values."""
+        column, low, high = identifier(self.cursor), start["through"], end["through"]
+        up_to = f"{column} IS NULL" if high is None else f"({column} <= {self._literal(high)} OR {column} IS NULL)"
+        after = f"{column} IS NOT NULL" if low is None else f"{column} > {self._literal(low)}"
+        return [after, up_to] if start["rows"] else [up_to]
+
+    def _literal(self, through: int | str) -> str:
+        kind = date if isinstance(self.schema[self.cursor].dataType, DateType) else datetime
+        return literal(through if isinstance(through, int) else kind.fromisoformat(through))
+
+
+def _check_slicing(schema: StructType, column: str | None, slices: int | Sequence[Cut]) -> None:
+    if column is not None and not isinstance(schema[column].dataType, CUT_TYPES):
+        raise ValueError(f"A cursor or slice_by must be an integer, date or wall-clock column, and {column} is not")
+    if isinstance(slices, int) and slices < 1:
+        raise ValueError("slices must be at least 1")
+
+
+def _even_cuts(lowest: Cut | None, highest: Cut | None, slices: int) -> list[Cut]:
+    if lowest == highest:
+        return []
+    # Dividing first keeps a span of centuries within the range of a `timedelta`.
+    step = (highest - lowest) // slices
+    rest = highest - lowest - step * slices
+    return [highest - step * number - rest * number // slices for number in range(1, slices)]
 
 
 def _source_with(connect: Connect, slice_by: str | None, slices: int | Sequence[Cut]) -> type[FlightSource]:

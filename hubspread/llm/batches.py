@@ -40,6 +40,23 @@ def text_slices(batches: Iterable[pa.Array], limit: int = SLICE_BYTES) -> Iterat
             yield texts[run].to_numpy(zero_copy_only=False).tolist()
 
 
+def filled(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Join neighbouring batches up to `limit` bytes, as Spark's own limit on rows makes those of short texts tiny."""
+    held, size = [], 0
+    for batch in batches:
+        large = 2 * batch.nbytes > limit
+        if held and (large or size + batch.nbytes > limit):
+            yield pa.concat_batches(held)
+            held, size = [], 0
+        if large:
+            yield batch
+        else:
+            held.append(batch)
+            size += batch.nbytes
+    if held:
+        yield pa.concat_batches(held)
+
+
 def bounds_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of a row of adjoining pieces starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hubspread.llm.batches import bounds_of, owners, ranges, runs, utf8
+from hubspread.llm.batches import bounds_of, filled, owners, ranges, runs, utf8
 from hubspread.llm.columns import lower_ascii
 from hubspread.llm.posting_walk import Postings, best_documents
 from hubspread.llm.shared_files import SideTable
@@ -152,27 +152,32 @@ class _Shard:
     def search(
         self, queries: pa.ListArray, floors: np.ndarray, k: int, n_documents: int, n_terms: int, share: float
     ) -> np.ndarray:
-        """Return three lines: the query's place, the score and the key of each query's `k` best from its floor up."""
+        """Return three lines: the query's place, the score and the key of each query's `k` best from its floor up.
+
+        A query is passed over if even the best posting of each of its terms together would stay below the floor.
+        """
         # Python's integers, because the product can pass 64 bits in a large corpus.
         relative_lengths = self.lengths.astype(object) * (_B_PERCENT * n_documents) // n_terms
         damping = _K1_TENTHS * (100 - _B_PERCENT + relative_lengths.astype(np.int64))
+        impacts = _SCORE_SCALE * self._frequencies // (1000 * self._frequencies + damping[self._documents])
+        peaks = np.maximum.reduceat(np.append(impacts, 0), self._list_starts[:-1])
 
         def scored(lists: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             places = ranges(self._list_starts[lists], self.list_sizes[lists])
-            documents, tf = self._documents[places], self._frequencies[places]
-            saturated = _SCORE_SCALE * tf // (1000 * tf + damping[documents])
-            return documents, np.repeat(weights, self.list_sizes[lists]) * saturated
+            return self._documents[places], np.repeat(weights, self.list_sizes[lists]) * impacts[places]
 
         @cache
         def long_list(number: int, weight: int) -> Postings:
-            documents, scores = scored(np.array([number]), np.array([weight]))
-            return Postings(documents, scores, int(scores.max()))
+            places = slice(*self._list_starts[number : number + 2])
+            return Postings(self._documents[places], weight * impacts[places], weight * int(peaks[number]))
 
         terms, weights = queries.flatten().flatten()
         asked = np.stack([self.lists_of(terms), weights.to_numpy()])
         ends = np.cumsum(queries.value_lengths())
         winners = []
         for query, own in enumerate(np.split(asked, ends[:-1], axis=1)):
+            if peaks[own[0]] @ own[1] < floors[query]:
+                continue
             is_long = self.list_sizes[own[0]] > share * len(self._ids)
             long_lists = list(map(long_list, *own[:, is_long].tolist()))
             best = best_documents(*scored(*own[:, ~is_long]), long_lists, k, int(floors[query]))
@@ -182,6 +187,6 @@ class _Shard:
 
 
 def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[_Shard]:
-    for batch in batches:
+    for batch in filled(batches, shard_bytes):
         for run in runs(pc.binary_length(batch["text"]).to_numpy() + 1, shard_bytes):
             yield _Shard(batch[run])

@@ -5,6 +5,7 @@ from collections import Counter
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -76,6 +77,15 @@ def test_a_query_of_common_terms_alone_still_skips_nearly_all_documents():
     assert 20 <= take.call_count < 40
 
 
+def test_a_shard_is_walked_only_if_it_can_reach_the_floor():
+    shard = lexical_search._Shard(pa.record_batch({"id": [1, 2], "text": [b"a b", b"a c c c"]}))
+    query = pa.array([[{"term": term, "weight": 3} for term in (b"a", b"b", b"absent")]])
+    [[_, score, key]] = shard.search(query, np.array([1]), 1, 2, 6, 0.5).T
+    assert shard.search(query, np.array([score]), 1, 2, 6, 0.5).T.tolist() == [[0, score, key]]
+    with patch.object(lexical_search, "best_documents", side_effect=AssertionError):
+        assert shard.search(query, np.array([score + 1]), 1, 2, 6, 0.5).size == 0
+
+
 @pytest.mark.parametrize(("shard_bytes", "long_list_share"), [(1 << 24, 0.1), (4000, 0.3), (1 << 24, 0), (1 << 24, 1)])
 def test_search_equals_brute_force(spark, shard_bytes, long_list_share):
     texts = [*(prose(seed, seed % 90) for seed in range(300)), *[prose(7, 40)] * 30, *ODD_TEXTS]

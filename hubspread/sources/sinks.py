@@ -58,7 +58,10 @@ def current_folder(spark: SparkSession, output_dir: str, name: str) -> str:
 
 
 def superseded_folders(spark: SparkSession, output_dir: str, name: str) -> list[str]:
-    """List the versions before the current one, for a retention job to remove once nobody reads them."""
+    """List the versions before the current one, for a retention job to remove once nobody reads them.
+
+    A warehouse's table can build on earlier versions; ask `warehouse.unused_folders` about those.
+    """
     current = current_folder(spark, output_dir, name)
     return [folder for folder in _versions(spark, output_dir, name) if folder < current]
 

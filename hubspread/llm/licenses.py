@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hubspread.llm.batches import bounds_of, groups, owners, text_slices, utf8
+from hubspread.llm.batches import bounds_of, groups, owners, ranges, runs, text_slices, utf8
 from hubspread.llm.columns import with_fields
 from hubspread.llm.license_texts import TEMPLATES, Template
 from hubspread.llm.set_join import PrefixIndex, TokenSets
@@ -25,6 +25,8 @@ MAX_TEMPLATE_WORDS = 1_000_000
 # Templates of up to this many words are the first class. Each further class reaches twice as far.
 FIRST_CLASS_WORDS = 64
 
+# Words that are compared with verbatim templates at a time.
+_STEP = 1 << 19
 _NOTICE = {"template": "int", "label": "string", "start": "bigint", "end": "bigint", "containment": "double"}
 
 
@@ -88,6 +90,17 @@ class _Lexicon:
         found = self.keys.take(tokens, mode="clip") == keys
         return tokens[found], firsts[found], lasts[found]
 
+    def spelled_at(self, codes: np.ndarray, places: np.ndarray, templates: np.ndarray) -> np.ndarray:
+        """Whether all words of each template stand at its place. A place is given up at its first wrong word."""
+        spelled, undecided, word = np.zeros(len(places), bool), np.arange(len(places)), 0
+        while len(undecided):
+            expected = self.words.codes[self.words.bounds[templates[undecided]] + word]
+            undecided = undecided[codes[places[undecided] + word] == expected]
+            word += 1
+            spelled[undecided] = self.lengths[templates[undecided]] == word
+            undecided = undecided[~spelled[undecided]]
+        return spelled
+
 
 def _token_counts(texts: DataFrame, lexicon: _Lexicon) -> np.ndarray:
     """How often each token occurs in all texts. The limit on the templates bounds the result."""
@@ -170,14 +183,13 @@ class _LengthClass:
 
     def _places(self, matches: np.ndarray, codes: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
         """Narrow matching blocks to the places in their first half at which the template's words stand in a row."""
-        wording, lengths = self._lexicon.words, self._lexicon.lengths
-        for shift in range(self._stride if matches.size else 0):
-            places = matches[:, matches[1] + shift + lengths[matches[2]] <= matches[3]]
-            places[1] += shift
-            places[3] = places[1] + lengths[places[2]]
-            for word in range(lengths[places[2]].max(initial=0)):
-                texts, starts, templates = places[:3]
-                offsets = np.minimum(word, lengths[templates] - 1)
-                expected = wording.codes[wording.bounds[templates] + offsets]
-                places = places[:, codes[bounds[texts] + starts + offsets] == expected]
+        texts, starts, templates, ends, _ = matches
+        lengths = self._lexicon.lengths[templates]
+        counts = np.clip(ends - starts - lengths + 1, 0, self._stride)
+        for run in runs(counts, _STEP):
+            blocks = run.start + owners(bounds_of(counts[run]))
+            firsts = ranges(starts[run], counts[run])
+            found = self._lexicon.spelled_at(codes, bounds[texts[blocks]] + firsts, templates[blocks])
+            places = matches[:, blocks[found]]
+            places[1], places[3] = firsts[found], firsts[found] + lengths[blocks[found]]
             yield places

@@ -109,6 +109,15 @@ def test_whole_licenses_are_found_without_widening_the_blocks_of_shorter_templat
         assert sorted(notice[1:] for notice in row.notices) == sorted(expected)
 
 
+def test_a_whole_license_can_be_demanded_word_for_word(spark):
+    first, second = (" ".join(f"{clause}{place}" for place in range(3000)) for clause in "ab")
+    wording = f"and {first} and {second} and"
+    # Swapping the clauses keeps every word pair, so only the check of the order can tell it apart.
+    texts = [f"x y {wording} {wording}", f"and {second} and {first} and", wording.removesuffix(" and")]
+    found = find_licenses(documents(spark, texts), [phrase("whole", wording)]).orderBy("doc_id").collect()
+    assert [[notice[2:4] for notice in row.notices] for row in found] == [[(2, 6005), (6005, 12_008)], [], []]
+
+
 @pytest.mark.parametrize("copies", [0, 2])
 def test_nulls_repeated_rows_clashing_names_and_no_rows(spark, copies):
     text = "Cc-By_nc, under the\nMIT license. All rights reserved, CC BY NC"

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hubspread.llm.batches import groups, text_slices
+from hubspread.llm.batches import filled, groups, text_slices
 from hubspread.llm.numbering import with_rank
 from hubspread.llm.shared_files import SideTable
 from hubspread.llm.words import CodedWords, coded_words
@@ -58,14 +58,22 @@ def map_ranks(texts: DataFrame, words: DataFrame, use: UseRanks, schema: str, sc
     if (words.agg(F.sum(F.length("word") + F.length("lang") + 16)).first()[0] or 0) > MAX_LOOKUP_BYTES:
         return _map_joined_ranks(texts, words, use, schema, scratch)
     listed = SideTable.store(words.select("lang", "word", "rank"), "word-ranks")
+    return texts.mapInArrow(lambda batches: use(_looked_up(listed, batches)), schema)
 
-    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        table = pa.Table.from_batches(listed.blocks(1 << 20))
-        for lang, found in _slices(batches):
-            own = table.filter(pc.equal(table["lang"], lang))
-            yield np.append(own["rank"], 0)[found.places_in(own["word"].cast(found.vocabulary.type))]
 
-    return texts.mapInArrow(lambda batches: use(looked_up(batches)), schema)
+def _looked_up(listed: SideTable, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The ranked words are divided by language once, so a slice meets only those of its own."""
+    by_language: dict[str, list[pa.RecordBatch]] = {}
+    for block in listed.blocks(1 << 20):
+        for lang, rows in _languages(block):
+            by_language.setdefault(lang.as_py(), []).append(block.select(["word", "rank"]).take(rows))
+    for lang, found in _slices(batches):
+        # The last place takes the ranks of all words that the slice lacks.
+        ranks = np.zeros(len(found.vocabulary) + 1, np.int64)
+        for own in by_language.get(lang.as_py(), ()):
+            places = pc.index_in(own["word"].cast(found.vocabulary.type), found.vocabulary)
+            ranks[places.fill_null(-1).to_numpy()] = own["rank"]
+        yield ranks[found.codes]
 
 
 def _map_joined_ranks(texts: DataFrame, words: DataFrame, use: UseRanks, schema: str, scratch: ExitStack) -> DataFrame:
@@ -93,9 +101,14 @@ def _map_joined_ranks(texts: DataFrame, words: DataFrame, use: UseRanks, schema:
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, CodedWords]]:
     """The words of slices of texts of one language, with a break after every clause and text."""
-    for batch in batches:
-        languages = batch["lang"].dictionary_encode()
-        for number, rows in groups(languages.indices.to_numpy()):
+    for batch in filled(batches, _SLICE_BYTES):
+        for lang, rows in _languages(batch):
             for texts in text_slices([batch["text"].take(rows)], _SLICE_BYTES):
                 marked = _BREAK.join(texts).translate(_MARK_BREAKS).replace(_BREAK, b" %s " % _BREAK)
-                yield languages.dictionary[number], coded_words([marked], b" \t")
+                yield lang, coded_words([marked], b" \t")
+
+
+def _languages(batch: pa.RecordBatch) -> Iterator[tuple[pa.Scalar, np.ndarray]]:
+    """Each `lang` of a batch with the numbers of its rows."""
+    languages = batch["lang"].dictionary_encode()
+    return ((languages.dictionary[number], rows) for number, rows in groups(languages.indices.to_numpy()))

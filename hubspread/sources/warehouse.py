@@ -25,7 +25,8 @@ from hubspread.sources.schemas import SCHEMAS
 from hubspread.sources.sinks import current_folder, is_stored, new_version, superseded_folders
 from hubspread.sources.tables import Source, read_table
 
-ROWS_PER_BUCKET = 20_000_000
+# One task sorts a whole bucket to write it, and one groups it in every query, so a bucket has to fit a task's memory.
+ROWS_PER_BUCKET = 2_000_000
 # Each addition gives every bucket another file, so a table is written anew after this many.
 MAX_ADDITIONS = 64
 

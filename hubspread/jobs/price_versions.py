@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubspread.functions.market_time import month_start, wall_clock
+from hubspread.operators.tasks import by_range
 from hubspread.sources.sinks import current_folder, write_table
 from hubspread.sources.tables import Source, check_tables, read_table
 from hubspread.sources.workspace import new_folder
@@ -24,7 +25,9 @@ def price_version_history(spark: SparkSession, source: Source, output_dir: str |
     `valid_to` is exclusive, and null for the current version. The table has a folder per month of `valid_from`.
     """
     check_tables(spark, source, ["prices"])
-    loads = read_table(spark, source, "prices").groupBy("curve_id", "start_time", "loaded_at")
+    # Prices are loaded around their time, so this one shuffle also gathers the rows of each folder.
+    prices = by_range(read_table(spark, source, "prices"), "start_time", "curve_id")
+    loads = prices.groupBy("curve_id", "start_time", "loaded_at")
     in_order = Window.partitionBy("curve_id", "start_time").orderBy("loaded_at")
     opens = (F.row_number().over(in_order) == 1) | ~F.col("value").eqNullSafe(F.lag("value").over(in_order))
     changes = loads.agg(F.max("value").alias("value")).withColumn("opens", opens).where("opens")
@@ -38,7 +41,7 @@ def price_version_history(spark: SparkSession, source: Source, output_dir: str |
         month_start("loaded_at").alias("opened_in"),
     )
     output_dir = output_dir or new_folder(spark, "price-versions")
-    return write_table(versions, output_dir, _TABLE, ["opened_in"]).drop("opened_in")
+    return write_table(versions, output_dir, _TABLE, ["opened_in"], gathered=True).drop("opened_in")
 
 
 def prices_as_of(spark: SparkSession, output_dir: str, moment: datetime) -> DataFrame:

@@ -28,10 +28,15 @@ _VERSION = re.compile(r"v\d{6}")
 _MARKER = "_FINISHED"
 
 
-def write_table(frame: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store `frame` as a Parquet table, optionally in one folder per value of the `partition_by` columns."""
+def write_table(
+    frame: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = (), *, gathered: bool = False
+) -> DataFrame:
+    """Store `frame` as a Parquet table, optionally in one folder per value of the `partition_by` columns.
+
+    Rows that are `gathered`, so that each task holds those of few folders, are written without another shuffle.
+    """
     with new_version(frame.sparkSession, output_dir, name) as folder:
-        by_folder(frame, partition_by).write.partitionBy(*partition_by).parquet(folder)
+        (frame if gathered else by_folder(frame, partition_by)).write.partitionBy(*partition_by).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder).select(*frame.columns)
 
 

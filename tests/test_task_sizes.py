@@ -1,8 +1,53 @@
 """More rows make more tasks instead of larger ones, and the facts are shuffled no more often than needed."""
 
+import re
+from datetime import timedelta
+
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from hubspread.jobs.price_versions import price_version_history
+from hubspread.operators import tasks
 from hubspread.sources import warehouse
+from tests.builders import at, tables
+from tests.execution import executed_plan
+
+TIMES = [at("2021-01-01") + timedelta(hours=12 * number) for number in range(65)]
+PRICES = [(curve, time, 10.0 * curve, time) for curve in (1, 2) for time in TIMES]
+CURVES = [(1, "NODE", "RTM", 15), (2, "NODE", "DAM", 60)]
+TASKS = 13
+
+
+@pytest.fixture
+def source(cautious, monkeypatch) -> dict:
+    """Prices that fill `TASKS` tasks."""
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", len(PRICES) // TASKS)
+    return tables(cautious, prices=PRICES, price_curves=CURVES)
+
+
+@pytest.fixture
+def written(monkeypatch) -> list[list[int]]:
+    """The `shuffle_sizes` of every frame that is written as Parquet."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options):
+        sizes.append(shuffle_sizes(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return sizes
+
+
+def shuffle_sizes(result) -> list[int]:
+    """The number of partitions of each shuffle, from the last to the first."""
+    return [int(size) for size in re.findall(r"- Exchange \w+partitioning\(.*, (\d+)\), ", executed_plan(result))]
 
 
 def test_the_buckets_of_a_large_table_fit_a_task(spark):
     rows = 1_500_000_000
     assert rows / warehouse._buckets_for(spark, rows) <= 2_000_000
+
+
+def test_price_versions_take_one_shuffle(cautious, source, written, tmp_path):
+    assert price_version_history(cautious, source, str(tmp_path)).count() == len(PRICES)
+    assert written == [[TASKS]]

@@ -9,6 +9,7 @@ from hubspread.functions.market_time import MICROSECOND, epoch_micros, floor_to,
 from hubspread.operators.coverage import edges, netted, sweep
 from hubspread.operators.joins import join_catalogue
 from hubspread.operators.resample import MONTH, Grain
+from hubspread.operators.tasks import by_hash, tasks_for
 from hubspread.sources.stored_table import Layout, StoredTable
 from hubspread.sources.workspace import staged
 from hubspread.streaming.base import StreamJob, is_applied, is_overdue, side_output
@@ -66,13 +67,14 @@ class PriceGaps(StreamJob):
         start = floor_to(epoch_micros("start_time"), F.col("slot_ticks"))
         slots = join_catalogue(prices, self.slots, "curve_id").select("curve_id", "slot_ticks", start.alias("start"))
         period = self.grain.end_of(from_epoch_micros("start")).alias("period")
+        slots = slots.select("*", period).repartition(tasks_for(prices), "curve_id", "period")
         filling = edges(F.col("start"), F.col("start") + F.col("slot_ticks"), -1)
-        return netted(slots.distinct().select("curve_id", period, filling), ["curve_id", "period"])
+        return netted(slots.distinct().select("curve_id", "period", filling), ["curve_id", "period"])
 
     def _remaining(self, gaps: DataFrame, filled: DataFrame) -> DataFrame:
         """Sweep over each curve's edges. The depth is 0 where a time lies in a gap and in no filled slot."""
         stored = gaps.select("curve_id", edges(epoch_micros("gap_start"), epoch_micros("gap_end"), 1))
-        swept = sweep(stored.unionByName(filled), ["curve_id"])
+        swept = sweep(by_hash(stored.unionByName(filled), "curve_id", "tick"), ["curve_id"])
         before = F.when(F.col("is_first"), F.struct(F.lit(None).alias("start"), F.col("tick").alias("end")))
         after = F.when(F.col("depth") == 0, F.struct(F.col("tick").alias("start"), F.col("next_tick").alias("end")))
         spans = swept.select("curve_id", F.inline(F.array_compact(F.array(before, after))))

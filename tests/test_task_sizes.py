@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from hubspread.jobs.price_versions import price_version_history
 from hubspread.operators import tasks
 from hubspread.sources import warehouse
+from hubspread.streaming.gaps import PriceGaps
 from tests.builders import at, tables
 from tests.execution import executed_plan
 
@@ -51,3 +52,11 @@ def test_the_buckets_of_a_large_table_fit_a_task(spark):
 def test_price_versions_take_one_shuffle(cautious, source, written, tmp_path):
     assert price_version_history(cautious, source, str(tmp_path)).count() == len(PRICES)
     assert written == [[TASKS]]
+
+
+def test_the_filled_slots_of_a_batch_take_one_shuffle(cautious, source, written, tmp_path):
+    job = PriceGaps(cautious, str(tmp_path), source["price_curves"])
+    job.apply(source["prices"], 0)
+    assert job.result().count() == len(PRICES) - len(CURVES)
+    _late, filled, _gaps = written
+    assert filled == [TASKS]

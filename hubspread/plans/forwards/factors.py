@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from hubspread.functions.market_time import month_start
 from hubspread.operators.factors import factor_scores, principal_factors
+from hubspread.operators.tasks import tasks_for
 from hubspread.plans.forwards.quotes import named_quotes
-from hubspread.sources.tables import Source
+from hubspread.sources.tables import Source, read_table
 from hubspread.sources.workspace import materialize
 
 _CONTRACT = ["contract", "contract_type"]
+_DATE = [*_CONTRACT, "trade_date"]
 # Rounding leaves a curve that never moves some way a variance below this.
 _NOISE = 1e-6
 
@@ -20,9 +22,11 @@ def tenor_price_changes(spark: SparkSession, source: Source) -> DataFrame:
     A strip's change is counted from the contract's previous priced date, if the strip was priced on both. Its `tenor`
     is in days for a daily contract and in calendar months for a monthly one.
     """
+    quotes = named_quotes(spark, source, _CONTRACT, contract_type=["Daily", "Monthly"])
+    quotes = quotes.dropna(subset=["strip", "settlement_price"])
+    tasks = tasks_for(read_table(spark, source, "forward_prices"))
     prices = (
-        named_quotes(spark, source, _CONTRACT, contract_type=["Daily", "Monthly"])
-        .dropna(subset=["strip", "settlement_price"])
+        quotes.repartition(tasks, *_CONTRACT, "strip")
         .groupBy(*_CONTRACT, "strip", "trade_date")
         .agg(F.avg("settlement_price").alias("price"))
     )
@@ -32,11 +36,14 @@ def tenor_price_changes(spark: SparkSession, source: Source) -> DataFrame:
     moves = prices.withColumns(
         {"since": F.lag("trade_date").over(in_strip), "change": F.col("price") - F.lag("price").over(in_strip)}
     )
-    dates = prices.select(*_CONTRACT, "trade_date").distinct()
-    steps = dates.withColumn("since", F.lag("trade_date").over(Window.partitionBy(*_CONTRACT).orderBy("trade_date")))
+    dates = quotes.select(*_DATE).repartition(tasks, *_DATE).distinct()
+    steps = dates.withColumn("before", F.lag("trade_date").over(Window.partitionBy(*_CONTRACT).orderBy("trade_date")))
     return (
-        moves.join(steps, [*_CONTRACT, "trade_date", "since"], "left_semi")
-        .groupBy(*_CONTRACT, "trade_date", tenor.alias("tenor"))
+        moves.repartition(tasks, *_DATE)
+        .join(steps, _DATE)
+        # `since` is never later than `before`. An equality would become a join key and cost another shuffle.
+        .where(F.col("since") >= F.col("before"))
+        .groupBy(*_DATE, tenor.alias("tenor"))
         .agg(F.avg("change").alias("change"))
     )
 

@@ -6,11 +6,15 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from hubspread.definitions import definition
 from hubspread.jobs.price_versions import price_version_history
 from hubspread.operators import tasks
+from hubspread.plans.forwards.factors import tenor_price_changes
 from hubspread.sources import warehouse
+from hubspread.sources.tables import read_table
 from hubspread.streaming.gaps import PriceGaps
 from tests.builders import at, tables
+from tests.comparison import assert_same_rows, run_sql
 from tests.execution import executed_plan
 
 TIMES = [at("2021-01-01") + timedelta(hours=12 * number) for number in range(65)]
@@ -60,3 +64,17 @@ def test_the_filled_slots_of_a_batch_take_one_shuffle(cautious, source, written,
     assert job.result().count() == len(PRICES) - len(CURVES)
     _late, filled, _gaps = written
     assert filled == [TASKS]
+
+
+@pytest.fixture
+def futures(cautious, odd_tables, monkeypatch) -> str:
+    """Settlements that fill `TASKS` tasks."""
+    rows = read_table(cautious, odd_tables, "forward_prices").count()
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", (rows + 1) / TASKS)
+    return odd_tables
+
+
+def test_quotes_are_spread_before_they_are_averaged(cautious, futures):
+    changes = tenor_price_changes(cautious, futures)
+    assert shuffle_sizes(changes).count(TASKS) >= 3
+    assert_same_rows(changes, run_sql(definition("tenor_price_changes"), futures))

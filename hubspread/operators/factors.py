@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hubspread.operators.tasks import tasks_for
+
+_SCORE_BLOCKS = 8
 _PRODUCTS = "observations long, features array<long>, products array<double>"
 _FACTORS = "factor int, feature long, observations long, variance double, explained_share double, loading double"
 
@@ -38,9 +41,10 @@ def principal_factors(
     """
     if factors < 1 or min_variance <= 0:
         raise ValueError("factors and min_variance must be positive")
-    centred = _centred(frame, keys, observation, feature, value).select(
+    cells = _cells(frame, keys, observation, feature, value, block)
+    centred = _centred(cells, keys, feature, value, tasks_for(cells)).select(
         *keys,
-        block.alias("_block"),
+        "_block",
         F.col(observation).alias("_observation"),
         F.col(feature).cast("long").alias("_feature"),
         "_value",
@@ -76,10 +80,12 @@ def factor_scores(
     standard deviations, and the `explained_share` of the observation's squared distance from the mean, null if that
     is 0. Groups without factors give no rows.
     """
+    cells = _cells(frame, keys, observation, feature, value, F.pmod(F.xxhash64(observation), F.lit(_SCORE_BLOCKS)))
+    tasks = tasks_for(cells)
     loadings = factors.select(*keys, feature, "factor", "variance", "loading")
     score = F.sum(F.col("_value") * F.col("loading"))
     return (
-        _centred(frame.select(*keys, observation, feature, value), keys, observation, feature, value)
+        _centred(cells, keys, feature, value, tasks)
         .drop(value)
         .join(loadings, [*keys, feature])
         .groupBy(*keys, observation, "factor")
@@ -91,11 +97,27 @@ def factor_scores(
     )
 
 
-def _centred(frame: DataFrame, keys: Sequence[str], observation: str, feature: str, value: str) -> DataFrame:
-    """The complete rows, with their distance from their feature's mean as `_value`."""
-    cells = frame.dropna(subset=[*keys, observation, feature, value])
-    means = cells.groupBy(*keys, feature).agg(F.avg(value).alias("_mean"))
-    return cells.join(means, [*keys, feature]).withColumn("_value", (F.col(value) - F.col("_mean")).cast("double"))
+def _cells(
+    frame: DataFrame, keys: Sequence[str], observation: str, feature: str, value: str, block: Column
+) -> DataFrame:
+    """The complete rows, with a hash of their block as `_block`, so that a null block can be joined too."""
+    columns = [*keys, observation, feature, value]
+    return frame.dropna(subset=columns).select(*columns, F.xxhash64(block).alias("_block"))
+
+
+def _centred(cells: DataFrame, keys: Sequence[str], feature: str, value: str, tasks: int) -> DataFrame:
+    """The cells, shuffled by group and block, with their distance from their feature's mean as `_value`."""
+    part = [*keys, "_block"]
+    means = cells.groupBy(*keys, feature).agg(F.avg(value).alias("_means"))
+    placed = cells.repartition(tasks, *part).join(_by_block(means, "_means", cells, keys, feature, tasks), part)
+    return placed.withColumn("_value", (F.col(value) - F.try_element_at("_means", feature)).cast("double"))
+
+
+def _by_block(facts: DataFrame, name: str, cells: DataFrame, keys: Sequence[str], feature: str, tasks: int) -> DataFrame:
+    """Turn a column of per-feature `facts` into a map for each block, which joins the cells without moving them."""
+    needed = cells.select(*keys, "_block", feature).distinct().join(facts, [*keys, feature])
+    blocks = needed.repartition(tasks, *keys, "_block").groupBy(*keys, "_block")
+    return blocks.agg(F.map_from_entries(F.collect_list(F.struct(feature, name))).alias(name))
 
 
 def _products(cells: pa.Table) -> dict:

@@ -5,15 +5,17 @@ from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from hubspread.definitions import definition
 from hubspread.jobs.price_versions import price_version_history
 from hubspread.operators import tasks
+from hubspread.operators.factors import principal_factors
 from hubspread.plans.forwards.factors import tenor_price_changes
 from hubspread.sources import warehouse
 from hubspread.sources.tables import read_table
 from hubspread.streaming.gaps import PriceGaps
-from tests.builders import at, tables
+from tests.builders import at, rows_of, tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.execution import executed_plan
 
@@ -78,3 +80,18 @@ def test_quotes_are_spread_before_they_are_averaged(cautious, futures):
     changes = tenor_price_changes(cautious, futures)
     assert shuffle_sizes(changes).count(TASKS) >= 3
     assert_same_rows(changes, run_sql(definition("tenor_price_changes"), futures))
+
+
+@pytest.fixture
+def cells(source):
+    """Two features that move together, the second twice as far as the first."""
+    moves = "curve_id * hour(start_time) AS value"
+    return source["prices"].selectExpr("'all' AS key", "start_time AS time", "curve_id AS feature", moves)
+
+
+def test_cells_are_centred_and_multiplied_in_their_blocks_even_a_null_one(cells):
+    block = F.nullif(F.month("time"), F.lit(1))
+    factors = principal_factors(cells, ["key"], "time", "feature", "value", block, 3, 1e-6)
+    assert TASKS in shuffle_sizes(factors)
+    expected = [(feature, len(TIMES), pytest.approx(feature / 5**0.5)) for feature in (1, 2)]
+    assert rows_of(factors, "feature", "observations", "loading") == expected

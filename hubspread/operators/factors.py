@@ -82,18 +82,20 @@ def factor_scores(
     """
     cells = _cells(frame, keys, observation, feature, value, F.pmod(F.xxhash64(observation), F.lit(_SCORE_BLOCKS)))
     tasks = tasks_for(cells)
-    loadings = factors.select(*keys, feature, "factor", "variance", "loading")
+    listed = F.collect_list(F.struct("factor", "variance", "loading")).alias("_loadings")
+    loadings = _by_block(factors.groupBy(*keys, feature).agg(listed), "_loadings", cells, keys, feature, tasks)
     score = F.sum(F.col("_value") * F.col("loading"))
     return (
         _centred(cells, keys, feature, value, tasks)
-        .drop(value)
-        .join(loadings, [*keys, feature])
-        .groupBy(*keys, observation, "factor")
+        .join(loadings, [*keys, "_block"])
+        .select(*keys, "_block", observation, "_value", F.inline(F.try_element_at("_loadings", feature)))
+        .groupBy(*keys, "_block", observation, "factor")
         .agg(
             score.alias("score"),
             (score / F.sqrt(F.max("variance"))).alias("z_score"),
             F.try_divide(score * score, F.sum(F.pow("_value", 2))).alias("explained_share"),
         )
+        .drop("_block")
     )
 
 

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from hubspread.definitions import definition
 from hubspread.jobs.price_versions import price_version_history
 from hubspread.operators import tasks
-from hubspread.operators.factors import principal_factors
+from hubspread.operators.factors import factor_scores, principal_factors
 from hubspread.plans.forwards.factors import tenor_price_changes
 from hubspread.sources import warehouse
 from hubspread.sources.tables import read_table
 from hubspread.streaming.gaps import PriceGaps
-from tests.builders import at, rows_of, tables
+from tests.builders import at, frame, rows_of, tables
 from tests.comparison import assert_same_rows, run_sql
-from tests.execution import executed_plan
+from tests.execution import executed_plan, shuffle_keys
 
 TIMES = [at("2021-01-01") + timedelta(hours=12 * number) for number in range(65)]
 PRICES = [(curve, time, 10.0 * curve, time) for curve in (1, 2) for time in TIMES]
@@ -95,3 +95,13 @@ def test_cells_are_centred_and_multiplied_in_their_blocks_even_a_null_one(cells)
     assert TASKS in shuffle_sizes(factors)
     expected = [(feature, len(TIMES), pytest.approx(feature / 5**0.5)) for feature in (1, 2)]
     assert rows_of(factors, "feature", "observations", "loading") == expected
+
+
+def test_scores_are_summed_without_shuffling_a_row_per_cell_and_factor(cautious, cells):
+    schema = "key string, feature long, factor int, variance double, loading double"
+    factors = frame(cautious, schema, [("all", 1, 1, 4.0, 1.0), ("all", 2, 1, 4.0, 0.5), ("all", 2, 2, 1.0, 1.0)])
+    scores = factor_scores(cells, factors, ["key"], "time", "feature", "value")
+    assert not any("time" in keys for keys in shuffle_keys(executed_plan(scores)))
+    mean = sum(time.hour for time in TIMES) / len(TIMES)
+    expected = [(time, factor, pytest.approx(2 * (time.hour - mean))) for time in TIMES for factor in (1, 2)]
+    assert rows_of(scores, "time", "factor", "score") == expected

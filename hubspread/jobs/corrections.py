@@ -1,17 +1,17 @@
 """A table of current prices, in which corrections replace what was loaded before."""
 
-from contextlib import nullcontext
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubspread.operators.resample import MONTH, Grain
 from hubspread.operators.reshape import latest
+from hubspread.operators.tasks import by_range
 from hubspread.sources.deliveries import Deliveries, checksum
 from hubspread.sources.stored_table import StoredTable, by_period
 from hubspread.sources.tables import Source
-from hubspread.sources.workspace import new_folder, staged
+from hubspread.sources.workspace import new_folder
 
 
 class _Batch(NamedTuple):
@@ -24,6 +24,12 @@ class _Batch(NamedTuple):
     def name(self) -> str:
         return f"loads of {self.year}"
 
+    def holds(self, time: str) -> Column:
+        """Whether `time` lies in the year, as a range, by which a scan skips the row groups of other years."""
+        start = F.make_date(F.lit(self.year), F.lit(1), F.lit(1))
+        start, end = (day.cast("timestamp_ntz") for day in (start, F.add_months(start, 12)))
+        return (F.col(time) >= start) & (F.col(time) < end)
+
 
 def current_prices(spark: SparkSession, output_dir: str, grain: Grain = MONTH) -> StoredTable:
     """The stored table of one price per curve and time, in partitions of `grain`."""
@@ -54,14 +60,12 @@ def price_corrections_upsert(
         table.record(completed)
         return table.read()
 
-    unapplied = prices.where(F.col("year").isin([batch.year for batch in pending]))
-    with staged(unapplied, "loads", partition_by=["year"]) if len(pending) > 1 else nullcontext(unapplied) as loads:
-        for batch in pending:
-            progress = {batch.name: batch.checksum} | (completed if batch is pending[-1] else {})
-            table.append(last_loaded(loads.where(F.col("year") == batch.year)), progress)
+    for batch in pending:
+        progress = {batch.name: batch.checksum} | (completed if batch is pending[-1] else {})
+        table.append(last_loaded(prices.where(batch.holds("loaded_at"))), progress, gathered=True)
     return table.read()
 
 
 def last_loaded(prices: DataFrame) -> DataFrame:
     """Keep the last loaded price of each curve and time, even a null one; the greater value breaks a tie."""
-    return latest(prices, ["curve_id", "start_time"], ["loaded_at", "value"])
+    return latest(by_range(prices, "start_time", "curve_id"), ["curve_id", "start_time"], ["loaded_at", "value"])

@@ -83,21 +83,27 @@ class StoredTable:
         """Rewrite `partitions` with `changes`, which lie in them, so that readers have nothing left to combine."""
         self.replace(self.combine(self.read_parts(partitions).unionByName(changes)), partitions, progress)
 
-    def append(self, rows: DataFrame, progress: Mapping) -> None:
-        """Add `rows`, which are combined among themselves, and record `progress`, in one step."""
+    def append(self, rows: DataFrame, progress: Mapping, *, gathered: bool = False) -> None:
+        """Add `rows`, which are combined among themselves, and record `progress`, in one step; see `replace`."""
         scattered = [name for name, held_in in self._folders().items() if len(held_in) >= MAX_FOLDERS_PER_PARTITION]
         if scattered:
             rows = self.combine(rows.unionByName(self.read_parts(scattered)))
-        self.replace(rows, scattered, progress)
+        self.replace(rows, scattered, progress, gathered=gathered and not scattered)
 
-    def replace(self, rows: DataFrame, partitions: Iterable[str] | None, progress: Mapping) -> None:
-        """Put `rows` in the place of everything in `partitions`, or in all, and record `progress`, in one step."""
+    def replace(
+        self, rows: DataFrame, partitions: Iterable[str] | None, progress: Mapping, *, gathered: bool = False
+    ) -> None:
+        """Put `rows` in the place of everything in `partitions`, or in all, and record `progress`, in one step.
+
+        Rows that are `gathered`, so that each task holds those of few partitions, are written without another shuffle.
+        """
         manifest = self._manifest()
         if manifest["layout"] != self.layout.name:
             raise ValueError(f"{self.path} is divided by {manifest['layout']}, not by {self.layout.name}")
         folder = f"{manifest['version'] + 1:010d}-{uuid4().hex}"
         placed = rows.select(*StructType.fromDDL(self.schema).names, self.layout.partition.alias("part"))
-        by_folder(placed, ["part"]).write.partitionBy("part").parquet(f"{self.path}/data/{folder}")
+        placed = placed if gathered else by_folder(placed, ["part"])
+        placed.write.partitionBy("part").parquet(f"{self.path}/data/{folder}")
 
         for name in list(manifest["folders"]) if partitions is None else partitions:
             manifest["folders"].pop(name, None)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hubspread.definitions import definition
+from hubspread.jobs.corrections import price_corrections_upsert
 from hubspread.jobs.price_versions import price_version_history
 from hubspread.operators import tasks
 from hubspread.operators.factors import factor_scores, principal_factors
@@ -105,3 +106,8 @@ def test_scores_are_summed_without_shuffling_a_row_per_cell_and_factor(cautious,
     mean = sum(time.hour for time in TIMES) / len(TIMES)
     expected = [(time, factor, pytest.approx(2 * (time.hour - mean))) for time in TIMES for factor in (1, 2)]
     assert rows_of(scores, "time", "factor", "score") == expected
+
+
+def test_a_batch_of_corrections_takes_one_shuffle(cautious, source, written, tmp_path):
+    assert rows_of(price_corrections_upsert(cautious, source, str(tmp_path))) == PRICES
+    assert written[-1] == [TASKS]

@@ -3,14 +3,14 @@
 An hourly price is a mean of per-time means, so it cannot be updated. The sum and count of each time can.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
+from hubspread.functions.market_time import day_of
 from hubspread.market import REAL_TIME
 from hubspread.operators.hourly import QUARTER_SUMS_SCHEMA, add_quarter_sums, pivot_quarter_sums, quarter_sums
 from hubspread.operators.joins import join_catalogue
 from hubspread.operators.resample import MONTH, Grain
+from hubspread.operators.tasks import by_hash, tasks_for
 from hubspread.plans.spot.prices import in_market, point_curves, with_dart
 from hubspread.sources.stored_table import StoredTable, by_period
 
@@ -18,18 +18,25 @@ _SERIES = ("settlement_point", "real_time")
 
 
 def price_sums(prices: DataFrame, curves: DataFrame) -> DataFrame:
-    """The `quarter_sums` of every point in each market."""
+    """The `quarter_sums` of every point in each market, in tasks that each hold a range of days."""
     points = point_curves(curves).withColumn("real_time", in_market(REAL_TIME))
-    return quarter_sums(join_catalogue(prices, points, "curve_id"), _SERIES, "start_time", "value")
+    placed = join_catalogue(prices, points, "curve_id").withColumn("day", day_of("start_time"))
+    placed = placed.repartitionByRange(tasks_for(prices), "day", "settlement_point")
+    return quarter_sums(placed, [*_SERIES, "day"], "start_time", "value").drop("day")
 
 
 def price_sums_table(spark: SparkSession, path: str, grain: Grain = MONTH) -> StoredTable:
     """A stored table of `price_sums`."""
     schema = f"settlement_point string, real_time boolean, {QUARTER_SUMS_SCHEMA}"
-    return StoredTable(spark, path, schema, by_period("hour_start", grain), partial(add_quarter_sums, keys=_SERIES))
+    return StoredTable(spark, path, schema, by_period("hour_start", grain), _added)
 
 
 def spreads_of_sums(sums: DataFrame) -> DataFrame:
     """`da_price`, `rt_price` and `dart` of every point and hour that has sums in both markets."""
     columns = {False: "da_price", True: "rt_price"}
     return with_dart(pivot_quarter_sums(sums, ["settlement_point"], "real_time", columns))
+
+
+def _added(sums: DataFrame) -> DataFrame:
+    """Add up partial sums. Both markets of an hour meet in one task, so `spreads_of_sums` needs no other shuffle."""
+    return add_quarter_sums(by_hash(sums, "settlement_point", "hour_start"), _SERIES)

@@ -66,8 +66,8 @@ class StoredTable:
         scattered = {name: held_in for name, held_in in folders.items() if len(held_in) > 1}
         return settled.unionByName(self.combine(self._rows_in(scattered))) if scattered else settled
 
-    def read_parts(self, partitions: Iterable[str]) -> DataFrame:
-        """Return the rows of the given partitions as they were written, not yet combined."""
+    def read_parts(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """Return the rows of the given partitions, by default of all, as they were written, not yet combined."""
         return self._rows_in(self._folders(partitions))
 
     def progress(self) -> dict:

@@ -76,10 +76,10 @@ class NodeDart(StreamJob):
         self.table = price_sums_table(spark, f"{output_dir}/price_sums", grain)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append(price_sums(batch, self.curves), {"batch": batch_id})
+        self.table.append(price_sums(batch, self.curves), {"batch": batch_id}, gathered=True)
 
     def result(self) -> DataFrame:
-        return spreads_of_sums(self.table.read())
+        return spreads_of_sums(self.table.combine(self.table.read_parts()))
 
 
 class LatestMarks(StreamJob):

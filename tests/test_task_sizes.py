@@ -16,6 +16,7 @@ from hubspread.plans.forwards.factors import tenor_price_changes
 from hubspread.sources import warehouse
 from hubspread.sources.tables import read_table
 from hubspread.streaming.gaps import PriceGaps
+from hubspread.streaming.prices import NodeDart
 from tests.builders import at, frame, rows_of, tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.execution import executed_plan, shuffle_keys
@@ -111,3 +112,11 @@ def test_scores_are_summed_without_shuffling_a_row_per_cell_and_factor(cautious,
 def test_a_batch_of_corrections_takes_one_shuffle(cautious, source, written, tmp_path):
     assert rows_of(price_corrections_upsert(cautious, source, str(tmp_path))) == PRICES
     assert written[-1] == [TASKS]
+
+
+def test_streamed_spreads_take_one_shuffle_to_store_and_one_to_read(cautious, source, written, tmp_path):
+    job = NodeDart(cautious, str(tmp_path), source["price_curves"])
+    for batch in range(2):
+        job.apply(source["prices"], batch)
+    assert (written, shuffle_sizes(job.result())) == ([[TASKS]] * 2, [2 * TASKS])
+    assert rows_of(job.result()) == [("NODE", time, 20.0, 10.0, 10.0) for time in TIMES]

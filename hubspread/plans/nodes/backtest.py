@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hubspread.functions.market_time import day_of
 from hubspread.market import REAL_TIME
 from hubspread.operators.joins import join_catalogue
+from hubspread.operators.tasks import tasks_for
 from hubspread.operators.windows import rows_ahead, running_total, so_far
 from hubspread.plans.spot.prices import in_market, point_curves, price_tables
 from hubspread.sources.tables import Source
@@ -61,15 +62,17 @@ def _day_versions(prices: DataFrame, curves: DataFrame, deadline: timedelta, loo
     """
     day = day_of("start_time")
     bid_day = F.date_add(F.greatest(day_of(F.col("loaded_at") + deadline), day), 1)
-    loads = join_catalogue(prices.dropna(subset="value"), point_curves(curves), "curve_id").groupBy(
+    loads = join_catalogue(prices.dropna(subset="value"), point_curves(curves), "curve_id").select(
         "settlement_point",
+        day.alias("day"),
         in_market(REAL_TIME).alias("real_time"),
         "start_time",
         F.least(bid_day, F.date_add(day, lookback_days + 1)).alias("known_on"),
+        "value",
     )
-    sums = loads.agg(F.sum("value").alias("total"), F.count("*").alias("values"))
     # All further steps stay within a point and day, so this is their only shuffle.
-    sums = sums.withColumns({"day": day, "hour": F.hour("start_time")}).repartition(*_DAY)
+    loads = loads.repartition(tasks_for(prices), *_DAY).withColumn("hour", F.hour("start_time"))
+    sums = loads.groupBy(*_TIME, "known_on").agg(F.sum("value").alias("total"), F.count("*").alias("values"))
     times = _changes(sums, _TIME, _to_date("total", _TIME) / _to_date("values", _TIME))
 
     legs = {"rt": F.col("real_time"), "da": ~F.col("real_time")}

@@ -13,6 +13,7 @@ from hubspread.jobs.price_versions import price_version_history
 from hubspread.operators import tasks
 from hubspread.operators.factors import factor_scores, principal_factors
 from hubspread.plans.forwards.factors import tenor_price_changes
+from hubspread.plans.nodes.backtest import node_walk_forward_backtest
 from hubspread.sources import warehouse
 from hubspread.sources.tables import read_table
 from hubspread.streaming.gaps import PriceGaps
@@ -120,3 +121,10 @@ def test_streamed_spreads_take_one_shuffle_to_store_and_one_to_read(cautious, so
         job.apply(source["prices"], batch)
     assert (written, shuffle_sizes(job.result())) == ([[TASKS]] * 2, [2 * TASKS])
     assert rows_of(job.result()) == [("NODE", time, 20.0, 10.0, 10.0) for time in TIMES]
+
+
+def test_the_backtest_shuffles_the_prices_once(cautious, source):
+    days = node_walk_forward_backtest(cautious, source)
+    assert shuffle_sizes(days)[-1] == TASKS
+    assert not any("start_time" in keys for keys in shuffle_keys(executed_plan(days)))
+    assert days.count() == len({time.date() for time in TIMES})

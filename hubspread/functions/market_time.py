@@ -98,8 +98,7 @@ def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
 
 def epoch_micros(time: ColumnOrName) -> Column:
     """Wall-clock microseconds from the start of 1970 to a time, or to a date's midnight."""
-    seconds = (as_column(time).cast("timestamp_ntz") - wall_clock(EPOCH)).cast("decimal(18, 6)")
-    return (seconds * 1_000_000).cast("long")
+    return F.call_function("div", as_column(time).cast("timestamp_ntz") - wall_clock(EPOCH), F.lit(MICROSECOND))
 
 
 def from_epoch_micros(micros: ColumnOrName) -> Column:

@@ -19,12 +19,14 @@ from hubspread.sources.stored_table import StoredTable, by_period
 
 FILES_PER_BATCH = 1000
 LANDED_FILE = "landed_file"
+OPENS_FILE = "opens_file"
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files that land in `folder`, under the declared schema of `table` and with their names."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder).withColumn(LANDED_FILE, F.col("_metadata.file_path"))
+    origin = {LANDED_FILE: F.col("_metadata.file_path"), OPENS_FILE: F.col("_metadata.row_index") == 0}
+    return reader.parquet(folder).withColumns(origin)
 
 
 def is_applied(table: StoredTable, batch_id: int) -> bool:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from hubspread.functions.columns import any_of
 from hubspread.functions.market_time import MICROSECOND, epoch_micros
 from hubspread.market import REAL_TIME
 from hubspread.operators.episodes import merge_episodes
@@ -23,10 +24,10 @@ from hubspread.operators.resample import MONTH, Grain
 from hubspread.plans.spot.curves import SPIKE_GAP, SPIKE_PRICE, spike_report
 from hubspread.plans.spot.prices import in_market
 from hubspread.sources import files
-from hubspread.sources.schemas import conform
+from hubspread.sources.schemas import SCHEMAS, conform
 from hubspread.sources.stored_table import StoredTable, by_period
 from hubspread.sources.workspace import staged
-from hubspread.streaming.base import LANDED_FILE, StreamJob, is_applied, is_overdue, side_output
+from hubspread.streaming.base import LANDED_FILE, OPENS_FILE, StreamJob, is_applied, is_overdue, side_output
 
 _RUN = "first_time timestamp_ntz, last_time timestamp_ntz, events bigint, peak double, total double"
 # Spark numbers the stateful steps of a query from its end.
@@ -102,9 +103,15 @@ class SpikeEpisodes(StreamJob):
         episodes = self._episodes(prices.where(F.isnull(self._untimeliness())))
         output = episodes.unionByName(spikes, allowMissingColumns=True)
         if LANDED_FILE in stream.columns:
-            output = output.unionByName(stream.select(LANDED_FILE), allowMissingColumns=True)
+            output = output.unionByName(self._landed_files(stream), allowMissingColumns=True)
         return output.writeStream.foreachBatch(self._apply_once)
 
+    def _landed_files(self, stream: DataFrame) -> DataFrame:
+        """Name each file by its first row. The caller may have filtered that out, so rows that lack a value do too."""
+        if OPENS_FILE in stream.columns:
+            stream = stream.where(any_of([OPENS_FILE, *map(F.isnull, SCHEMAS[self.input_table].names)]))
+        return stream.select(LANDED_FILE)
+
     def _episodes(self, prices: DataFrame) -> DataFrame:
         # A watermark needs a zoned time, so the wall clock is read as if it were UTC.
         timed = prices.withColumn("event_time", F.timestamp_micros(epoch_micros("start_time")))

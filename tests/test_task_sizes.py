@@ -16,9 +16,11 @@ from hubspread.plans.forwards.factors import tenor_price_changes
 from hubspread.plans.nodes.backtest import node_walk_forward_backtest
 from hubspread.sources import warehouse
 from hubspread.sources.tables import read_table
+from hubspread.streaming.base import read_stream
 from hubspread.streaming.gaps import PriceGaps
 from hubspread.streaming.prices import NodeDart
-from tests.builders import at, frame, rows_of, tables
+from hubspread.streaming.spikes import SpikeEpisodes
+from tests.builders import at, deliver, frame, rows_of, tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.execution import executed_plan, shuffle_keys
 
@@ -128,3 +130,11 @@ def test_the_backtest_shuffles_the_prices_once(cautious, source):
     assert shuffle_sizes(days)[-1] == TASKS
     assert not any("start_time" in keys for keys in shuffle_keys(executed_plan(days)))
     assert days.count() == len({time.date() for time in TIMES})
+
+
+def test_ordinary_prices_are_not_staged_by_the_spike_stream(cautious, source, tmp_path, monkeypatch):
+    job, staged_rows = SpikeEpisodes(cautious, str(tmp_path / "output"), source["price_curves"]), []
+    monkeypatch.setattr(job, "apply", lambda batch, batch_id: staged_rows.append(batch.count()))
+    landed = deliver(tmp_path, "prices", "calm", PRICES)
+    job.catch_up(read_stream(cautious, str(landed.parent), "prices"))
+    assert sum(staged_rows) == 1

@@ -4,12 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hubspread.functions.columns import ColumnOrName
+from hubspread.operators.tasks import tasks_for
 
 
-def sort_with_ties_spread(frame: DataFrame, *order: ColumnOrName) -> DataFrame:
+def sort_with_ties_spread(frame: DataFrame, *order: ColumnOrName, sized_like: DataFrame | None = None) -> DataFrame:
     """Sort by `order`, leaving the order of ties open.
 
     A plain sort sends all rows with equal keys to one task. Their partition of origin, as a last key, lets
     the ranges cut through a flood of copies.
+
+    The number of ranges follows the number of rows. `sized_like` is a frame with as many that is cheaper to count.
     """
-    return frame.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+    marked, keys = frame.withColumn("_origin", F.spark_partition_id()), [*order, "_origin"]
+    tasks = tasks_for(frame if sized_like is None else sized_like)
+    ordered = marked.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys) if tasks > 1 else marked.sort(*keys)
+    return ordered.drop("_origin")

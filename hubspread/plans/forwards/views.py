@@ -36,7 +36,8 @@ def heat_rate_curves(spark: SparkSession, source: Source, *, traded_after: date
 def quote_listing(spark: SparkSession, source: Source) -> DataFrame:
     """All decoded quotes in the order of a settlement report."""
     order = ("exchange", "product", "hub", "commodity", "strip", "contract", "trade_date")
-    return sort_with_ties_spread(forward_quotes_decoded(spark, source), *order)
+    settlements = read_table(spark, source, "forward_prices")
+    return sort_with_ties_spread(forward_quotes_decoded(spark, source), *order, sized_like=settlements)
 
 
 def expiry_calendar(spark: SparkSession, source: Source) -> DataFrame:

@@ -12,7 +12,9 @@ from hubspread.jobs.corrections import price_corrections_upsert
 from hubspread.jobs.price_versions import price_version_history
 from hubspread.operators import tasks
 from hubspread.operators.factors import factor_scores, principal_factors
+from hubspread.operators.ordering import sort_with_ties_spread
 from hubspread.plans.forwards.factors import tenor_price_changes
+from hubspread.plans.forwards.views import quote_listing
 from hubspread.plans.nodes.backtest import node_walk_forward_backtest
 from hubspread.sources import warehouse
 from hubspread.sources.tables import read_table
@@ -138,3 +140,13 @@ def test_ordinary_prices_are_not_staged_by_the_spike_stream(cautious, source, tm
     landed = deliver(tmp_path, "prices", "calm", PRICES)
     job.catch_up(read_stream(cautious, str(landed.parent), "prices"))
     assert sum(staged_rows) == 1
+
+
+def test_a_sort_has_more_ranges_for_more_rows(source):
+    ordered = sort_with_ties_spread(source["prices"], "start_time", F.desc("curve_id"))
+    assert shuffle_sizes(ordered) == [TASKS]
+    assert [row[:2] for row in ordered.collect()] == [(curve, time) for time in TIMES for curve in (2, 1)]
+
+
+def test_the_quote_listing_is_sized_by_its_settlements(cautious, futures):
+    assert shuffle_sizes(quote_listing(cautious, futures)) == [TASKS]

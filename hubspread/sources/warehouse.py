@@ -141,7 +141,8 @@ def refresh_warehouse(
     largest = max((change.rows for table, change in changes.items() if table in _FACTS), default=0)
     buckets = max((change.base.buckets for change in changes.values() if change.base), default=0)
     if not buckets or largest > 2 * buckets * ROWS_PER_BUCKET:
-        buckets = _buckets_for(spark, largest)
+        # They start half full, so that a growing table is seldom written anew.
+        buckets = _buckets_for(spark, 2 * largest)
 
     for table, (deliveries, base, fresh, rows) in changes.items():
         layout = _layout_of(table, buckets, whole_curves)._replace(deliveries=deliveries.digest, rows=rows)

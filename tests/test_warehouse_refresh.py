@@ -94,3 +94,12 @@ def test_buckets_are_laid_anew_when_outgrown_or_keyed_otherwise(cautious, desk,
     desk.deliver("second", [1] * many)
     assert desk.refresh() == desk.refresh(whole_curves=True) == [0, *[1] * many]
     assert desk.rows_by_version() == [1, many + 1, many + 1]
+
+
+def test_new_buckets_leave_room_for_later_deliveries(cautious, desk, monkeypatch):
+    monkeypatch.setattr(warehouse, "ROWS_PER_BUCKET", 1)
+    rows = cautious.sparkContext.defaultParallelism
+    for number in range(3):
+        desk.deliver(f"load-{number}", [number] * rows)
+        assert len(desk.refresh()) == (number + 1) * rows
+    assert desk.rows_by_version() == [rows] * 3

@@ -115,7 +115,9 @@ def _centred(cells: DataFrame, keys: Sequence[str], feature: str, value: str, ta
     return placed.withColumn("_value", (F.col(value) - F.try_element_at("_means", feature)).cast("double"))
 
 
-def _by_block(facts: DataFrame, name: str, cells: DataFrame, keys: Sequence[str], feature: str, tasks: int) -> DataFrame:
+def _by_block(
+    facts: DataFrame, name: str, cells: DataFrame, keys: Sequence[str], feature: str, tasks: int
+) -> DataFrame:
     """Turn a column of per-feature `facts` into a map for each block, which joins the cells without moving them."""
     needed = cells.select(*keys, "_block", feature).distinct().join(facts, [*keys, feature])
     blocks = needed.repartition(tasks, *keys, "_block").groupBy(*keys, "_block")

@@ -1,5 +1,6 @@
 """More rows make more tasks instead of larger ones, and the facts are shuffled no more often than needed."""
 
+import json
 import re
 from datetime import timedelta
 
@@ -150,3 +151,12 @@ def test_a_sort_has_more_ranges_for_more_rows(source):
 
 def test_the_quote_listing_is_sized_by_its_settlements(cautious, futures):
     assert shuffle_sizes(quote_listing(cautious, futures)) == [TASKS]
+
+
+def test_every_fact_table_of_a_warehouse_gets_buckets_that_fit_a_task(spark, tmp_path, monkeypatch):
+    source, rows = tables(spark), 30_000_000
+    # The count is made up, so that the test need not write so many rows.
+    monkeypatch.setattr(type(source["prices"]), "count", lambda _: rows)
+    warehouse.publish_warehouse(spark, source, str(tmp_path), ["prices", "series", "forward_prices"])
+    buckets = [json.loads(layout.read_text())["buckets"] for layout in tmp_path.glob("*/v000001/_LAYOUT")]
+    assert len(buckets) == 3 and rows / min(buckets) <= 2_000_000

price_ewm_volatility: shuffle the prices once

Symptom: 0.06 GB of prices caused 549 MB of shuffle writes and 1094 MB of shuffle reads.
Evidence: Prices were shuffled by time to average repeats (282 MB), then by curve and month for the windows (263 MB), and both shuffles were read twice.
Fix: Average repeats within the shuffle and sort that the windows need anyway, and keep that order through the join of each month's previous price; the monthly bars share the averaging.
Effect: at 1 GB of input CPU 1762 -> 1518 s, shuffle 5.72 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 948 -> 877 MB; at 6 GB of input CPU 10123 -> 7730 s, shuffle 36.35 -> 17.76 GB, spill 6.78 -> 8.10 GB, read 3.85 -> 3.85 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 1544 -> 1409 MB; with hot keys, at 1 GB of input CPU 1725 -> 1446 s, shuffle 5.72 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 948 -> 877 MB.

@@ -1,8 +1,8 @@
 """Row-counting windows over time series.
 
 The column functions take a series as one window partition. They are meant for tables already reduced to one
-row per day or coarser, which the calendar bounds. `with_previous` and `with_trailing_stats` serve series of any
-density.
+row per day or coarser, which the calendar bounds. `mean_of_repeats`, `with_previous` and `with_trailing_stats` serve
+series of any density.
 """
 
 from collections.abc import Sequence
@@ -46,6 +46,19 @@ def seasonal_normal(value: str, month: str, years: int, keys: Sequence[str] = ()
     return F.when(F.count(value).over(same_month) == years, F.avg(value).over(same_month))
 
 
+def mean_of_repeats(frame: DataFrame, part: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Reduce the rows that share `part` and `order` to one, with the means of `values`; they must agree in the rest.
+
+    A grouping would need a shuffle of its own. This shares its shuffle and its sort with the windows that follow, if
+    they too divide the rows by `part` and walk them in `order`.
+    """
+    walk = Window.partitionBy(*part).orderBy(*order)
+    repeats = walk.rangeBetween(Window.currentRow, Window.currentRow)
+    means = {name: F.avg(name).over(repeats) for name in values}
+    is_first = F.row_number().over(walk) == F.rank().over(walk)
+    return frame.withColumns({**means, "_is_first": is_first}).where("_is_first").drop("_is_first")
+
+
 def with_previous(frame: DataFrame, keys: Sequence[str], block: str, time: str, value: str) -> DataFrame:
     """Add `previous`, the `value` of the row before in series with one row per time, however far back that is.
 
@@ -59,7 +72,8 @@ def with_previous(frame: DataFrame, keys: Sequence[str], block: str, time: str,
     in_block = Window.partitionBy(*part).orderBy(time)
     local = rows.withColumns({"_opens": F.isnull(F.lag(time).over(in_block)), "_lag": F.lag(value).over(in_block)})
     previous = F.when(F.col("_opens"), F.col("_before")).otherwise(F.col("_lag"))
-    return local.join(opening, part).select(*frame.columns, previous.alias("previous"))
+    # Hashing the one row per block keeps the rows in time order, so a window that follows need not sort them again.
+    return local.join(opening.hint("shuffle_hash"), part).select(*frame.columns, previous.alias("previous"))
 
 
 def with_trailing_stats(frame: DataFrame, keys: Sequence[str], time: str, value: str, rows: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubspread.operators.decay import with_weighted_means
-from hubspread.operators.windows import with_previous
+from hubspread.operators.windows import mean_of_repeats, with_previous
 from hubspread.sources.tables import Source
 from hubspread.sources.warehouse import read_by_month
 
@@ -46,4 +46,5 @@ def price_ewm_volatility(spark: SparkSession, source: Source, *, half_life_days:
 def _prices(spark: SparkSession, source: Source) -> DataFrame:
     """One `price` per curve and time: the mean of its repeats and reloads."""
     values = read_by_month(spark, source, "prices").where(F.isnotnull("value"))
-    return values.groupBy(*_CURVE, "month", "start_time").agg(F.avg("value").alias("price"))
+    prices = values.select(*_CURVE, "month", "start_time", F.col("value").alias("price"))
+    return mean_of_repeats(prices, [*_CURVE, "month"], ["start_time"], ["price"])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from hubspread.functions.market_time import month_start
 from hubspread.operators.decay import half_life_of_span, with_decayed_sums, with_weighted_line, with_weighted_means
-from hubspread.operators.windows import with_previous
+from hubspread.operators.windows import mean_of_repeats, with_previous
 from hubspread.plans.spot.dynamics import price_ewm_volatility
 from tests.builders import NAN, at, frame, rows_of, tables
 from tests.execution import executed_plan, shuffle_keys
@@ -90,6 +90,15 @@ def test_the_previous_value_crosses_blocks_even_if_it_is_null(irregular):
     np.testing.assert_array_equal(result["previous"], result.groupby("key")["value"].shift())
 
 
+def test_repeats_are_averaged_as_by_a_grouping_even_with_nulls(spark):
+    random = Random(6)
+    choices = [1, 2, None], [START, START + timedelta(microseconds=1), START + WEEK, None], [-3.0, 1.0, 8.0, None]
+    rows = series(spark, [(3, START, None), *[tuple(map(random.choice, choices)) for _ in range(60)]])
+    means = mean_of_repeats(rows, ["key", "month"], ["time"], ["value"])
+    assert rows_of(means, "key", "time", "value") == rows_of(rows.groupBy("key", "time").avg("value"))
+    assert mean_of_repeats(rows.limit(0), ["key", "month"], ["time"], ["value"]).isEmpty()
+
+
 def test_level_and_volatility_by_hand(spark):
     values = [(0, 0.0), (0, 20.0), (1, 40.0), (2, NAN), (3, 30.0)]
     source = tables(spark, prices=[(9, START + weeks * WEEK, value, START) for weeks, value in values])
@@ -106,3 +115,9 @@ def test_prices_are_scanned_once_and_only_monthly_rows_gather_by_curve(cautious,
     assert {keys for keys in shuffle_keys(plan) if "month" not in keys} == {("curve_id",)}
     gathered = re.findall(r"- Exchange hashpartitioning\(curve_id#\w+, \d+\).*\n(.*)", plan)
     assert len(gathered) == 2 and all("HashAggregate(keys=[curve_id" in step for step in gathered)
+
+
+def test_prices_are_averaged_and_weighted_after_one_shuffle(cautious, odd_tables):
+    plan = executed_plan(price_ewm_volatility(cautious, odd_tables))
+    # One shuffle moves the prices. The other four carry one row per curve and month.
+    assert shuffle_keys(plan) == [("curve_id",)] * 2 + [("curve_id", "month")] * 3

price_corrections_upsert: open only a batch's own files

Symptom: Merging 24 million prices read 726 million rows.
Evidence: Spark skips no Parquet row groups by a time without a zone, so the count, range sample and write of every yearly batch each scanned all files.
Fix: Note which files hold each year while taking its checksum, in a bounded set of tags, and let the batch's scans skip the other files.
Effect: at 1 GB of input CPU 1425 -> 1404 s, shuffle 5.19 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 14.13 -> 3.14 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 6350 -> 5956 s, shuffle 29.34 -> 29.32 GB, spill 11.31 -> 11.32 GB, read 82.98 -> 17.86 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 973 -> 1007 MB; with hot keys, at 1 GB of input CPU 1564 -> 1341 s, shuffle 5.19 -> 5.18 GB, spill 0.00 -> 0.00 GB, read 14.13 -> 3.13 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -1,7 +1,9 @@
 """A table of current prices, in which corrections replace what was loaded before."""
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,19 +15,23 @@ from hubspread.sources.stored_table import StoredTable, by_period
 from hubspread.sources.tables import Source
 from hubspread.sources.workspace import new_folder
 
+# Files are told apart by so many tags, which bounds a batch's list. Files that share a tag are merely read together.
+_FILE_TAGS = 65_536
+
 
 class _Batch(NamedTuple):
-    """One year of loads, with the checksum of its rows."""
+    """One year of loads, with the checksum of its rows and the tags of the files that hold them."""
 
     year: int
     checksum: str
+    file_tags: list[int]
 
     @property
     def name(self) -> str:
         return f"loads of {self.year}"
 
     def holds(self, time: str) -> Column:
-        """Whether `time` lies in the year, as a range, by which a scan skips the row groups of other years."""
+        """Whether `time` lies in the year. Spark skips no Parquet row groups by a time without a zone."""
         start = F.make_date(F.lit(self.year), F.lit(1), F.lit(1))
         start, end = (day.cast("timestamp_ntz") for day in (start, F.add_months(start, 12)))
         return (F.col(time) >= start) & (F.col(time) < end)
@@ -52,7 +58,9 @@ def price_corrections_upsert(
         return table.read()
 
     prices = deliveries.read_since(applied.get("ledger")).withColumn("year", F.year("loaded_at"))
-    batches = sorted(_Batch(*year) for year in prices.groupBy("year").agg(checksum(prices)).collect())
+    file_tag = F.lit(0) if isinstance(source, Mapping) else _file_tag(prices)
+    years = prices.groupBy("year").agg(checksum(prices), F.collect_set(file_tag))
+    batches = sorted(_Batch(*year) for year in years.collect())
     pending = [batch for batch in batches if applied.get(batch.name) != batch.checksum]
     deliveries.record()
     completed = {"ledger": deliveries.digest}
@@ -62,10 +70,20 @@ def price_corrections_upsert(
 
     for batch in pending:
         progress = {batch.name: batch.checksum} | (completed if batch is pending[-1] else {})
-        table.append(last_loaded(prices.where(batch.holds("loaded_at"))), progress, gathered=True)
+        loads = prices.where(file_tag.isin(batch.file_tags) & batch.holds("loaded_at"))
+        table.append(last_loaded(loads), progress, gathered=True)
     return table.read()
 
 
 def last_loaded(prices: DataFrame) -> DataFrame:
     """Keep the last loaded price of each curve and time, even a null one; the greater value breaks a tie."""
     return latest(by_range(prices, "start_time", "curve_id"), ["curve_id", "start_time"], ["loaded_at", "value"])
+
+
+def _file_tag(rows: DataFrame) -> Column:
+    """A number for each row's file, by which a scan skips files unopened; one for all rows if they name no file."""
+    try:
+        path = rows.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        return F.lit(0)
+    return F.pmod(F.xxhash64(path), F.lit(_FILE_TAGS))

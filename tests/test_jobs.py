@@ -17,6 +17,7 @@ from hubspread.jobs.price_versions import price_version_history, prices_as_of
 from hubspread.jobs.research import STUDIES, research_run
 from hubspread.sources import deliveries
 from hubspread.sources.schemas import SCHEMAS, SchemaError
+from hubspread.sources.stored_table import StoredTable
 from tests.builders import NAN, at, deliver, make_unreadable, on, published, rows_of, tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.stops import Stop, stop_before_publishing
@@ -83,6 +84,22 @@ def test_a_stopped_upsert_goes_on_with_the_first_unapplied_batch(spark, tmp_path
         assert len(list(tmp_path.rglob("*.json"))) == 3
 
 
+def test_a_batch_opens_only_the_files_that_hold_its_year(spark, tmp_path, monkeypatch):
+    source, keyless = tmp_path / "the input", (None, JUNE, 7.0, JUNE)
+    first_year = deliver(source, "prices", "old", LOADS[:1])
+    deliver(source, "prices", "100% mixed", [*LOADS[1:4], keyless])
+    deliver(source, "prices", "später/new", [*LOADS[3:], keyless])
+    deliver(source, "prices", "empty", [])
+    append = StoredTable.append
+
+    def append_and_lose_the_first_year(*arguments, **options):
+        append(*arguments, **options)
+        make_unreadable(first_year)
+
+    monkeypatch.setattr(StoredTable, "append", append_and_lose_the_first_year)
+    assert rows_of(price_corrections_upsert(spark, source, str(tmp_path / "output"))) == [keyless, *CURRENT]
+
+
 def test_batches_may_come_out_of_order_or_grow(spark, tmp_path):
     for loads in (LOADS[5:], LOADS[2:4], LOADS[:2], LOADS[2:5]):
         current = price_corrections_upsert(spark, tables(spark, prices=loads), str(tmp_path))
